@@ -31,14 +31,21 @@ def changed_members(old: str, new: str, fields: Iterable[str]) -> Column:
 
 
 def row_digest(columns: Iterable[str], seed: int = 0) -> Column:
-    """A 64-bit hash of the columns.
+    """A 64-bit hash of the columns' texts.
 
-    Spark's hash skips nulls, which would make (null, x) equal to (x, null); null flags prevent it.
+    Spark's hash skips nulls, which would make (null, x) equal to (x, null). So each value is followed
+    by a separator whose bytes no text can have.
     """
-    parts = "".join(f", {name}, isnull({name})" for name in map(quoted, columns))
+    parts = "".join(f", CAST({quoted(name)} AS string), -1" for name in columns)
     return F.expr(f"xxhash64({seed}{parts})")
 
 
-def digest_sum(digest: Column) -> Column:
-    """Aggregate row digests into one of the whole bag: repeats count and order does not."""
-    return F.sum(digest.cast("decimal(20,0)"))
+def sides_agree(digest: Column, side: Column) -> Column:
+    """Aggregate: whether the rows where ``side`` is true have the same bag of digests as the others.
+
+    One side's digests are added and the other's subtracted, in halves so that they fit a long.
+    """
+    sign = F.when(side, 1).otherwise(-1)
+    halves = (F.shiftright(digest, 32), F.shiftright(F.shiftleft(digest, 32), 32))
+    high, low = (F.try_sum(sign * half).eqNullSafe(0) for half in halves)
+    return high & low

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 def literal_array(values: Iterable, element_type: str = "string") -> Column:
     """A constant array of strings, numbers or local times, typed even when it is empty."""
-    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+    texts = [None if value is None else str(value) for value in values]
+    return F.from_json(F.lit(json.dumps(texts)), "array<string>").cast(f"array<{element_type}>")
 
 
 def literal_map(entries: Mapping[str, object], value_type: str = "string") -> Column:

@@ -2,20 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterbook.errors import NotFoundError
-from meterbook.functions.names import short_site_name
+from meterbook.functions.names import quoted, short_site_name
 from meterbook.functions.times import run_stamp
 from meterbook.jobs.publishing import calc_summary
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import ADDED, DISPLAY_HEADERS, EMPTY_NOTICES, MODIFIED, REMOVED, SECTION_NAMES
 from meterbook.operators.baselines import DAILY_RUN, baseline_for
-from meterbook.operators.diff import Changes, compare, compare_sides
+from meterbook.operators.diff import Changes, DiffRules, compare, compare_sides
 from meterbook.operators.ranking import sort_evenly
 from meterbook.plans.archive import rows_at, sides_at, snapshot_times
 from meterbook.plans.catalog import newest_pair, snapshot_catalog
@@ -27,39 +27,51 @@ from meterbook.sources.delimited import with_headers, write_delimited, write_lin
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class AuditSettings:
+    """How calculation snapshots are audited.
+
+    Attributes:
+        daily_run: The time of the scheduled run, near which the day before's baseline is sought.
+        skip_unreadable_sites: Leave out the sites that either snapshot recorded as unreadable,
+            which would otherwise show as removed or added as a whole.
+    """
+
+    rules: DiffRules = AUDIT_RULES
+    daily_run: time = DAILY_RUN
+    skip_unreadable_sites: bool = False
+
+
+USUAL_AUDIT = AuditSettings()
+
+
 def audit_snapshot(
     warehouse: Warehouse,
     run_time: datetime,
+    settings: AuditSettings = USUAL_AUDIT,
     snapshot: datetime | None = None,
-    daily_run: time = DAILY_RUN,
-    *,
-    skip_unreadable_sites: bool = False,
 ) -> DataFrame:
     """Write the changelog of a published calculation snapshot, by default the newest.
 
-    Args:
-        skip_unreadable_sites: Leave out the sites that either snapshot recorded as unreadable,
-            which would otherwise show as removed or added as a whole.
-
     Raises:
         NotFoundError: If the snapshot or a baseline for it is missing.
     """
     snapshots = warehouse.snapshots("calc_ledger")
     times = snapshots.times()
     new = snapshot or max(times, default=None)
-    old = new and baseline_for(new, times, daily_run)
+    old = new and baseline_for(new, times, settings.daily_run)
     if old is None:
         raise NotFoundError("an audit needs a calc_ledger snapshot and an earlier one")
     logger.info("comparing the snapshot of %s with that of %s", new, old)
     sides = [calc_summary(warehouse, moment) for moment in (old, new)]
-    if skip_unreadable_sites:
+    if settings.skip_unreadable_sites:
         unreadable = [
             short_site_name(F.lit(name))
             for moment in (old, new)
             for name in snapshots.manifest(moment).notes.get("unreadable_sites", [])
         ]
         sides = [side.where(~F.col("source_site").isin(unreadable)) for side in sides]
-    return write_changelog(compare(*sides, AUDIT_RULES), warehouse, run_time)
+    return write_changelog(compare(*sides, settings.rules), warehouse, run_time)
 
 
 def audit_exports(
@@ -96,17 +108,18 @@ def write_changelog(changes: Changes, warehouse: Warehouse, run_time: datetime)
     ordered delimited text, those of added and removed rows with whole rows.
     """
     spark, entries, counted = warehouse.spark, changelog_entries(changes), Observation()
-    if repeated := changes.repeated_key_count:
+    if repeated := changes.key_counts.repeated:
         logger.warning("%d keys stand on several rows and are compared by their sets of values", repeated)
     with filesystem.published_when_done(spark, changelog_folder(warehouse, run_time)) as draft:
         per_kind = [F.count_if(F.col("change_type") == kind).alias(kind) for kind in SECTION_NAMES]
         entries.observe(counted, *per_kind).write.parquet(f"{draft}/entries")
         stored = spark.read.schema(entries.schema).parquet(filesystem.literal(f"{draft}/entries"))
         modified = stored.where(F.col("change_type") == MODIFIED)
+        key = [quoted(name) for name in changes.identity]
         sections = {
-            MODIFIED: modified.orderBy(*changes.identity, changes.field_position()),
-            ADDED: sort_evenly(changes.added(), changes.identity),
-            REMOVED: sort_evenly(changes.removed(), changes.identity),
+            MODIFIED: modified.orderBy(*key, changes.field_position()),
+            ADDED: sort_evenly(changes.added(), key),
+            REMOVED: sort_evenly(changes.removed(), key),
         }
         counts = counted.get
 
@@ -142,6 +155,6 @@ def compare_row_to_row(
     """
     changes = compare_sides(sides, replace(SERVICE_RULES, keys=tuple(keys)))
     warehouse.table("quarantine/repeated_keys").replace(changes.set_aside())
-    if changes.repeated_key_count:
-        logger.warning("the rows of %d repeated keys are quarantined", changes.repeated_key_count)
+    if changes.key_counts.repeated:
+        logger.warning("the rows of %d repeated keys are quarantined", changes.key_counts.repeated)
     return changes.modified()

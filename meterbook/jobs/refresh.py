@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, time
+from datetime import datetime
 from time import monotonic
 
 from pyspark.sql import DataFrame
 
 from meterbook.errors import NotFoundError, StageError
 from meterbook.functions.times import run_stamp
-from meterbook.jobs.audit import audit_snapshot, read_changelog, write_changelog
+from meterbook.jobs.audit import USUAL_AUDIT, AuditSettings, audit_snapshot, read_changelog, write_changelog
 from meterbook.jobs.dictionaries import DICTIONARIES, Dictionary, sync_dictionaries
 from meterbook.jobs.exports import ALL_COLUMNS, ColumnSettings, export_point_ledgers
 from meterbook.jobs.ledgers import build_calc_ledger, build_equipment_master, build_point_ledger
@@ -18,13 +18,12 @@ from meterbook.jobs.publishing import calc_summary, publish_calc_snapshot, publi
 from meterbook.jobs.staging import sync_staging
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import LOOKUP_DICTIONARIES, SITE_TABLES
-from meterbook.operators.baselines import DAILY_RUN, baseline_for
+from meterbook.operators.baselines import baseline_for
 from meterbook.operators.bounded import collect_short_list, literal_frame
 from meterbook.operators.diff import compare
 from meterbook.operators.profile import row_counts
 from meterbook.operators.projection import ProjectionSpec
 from meterbook.plans.archive import rows_at, snapshot_times
-from meterbook.plans.changelog import AUDIT_RULES
 from meterbook.plans.ledgers import CALC_LEDGER_SPEC, POINT_LEDGER_INPUTS, Tables
 from meterbook.sources import filesystem
 from meterbook.sources.sections import section_name
@@ -90,7 +89,7 @@ class Refresh:
         schema = "stage int, dataset string, site_id bigint, row_count bigint"
         return literal_frame(self.warehouse.spark, counts, schema)
 
-    def run_and_audit(self, archive: DataFrame | None = None, daily_run: time = DAILY_RUN) -> DataFrame:
+    def run_and_audit(self, audit: AuditSettings = USUAL_AUDIT, archive: DataFrame | None = None) -> DataFrame:
         """The scheduled daily run: refresh, then write today's changelog and return its entries.
 
         Args:
@@ -106,12 +105,12 @@ class Refresh:
         if not warehouse.snapshots("calc_ledger").manifest(today).row_count:
             raise NotFoundError(f"the snapshot of {today} has no rows")
         if archive is None:
-            return audit_snapshot(warehouse, today, today, daily_run)
-        baseline = baseline_for(today, snapshot_times(archive), daily_run)
+            return audit_snapshot(warehouse, today, audit, snapshot=today)
+        baseline = baseline_for(today, snapshot_times(archive), audit.daily_run)
         if baseline is None:
             raise NotFoundError(f"the archive has no snapshot before {today}")
         old = rows_at(archive, baseline).drop("snapshot_ts")
-        return write_changelog(compare(old, calc_summary(warehouse, today), AUDIT_RULES), warehouse, today)
+        return write_changelog(compare(old, calc_summary(warehouse, today), audit.rules), warehouse, today)
 
     def _run_stage(self, number: int, name: str, stage: Callable[[], _Outcome]) -> None:
         logger.info("stage %d (%s) starts", number, name)

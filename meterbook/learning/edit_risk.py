@@ -5,8 +5,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.literals import literal_map
-from meterbook.functions.times import time_literal
+from meterbook.functions.literals import literal_array, literal_map
 from meterbook.plans.archive import RULE, snapshot_times, states
 from meterbook.plans.history import EDITABLE_RULE_FIELDS, over_time
 from meterbook.sources.scratch import materialize
@@ -31,7 +30,7 @@ def rule_edit_risk(archive: DataFrame) -> DataFrame:
     times = snapshot_times(archive)
     in_order = over_time(RULE)
     state = F.struct(*EDITABLE_RULE_FIELDS)
-    all_times = F.array(*map(time_literal, times)).cast("array<timestamp_ntz>")
+    all_times = literal_array(times, "timestamp_ntz")
     is_in_next = F.lead("run_no").over(in_order) == F.col("run_no") + 1
     edits_so_far = F.count_if("was_edited").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     cases = materialize(

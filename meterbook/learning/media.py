@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from meterbook.functions.literals import literal_array
 from meterbook.functions.text import plain_label
 from meterbook.sources.scratch import materialize
 
@@ -67,12 +68,12 @@ def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
         return others.withColumns({"predicted_medium": only, "confidence": F.lit(float(len(media)))})
 
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    label = F.array_position(F.lit(media), F.col("known_medium")) - 1
+    label = F.array_position(literal_array(media), F.col("known_medium")) - 1
     examples = hashing.transform(training.withColumn("label", label).where("label >= 0"))
     model = NaiveBayes(smoothing=0.01).fit(examples)
     return model.transform(hashing.transform(others)).withColumns(
         {
-            "predicted_medium": F.get(F.lit(media), F.col("prediction").cast("int")),
+            "predicted_medium": F.get(literal_array(media), F.col("prediction").cast("int")),
             "confidence": F.array_max(vector_to_array(F.col("probability"))),
         }
     )

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.literals import literal_array
 from meterbook.functions.text import plain_label
 from meterbook.operators.joins import spread_join, with_group_totals
 from meterbook.plans.entities import SITE_MACHINE
@@ -47,7 +48,7 @@ def equipment_profile_clusters(points: DataFrame, clusters: int = 8, seed: int =
 
 def _assign_clusters(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
     commonest = counts.groupBy("medium").count().orderBy(F.desc("count"), "medium")
-    media = F.lit([row.medium for row in commonest.take(_OWN_DIMENSIONS)]).cast("array<string>")
+    media = literal_array(row.medium for row in commonest.take(_OWN_DIMENSIONS))
     profile = F.transform(
         F.sequence(F.lit(0), F.size(media)),
         lambda dimension: F.zeroifnull(F.try_element_at("rows", dimension)) / F.col("point_rows"),

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.changes import digest_sum, row_digest
+from meterbook.functions.changes import row_digest, sides_agree
 from meterbook.functions.names import quoted
 from meterbook.functions.times import time_literal
 from meterbook.operators.unions import union_all
@@ -82,11 +82,7 @@ def rebuild(deltas: DataFrame, moment: datetime) -> DataFrame:
 
 
 def hold_same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables agree in their row count and digest. No rows are shuffled."""
-    signed = [
-        frame.select(F.lit(side).alias("side"), row_digest(left.columns).alias("digest"))
-        for side, frame in enumerate((left, right))
-    ]
-    totals = union_all(signed).groupBy("side").agg(F.count("*"), digest_sum(F.col("digest")))
-    by_side = {side: rest for side, *rest in totals.collect()}
-    return by_side.get(0) == by_side.get(1)
+    """Whether two tables have the same rows equally often, going by their digests. Nothing is shuffled."""
+    digest = row_digest(left.columns).alias("digest")
+    both = left.select(digest, F.lit(True).alias("is_left")).union(right.select(digest, F.lit(False)))
+    return both.agg((F.count("*") == 0) | sides_agree(F.col("digest"), F.col("is_left"))).first()[0]

@@ -2,7 +2,7 @@
 
 Most keys of a ledger do not change from one day to the next, so a comparison has two passes:
 
-1. Rows are reduced to a count and a digest per key. This shuffles only the keys, and combines the
+1. Rows are reduced to counts and a digest per key. This shuffles only the keys, and combines the
    rows of a hot key inside each task. Keys whose sides agree are dropped; a change escapes only if
    its 64-bit digest happens to be the same.
 2. The rows of the remaining keys are fetched and compared value by value.
@@ -11,30 +11,35 @@ Most keys of a ledger do not change from one day to the next, so a comparison ha
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterbook.errors import RepeatedKeyError
-from meterbook.functions.changes import digest_sum, row_digest
+from meterbook.functions.changes import row_digest, sides_agree
+from meterbook.functions.literals import literal_array
 from meterbook.functions.names import column, quoted
-from meterbook.functions.text import as_text
 from meterbook.operators.bounded import broadcast_if_small
 from meterbook.operators.casting import blanks_to_null, stringify
 from meterbook.operators.joins import spread_join
-from meterbook.operators.projection import require_columns
+from meterbook.operators.profile import duplicate_keys
+from meterbook.operators.projection import require_columns, select_once
 from meterbook.operators.unions import union_mixed
+from meterbook.operators.value_sets import compare_gathered, compare_scattered
 from meterbook.sources.scratch import materialize
 
 IS_NEW = "_is_new"
 ROW_COUNT_FIELD = "_row_count"
 
+# The rows of a key meet in one task only if there are no more of them than this.
+MAX_GATHERED_ROWS = 1000
+
 _VERSION = "_version"
 _DIGEST = "_digest"
-_KEY_NO = "_key_no"
-_OLD_ROWS = "_old_rows"
-_NEW_ROWS = "_new_rows"
-_IS_REPEATED = f"greatest({_OLD_ROWS}, {_NEW_ROWS}) > 1"
+_IS_REPEATED = "greatest(_old_rows, _new_rows) > 1"
+_IS_SHARED = "least(_old_rows, _new_rows) > 0"
+_IS_HOT = f"_old_rows + _new_rows > {MAX_GATHERED_ROWS}"
 
 
 class RepeatedKeys(Enum):
@@ -64,18 +69,28 @@ class DiffRules:
     carry: tuple[str, ...] = ()
     repeated_keys: RepeatedKeys = RepeatedKeys.FAIL
 
-    def normalize(self, frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Apply the rules for empty strings and null keys to all columns but those in ``keep``."""
+    def normalize_keys(self, frame: DataFrame) -> DataFrame:
+        """Bring the key columns into the form under which they are matched."""
         require_columns(frame, self.keys, "the compared table")
-        if self.blank_is_null:
-            frame = blanks_to_null(frame, keep)
+        frame = self.normalize_values(frame, keep=[name for name in frame.columns if name not in self.keys])
         return frame if self.null_key is None else fill_null_keys(frame, self.keys, self.null_key)
 
+    def normalize_values(self, frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Apply the rule for empty strings to all columns but those in ``keep``."""
+        return blanks_to_null(frame, keep) if self.blank_is_null else frame
+
+
+class KeyCounts(NamedTuple):
+    """How many keys stand on several rows of a side, and how many changed ones on very many."""
+
+    repeated: int
+    hot: int
+
 
 def fill_null_keys(frame: DataFrame, keys: Sequence[str], filler: str) -> DataFrame:
     """Turn the key columns into text and replace their nulls, so that unknown keys match."""
-    texts = {key: as_text(column(key), frame.schema[key].dataType) for key in keys}
-    return frame.withColumns({key: F.coalesce(text, F.lit(filler)) for key, text in texts.items()})
+    as_text = stringify(frame, keep=[name for name in frame.columns if name not in keys])
+    return as_text.withColumns({key: F.coalesce(column(key), F.lit(filler)) for key in keys})
 
 
 def rows_without_match(rows: DataFrame, other: DataFrame, rules: DiffRules) -> DataFrame:
@@ -83,20 +98,33 @@ def rows_without_match(rows: DataFrame, other: DataFrame, rules: DiffRules) -> D
 
     These are the added rows of (new, old) and the removed rows of (old, new).
     """
-    keys = list(rules.keys)
-    other_keys = rules.normalize(other).select(*map(quoted, keys)).distinct()
-    unmatched = spread_join(rules.normalize(rows), other_keys, keys, "left_anti", nulls_match=True)
-    return _select_once(unmatched, [*keys, *rows.columns])
+    other_keys = select_once(rules.normalize_keys(other), rules.keys).distinct()
+    unmatched = spread_join(rules.normalize_keys(rows), other_keys, rules.keys, "left_anti", nulls_match=True)
+    return rules.normalize_values(select_once(unmatched, [*rules.keys, *rows.columns]))
+
+
+def matched_rows(old: DataFrame, new: DataFrame, rules: DiffRules) -> DataFrame:
+    """Each key with its old and its new row's other columns, prefixed ``old_`` and ``new_``.
+
+    A key that stands on several rows of either side has no single pair, and is left out.
+    """
+
+    def unique_rows(side: DataFrame, prefix: str) -> DataFrame:
+        rows = rules.normalize_values(rules.normalize_keys(side))
+        unique = spread_join(rows, duplicate_keys(rows, rules.keys), rules.keys, "left_anti", nulls_match=True)
+        prefixed = [f"{quoted(c)} AS {quoted(prefix + c)}" for c in side.columns if c not in rules.keys]
+        return unique.selectExpr(*map(quoted, rules.keys), *prefixed)
+
+    return spread_join(unique_rows(old, "old_"), unique_rows(new, "new_"), rules.keys, nulls_match=True)
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The outcome of a comparison. Its tables derive from one stored copy of the changed rows.
+    """The outcome of a comparison. Its tables derive from one stored copy of the changed keys' rows.
 
     Attributes:
         identity: The columns that say which comparison and key a row belongs to.
         fields: The compared columns, in the new side's order.
-        repeated_key_count: How many keys stand on several rows of a side, changed or not.
     """
 
     touched_rows: DataFrame
@@ -105,24 +133,21 @@ class Changes:
     fields: list[str]
     old_columns: list[str]
     new_columns: list[str]
-    repeated_key_count: int
+    key_counts: KeyCounts
 
     def added(self) -> DataFrame:
         """The whole new rows whose key the old side lacks, keys first."""
-        rows = self._compared_rows().where(f"{_OLD_ROWS} = 0")
-        return _select_once(rows, [*self.identity, *self.new_columns])
+        return select_once(self._compared_rows("_old_rows = 0"), [*self.identity, *self.new_columns])
 
     def removed(self) -> DataFrame:
         """The whole old rows whose key the new side lacks, keys first."""
-        rows = self._compared_rows().where(f"{_NEW_ROWS} = 0")
-        return _select_once(rows, [*self.identity, *self.old_columns])
+        return select_once(self._compared_rows("_new_rows = 0"), [*self.identity, *self.old_columns])
 
     def set_aside(self) -> DataFrame:
-        """The rows left out under ``RepeatedKeys.SET_ASIDE``, with their ``side``."""
-        rows = self.touched_rows.where(self._is_set_aside()).withColumn(
-            "side", F.when(F.col(IS_NEW), "new").otherwise("old")
-        )
-        return _select_once(rows, ["side", *self.identity, *self.new_columns, *self.old_columns])
+        """The rows left out under ``RepeatedKeys.SET_ASIDE``, after their ``side``."""
+        rows = self.touched_rows.where(self._is_set_aside())
+        sided = rows.withColumn("side", F.when(F.col(IS_NEW), "new").otherwise("old"))
+        return select_once(sided, ["side", *self.identity, *self.new_columns, *self.old_columns])
 
     def modified(self) -> DataFrame:
         """One row per changed field of a shared key: field, old_value, new_value, carried columns.
@@ -130,36 +155,50 @@ class Changes:
         A repeated key shows several distinct values as a JSON array, and a change in its number of
         rows as the field ``_row_count``. A carried column that the new side lacks is empty.
         """
-        shared = self._compared_rows().where(f"{_OLD_ROWS} > 0 AND {_NEW_ROWS} > 0")
-        present = [name for name in self.rules.carry if name in self.new_columns]
+        differences = compare_gathered(self._value_rows(f"NOT {_IS_HOT}"))
+        if self.key_counts.hot:
+            differences = differences.unionByName(compare_scattered(self._value_rows(_IS_HOT)))
         carried = [
-            (F.col("_carried")[name] if name in present else F.lit("")).alias(name)
+            (F.col("signature")[name] if name in self.new_columns else F.lit("")).alias(name)
             for name in self.rules.carry
         ]
-        identity = [quoted(name) for name in self.identity]
-        signatures = (
-            shared.where(IS_NEW)
-            .groupBy(_KEY_NO, *identity)
-            .agg(F.max(F.struct(*map(quoted, present))).alias("_carried"))
-        )
-        counted = shared.withColumn(
-            ROW_COUNT_FIELD, F.when(F.col(IS_NEW), F.col(_NEW_ROWS)).otherwise(F.col(_OLD_ROWS))
-        )
-        return (
-            _differing_value_sets(counted, [*self.fields, ROW_COUNT_FIELD])
-            .join(signatures, _KEY_NO)
-            .select(*identity, "field", "old_value", "new_value", *carried)
+        return differences.select(
+            "key.*",
+            F.get(self._field_names(), "position").alias("field"),
+            _shown("old_values").alias("old_value"),
+            _shown("new_values").alias("new_value"),
+            *carried,
         )
 
     def field_position(self) -> Column:
         """Sort key that puts the changes of one key in column order, the row count last."""
-        return F.array_position(_names_array([*self.fields, ROW_COUNT_FIELD]), F.col("field"))
-
-    def _is_set_aside(self) -> Column:
-        return F.lit(self.rules.repeated_keys is RepeatedKeys.SET_ASIDE) & F.expr(_IS_REPEATED)
-
-    def _compared_rows(self) -> DataFrame:
-        return self.touched_rows.where(~self._is_set_aside())
+        return F.array_position(self._field_names(), F.col("field"))
+
+    def _field_names(self) -> Column:
+        return literal_array([*self.fields, ROW_COUNT_FIELD])
+
+    def _is_set_aside(self) -> str:
+        return _IS_REPEATED if self.rules.repeated_keys is RepeatedKeys.SET_ASIDE else "false"
+
+    def _compared_rows(self, condition: str) -> DataFrame:
+        return self.touched_rows.where(f"{condition} AND NOT {self._is_set_aside()}")
+
+    def _value_rows(self, condition: str) -> DataFrame:
+        """The rows of shared keys in the shape that the value set comparisons take."""
+        carried = [name for name in self.rules.carry if name in self.new_columns]
+        rows = self._compared_rows(f"{_IS_SHARED} AND {condition}").selectExpr(
+            f"struct({_listed(self.identity)}) AS _key",
+            f"struct({_listed(carried)}) AS _signature",
+            f"if({IS_NEW}, _new_rows, _old_rows) AS {ROW_COUNT_FIELD}",
+            IS_NEW,
+            *map(quoted, self.fields),
+        )
+        return stringify(rows, keep=["_key", "_signature", IS_NEW]).selectExpr(
+            "_key AS key",
+            f"{IS_NEW} AS is_new",
+            f"array({_listed([*self.fields, ROW_COUNT_FIELD])}) AS values",
+            "_signature AS signature",
+        )
 
 
 def compare(old: DataFrame, new: DataFrame, rules: DiffRules, scope: Sequence[str] = ()) -> Changes:
@@ -185,11 +224,11 @@ def compare_sides(
     identity = [*scope, *rules.keys]
     columns = [name for name in sides.columns if name != IS_NEW]
     fields = [name for name in columns if name not in {*identity, *ignore}]
-    rows = rules.normalize(sides, keep=scope)
+    rows = rules.normalize_keys(sides)
 
-    keys, repeated = _touched_keys(rows.withColumn(_DIGEST, row_digest(fields)), identity, rules)
+    keys, counts = _touched_keys(rows.withColumn(_DIGEST, row_digest(fields)), identity, rules)
     touched = materialize(spread_join(rows, keys, identity, nulls_match=True))
-    return Changes(touched, rules, identity, fields, columns, columns, repeated)
+    return Changes(rules.normalize_values(touched, identity), rules, identity, fields, columns, columns, counts)
 
 
 def compare_versions(
@@ -203,82 +242,44 @@ def compare_versions(
             column is one of ``history`` and limits that comparison to rows with its value.
     """
     scope = [name for name in pairs.columns if name not in (version, baseline)]
-    identity = [*pairs.columns, *rules.keys]
-    fields = [name for name in history.columns if name not in identity]
-    rows = rules.normalize(history, keep=[*scope, version]).withColumnRenamed(version, _VERSION)
-    as_both_sides = F.stack(F.lit(2), version, F.lit(True), baseline, F.lit(False))
-    as_both_sides = as_both_sides.alias(_VERSION, IS_NEW)
+    identity, columns = [*pairs.columns, *rules.keys], history.columns
+    fields = [name for name in columns if name not in identity]
+    rows = rules.normalize_keys(history).withColumnRenamed(version, _VERSION)
+    as_both_sides = F.stack(F.lit(2), version, F.lit(True), baseline, F.lit(False)).alias(_VERSION, IS_NEW)
 
     roles = broadcast_if_small(pairs.select("*", as_both_sides))
     digests = spread_join(rows.withColumn(_DIGEST, row_digest(fields)), roles, [*scope, _VERSION])
-    keys, repeated = _touched_keys(digests, identity, rules)
+    keys, counts = _touched_keys(digests, identity, rules)
     wanted = keys.select("*", as_both_sides)
-    touched = spread_join(rows, wanted, [*scope, _VERSION, *rules.keys], nulls_match=True)
-    return Changes(
-        materialize(touched), rules, identity, fields, history.columns, history.columns, repeated
-    )
+    touched = materialize(spread_join(rows, wanted, [*scope, _VERSION, *rules.keys], nulls_match=True))
+    return Changes(rules.normalize_values(touched, identity), rules, identity, fields, columns, columns, counts)
 
 
-def _touched_keys(
-    digests: DataFrame, identity: Sequence[str], rules: DiffRules
-) -> tuple[DataFrame, int]:
-    """The keys that need a closer look, numbered and with their row counts; and how many repeat."""
-    is_new = F.col(IS_NEW)
-    observation = Observation()
+def _touched_keys(digests: DataFrame, identity: Sequence[str], rules: DiffRules) -> tuple[DataFrame, KeyCounts]:
+    """The keys that need a closer look, each with its number of rows on both sides."""
+    is_new, observed = F.col(IS_NEW), Observation()
     totals = digests.groupBy(*map(quoted, identity)).agg(
-        F.count_if(~is_new).alias(_OLD_ROWS),
-        F.count_if(is_new).alias(_NEW_ROWS),
-        digest_sum(F.when(~is_new, F.col(_DIGEST))).alias("_old_digest"),
-        digest_sum(F.when(is_new, F.col(_DIGEST))).alias("_new_digest"),
+        F.count_if(~is_new).alias("_old_rows"),
+        F.count_if(is_new).alias("_new_rows"),
+        sides_agree(F.col(_DIGEST), is_new).alias("_is_same"),
     )
-    is_touched = f"{_OLD_ROWS} != {_NEW_ROWS} OR _old_digest != _new_digest"
-    if rules.repeated_keys is RepeatedKeys.SET_ASIDE:
-        is_touched += f" OR {_IS_REPEATED}"
-    keys = materialize(
-        totals.observe(observation, F.expr(f"count_if({_IS_REPEATED}) AS repeated"))
-        .where(is_touched)
-        .drop("_old_digest", "_new_digest")
-        .withColumn(_KEY_NO, F.monotonically_increasing_id())
+    counted = totals.observe(
+        observed,
+        F.expr(f"count_if({_IS_REPEATED}) AS repeated"),
+        F.expr(f"count_if({_IS_HOT} AND {_IS_SHARED} AND NOT _is_same) AS hot"),
     )
-    repeated = observation.get["repeated"]
-    if repeated and rules.repeated_keys is RepeatedKeys.FAIL:
-        raise RepeatedKeyError(f"{repeated} values of ({', '.join(rules.keys)}) stand on several rows")
-    return keys, repeated
-
-
-def _differing_value_sets(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per key and field, both sides' distinct values where the two sets differ.
-
-    Rows of a key are never paired with each other. Values are first made distinct, and a list is
-    built only for a field that is known to differ, where that list is the output.
-    """
-    texts = stringify(rows.select(_KEY_NO, IS_NEW, *map(quoted, fields)), keep=[_KEY_NO, IS_NEW])
-    cell = F.posexplode(F.array(*map(quoted, fields))).alias("position", "value")
-    field_key = [_KEY_NO, "position"]
-    values = (
-        texts.select(_KEY_NO, IS_NEW, cell)
-        .groupBy(*field_key, "value")
-        .agg(F.bool_or(~F.col(IS_NEW)).alias("in_old"), F.bool_or(IS_NEW).alias("in_new"))
-    )
-    differing = values.where("in_old != in_new").select(*field_key).distinct()
-    return (
-        spread_join(values, differing, field_key, "left_semi")
-        .groupBy(*field_key)
-        .agg(_shown_values("in_old").alias("old_value"), _shown_values("in_new").alias("new_value"))
-        .withColumn("field", F.get(_names_array(fields), "position"))
-    )
-
-
-def _shown_values(side: str) -> Column:
-    """Aggregate a side's distinct values: the only one, or else a sorted JSON array, null first."""
-    # collect_list skips nulls, so each value travels inside a struct.
-    members = F.sort_array(F.collect_list(F.when(F.col(side), F.struct("value")))["value"])
-    return F.when(F.size(members) == 1, F.get(members, 0)).otherwise(F.to_json(members))
+    is_set_aside = _IS_REPEATED if rules.repeated_keys is RepeatedKeys.SET_ASIDE else "false"
+    keys = materialize(counted.where(f"NOT _is_same OR {is_set_aside}").drop("_is_same"))
+    counts = KeyCounts(**observed.get)
+    if counts.repeated and rules.repeated_keys is RepeatedKeys.FAIL:
+        raise RepeatedKeyError(f"{counts.repeated} values of ({', '.join(rules.keys)}) stand on several rows")
+    return keys, counts
 
 
-def _names_array(names: Sequence[str]) -> Column:
-    return F.lit(list(names))
+def _shown(values: str) -> Column:
+    """A set's only member, or else all of them as a JSON array."""
+    return F.when(F.size(values) == 1, F.get(values, 0)).otherwise(F.to_json(values))
 
 
-def _select_once(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    return frame.select(*map(quoted, dict.fromkeys(names)))
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(quoted, names))

@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.literals import literal_array, literal_map
 from meterbook.functions.names import column, quoted
 from meterbook.functions.text import names_where
 from meterbook.operators.joins import spread_join
@@ -25,22 +26,21 @@ def lengths_of(names: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(f'length({quoted(n)})' for n in names)}) AS array<int>)")
 
 
-def row_counts(tables: Mapping[str, DataFrame], by: str, expected: Sequence = ()) -> DataFrame:
-    """Rows per table and value of the column ``by``, as (table_name, ``by``, row_count).
+def row_counts(tables: Mapping[str, DataFrame], by: str, expected: Sequence[int] = ()) -> DataFrame:
+    """Rows per table and value of the id column ``by``, as (table_name, ``by``, row_count).
 
-    Each ``expected`` value is listed even if it has no rows. A table without that column is counted
+    Each ``expected`` id is listed even if it has no rows. A table without that column is counted
     as a whole, under null.
     """
     counted, listed = {}, {}
     for name, table in tables.items():
         is_grouped = by in table.columns
-        counted[name] = table.select(by if is_grouped else F.lit(None).alias(by))
-        listed[name] = F.lit(list(expected) if is_grouped else [None])
-    found = union_tagged(counted, "table_name").withColumn("rows", F.lit(1))
-    groups = F.map_from_arrays(F.lit(list(listed)), F.array(*listed.values()))
+        counted[name] = table.selectExpr(by if is_grouped else f"NULL AS {by}", "1 AS rows")
+        listed[name] = list(expected) if is_grouped else [None]
+    found = union_tagged(counted, "table_name")
     zeros = (
         found.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(groups).alias("table_name", "groups"))
+        .select(F.explode(literal_map(listed, "array<bigint>")).alias("table_name", "groups"))
         .select("table_name", F.explode("groups"), F.lit(0))
     )
     return found.union(zeros).groupBy("table_name", by).agg(F.sum("rows").alias("row_count"))
@@ -52,7 +52,7 @@ def too_long_values(
     """One row per text value over ``limit`` code points: ``locate``, column_name, char_count."""
     names = text_columns(frame, exempt)
     lengths = lengths_of(names)
-    by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), lengths)
+    by_name = F.map_from_arrays(literal_array(names), lengths)
     return (
         frame.where(F.array_max(lengths) > limit)
         .select(*locate, F.explode(by_name).alias("column_name", "char_count"))
@@ -85,7 +85,7 @@ def completeness(frame: DataFrame, by: Sequence[str], names: Sequence[str]) -> D
     return (
         cells.groupBy(*by, "position", "value")
         .count()
-        .groupBy(*by, F.get(F.lit(list(names)), "position").alias("column_name"))
+        .groupBy(*by, F.get(literal_array(names), "position").alias("column_name"))
         .agg(
             F.sum("count").alias("row_count"),
             rows_where(value.isNull()).alias("null_count"),

@@ -84,6 +84,11 @@ def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> Dat
     return frame
 
 
+def select_once(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns, each at the place where it is first named."""
+    return frame.selectExpr(*map(quoted, dict.fromkeys(names)))
+
+
 def first_of_each_name(frame: DataFrame) -> DataFrame:
     """Of several columns with one name, keep the first. Rows are untouched."""
     names = frame.columns
@@ -101,7 +106,7 @@ def lenient_projection(
     """
     renamed = first_of_each_name(frame.toDF(*[renames.get(name, name) for name in frame.columns]))
     present = set(renamed.columns)
-    return renamed.select(*[quoted(name) for name in dict.fromkeys(order) if name in present])
+    return select_once(renamed, [name for name in order if name in present])
 
 
 def sanitize_columns(frame: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:

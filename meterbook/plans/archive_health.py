@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.changes import row_digest
-from meterbook.functions.times import time_literal
+from meterbook.functions.literals import literal_array
+from meterbook.functions.names import quoted
 from meterbook.layout import AUDIT_KEY
 from meterbook.operators.casting import blanks_to_null
 from meterbook.operators.profile import frequent_values
@@ -42,10 +42,12 @@ def duplicate_audit_keys(archive: DataFrame) -> DataFrame:
     key = ["snapshot_ts", *AUDIT_KEY]
     others = archive.drop(*key, *_CAUSES_OF_REPEATS).columns
     # A 128-bit digest stands in for the other columns, which then need not be shuffled.
-    digests = [row_digest(others, seed).alias(f"digest_{seed}") for seed in range(2)]
+    content = F.expr(f"array_join(array({', '.join(map(quoted, others))}), string(X'FF'), '')")
+    digests = [F.xxhash64(F.lit(seed), "content").alias(f"digest_{seed}") for seed in range(2)]
+    rows = AUDIT_RULES.normalize_keys(archive).select(*key, *_CAUSES_OF_REPEATS, content.alias("content"))
     return (
-        AUDIT_RULES.normalize(archive)
-        .groupBy(*key, *_CAUSES_OF_REPEATS, *digests)
+        blanks_to_null(rows.select(*key, *_CAUSES_OF_REPEATS, *digests))
+        .groupBy(*key, *_CAUSES_OF_REPEATS, "digest_0", "digest_1")
         .count()
         .groupBy(*key)
         .agg(
@@ -64,7 +66,7 @@ def key_overlap(archive: DataFrame) -> DataFrame:
     in, and only those few sets are held against each pair of times.
     """
     patterns = (
-        AUDIT_RULES.normalize(archive.select("snapshot_ts", *AUDIT_KEY))
+        AUDIT_RULES.normalize_keys(archive.select("snapshot_ts", *AUDIT_KEY))
         .groupBy(*AUDIT_KEY)
         .agg(F.sort_array(F.collect_set("snapshot_ts")).alias("seen_in"))
         .groupBy("seen_in")
@@ -114,8 +116,7 @@ def volume_alerts(archive: DataFrame, tolerance_percent: int = 20) -> DataFrame:
 
 def _every_snapshot_time(archive: DataFrame) -> Column:
     """A generator that repeats a row once for each snapshot."""
-    times = F.array(*map(time_literal, snapshot_times(archive)))
-    return F.explode(times.cast("array<timestamp_ntz>"))
+    return F.explode(literal_array(snapshot_times(archive), "timestamp_ntz"))
 
 
 def approx_asset_counts(archive: DataFrame) -> DataFrame:

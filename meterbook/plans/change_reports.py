@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.changes import changed_members, value_changed
+from meterbook.functions.literals import literal_map
 from meterbook.functions.names import short_site_name
 from meterbook.layout import MODIFIED, UNKNOWN
 from meterbook.operators.bounded import broadcast_if_small
@@ -100,9 +101,6 @@ def change_root_causes(sides: DataFrame) -> DataFrame:
         )
         for kind, fields in ENTITY_FIELDS.items()
     ]
-    field_names = F.coalesce(
-        *[F.when(F.col("entity_kind") == kind, F.lit(fields)) for kind, fields in ENTITY_FIELDS.items()]
-    )
     entity, is_new = ["source_site", "entity_kind", "entity_key"], F.col(IS_NEW)
     return (
         blanks_to_null(sides)
@@ -116,7 +114,7 @@ def change_root_causes(sides: DataFrame) -> DataFrame:
             F.count_if(is_new).alias("ledger_rows"),
         )
         .where("old_rows > 0 AND ledger_rows > 0")
-        .withColumn("field", field_names)
+        .withColumn("field", literal_map(ENTITY_FIELDS, "array<string>")[F.col("entity_kind")])
         .select(*entity, F.inline(F.arrays_zip("field", "old_value", "new_value")), "ledger_rows")
         .where(value_changed(F.col("old_value"), F.col("new_value")))
     )

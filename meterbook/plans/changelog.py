@@ -6,9 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.functions.literals import literal_map
 from meterbook.layout import ADDED, AUDIT_KEY, EMPTY_NOTICES, MODIFIED, REMOVED, SECTION_NAMES, UNKNOWN
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.diff import IS_NEW, Changes, DiffRules, RepeatedKeys, compare_sides, compare_versions
+from meterbook.operators.projection import select_once
 from meterbook.operators.ranking import number_rows
 from meterbook.operators.unions import union_all, union_tagged
 from meterbook.plans.archive import rows_at, site_calendar
@@ -39,8 +41,8 @@ def changelog_entries(changes: Changes) -> DataFrame:
     """A comparison as one list: a row per added row, removed row and modified field."""
     wanted = [*changes.identity, *ENTRY_COLUMNS]
     parts = {MODIFIED: changes.modified(), ADDED: changes.added(), REMOVED: changes.removed()}
-    narrowed = {kind: part.select([c for c in part.columns if c in wanted]) for kind, part in parts.items()}
-    return union_tagged(narrowed, "change_type").select(*wanted)
+    narrowed = {kind: select_once(part, sorted({*wanted} & {*part.columns})) for kind, part in parts.items()}
+    return select_once(union_tagged(narrowed, "change_type"), wanted)
 
 
 def no_entries(spark: SparkSession) -> DataFrame:
@@ -112,5 +114,4 @@ def site_reports(sides: DataFrame) -> DataFrame:
 
 
 def _wording(by_change_type: dict[str, str]) -> Column:
-    texts = F.map_from_arrays(F.lit(list(by_change_type)), F.lit(list(by_change_type.values())))
-    return texts[F.col("change_type")]
+    return literal_map(by_change_type)[F.col("change_type")]

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.literals import literal_array
 from meterbook.functions.text import plain_label
 from meterbook.layout import EQUIPMENT_COLUMNS, POINT_COLUMNS, UNKNOWN
 from meterbook.operators.casting import stringify
@@ -46,7 +47,7 @@ def point_ledger_widths(sites: DataFrame, tables: Tables) -> DataFrame:
     longest = union_all(longest_values(stringify(part, keep=["site_id"]), ["site_id"]) for part in parts)
     names = [name for part in parts for name in part.columns[1:]]
     return (
-        sites.select("site_id", F.explode(F.lit(names)).alias("column_name"))
+        sites.select("site_id", F.explode(literal_array(names)).alias("column_name"))
         .join(longest, ["site_id", "column_name"], "left")
         .fillna(0, subset="max_len")
         .withColumn("width", display_width("max_len", "column_name"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.changes import value_changed
+from meterbook.functions.literals import literal_array
 from meterbook.functions.text import blank_to_null, plain_label
 from meterbook.operators.casting import blanks_to_null
 from meterbook.operators.joins import spread_join
@@ -41,7 +42,7 @@ def rule_drift(rules: DataFrame, fields: Sequence[str] = SHARED_RULE_FIELDS, min
 
 def rules_missing_at_sites(site_ids: Sequence[int], rules: DataFrame, min_sites: int = 4) -> DataFrame:
     """Per given site, the business figures that many of those sites have but it does not."""
-    all_sites = F.lit(list(site_ids)).cast("array<bigint>")
+    all_sites = literal_array(site_ids, "bigint")
     return (
         rules.where(F.col("site_id").isin(list(site_ids)) & (F.col("business_code") != ""))
         .groupBy("business_code")

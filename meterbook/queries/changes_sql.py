@@ -35,14 +35,18 @@ WITH {ARCHIVE} SELECT {KEY}, {", ".join(OTHER_COLUMNS)} FROM {_OLD} ANTI JOIN {_
 _SERVICE_KEY = ("source_site", "aggregation_code", "tag_id", "service_code")
 _UNIQUE_KEYS = f"QUALIFY count(*) OVER (PARTITION BY {', '.join(_SERVICE_KEY)}) = 1"
 
+ROW_PAIRS = f"""
+(FROM {side("archive", "old")} {_UNIQUE_KEYS}) o JOIN (FROM {side("archive", "new")} {_UNIQUE_KEYS}) n
+ON {" AND ".join(f"o.{name} IS NOT DISTINCT FROM n.{name}" for name in _SERVICE_KEY)}
+"""
+
 FIELD_DIFF_BY_SERVICE = f"""
 WITH {ARCHIVE}
 SELECT * FROM (
     SELECT {", ".join(f"n.{name}" for name in _SERVICE_KEY)},
            {field_pairs([name for name in SUMMARY_COLUMNS if name not in _SERVICE_KEY])},
            n.updater, n.update_time
-    FROM (FROM {side("archive", "old")} {_UNIQUE_KEYS}) o JOIN (FROM {side("archive", "new")} {_UNIQUE_KEYS}) n
-    ON {" AND ".join(f"o.{name} IS NOT DISTINCT FROM n.{name}" for name in _SERVICE_KEY)}
+    FROM {ROW_PAIRS}
 )
 WHERE old_value IS DISTINCT FROM new_value
 """

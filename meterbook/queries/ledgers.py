@@ -130,7 +130,7 @@ def daily_refresh_and_audit(
     refresh = Refresh(Sources(source.sites(), source, source), Warehouse.at(spark, output_dir), run_time)
     archive = source.table("ledger_snapshots")
     try:
-        return refresh.run_and_audit(archive)
+        return refresh.run_and_audit(archive=archive)
     except NotFoundError as reason:
         logger.error("no changelog is written: %s", reason)
         return no_entries(spark)

@@ -152,7 +152,7 @@ LEDGER_COMPLETENESS = " UNION ALL ".join(
     for name in LEDGER_COLUMNS
 )
 
-DOMINANT_VALUES = " UNION ALL ".join(
+APPROX_DOMINANT_VALUES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {name} AS column_value, count(*) AS approx_rows,
            (SELECT count(*) FROM ledger_snapshots) AS total_rows

@@ -31,7 +31,7 @@ FROM {_intersections("links", "tag_id")}
 WHERE rule_a < rule_b AND 3 * shared_points >= points_a + points_b
 """
 
-RULES_WITH_SIMILAR_MACHINES = f"""
+APPROX_SIMILAR_RULES = f"""
 WITH {LINKS},
 metered AS (
     SELECT DISTINCT l.site_id, rule_id, equipment_id

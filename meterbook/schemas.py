@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
+from meterbook.functions.names import quoted
 from meterbook.layout import SUMMARY_COLUMNS
 
 
 def text_schema(names: Iterable[str]) -> str:
     """The schema of a table whose columns are all text."""
-    return ", ".join(f"{name} string" for name in names)
+    return ", ".join(f"{quoted(name)} string" for name in names)
 
 
 ARCHIVE_SCHEMA = f"snapshot_ts timestamp_ntz, {text_schema(SUMMARY_COLUMNS)}"

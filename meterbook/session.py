@@ -16,8 +16,10 @@ SESSION_SETTINGS = {
     # Hot join keys are split at run time; see operators.joins.spread_join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The joins behind a ledger carry more than Spark's default of 100 columns.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method, and Spark's code for wide rows can get there.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -89,13 +89,14 @@ class SnapshotStore:
         if section is not None and section_name(section) not in folders:
             raise NotFoundError(f"the {self.ledger} snapshot of {moment} has no section {section}")
         chosen = folders.values() if section is None else [folders[section_name(section)]]
-        return read_folders(self.spark, StructType.fromJson(manifest.schema), self.root, chosen)
+        return read_folders(self.spark, StructType.fromJson(manifest.schema), self.root, chosen).drop("snapshot_ts")
 
     def read_history(self, times: Iterable[datetime]) -> DataFrame:
-        """The summaries of one or more snapshots, told apart by a leading ``snapshot_ts``."""
-        return union_mixed(
-            [tag_provenance(self.read(at), "snapshot_ts", time_literal(at), first=True) for at in times]
-        )
+        """The summaries of one or more snapshots after their ``snapshot_ts``, in one scan per layout."""
+        folders_by_layout = defaultdict(list)
+        for manifest in map(self.manifest, times):
+            folders_by_layout[StructType.fromJson(manifest.schema)] += manifest.section_folders.values()
+        return union_mixed([read_folders(self.spark, s, self.root, f) for s, f in folders_by_layout.items()])
 
     def watch(self, snapshots_per_batch: int) -> DataFrame:
         """A stream with the ``snapshot_ts`` of every snapshot as it is published."""
@@ -123,7 +124,7 @@ class SnapshotStore:
         """
         if self.is_published(moment):
             return self.manifest(moment)
-        history = tag_provenance(rows, "snapshot_ts", time_literal(moment))
+        history = tag_provenance(rows, "snapshot_ts", time_literal(moment), first=True)
         (draft,) = self.write(history, [moment], section_by, sections)
         return self.commit(draft, notes)
 
@@ -136,13 +137,12 @@ class SnapshotStore:
         sent = Observation()
         (
             history.select("*", stamp, section_column(history, section_by))
-            .drop("snapshot_ts")
             .observe(sent, F.count("*").alias("rows"))
             .write.parquet(f"{self.root}/{folder}", partitionBy=[_BY_STAMP, partition_name(section_by)])
         )
         found = self._count_written(folder, partition_name(section_by))
         empty = dict.fromkeys(map(section_name, sections), 0)
-        schema = history.drop("snapshot_ts").schema
+        schema = history.schema.toNullable()
         drafts = [self._draft(at, schema, folder, {**empty, **found[_stamp(at)]}) for at in times]
         readable = sum(draft.row_count for draft in drafts)
         if readable != sent.get["rows"]:

@@ -22,6 +22,7 @@ class VerificationAlertStream(BatchwiseJob):
     """
 
     name = "verification_alerts"
+    columns = ("snapshot_ts", *POINT, "verify_status", "aggregation_code")
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

@@ -56,14 +56,20 @@ class StreamJob(ABC):
 
 
 class BatchwiseJob(StreamJob):
-    """A stream that folds each micro-batch into stored tables."""
+    """A stream that folds each micro-batch into stored tables.
+
+    Attributes:
+        columns: The input columns that it needs. Spark cannot prune them once a batch is formed.
+    """
+
+    columns: tuple[str, ...]
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. After a stop Spark offers the last one again, to no effect."""
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.absorb)
+        return arrivals.select(*self.columns).writeStream.foreachBatch(self.absorb)
 
 
 def has_absorbed(table: StoredTable, batch_id: int) -> bool:

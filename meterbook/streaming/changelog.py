@@ -5,10 +5,10 @@ from datetime import time
 from pyspark.sql import DataFrame
 
 from meterbook.jobs.warehouse import Warehouse
-from meterbook.layout import AUDIT_KEY, SECTION_NAMES
+from meterbook.layout import SECTION_NAMES
 from meterbook.operators.baselines import DAILY_RUN, baseline_for
 from meterbook.operators.bounded import distinct_values, literal_frame
-from meterbook.operators.diff import compare_versions
+from meterbook.operators.diff import DiffRules, compare_versions
 from meterbook.plans.changelog import AUDIT_RULES, ENTRY_COLUMNS, changelog_entries
 from meterbook.schemas import text_schema
 from meterbook.streaming.base import BatchwiseJob
@@ -25,9 +25,11 @@ class ChangelogStream(BatchwiseJob):
     """
 
     name = "calc_changelog"
+    columns = ("snapshot_ts",)
 
-    def __init__(self, warehouse: Warehouse, daily_run: time = DAILY_RUN) -> None:
+    def __init__(self, warehouse: Warehouse, rules: DiffRules = AUDIT_RULES, daily_run: time = DAILY_RUN) -> None:
         super().__init__(warehouse)
+        self.rules = rules
         self.daily_run = daily_run
         self.snapshots = warehouse.snapshots("calc_ledger")
         self.changelogs = warehouse.snapshots(self.name)
@@ -48,7 +50,7 @@ class ChangelogStream(BatchwiseJob):
             return
         history = self.snapshots.read_history(sorted({*baselines, *baselines.values()})).drop("site_id")
         pairs = literal_frame(self.warehouse.spark, list(baselines.items()), _PAIR_SCHEMA)
-        entries = changelog_entries(compare_versions(history, pairs, AUDIT_RULES, *pairs.columns))
+        entries = changelog_entries(compare_versions(history, pairs, self.rules, *pairs.columns))
         for draft in self.changelogs.write(entries, list(baselines), "change_type", SECTION_NAMES):
             self.changelogs.commit(draft)
 
@@ -56,5 +58,5 @@ class ChangelogStream(BatchwiseJob):
         """The entries of all changelogs, each after its ``snapshot_ts`` and ``baseline_ts``."""
         if times := self.changelogs.times():
             return self.changelogs.read_history(times)
-        schema = f"{_PAIR_SCHEMA}, {text_schema([*AUDIT_KEY, *ENTRY_COLUMNS])}"
+        schema = f"{_PAIR_SCHEMA}, {text_schema([*self.rules.keys, *ENTRY_COLUMNS])}"
         return literal_frame(self.warehouse.spark, [], schema)

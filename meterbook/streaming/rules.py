@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.times import parse_time
 from meterbook.jobs.warehouse import Warehouse
+from meterbook.operators.casting import blanks_to_null
 from meterbook.operators.sessions import merge_sessions
 from meterbook.plans.archive import RULE, identified_rows
 from meterbook.streaming.base import BatchwiseJob, has_absorbed, merge_into
 
+_STATE_FIELDS = ("aggregation_name", "description", "updater", "update_time")
+
+# Of a rule's rows, the one that is greatest in these columns, in this order, is the latest.
+_PRECEDENCE = ("last_seen", "update_time", "aggregation_name", "updater", "description")
+
 
 class RuleStateStream(BatchwiseJob):
     """Keeps every rule's latest known state from arriving snapshot rows.
@@ -19,10 +25,7 @@ class RuleStateStream(BatchwiseJob):
     """
 
     name = "rule_states"
-
-    # Of a rule's rows, the one that is greatest in these columns, in this order, is the latest.
-    _PRECEDENCE = ("last_seen", "update_time", "aggregation_name", "updater", "description")
-    _FIELDS = ("aggregation_name", "description", "updater", "update_time")
+    columns = ("snapshot_ts", *RULE, *_STATE_FIELDS)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -30,8 +33,8 @@ class RuleStateStream(BatchwiseJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Insert the batch's new rules and update the known ones."""
-        sightings = identified_rows(batch, RULE, self._FIELDS).selectExpr(
-            *RULE, *self._FIELDS, "snapshot_ts AS first_seen", "snapshot_ts AS last_seen"
+        sightings = identified_rows(batch, RULE, _STATE_FIELDS).selectExpr(
+            *RULE, *_STATE_FIELDS, "snapshot_ts AS first_seen", "snapshot_ts AS last_seen"
         )
         merge_into(self.rules, sightings, self._latest)
 
@@ -41,9 +44,9 @@ class RuleStateStream(BatchwiseJob):
 
     def _latest(self, sightings: DataFrame) -> DataFrame:
         merged = sightings.groupBy(*RULE).agg(
-            F.max(F.struct(*self._PRECEDENCE)).alias("latest"), F.min("first_seen").alias("first_seen")
+            F.max(F.struct(*_PRECEDENCE)).alias("latest"), F.min("first_seen").alias("first_seen")
         )
-        values = [f"latest.{name}" for name in self._FIELDS]
+        values = [f"latest.{name}" for name in _STATE_FIELDS]
         return merged.select(*RULE, *values, "first_seen", "latest.last_seen")
 
 
@@ -51,6 +54,7 @@ class EditActivityStream(BatchwiseJob):
     """Counts rule edits per site and hour, though snapshot rows show each edit many times."""
 
     name = "edit_activity"
+    columns = (*RULE, "update_time")
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -59,7 +63,7 @@ class EditActivityStream(BatchwiseJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch to the set of known edits, and count its sites' hours again from that set."""
-        shown = identified_rows(batch, [*RULE, "update_time"]).drop("snapshot_ts")
+        shown = blanks_to_null(batch.select(*self.columns)).dropna()
         sites = merge_into(self.edits, shown, lambda edits: edits.distinct())
         per_hour = (
             self.edits.read_stored(sites)
@@ -83,6 +87,7 @@ class EditorSessionStream(BatchwiseJob):
     """Groups arriving ``rules`` rows into each account's sittings; a late row can unite two."""
 
     name = "editor_sessions"
+    columns = ("site_id", "id", "updater", "update_time")
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(warehouse)
