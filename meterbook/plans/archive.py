@@ -24,8 +24,8 @@ LINK = ("source_site", "aggregation_code", "tag_id")
 
 
 def snapshot_times(archive: DataFrame) -> list[datetime]:
-    """The times of the archive's snapshots, oldest first."""
-    return distinct_values(archive, "snapshot_ts")
+    """The local times of the archive's snapshots, oldest first."""
+    return distinct_values(archive.select(F.col("snapshot_ts").cast("timestamp_ntz")), "snapshot_ts")
 
 
 def rows_at(archive: DataFrame, *times: datetime) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Comparing a DataFrame with a DuckDB statement over the same folder of tables."""
+"""Reading results back, and comparing them with a DuckDB statement over the same tables."""
 
+import csv
 from collections import Counter
 from pathlib import Path
 
@@ -34,3 +35,25 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str | Path) -
     assert not unexpected and not missing, (
         f"{len(unexpected)} unexpected rows such as {unexpected[:3]}; {len(missing)} missing: {missing[:3]}"
     )
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or the given columns of them, as sorted tuples with nulls first."""
+    found = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame and return the physical plan that adaptive execution ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def csv_lines(folder: str | Path) -> list[list[str]]:
+    """A report folder's header and then its records in file order, read without Spark."""
+    header, records = [], []
+    for path in sorted(Path(folder).glob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *rest = csv.reader(file)
+            records += rest
+    return [header, *records]

@@ -1,7 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -34,3 +34,18 @@ def test_data() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def spark_settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

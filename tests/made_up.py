@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterbook.layout import EQUIPMENT_COLUMNS, SUMMARY_COLUMNS
 
@@ -139,7 +140,8 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
 
 def table(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
     """:func:`arrow_table` as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    schema = from_arrow_schema(SCHEMAS[name], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(arrow_table(name, rows), schema)
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:
