@@ -135,7 +135,8 @@ def test_any_snapshot_can_be_rebuilt_from_the_deltas(messy_archive, warehouse):
 
 def test_deltas_over_many_snapshots_and_very_many_copies(spark):
     times = [datetime(2025, 1, 1, 0, minute) for minute in range(40)]
-    history = spark.range(250_040).selectExpr("make_timestamp_ntz(2025, 1, 1, 0, int(least(id, 39)), 0) snapshot_ts", "'a' v")
+    moment = "make_timestamp_ntz(2025, 1, 1, 0, int(least(id, 39)), 0)"
+    history = spark.range(250_040).selectExpr(f"{moment} AS snapshot_ts", "'a' AS v")
     deltas = row_deltas(history, times)
     assert rows(deltas) == [(times[0], "a", 1), (times[39], "a", 250_000)]
     assert rebuild(deltas, times[39]).count() == 250_001

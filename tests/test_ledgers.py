@@ -11,7 +11,8 @@ from tests.made_up import table
 
 def inputs(spark, **given):
     """All ledger inputs; a row belongs to site 1 unless it says otherwise."""
-    return {name: table(spark, name, [{"site_id": 1, **row} for row in given.get(name, [])]) for name in CALC_LEDGER_INPUTS}
+    listed = {name: [{"site_id": 1, **row} for row in given.get(name, [])] for name in CALC_LEDGER_INPUTS}
+    return {name: table(spark, name, listed[name]) for name in listed}
 
 
 def link(rule, point, **more):
@@ -81,7 +82,10 @@ def test_the_two_point_ledgers_differ_in_device_id_and_null_keys(spark):
 def test_a_search_needs_every_word_in_some_field(spark):
     tables = inputs(
         spark,
-        points=[{"id": 1, "tag_desc": "x" * 5000 + " Température (a.b)", "equipment_id": 1}, {"id": 2, "equipment_id": 1}],
+        points=[
+            {"id": 1, "equipment_id": 1, "tag_desc": "x" * 5000 + " Température (a.b)"},
+            {"id": 2, "equipment_id": 1},
+        ],
         equipment=[{"id": 1, "equipment_name": "Étuve"}],
     )
     found = search_points(tables, ["ETUVE temperature", "(a.b)", "(a+b)", "etuve absent"])
