@@ -17,6 +17,7 @@ from meterbook.operators.joins import spread_join
 from meterbook.plans.archive import LINK, rows_at, snapshot_times
 from meterbook.plans.changelog import change_history
 from meterbook.plans.history import link_history, merge_links
+from meterbook.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +60,8 @@ def backfill_changes(
     Given ``snapshots``, only their changes are computed again and replaced.
     """
     history = warehouse.table("archive/change_history", "snapshot_ts")
-    history.replace(change_history(archive, snapshots), snapshots)
+    with scratch_scope(warehouse.spark):
+        history.replace(change_history(archive, snapshots), snapshots)
     return history.read()
 
 

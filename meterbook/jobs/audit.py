@@ -1,11 +1,11 @@
 """Writing changelogs: one for the whole company, one per site, or a row-to-row comparison."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.errors import NotFoundError
@@ -23,6 +23,7 @@ from meterbook.plans.changelog import AUDIT_RULES, SERVICE_RULES, changelog_entr
 from meterbook.session import side_by_side
 from meterbook.sources import filesystem
 from meterbook.sources.delimited import with_headers, write_delimited, write_lines
+from meterbook.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +72,7 @@ def audit_snapshot(
             for name in snapshots.manifest(moment).notes.get("unreadable_sites", [])
         ]
         sides = [side.where(~F.col("source_site").isin(unreadable)) for side in sides]
-    return write_changelog(compare(*sides, settings.rules), warehouse, run_time)
+    return publish_changelog(lambda: compare(*sides, settings.rules), warehouse, run_time)
 
 
 def audit_exports(
@@ -86,7 +87,7 @@ def audit_exports(
     if absent := {old, new} - set(snapshot_times(rows_at(archive, old, new))):
         raise NotFoundError(f"the archive has no summary of the snapshot of {min(absent)}")
     logger.info("comparing the snapshot of %s with that of %s", new, old)
-    return write_changelog(compare_sides(sides_at(archive, old, new), AUDIT_RULES), warehouse, run_time)
+    return publish_changelog(lambda: compare_sides(sides_at(archive, old, new), AUDIT_RULES), warehouse, run_time)
 
 
 def changelog_folder(warehouse: Warehouse, run_time: datetime) -> str:
@@ -94,47 +95,49 @@ def changelog_folder(warehouse: Warehouse, run_time: datetime) -> str:
     return warehouse.path(f"changelogs/calc_ledger_changes_{run_stamp(run_time, '_')}")
 
 
-def read_changelog(warehouse: Warehouse, run_time: datetime) -> DataFrame | None:
-    """The entries of a run's changelog, or ``None`` if it has not been written."""
-    entries = f"{changelog_folder(warehouse, run_time)}/entries"
-    is_written = filesystem.exists(warehouse.spark, entries)
-    return warehouse.spark.read.parquet(filesystem.literal(entries)) if is_written else None
+def read_changelog(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """The entries of a run's changelog."""
+    return warehouse.spark.read.parquet(filesystem.literal(f"{changelog_folder(warehouse, run_time)}/entries"))
 
 
-def write_changelog(changes: Changes, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Publish a comparison as the changelog of a run, and return its entries.
+def publish_changelog(comparison: Callable[[], Changes], warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Make a comparison the changelog of a run, unless the run has one already; return its entries.
 
     The folder appears only when complete. It holds ``entries`` as Parquet and the three sections as
     ordered delimited text, those of added and removed rows with whole rows.
     """
-    spark, entries, counted = warehouse.spark, changelog_entries(changes), Observation()
+    folder = changelog_folder(warehouse, run_time)
+    if filesystem.exists(warehouse.spark, folder):
+        logger.info("%s is there already", folder)
+    else:
+        with scratch_scope(warehouse.spark), filesystem.published_when_done(warehouse.spark, folder) as draft:
+            _write_changelog(warehouse.spark, comparison(), draft)
+    return read_changelog(warehouse, run_time)
+
+
+def _write_changelog(spark: SparkSession, changes: Changes, folder: str) -> None:
     if repeated := changes.key_counts.repeated:
         logger.warning("%d keys stand on several rows and are compared by their sets of values", repeated)
-    with filesystem.published_when_done(spark, changelog_folder(warehouse, run_time)) as draft:
-        per_kind = [F.count_if(F.col("change_type") == kind).alias(kind) for kind in SECTION_NAMES]
-        entries.observe(counted, *per_kind).write.parquet(f"{draft}/entries")
-        stored = spark.read.schema(entries.schema).parquet(filesystem.literal(f"{draft}/entries"))
-        modified = stored.where(F.col("change_type") == MODIFIED)
-        key = [quoted(name) for name in changes.identity]
-        sections = {
-            MODIFIED: modified.orderBy(*key, changes.field_position()),
-            ADDED: sort_evenly(changes.added(), key),
-            REMOVED: sort_evenly(changes.removed(), key),
-        }
-        counts = counted.get
-
-        def write_section(kind: str) -> None:
-            folder = f"{draft}/{SECTION_NAMES[kind]}"
-            if counts[kind]:
-                write_delimited(with_headers(sections[kind], DISPLAY_HEADERS), folder)
-            else:
-                write_lines(spark, folder, [[DISPLAY_HEADERS["notice"]], [EMPTY_NOTICES[kind]]])
-
-        side_by_side(spark, write_section, sections)
-    logger.info(
-        "%d rows added, %d rows removed, %d fields modified", counts[ADDED], counts[REMOVED], counts[MODIFIED]
-    )
-    return read_changelog(warehouse, run_time)
+    entries, counted = changelog_entries(changes), Observation()
+    per_kind = [F.count_if(F.col("change_type") == kind).alias(kind) for kind in SECTION_NAMES]
+    entries.observe(counted, *per_kind).write.parquet(f"{folder}/entries")
+    stored = spark.read.schema(entries.schema).parquet(filesystem.literal(f"{folder}/entries"))
+    counts, key = counted.get, [quoted(name) for name in changes.identity]
+    sections = {
+        MODIFIED: stored.where(F.col("change_type") == MODIFIED).orderBy(*key, changes.field_position()),
+        ADDED: sort_evenly(changes.added(), key),
+        REMOVED: sort_evenly(changes.removed(), key),
+    }
+
+    def write_section(kind: str) -> None:
+        section = f"{folder}/{SECTION_NAMES[kind]}"
+        if counts[kind]:
+            write_delimited(with_headers(sections[kind], DISPLAY_HEADERS), section)
+        else:
+            write_lines(spark, section, [[DISPLAY_HEADERS["notice"]], [EMPTY_NOTICES[kind]]])
+
+    side_by_side(spark, write_section, sections)
+    logger.info("%d rows added, %d rows removed, %d fields modified", counts[ADDED], counts[REMOVED], counts[MODIFIED])
 
 
 def write_site_reports(sides: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from meterbook.operators.joins import spread_join
 from meterbook.operators.projection import lenient_projection, require_columns
 from meterbook.operators.ranking import number_rows, sort_evenly
 from meterbook.operators.unions import union_all
-from meterbook.plans.ledgers import POINT_LEDGER_INPUTS, Tables, exported_point_ledger
+from meterbook.plans.ledgers import Tables, at_sites, exported_point_ledger
 from meterbook.sources import filesystem
 from meterbook.sources.delimited import read_delimited, with_headers, write_delimited, write_lines
 from meterbook.sources.sections import section_folders, section_name
@@ -77,9 +77,7 @@ def export_point_ledgers(
     names = _export_names(sites, run_time)
 
     def ledger_of(group: Sequence[Site]) -> DataFrame:
-        is_wanted = F.col("site_id").isin(site_ids(group))
-        ledger = exported_point_ledger({name: tables[name].where(is_wanted) for name in POINT_LEDGER_INPUTS})
-        return columns.shape(ledger, keep=["site_id"])
+        return columns.shape(exported_point_ledger(at_sites(tables, site_ids(group))), keep=["site_id"])
 
     def write(group: Sequence[Site]) -> tuple[str, DataFrame]:
         folder, ledger = filesystem.temporary_folder(warehouse.spark, warehouse.root), ledger_of(group)

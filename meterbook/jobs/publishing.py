@@ -1,7 +1,7 @@
 """Publishing the ledgers of all sites as timestamped snapshots."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,20 +17,24 @@ from meterbook.sources.snapshots import Manifest
 logger = logging.getLogger(__name__)
 
 
-def publish_calc_snapshot(warehouse: Warehouse, sites: Sequence[Site], run_time: datetime) -> Manifest:
-    """Publish the stored calculation ledgers, with a section per site id.
+def publish_calc_snapshot(
+    ledger_of: Callable[[Sequence[Site]], DataFrame], sites: Sequence[Site], warehouse: Warehouse, run_time: datetime
+) -> Manifest:
+    """Publish the sites' calculation ledgers, with a section per site id.
 
     A site whose ledger cannot be read is left out, and its name is recorded in the manifest's note
     ``unreadable_sites``. Publishing the same run time again changes nothing.
+
+    Args:
+        ledger_of: Gives the ledger rows of any group of the sites, stored or freshly joined.
     """
-    ledger, snapshots = warehouse.ledger("calc_ledger"), warehouse.snapshots("calc_ledger")
 
     def publish(group: Sequence[Site]) -> Manifest:
-        rows = with_source_site(ledger.read(site_ids(group)), site_frame(warehouse.spark, group))
+        rows = with_source_site(ledger_of(group), site_frame(warehouse.spark, group))
         notes = {"unreadable_sites": [site.site_name for site in sites if site not in group]}
-        return snapshots.publish(rows, run_time, "site_id", site_ids(group), notes)
+        return warehouse.snapshots("calc_ledger").publish(rows, run_time, "site_id", site_ids(group), notes)
 
-    manifest, _ = without_failing_sites(sites, publish, lambda site: [ledger.read([site.site_id])])
+    manifest, _ = without_failing_sites(sites, publish, lambda site: [ledger_of([site])])
     logger.info("the calc_ledger snapshot of %s holds %d rows", run_time, manifest.row_count)
     return manifest
 
@@ -45,7 +49,7 @@ def calc_section(warehouse: Warehouse, moment: datetime, site_id: int) -> DataFr
     return warehouse.snapshots("calc_ledger").read(moment, site_id).drop("site_id", "source_site")
 
 
-def publish_point_snapshot(warehouse: Warehouse, exports: PointExports, run_time: datetime) -> DataFrame:
+def publish_point_snapshot(exports: PointExports, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Merge the sites' exported point ledgers into one snapshot with a section per site id.
 
     Returns:

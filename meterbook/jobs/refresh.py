@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from meterbook.errors import NotFoundError, StageError
 from meterbook.functions.times import run_stamp
-from meterbook.jobs.audit import USUAL_AUDIT, AuditSettings, audit_snapshot, read_changelog, write_changelog
+from meterbook.jobs.audit import USUAL_AUDIT, AuditSettings, audit_snapshot, publish_changelog
 from meterbook.jobs.dictionaries import DICTIONARIES, Dictionary, sync_dictionaries
 from meterbook.jobs.exports import ALL_COLUMNS, ColumnSettings, export_point_ledgers
 from meterbook.jobs.ledgers import build_calc_ledger, build_equipment_master, build_point_ledger
@@ -100,8 +100,6 @@ class Refresh:
         """
         warehouse, today = self.warehouse, self.run_time
         self.run()
-        if (entries := read_changelog(warehouse, today)) is not None:
-            return entries
         if not warehouse.snapshots("calc_ledger").manifest(today).row_count:
             raise NotFoundError(f"the snapshot of {today} has no rows")
         if archive is None:
@@ -109,8 +107,8 @@ class Refresh:
         baseline = baseline_for(today, snapshot_times(archive), audit.daily_run)
         if baseline is None:
             raise NotFoundError(f"the archive has no snapshot before {today}")
-        old = rows_at(archive, baseline).drop("snapshot_ts")
-        return write_changelog(compare(old, calc_summary(warehouse, today), audit.rules), warehouse, today)
+        old, new = rows_at(archive, baseline).drop("snapshot_ts"), calc_summary(warehouse, today)
+        return publish_changelog(lambda: compare(old, new, audit.rules), warehouse, today)
 
     def _run_stage(self, number: int, name: str, stage: Callable[[], _Outcome]) -> None:
         logger.info("stage %d (%s) starts", number, name)
@@ -168,7 +166,8 @@ class Refresh:
                 stored = self.warehouse.dictionary(entry.name).read(version=versions[entry.name])
                 tables[entry.name] = entry.with_source_names(stored)
         build_calc_ledger(tables, self.warehouse, sites, self.spec)
-        return _Outcome({"calc_ledger": self.warehouse.ledger("calc_ledger").read(site_ids(sites))})
+        ledger = self.warehouse.ledger("calc_ledger")
+        return _Outcome({"calc_ledger": ledger.read(site_ids(sites))}, {"version": ledger.version_number()})
 
     def _build_and_export_point_ledger(self) -> _Outcome:
         sites = self._staged_sites()
@@ -178,12 +177,15 @@ class Refresh:
         outputs = {
             "point_ledger": self.warehouse.ledger("point_ledger").read(site_ids(sites)),
             "point_ledger_site_export": exports.rows,
-            "point_snapshot_publish": publish_point_snapshot(self.warehouse, exports, self.run_time),
+            "point_snapshot_publish": publish_point_snapshot(exports, self.warehouse, self.run_time),
         }
         return _Outcome(outputs, {"failed_sites": site_ids(list(exports.failures))})
 
     def _publish_calc_snapshot(self) -> _Outcome:
-        publish_calc_snapshot(self.warehouse, self.sources.sites, self.run_time)
+        def stored_ledger(sites: Sequence[Site]) -> DataFrame:
+            return self.warehouse.ledger("calc_ledger").read(site_ids(sites), self._receipt(3)["version"])
+
+        publish_calc_snapshot(stored_ledger, self.sources.sites, self.warehouse, self.run_time)
         summary = self.warehouse.snapshots("calc_ledger").read(self.run_time)
         return _Outcome({"calc_snapshot_publish": summary})
 

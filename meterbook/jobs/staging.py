@@ -11,11 +11,11 @@ from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import SITE_TABLES, STAGING_WIDTH, UNLIMITED_COLUMNS
 from meterbook.operators.casting import stringify
 from meterbook.operators.profile import lengths_of, text_columns
-from meterbook.operators.projection import tag_provenance
+from meterbook.operators.projection import require_columns, select_once, tag_provenance
 from meterbook.operators.unions import union_tagged
 from meterbook.session import side_by_side
 from meterbook.sources.sites import Site, SiteSource, site_frame, site_ids, without_failing_sites
-from meterbook.sources.store import StoredTable, Version
+from meterbook.sources.store import Version
 
 logger = logging.getLogger(__name__)
 
@@ -56,14 +56,27 @@ def sync_staging(
     return failures
 
 
-def reload_site(staged: StoredTable, site_id: int, delivery: DataFrame) -> None:
+def stage_table(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Replace a whole staged table with rows of any sites, registered or not."""
+    warehouse.staged(table).replace(staged_form(rows))
+
+
+def reload_site(delivery: DataFrame, warehouse: Warehouse, table: str, site_id: int) -> None:
     """Replace everything that one site has in a staged table; other sites are not rewritten.
 
     The delivery may be empty, and need not have a column ``site_id``.
     """
     if "site_id" not in delivery.columns:
         delivery = tag_provenance(delivery, "site_id", F.lit(site_id).cast("bigint"), first=True)
-    staged.replace(staged_form(delivery), sections=[site_id])
+    warehouse.staged(table).replace(staged_form(delivery), sections=[site_id])
+
+
+def read_staged(
+    warehouse: Warehouse, table: str, sites: Sequence[int] | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """A staged table, or only the files of the chosen site ids and only the chosen columns."""
+    rows = warehouse.staged(table).read(sites)
+    return rows if columns is None else select_once(require_columns(rows, columns, table), columns)
 
 
 def staging_report(
@@ -72,7 +85,7 @@ def staging_report(
     """Per site and staged table: its rows, null values, characters and overly wide rows."""
 
     def measure(table: str) -> DataFrame:
-        rows = warehouse.staged(table).read()
+        rows = read_staged(warehouse, table)
         return rows.select(
             "site_id", lengths_of(text_columns(rows)).alias("lengths"), _is_wide(rows).alias("is_wide")
         )

@@ -1,9 +1,11 @@
 """Where each job keeps its output under one root folder."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from meterbook.functions.times import run_stamp
 from meterbook.sources.scratch import scratch_folder
 from meterbook.sources.snapshots import SnapshotStore
 from meterbook.sources.store import StoredTable
@@ -25,6 +27,10 @@ class Warehouse:
         """The location of something in the warehouse."""
         return f"{self.root}/{name}"
 
+    def report_folder(self, name: str, run_time: datetime) -> str:
+        """Where a run's report of that name goes."""
+        return self.path(f"reports/{name}_{run_stamp(run_time)}")
+
     def table(self, name: str, section_by: str | None = None) -> StoredTable:
         """The stored table of that name."""
         return StoredTable(self.spark, self.path(name), section_by)

@@ -12,6 +12,10 @@ from meterbook.sources.scratch import materialize
 # How many observations a broader group's rate is worth when a narrower group's is estimated.
 _PRIOR_WEIGHT = 2
 
+# Kinds are hashed into this many per type of machine, so that a machine with countless points and
+# rules does not pair them all, however its points are named.
+_KINDS_PER_TYPE = 4096
+
 
 def rule_point_suggestions(
     rules: DataFrame,
@@ -72,8 +76,9 @@ def _point_kinds(points: DataFrame, equipment: DataFrame) -> DataFrame:
     types = equipment.groupBy("site_id", F.col("id").alias("equipment_id")).agg(
         F.max("equipment_type").alias("equipment_type")
     )
-    measure = F.substring_index("tag_name", "_", -1)
-    kind = F.xxhash64(plain_label("business_attribute"), "general_attribute", measure, "equipment_type")
+    measure = F.regexp_replace(F.substring_index("tag_name", "_", -1), r"\P{L}", "")
+    slot = F.pmod(F.xxhash64(plain_label("business_attribute"), "general_attribute", measure), F.lit(_KINDS_PER_TYPE))
+    kind = F.xxhash64(slot, "equipment_type")
     typed = spread_join(placed, types, SITE_MACHINE, "left")
     return typed.select(*SITE_POINT, "tag_name", "equipment_id", kind.alias("kind"))
 

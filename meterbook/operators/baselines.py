@@ -12,16 +12,20 @@ from meterbook.functions.times import seconds_apart
 DAILY_RUN = time(8, 40)
 
 
-def baseline_for(
-    moment: datetime, known: Iterable[datetime], daily_run: time = DAILY_RUN
+def baseline_among(
+    moment: datetime, candidates: Iterable[datetime], daily_run: time = DAILY_RUN
 ) -> datetime | None:
-    """Of the times before ``moment``, the one nearest the scheduled run on the day before.
+    """The candidate nearest the scheduled run on the day before ``moment``, if there is any.
 
     It may lie on either side of that run and however far from it; a tie goes to the later time.
     """
     target = datetime.combine(moment.date() - timedelta(days=1), daily_run)
-    latest_first = sorted((other for other in known if other < moment), reverse=True)
-    return min(latest_first, key=lambda other: abs(other - target), default=None)
+    return min(sorted(candidates, reverse=True), key=lambda other: abs(other - target), default=None)
+
+
+def baseline_for(moment: datetime, known: Iterable[datetime], daily_run: time = DAILY_RUN) -> datetime | None:
+    """:func:`baseline_among` the known times that are before ``moment``."""
+    return baseline_among(moment, [other for other in known if other < moment], daily_run)
 
 
 def baseline_target(moment: Column, daily_run: time = DAILY_RUN) -> Column:

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterbook.operators.bounded import collect_short_list, literal_frame
 from meterbook.operators.joins import spread_join
 from meterbook.sources.scratch import materialize
 
-# A sample's draw is cut into 2**12 slices per stratum, and only one of them is sorted.
+MAX_PARTITIONS = 1_000_000
+
+# A sample's draw is cut into 2**12 slices per stratum, which are sorted apart.
 _SLICE_BITS = 12
 
 
@@ -29,18 +33,25 @@ def number_rows(
     """
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(sort_evenly(frame, [*by, *order]).withColumns(places))
-    runs = placed.groupBy(*by, "_range").agg(
-        F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
-    )
-    last_number = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range"))
-    shifts = runs.select(*by, "_range", (last_number - F.col("_last_place")).alias("_shift"))
+    runs = placed.groupBy(*by, "_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
     return (
-        spread_join(placed, shifts, [*by, "_range"], nulls_match=True)
+        spread_join(placed, _shifts(runs, by), [*by, "_range"], nulls_match=True)
         .withColumn(name, F.col("_place") + F.col("_shift"))
         .drop("_range", "_place", "_shift")
     )
 
 
+def _shifts(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What turns a place into a number, for each group's run of rows in each partition."""
+    if by:
+        last_number = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range"))
+        return runs.select(*by, "_range", (last_number - F.col("_last_place")).alias("_shift"))
+    listed = sorted(collect_short_list(runs, "partitions", limit=MAX_PARTITIONS))
+    last_numbers = accumulate(rows for _, rows, _ in listed)
+    shifts = [(part, number - last_place) for (part, _, last_place), number in zip(listed, last_numbers)]
+    return literal_frame(runs.sparkSession, shifts, "_range int, _shift bigint")
+
+
 def top_rows(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:
@@ -64,8 +75,8 @@ def stratified_sample(
     """Draw exactly ``ceil(share * size)`` of each stratum's rows, which must be distinct.
 
     The rows with the lowest hashes win, so the same rows always give the same sample. Counting
-    rows per slice of the hash range tells which slices are taken whole; only the one slice in which
-    the quota runs out is sorted. Adds ``stratum_size`` and ``sample_size``.
+    rows per slice of the hash range tells how many each slice must give, so no task sorts more than
+    one slice at a time, and the slices past the quota are dropped. Adds ``stratum_size`` and ``sample_size``.
     """
     draw = F.xxhash64(F.lit(seed), *units.columns)
     sliced = units.withColumn("_slice", F.shiftright(draw, 64 - _SLICE_BITS))

@@ -62,32 +62,42 @@ def duplicate_audit_keys(archive: DataFrame) -> DataFrame:
 def key_overlap(archive: DataFrame) -> DataFrame:
     """The audit keys shared, lost and gained between any two snapshots.
 
-    Snapshots are not joined pair by pair. Keys are counted by the set of snapshots that they occur
-    in, and only those few sets are held against each pair of times.
+    Snapshots are not joined pair by pair. A key is reduced to its few steps, +1 where it appears and
+    -1 where it goes, whose running sum is its presence. Running sums of the steps' products, along
+    both time axes, then count the keys that are present at both times.
     """
+    times = snapshot_times(archive)
+    timeline = literal_array(times, "timestamp_ntz")
     patterns = (
         AUDIT_RULES.normalize_keys(archive.select("snapshot_ts", *AUDIT_KEY))
         .groupBy(*AUDIT_KEY)
-        .agg(F.sort_array(F.collect_set("snapshot_ts")).alias("seen_in"))
-        .groupBy("seen_in")
+        .agg(F.sort_array(F.collect_set(F.array_position(timeline, F.col("snapshot_ts")))).alias("seen"))
+        .groupBy("seen")
         .count()
     )
-    in_old, in_new = (F.array_contains("seen_in", F.col(side)) for side in ("old_ts", "new_ts"))
+    after_seen = F.transform("seen", lambda number: number + 1)
+    steps = F.explode(F.concat(F.array_except("seen", after_seen), F.array_except(after_seen, "seen")))
+    sign = "if(array_contains(seen, old) = array_contains(seen, new), 1, -1)"
+    products = patterns.withColumn("old", steps).withColumn("new", steps).selectExpr("old", "new", f"{sign} * count")
+    every_number = F.explode(literal_array(range(1, len(times) + 1), "bigint"))
+    grid = archive.sparkSession.range(1).select(every_number.alias("old")).withColumn("new", every_number)
 
-    def keys_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+    def time_of(number: str) -> Column:
+        return F.try_element_at(timeline, F.col(number).cast("int")).alias(f"{number}_ts")
+
+    def only_in(number: str) -> Column:
+        own_keys = F.max(F.when(F.col("old") == F.col("new"), F.col("keys"))).over(Window.partitionBy(number))
+        return (own_keys - F.col("keys")).alias(f"{number}_only_keys")
 
-    every_time = _every_snapshot_time(archive)
     return (
-        patterns.withColumn("old_ts", every_time)
-        .withColumn("new_ts", every_time)
+        grid.withColumn("keys", F.lit(0))
+        .union(products)
+        .groupBy("old", "new")
+        .agg(F.sum("keys").alias("keys"))
+        .withColumn("keys", F.sum("keys").over(Window.partitionBy("new").orderBy("old")))
+        .withColumn("keys", F.sum("keys").over(Window.partitionBy("old").orderBy("new")))
+        .select(time_of("old"), time_of("new"), F.col("keys").alias("shared_keys"), only_in("old"), only_in("new"))
         .where("old_ts < new_ts")
-        .groupBy("old_ts", "new_ts")
-        .agg(
-            keys_where(in_old & in_new).alias("shared_keys"),
-            keys_where(in_old & ~in_new).alias("old_only_keys"),
-            keys_where(~in_old & in_new).alias("new_only_keys"),
-        )
     )
 
 
@@ -95,7 +105,8 @@ def volume_alerts(archive: DataFrame, tolerance_percent: int = 20) -> DataFrame:
     """Every site's row count in every snapshot, judged against its last count that was not 0."""
     section = ["snapshot_ts", "source_site"]
     counts = materialize(archive.groupBy(*section).agg(F.count("*").alias("row_count")))
-    expected = counts.select("source_site").distinct().withColumn("snapshot_ts", _every_snapshot_time(counts))
+    every_time = F.explode(literal_array(snapshot_times(counts), "timestamp_ntz"))
+    expected = counts.select("source_site").distinct().withColumn("snapshot_ts", every_time)
     in_order = Window.partitionBy("source_site").orderBy("snapshot_ts")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     rows, previous = F.col("row_count"), F.col("previous_rows")
@@ -114,11 +125,6 @@ def volume_alerts(archive: DataFrame, tolerance_percent: int = 20) -> DataFrame:
     )
 
 
-def _every_snapshot_time(archive: DataFrame) -> Column:
-    """A generator that repeats a row once for each snapshot."""
-    return F.explode(literal_array(snapshot_times(archive), "timestamp_ntz"))
-
-
 def approx_asset_counts(archive: DataFrame) -> DataFrame:
     """Estimated distinct points, rules and links per snapshot and site, and over either or both.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from meterbook.errors import NotFoundError
 from meterbook.functions.times import time_in_name
-from meterbook.operators.baselines import DAILY_RUN, with_baselines
+from meterbook.operators.baselines import DAILY_RUN, baseline_among, with_baselines
+from meterbook.operators.bounded import collect_short_list
 
 LEDGERS = ("calc_ledger", "point_ledger")
 
@@ -43,8 +44,8 @@ def snapshot_baselines(catalog: DataFrame, daily_run: time = DAILY_RUN) -> DataF
 
 def newest_pair(catalog: DataFrame, ledger: str, daily_run: time = DAILY_RUN) -> tuple[datetime, datetime]:
     """The times of a ledger's newest file and of its baseline, as (old, new)."""
-    baselines = snapshot_baselines(catalog.where(F.col("ledger") == ledger), daily_run)
-    newest = baselines.where("is_newest AND baseline_ts IS NOT NULL").first()
-    if newest is None:
+    files = catalog.where(F.col("usable") & (F.col("ledger") == ledger)).select("snapshot_ts")
+    times = sorted(row.snapshot_ts for row in collect_short_list(files, f"{ledger} files"))
+    if len(times) < 2:
         raise NotFoundError(f"there are fewer than two usable {ledger} files")
-    return newest.baseline_ts, newest.snapshot_ts
+    return baseline_among(times[-1], times[:-1], daily_run), times[-1]

@@ -3,9 +3,10 @@
 The inputs may be the typed source tables or their staged text copies; the ledgers are the same.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterbook.functions.names import short_site_name
 from meterbook.layout import (
@@ -47,6 +48,12 @@ _JOIN_COLUMNS = {
 }
 
 
+def at_sites(tables: Tables, site_ids: Sequence[int]) -> Tables:
+    """The tables with only the given sites' rows; dictionaries stay whole."""
+    is_wanted = F.col("site_id").isin(list(site_ids))
+    return {name: rows.where(is_wanted) if name in SITE_TABLES else rows for name, rows in tables.items()}
+
+
 def aliased(tables: Tables, name: str) -> DataFrame:
     """A table whose columns can be addressed as ``name.column`` after any number of joins."""
     return require_columns(tables[name], _JOIN_COLUMNS[name], name).alias(name)

@@ -60,9 +60,11 @@ def changelog_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_summary(_sides(spark, data_dir))
 
 
-def changelog_site_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def changelog_site_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Write each site its own ordered changelog, with a notice in every empty section."""
-    folder = Warehouse.at(spark, output_dir).path("reports/site_changelogs")
+    folder = Warehouse.at(spark, output_dir).report_folder("site_changelogs", run_time)
     return write_site_reports(_sides(spark, data_dir), folder)
 
 

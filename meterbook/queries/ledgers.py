@@ -13,16 +13,15 @@ from meterbook.jobs.exports import ColumnSettings, export_point_ledgers
 from meterbook.jobs.ledgers import build_calc_ledger, build_equipment_master, build_point_ledger
 from meterbook.jobs.publishing import calc_summary, publish_calc_snapshot, publish_point_snapshot
 from meterbook.jobs.refresh import Refresh, Sources
-from meterbook.jobs.staging import staging_report, sync_staging
+from meterbook.jobs.staging import read_staged, staging_report, sync_staging
 from meterbook.jobs.warehouse import Warehouse
-from meterbook.layout import LOOKUP_DICTIONARIES, SITE_TABLES
 from meterbook.operators.projection import tag_provenance
 from meterbook.plans import ledgers
 from meterbook.plans.changelog import no_entries
 from meterbook.plans.ledgers import CALC_LEDGER_INPUTS, POINT_LEDGER_INPUTS
 from meterbook.queries import DEFAULT_RUN_TIME
 from meterbook.sources.folder import TableFolder
-from meterbook.sources.sites import site_ids
+from meterbook.sources.sites import Site, site_ids
 
 logger = logging.getLogger(__name__)
 
@@ -91,7 +90,7 @@ def point_snapshot_publish(
     """Export the sites' point ledgers, merge them into one snapshot, and show its summary."""
     source, warehouse = TableFolder(spark, data_dir), Warehouse.at(spark, output_dir)
     exports = export_point_ledgers(source.tables(*POINT_LEDGER_INPUTS), source.sites(), warehouse, run_time)
-    return publish_point_snapshot(warehouse, exports, run_time).drop("site_id")
+    return publish_point_snapshot(exports, warehouse, run_time).drop("site_id")
 
 
 def calc_snapshot_publish(
@@ -99,10 +98,12 @@ def calc_snapshot_publish(
 ) -> DataFrame:
     """Publish the registered sites' calculation ledgers as one snapshot, and show its summary."""
     source, warehouse = TableFolder(spark, data_dir), Warehouse.at(spark, output_dir)
-    sites = source.sites()
-    site_tables = {name: source.site_rows(name, sites) for name in SITE_TABLES}
-    build_calc_ledger({**site_tables, **source.tables(*LOOKUP_DICTIONARIES)}, warehouse, sites)
-    publish_calc_snapshot(warehouse, sites, run_time)
+    tables = source.tables(*CALC_LEDGER_INPUTS)
+
+    def ledger_of(sites: Sequence[Site]) -> DataFrame:
+        return ledgers.calc_ledger(ledgers.at_sites(tables, site_ids(sites)))
+
+    publish_calc_snapshot(ledger_of, source.sites(), warehouse, run_time)
     return tag_provenance(calc_summary(warehouse, run_time), "run_stamp", run_stamp(run_time), first=True)
 
 
@@ -111,7 +112,7 @@ def equipment_master(spark: SparkSession, data_dir: str, output_dir: str | None
     source, warehouse = TableFolder(spark, data_dir), Warehouse.at(spark, output_dir)
     sites = source.sites()
     sync_staging(source, sites, warehouse, ["equipment"])
-    return build_equipment_master([warehouse.staged("equipment").read(site_ids(sites))], warehouse)
+    return build_equipment_master([read_staged(warehouse, "equipment", site_ids(sites))], warehouse)
 
 
 def full_refresh(

@@ -11,6 +11,7 @@ from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import LEDGER_COLUMNS
 from meterbook.operators.profile import completeness
 from meterbook.plans import archive, archive_health, catalog
+from meterbook.queries import DEFAULT_RUN_TIME
 from meterbook.sources.folder import TableFolder
 
 DEFAULT_AS_OF = datetime(2025, 3, 7, 8, 40)
@@ -36,9 +37,12 @@ def ledger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_health.preview(archive.latest_snapshot(TableFolder(spark, data_dir).archive()))
 
 
-def ledger_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_report_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Write the newest snapshot as an ordered report with display headers, and index its lines."""
-    source, folder = TableFolder(spark, data_dir), Warehouse.at(spark, output_dir).path("reports/calc_ledger")
+    source = TableFolder(spark, data_dir)
+    folder = Warehouse.at(spark, output_dir).report_folder("calc_ledger", run_time)
     return export_ledger_report(archive.latest_snapshot(source.archive()), source.table("sites"), folder)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.jobs.importing import import_archive, read_archive
-from meterbook.jobs.staging import sync_staging
+from meterbook.jobs.staging import read_staged, sync_staging
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import AUDIT_KEY, CALC_LEDGER_LAYOUT
 from meterbook.operators import diff, profile
@@ -36,7 +36,7 @@ def staged_scan(
     source, warehouse = TableFolder(spark, data_dir), Warehouse.at(spark, output_dir)
     sites = source.sites()
     sync_staging(source, sites, warehouse, [table])
-    return warehouse.staged(table).read(site_ids(sites))
+    return read_staged(warehouse, table, site_ids(sites))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

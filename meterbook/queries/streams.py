@@ -15,6 +15,9 @@ from meterbook.streaming.changelog import ChangelogStream
 from meterbook.streaming.ledger import LedgerStream
 from meterbook.streaming.rules import EditActivityStream, EditorSessionStream, RuleStateStream
 
+# A backlog is worked off in batches, so a stop loses little. Alerts need whole snapshots, and take all.
+FILES_PER_BATCH = 10_000
+
 
 def incremental_changelog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the archive's new snapshots, and write a changelog for each one that lands."""
@@ -28,25 +31,25 @@ def stream_calc_ledger(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Turn arriving rule-point links into calculation ledger rows."""
     source = TableFolder(spark, data_dir)
     standing = source.tables(*[name for name in CALC_LEDGER_INPUTS if name != "rule_points"])
-    links = source.stream("rule_points", RULE_POINTS_SCHEMA)
+    links = source.stream("rule_points", RULE_POINTS_SCHEMA, FILES_PER_BATCH)
     return LedgerStream(Warehouse.at(spark, output_dir), standing).catch_up(links)
 
 
 def stream_rule_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every rule's latest known state from snapshot rows that arrive in any order."""
-    rows = TableFolder(spark, data_dir).stream("ledger_snapshots", ARCHIVE_SCHEMA)
+    rows = TableFolder(spark, data_dir).stream("ledger_snapshots", ARCHIVE_SCHEMA, FILES_PER_BATCH)
     return RuleStateStream(Warehouse.at(spark, output_dir)).catch_up(rows)
 
 
 def stream_edit_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count rule edits per site and hour from arriving snapshot rows."""
-    rows = TableFolder(spark, data_dir).stream("ledger_snapshots", ARCHIVE_SCHEMA)
+    rows = TableFolder(spark, data_dir).stream("ledger_snapshots", ARCHIVE_SCHEMA, FILES_PER_BATCH)
     return EditActivityStream(Warehouse.at(spark, output_dir)).catch_up(rows)
 
 
 def stream_editor_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group arriving rule updates into each account's editing sessions."""
-    rows = TableFolder(spark, data_dir).stream("rules", RULES_SCHEMA)
+    rows = TableFolder(spark, data_dir).stream("rules", RULES_SCHEMA, FILES_PER_BATCH)
     return EditorSessionStream(Warehouse.at(spark, output_dir)).catch_up(rows)
 
 

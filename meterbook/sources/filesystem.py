@@ -81,7 +81,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 @contextmanager
 def published_when_done(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a hidden path beside ``target``, and rename it to ``target`` if the block succeeds."""
+    """Yield a hidden path beside a new ``target``, and rename it to ``target`` if the block succeeds."""
+    if exists(spark, target):
+        raise StoreError(f"{target} already exists")
     parent, slash, _ = target.rstrip("/").rpartition("/")
     draft = f"{parent}{slash}_draft-{unique_name()}"
     yield draft
@@ -95,3 +97,10 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a :func:`temporary_folder` of this application early. Any other path is left alone."""
+    filesystem, location = _resolve(spark, folder)
+    if filesystem.cancelDeleteOnExit(location):
+        filesystem.delete(location, True)

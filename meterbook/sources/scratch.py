@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from meterbook.sources import filesystem
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
+_folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
@@ -25,10 +30,26 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into Parquet in a scratch folder, and cut its lineage there.
 
-    Compared with ``checkpoint()``, later reads prune columns and Spark knows the table's true size
-    when it chooses between a broadcast and a shuffle.
+    Compared with ``checkpoint()``, later reads prune columns, and Spark chooses between a broadcast
+    and a shuffle by the files' size. Dictionary encoding is off, as it could make a table of any size
+    look small.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    folder = scratch_folder(spark)
+    _folders_in_scope.get([]).append(folder)
+    path = f"{folder}/rows"
+    frame.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
     return spark.read.schema(frame.schema).parquet(filesystem.literal(path))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized in the block when it ends, so its results must be stored by then."""
+    folders: list[str] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            filesystem.remove_temporary_folder(spark, folder)

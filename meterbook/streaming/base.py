@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.operators.bounded import distinct_values
+from meterbook.sources.scratch import scratch_scope
 from meterbook.sources.store import StoredTable
 
 
@@ -69,7 +70,11 @@ class BatchwiseJob(StreamJob):
         """Take in one micro-batch. After a stop Spark offers the last one again, to no effect."""
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.select(*self.columns).writeStream.foreachBatch(self.absorb)
+        def absorb_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.warehouse.spark):
+                self.absorb(batch, batch_id)
+
+        return arrivals.select(*self.columns).writeStream.foreachBatch(absorb_and_tidy_up)
 
 
 def has_absorbed(table: StoredTable, batch_id: int) -> bool:

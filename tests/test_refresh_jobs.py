@@ -14,10 +14,10 @@ from meterbook.jobs.dictionaries import Dictionary, sync_dictionaries
 from meterbook.jobs.exports import ColumnSettings, export_ledger_report, export_point_ledgers
 from meterbook.jobs.ledgers import build_calc_ledger, build_equipment_master
 from meterbook.jobs.publishing import calc_section, calc_summary, publish_calc_snapshot, publish_point_snapshot
-from meterbook.jobs.staging import reload_site, sync_staging
+from meterbook.jobs.staging import read_staged, reload_site, sync_staging
 from meterbook.plans.ledgers import CALC_LEDGER_INPUTS, POINT_LEDGER_INPUTS
 from meterbook.sources.folder import TableFolder
-from meterbook.sources.sites import SOURCE_ERRORS, Site
+from meterbook.sources.sites import SOURCE_ERRORS, Site, site_ids
 from tests.comparing import csv_lines, rows
 from tests.made_up import table, write_tables
 
@@ -79,8 +79,9 @@ def test_wide_values_are_reported_but_not_cut(source_named, warehouse, caplog):
 def test_a_reload_replaces_one_site_and_can_be_repeated(spark, source_named, warehouse):
     sync_staging(source_named("old"), [NORTH, SOUTH], warehouse, ["points"])
     for _ in range(2):
-        reload_site(warehouse.staged("points"), 1, spark.sql("SELECT 7 AS id"))
+        reload_site(spark.sql("SELECT 7 AS id"), warehouse, "points", 1)
     assert rows(warehouse.staged("points").read(), "site_id", "id", "tag_name") == [(1, "7", None), (2, "1", "old")]
+    assert rows(read_staged(warehouse, "points", sites=[2], columns=["tag_name"])) == [("old",)]
 
 
 def test_a_failing_dictionary_does_not_stop_the_others(source_named, warehouse):
@@ -118,7 +119,7 @@ def test_each_site_is_exported_or_reported(source_named, warehouse, caplog):
     assert list(exports.failures) == [escaping] and not Path(warehouse.path("../outside")).exists()
     assert "site 4 (H) has no export folder" in caplog.text
 
-    publish_point_snapshot(warehouse, exports, RUN_TIME)
+    publish_point_snapshot(exports, warehouse, RUN_TIME)
     snapshots = warehouse.snapshots("point_ledger")
     assert [rows(snapshots.read(RUN_TIME, site)) for site in (1, 3)] == [[(1, "North", "1_North", "a", "1")], []]
 
@@ -126,13 +127,14 @@ def test_each_site_is_exported_or_reported(source_named, warehouse, caplog):
 def test_without_any_export_no_point_snapshot_is_published(source_named, warehouse):
     tables = source_named("a").tables(*POINT_LEDGER_INPUTS)
     exports = export_point_ledgers(tables, [Site(1, "North")], warehouse, RUN_TIME)
-    assert rows(publish_point_snapshot(warehouse, exports, RUN_TIME)) == []
+    assert rows(publish_point_snapshot(exports, warehouse, RUN_TIME)) == []
     assert warehouse.snapshots("point_ledger").times() == []
 
 
 def test_a_snapshot_records_the_sites_that_it_could_not_read(spark, warehouse):
-    warehouse.ledger("calc_ledger").replace(spark.sql("SELECT 2L AS site_id, 'x' AS tag_id"))
-    manifest = publish_calc_snapshot(warehouse, [NORTH, SOUTH], RUN_TIME)
+    ledger = warehouse.ledger("calc_ledger")
+    ledger.replace(spark.sql("SELECT 2L AS site_id, 'x' AS tag_id"))
+    manifest = publish_calc_snapshot(lambda sites: ledger.read(site_ids(sites)), [NORTH, SOUTH], warehouse, RUN_TIME)
     assert (manifest.row_count, manifest.notes) == (1, {"unreadable_sites": ["North"]})
     assert rows(calc_summary(warehouse, RUN_TIME)) == [("x", "South")]
     assert rows(calc_section(warehouse, RUN_TIME, 2)) == [("x",)]
@@ -167,7 +169,7 @@ def test_a_restart_finishes_the_run_from_the_copy_that_it_began_with(spark, sour
         run.run_and_audit(archive=archive)
     assert warehouse.snapshots("calc_ledger").times() == [] and not Path(warehouse.path("changelogs")).exists()
 
-    reload_site(warehouse.staged("points"), 1, spark.sql("SELECT 'reloaded' AS tag_name"))
+    reload_site(spark.sql("SELECT 'reloaded' AS tag_name"), warehouse, "points", 1)
     restarted = replace(run, sources=sources("second"))
     entries = [rows(restarted.run_and_audit(archive=archive), "tag_id", "change_type") for _ in range(2)]
 

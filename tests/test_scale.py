@@ -15,8 +15,9 @@ from meterbook.operators.joins import spread_join
 from meterbook.operators.ranking import number_rows, sort_evenly, stratified_sample, top_rows
 from meterbook.plans.ledgers import CALC_LEDGER_INPUTS, calc_ledger
 from meterbook.queries import quality
+from meterbook.sources import filesystem
 from meterbook.sources.folder import TableFolder
-from meterbook.sources.scratch import materialize, scratch_folder
+from meterbook.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.comparing import executed_plan, rows
 
 # Thresholds so low that a few thousand rows get the plans that billions would.
@@ -127,6 +128,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:").strip("/") in path for path in files)
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_nothing_else(spark, tmp_path):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        own_file = materialize(spark.range(3)).inputFiles()[0]
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert not filesystem.exists(spark, own_file) and earlier.count() == 3 and tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
