@@ -18,7 +18,8 @@ from meterbook.operators.joins import spread_join
 from meterbook.operators.projection import lenient_projection, require_columns
 from meterbook.operators.ranking import number_rows, sort_evenly
 from meterbook.operators.unions import union_all
-from meterbook.plans.ledgers import Tables, at_sites, exported_point_ledger
+from meterbook.plans.ledgers import at_sites, exported_point_ledger
+from meterbook.plans.lookups import Tables
 from meterbook.sources import filesystem
 from meterbook.sources.delimited import read_delimited, with_headers, write_delimited, write_lines
 from meterbook.sources.sections import section_folders, section_name

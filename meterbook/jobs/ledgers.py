@@ -1,6 +1,7 @@
 """Rebuilding the stored ledgers and the equipment master, and copying them into a database."""
 
 import logging
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from meterbook.operators.bounded import collect_short_list
 from meterbook.operators.profile import row_counts
 from meterbook.operators.projection import ProjectionSpec
 from meterbook.plans.equipment import merge_deliveries
-from meterbook.plans.ledgers import CALC_LEDGER_SPEC, Tables, calc_ledger, point_ledger
+from meterbook.plans.ledgers import CALC_LEDGER_SPEC, calc_ledger, point_ledger
+from meterbook.plans.lookups import Tables
+from meterbook.session import side_by_side
 from meterbook.sources.jdbc import Database
 from meterbook.sources.sites import Site, site_ids
 
@@ -36,19 +39,21 @@ def build_calc_ledger(
     if len({name.lower() for name in ledger.columns}) != 1 + len(spec.columns):
         raise SchemaError(f"expected site_id and {len(spec.columns)} other columns: {ledger.columns}")
     store = warehouse.ledger("calc_ledger")
-    store.replace(ledger, None if sites is None else site_ids(sites))
+    steps = [
+        lambda: store.replace(ledger, None if sites is None else site_ids(sites)),
+        lambda: _log_row_counts(tables, sites),
+    ]
+    side_by_side(warehouse.spark, operator.call, steps)
     stored = store.read()
-    _log_row_counts({**tables, "calc_ledger": stored})
+    _log_row_counts({"calc_ledger": stored}, sites)
     return stored
 
 
-def _log_row_counts(tables: Tables) -> None:
-    by_site: dict[int | None, dict[str, int]] = {}
-    for table, site_id, count in collect_short_list(row_counts(tables, "site_id"), "row counts"):
-        by_site.setdefault(site_id, {})[table] = count
-    logger.info("rows shared by all sites: %s", by_site.pop(None, {}))
-    for site_id, counts in sorted(by_site.items()):
-        logger.info("rows of site %s: %s", site_id, {"calc_ledger": 0, **counts})
+def _log_row_counts(tables: Tables, sites: Sequence[Site] | None) -> None:
+    counts = collect_short_list(row_counts(tables, "site_id", site_ids(sites or [])), "row counts")
+    for name in tables:
+        per_site = dict(sorted((site_id, rows) for table, site_id, rows in counts if table == name))
+        logger.info("rows of %s: %s", name, per_site.get(None, per_site))
 
 
 def build_point_ledger(

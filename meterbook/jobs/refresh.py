@@ -24,7 +24,8 @@ from meterbook.operators.diff import compare
 from meterbook.operators.profile import row_counts
 from meterbook.operators.projection import ProjectionSpec
 from meterbook.plans.archive import rows_at, snapshot_times
-from meterbook.plans.ledgers import CALC_LEDGER_SPEC, POINT_LEDGER_INPUTS, Tables
+from meterbook.plans.ledgers import CALC_LEDGER_SPEC, POINT_LEDGER_INPUTS
+from meterbook.plans.lookups import Tables
 from meterbook.sources import filesystem
 from meterbook.sources.sections import section_name
 from meterbook.sources.sites import Site, SiteSource, TableSource, site_ids

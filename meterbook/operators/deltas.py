@@ -10,6 +10,7 @@ from meterbook.functions.changes import row_digest, sides_agree
 from meterbook.functions.names import quoted
 from meterbook.functions.times import time_literal
 from meterbook.operators.unions import union_all
+from meterbook.session import shuffle_partitions
 
 _SNAPSHOTS_PER_PASS = 32
 _COPIES_PER_CHUNK = 100_000
@@ -65,11 +66,10 @@ def rebuild(deltas: DataFrame, moment: datetime) -> DataFrame:
         .agg(F.sum("copies_change").alias("_copies"))
     )
     # A row with very many copies is dealt out in chunks, so that many tasks write them.
-    tasks = int(deltas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
         totals.where(F.col("_copies") > _COPIES_PER_CHUNK)
         .withColumn("_left", F.expr(f"explode(sequence(_copies, 1, -{_COPIES_PER_CHUNK}))"))
-        .repartition(tasks, "_left")
+        .repartition(shuffle_partitions(deltas.sparkSession), "_left")
         .withColumn("_copies", F.least("_left", F.lit(_COPIES_PER_CHUNK)))
         .drop("_left")
     )

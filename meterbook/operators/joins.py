@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.names import quoted
 from meterbook.functions.text import plain
+from meterbook.session import shuffle_partitions
+
+# A key is crowded from about this many rows on, of which a sample is to see a hundred.
+CROWDED_KEY_ROWS = 100_000
+_SAMPLED_ROWS_PER_CROWD = 100
+
+# Any further key holds under a thousandth of the rows, and is joined without a salt.
+_MAX_SALTED_KEYS = 1000
 
 
 def spread_join(
@@ -37,20 +45,42 @@ def spread_join(
         right = right.withColumnsRenamed(renamed)
         return spread_join(left, right, keys, how, nulls_match=nulls_match).drop(*renamed.values())
 
-    left_hash, right_hash = _key_hashes(left, right, on)
+    left_key, right_key = _in_common_types(left, right, on)
     equals = "<=>" if nulls_match else "="
-    same_keys = F.expr(" AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in on.items()))
-    return left.join(right, (left_hash == right_hash) & same_keys, how)
+    same_keys = " AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in on.items())
+    return left.join(right, F.expr(f"xxhash64({left_key}) = xxhash64({right_key}) AND {same_keys}"), how)
 
 
-def _key_hashes(left: DataFrame, right: DataFrame, on: Mapping[str, str]) -> list[Column]:
-    """Hash both sides' keys in their common types, since 1 hashes differently as int and long."""
-    common = left.select(*on).union(right.select(*on.values())).dtypes
-    casts = [
-        ", ".join(f"CAST({key} AS {type_name})" for key, (_, type_name) in zip(keys, common))
-        for keys in (on.keys(), on.values())
-    ]
-    return [F.expr(f"xxhash64({arguments})") for arguments in casts]
+def salted_left_join(
+    left: DataFrame, right: DataFrame, on: Mapping[str, str], *, nulls_match: bool = False
+) -> DataFrame:
+    """A left :func:`spread_join` whose right side may be skewed too, which Spark cannot split.
+
+    The right rows of a crowded key stay as spread out as they came, by taking their partition as a
+    salt, and the left rows of that key are offered to every salt.
+    """
+    left_key, right_key = (F.expr(f"to_json(struct({key}))") for key in _in_common_types(left, right, on))
+    matchable = right if nulls_match else right.where(" AND ".join(f"{key} IS NOT NULL" for key in on.values()))
+    crowded = crowded_keys(matchable, right_key)
+    if not crowded:
+        return spread_join(left, right, on, "left", nulls_match=nulls_match)
+
+    salts = shuffle_partitions(left.sparkSession)
+    offers = left.withColumn("_is_crowded", left_key.isin(crowded)).withColumn(
+        "_offered_salt", F.expr(f"explode(sequence(0, if(_is_crowded, {salts - 1}, 0)))")
+    )
+    own_salt = F.when(right_key.isin(crowded), F.spark_partition_id() % salts).otherwise(0)
+    salted_on = {**on, "_offered_salt": "_own_salt"}
+    joined = spread_join(offers, right.withColumn("_own_salt", own_salt), salted_on, "left", nulls_match=nulls_match)
+    # A crowded key has matches under some salt, so an offer that found none is no dangling row.
+    return joined.where("_own_salt IS NOT NULL OR NOT _is_crowded").drop("_is_crowded", "_offered_salt", "_own_salt")
+
+
+def crowded_keys(frame: DataFrame, key: Column) -> list:
+    """The values of ``key`` that a sample shows to stand on very many rows, the most crowded first."""
+    sample = frame.sample(_SAMPLED_ROWS_PER_CROWD / CROWDED_KEY_ROWS, seed=0)
+    counts = sample.groupBy(key.alias("key")).count().where(F.col("count") >= _SAMPLED_ROWS_PER_CROWD)
+    return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
 
 
 def name_lookup(rows: DataFrame, dictionary: DataFrame, on: Mapping[str, str]) -> DataFrame:
@@ -64,3 +94,12 @@ def name_lookup(rows: DataFrame, dictionary: DataFrame, on: Mapping[str, str]) -
 def with_group_totals(frame: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
     """Attach aggregates of each row's group. A window would gather the group in one task."""
     return spread_join(frame, frame.groupBy(*by).agg(*totals), by, nulls_match=True)
+
+
+def _in_common_types(left: DataFrame, right: DataFrame, on: Mapping[str, str]) -> list[str]:
+    """Each side's keys as an SQL list, cast alike, since 1 hashes differently as an int and a long."""
+    common = left.selectExpr(*on).union(right.selectExpr(*on.values())).dtypes
+    return [
+        ", ".join(f"CAST({key} AS {type_name})" for key, (_, type_name) in zip(keys, common))
+        for keys in (on.keys(), on.values())
+    ]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterbook.operators.joins import spread_join, with_group_totals
 from meterbook.operators.ranking import ceil_share, number_rows
+from meterbook.session import shuffle_partitions
 from meterbook.sources.scratch import materialize
 
 # Pairs of equal sets are written out in tiles of about this many sets a side.
@@ -121,8 +122,7 @@ def _with_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         sized = spread_join(pairs, firsts.toDF("scope", f"set_{side}", "tiles"), ["scope", f"set_{side}"])
         pairs = sized.withColumn(f"tile_{side}", F.expr("explode(sequence(0, tiles - 1))")).drop("tiles")
 
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.repartition(tasks, "scope", "set_a", "set_b", "tile_a", "tile_b")
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "scope", "set_a", "set_b", "tile_a", "tile_b")
     for side in "ab":
         tile = ["scope", f"set_{side}", f"tile_{side}"]
         pairs = spread_join(pairs, copies.toDF(*tile, f"id_{side}"), tile)

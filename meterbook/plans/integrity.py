@@ -16,7 +16,7 @@ from meterbook.plans.entities import (
     link_rows,
     point_rows,
 )
-from meterbook.plans.ledgers import Tables, point_side, rule_side
+from meterbook.plans.lookups import Lookups, Tables
 from meterbook.sources.scratch import materialize
 
 # Each referring column, and the table whose id it holds.
@@ -121,8 +121,9 @@ def ledger_fanout(tables: Tables) -> DataFrame:
     def rows_per_id(side: DataFrame, table: str, key: list[str], name: str) -> DataFrame:
         return side.groupBy(f"{table}.site_id", f"{table}.id").count().toDF(*key, name)
 
-    per_point = rows_per_id(point_side(tables), "points", SITE_POINT, "per_point")
-    per_rule = rows_per_id(rule_side(tables), "rules", SITE_RULE, "per_rule")
+    lookups = Lookups(tables)
+    per_point = rows_per_id(lookups.point_side(), "points", SITE_POINT, "per_point")
+    per_rule = rows_per_id(lookups.rule_side(), "rules", SITE_RULE, "per_rule")
     links = link_rows(tables["rule_points"]).groupBy(*SITE_RULE, "tag_id").count()
     rules = (
         spread_join(links, per_point, SITE_POINT, "left")

@@ -3,7 +3,7 @@
 The inputs may be the typed source tables or their staged text copies; the ledgers are the same.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,9 @@ from meterbook.layout import (
     SITE_TABLES,
 )
 from meterbook.operators.casting import stringify
-from meterbook.operators.joins import name_lookup, spread_join
+from meterbook.operators.joins import spread_join
 from meterbook.operators.projection import ProjectionSpec, require_columns
-
-Tables = Mapping[str, DataFrame]
+from meterbook.plans.lookups import Lookups, Tables
 
 CALC_LEDGER_INPUTS = (*SITE_TABLES, *LOOKUP_DICTIONARIES)
 POINT_LEDGER_INPUTS = ("points", "equipment", "data_sources")
@@ -34,19 +33,6 @@ CALC_LEDGER_SPEC = ProjectionSpec.from_settings(
     }
 )
 
-# The columns that each table is joined by.
-_JOIN_COLUMNS = {
-    "rule_points": ("site_id", "aggregation_relation_id", "tag_id"),
-    "points": ("site_id", "id", "equipment_id", "device_id"),
-    "rules": ("site_id", "id", "business_attribute"),
-    "services": ("site_id", "agg_relation_id", "interface_id"),
-    "interfaces": ("site_id", "id"),
-    "equipment": ("site_id", "id", "base_name", "workshop"),
-    "data_sources": ("site_id", "id"),
-    "business_attributes": ("name",),
-    "workshop_codes": ("base_name", "workshop"),
-}
-
 
 def at_sites(tables: Tables, site_ids: Sequence[int]) -> Tables:
     """The tables with only the given sites' rows; dictionaries stay whole."""
@@ -54,73 +40,15 @@ def at_sites(tables: Tables, site_ids: Sequence[int]) -> Tables:
     return {name: rows.where(is_wanted) if name in SITE_TABLES else rows for name, rows in tables.items()}
 
 
-def aliased(tables: Tables, name: str) -> DataFrame:
-    """A table whose columns can be addressed as ``name.column`` after any number of joins."""
-    return require_columns(tables[name], _JOIN_COLUMNS[name], name).alias(name)
-
-
-def id_lookup(
-    rows: DataFrame, targets: DataFrame, foreign_key: str, key: str, *, nulls_match: bool = False
-) -> DataFrame:
-    """Left-join by id within each site; both keys are given as ``table.column``.
-
-    A dangling id leaves nulls, and an id on several target rows multiplies the row.
-    """
-    referring, referred = (name.partition(".")[0] for name in (foreign_key, key))
-    on = {f"{referring}.site_id": f"{referred}.site_id", foreign_key: key}
-    return spread_join(rows, targets, on, "left", nulls_match=nulls_match)
-
-
-def equipment_with_workshop_code(tables: Tables) -> DataFrame:
-    """Each machine with the dictionary entries of its workshop."""
-    on = {
-        "equipment.base_name": "workshop_codes.base_name",
-        "equipment.workshop": "workshop_codes.workshop",
-    }
-    return name_lookup(aliased(tables, "equipment"), aliased(tables, "workshop_codes"), on)
-
-
-def rules_with_medium(tables: Tables) -> DataFrame:
-    """Each rule with the dictionary entries of its medium."""
-    on = {"rules.business_attribute": "business_attributes.name"}
-    return name_lookup(aliased(tables, "rules"), aliased(tables, "business_attributes"), on)
-
-
-def with_services(rules: DataFrame, tables: Tables) -> DataFrame:
-    """One row per rule and service, with the service's interface; a rule without any stays."""
-    served = id_lookup(rules, aliased(tables, "services"), "rules.id", "services.agg_relation_id")
-    return id_lookup(served, aliased(tables, "interfaces"), "services.interface_id", "interfaces.id")
-
-
-def located_points(
-    tables: Tables, equipment: DataFrame | None = None, *, nulls_match: bool = False
-) -> DataFrame:
-    """Each point with its equipment and its data source."""
-    equipment = aliased(tables, "equipment") if equipment is None else equipment
-    points, sources = aliased(tables, "points"), aliased(tables, "data_sources")
-    placed = id_lookup(points, equipment, "points.equipment_id", "equipment.id", nulls_match=nulls_match)
-    return id_lookup(placed, sources, "points.device_id", "data_sources.id", nulls_match=nulls_match)
-
-
-def point_side(tables: Tables) -> DataFrame:
-    """Everything that the calculation ledger says about a point."""
-    return located_points(tables, equipment_with_workshop_code(tables))
-
-
-def rule_side(tables: Tables) -> DataFrame:
-    """Everything that the calculation ledger says about a rule."""
-    return with_services(rules_with_medium(tables), tables)
-
-
 def calc_ledger(tables: Tables, spec: ProjectionSpec = CALC_LEDGER_SPEC) -> DataFrame:
     """One row per rule-point link and service: ``site_id`` and the spec's columns as text.
 
     Both sides are completed first, so the links take part in only two joins, and the rule side,
     which multiplies them, comes last. The links may be a stream.
     """
-    links = aliased(tables, "rule_points")
-    with_points = id_lookup(links, point_side(tables), "rule_points.tag_id", "points.id")
-    joined = id_lookup(with_points, rule_side(tables), "rule_points.aggregation_relation_id", "rules.id")
+    lookups = Lookups(tables)
+    with_points = lookups.by_id(lookups.table("rule_points"), lookups.point_side(), "rule_points.tag_id", "points.id")
+    joined = lookups.by_id(with_points, lookups.rule_side(), "rule_points.aggregation_relation_id", "rules.id")
     return stringify(spec.project(joined, leading=["rule_points.site_id"]), keep=["site_id"])
 
 
@@ -134,7 +62,7 @@ def point_ledger(tables: Tables) -> DataFrame:
     """The stored point ledger, where ``device_id`` is the id of the equipment that was found."""
     return _point_columns(
         tables,
-        located_points(tables),
+        Lookups(tables).located_points(),
         device_id="equipment.id",
         source_columns=["data_sources.id AS source_id"],
     )
@@ -147,7 +75,7 @@ def exported_point_ledger(tables: Tables) -> DataFrame:
     """
     return _point_columns(
         tables,
-        located_points(tables, nulls_match=True),
+        Lookups(tables).located_points(nulls_match=True),
         device_id="points.device_id",
         source_columns=[],
     )

@@ -22,7 +22,7 @@ from meterbook.plans.entities import (
     link_rows,
     point_rows,
 )
-from meterbook.plans.ledgers import Tables
+from meterbook.plans.lookups import Tables
 
 SERVICE_PERIODS = ("hour", "shift", "day", "month")
 PLANT_HIERARCHY = ("site_id", "workshop", "workshop_section", "production_processes")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.text import names_where, plain
-from meterbook.plans.ledgers import Tables, located_points
+from meterbook.plans.lookups import Lookups, Tables
 
 # The searched columns of the point ledger, and the table and column that each comes from.
 SEARCHED_FIELDS = {
@@ -40,7 +40,8 @@ def search_points(tables: Tables, searches: Sequence[str]) -> DataFrame:
     hit_fields = names_where({field: F.arrays_overlap(hit, "words") for field, hit in hits.items()})
     by_text = F.map_from_arrays(F.lit(searches), F.array(*map(_words, searches)))
     return (
-        located_points(marked)
+        Lookups(marked)
+        .located_points()
         .select("*", F.explode(by_text.cast("map<string, array<string>>")).alias("search_text", "words"))
         .where(F.size(F.array_except("words", F.concat(*hits.values()))) == 0)
         .select(

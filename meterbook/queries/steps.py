@@ -13,6 +13,7 @@ from meterbook.operators.projection import ProjectionSpec
 from meterbook.operators.unions import keys_in_both, keys_only_in, union_tagged
 from meterbook.plans import archive, ledgers
 from meterbook.plans.changelog import AUDIT_RULES, SERVICE_RULES, change_counts, changelog_entries
+from meterbook.plans.lookups import Lookups
 from meterbook.sources.folder import TableFolder
 from meterbook.sources.sites import site_ids
 
@@ -47,33 +48,33 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which point and which rule each link finds at its site."""
-    tables = TableFolder(spark, data_dir).tables("rule_points", "points", "rules")
-    links, points, rules = (ledgers.aliased(tables, name) for name in tables)
-    with_points = ledgers.id_lookup(links, points, "rule_points.tag_id", "points.id")
-    found = ledgers.id_lookup(with_points, rules, "rule_points.aggregation_relation_id", "rules.id")
+    lookups = Lookups(TableFolder(spark, data_dir).tables("rule_points", "points", "rules"))
+    links, points, rules = map(lookups.table, lookups.tables)
+    with_points = lookups.by_id(links, points, "rule_points.tag_id", "points.id")
+    found = lookups.by_id(with_points, rules, "rule_points.aggregation_relation_id", "rules.id")
     return found.select("rule_points.site_id", "aggregation_relation_id", "aggregation_name", "tag_id", "tag_name")
 
 
 def name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which dictionary entries each rule's medium finds, whatever its case or accents."""
-    found = ledgers.rules_with_medium(TableFolder(spark, data_dir).tables("rules", "business_attributes"))
-    return found.selectExpr(
+    lookups = Lookups(TableFolder(spark, data_dir).tables("rules", "business_attributes"))
+    return lookups.rules_with_medium().selectExpr(
         "site_id", "rules.id AS rule_id", "business_attribute", "business_attributes.id AS attribute_id"
     )
 
 
 def composite_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which workshop codes each machine finds by its site name and workshop."""
-    tables = TableFolder(spark, data_dir).tables("equipment", "workshop_codes")
-    return ledgers.equipment_with_workshop_code(tables).selectExpr(
+    lookups = Lookups(TableFolder(spark, data_dir).tables("equipment", "workshop_codes"))
+    return lookups.equipment_with_workshop_code().selectExpr(
         "site_id", "id AS equipment_id", "equipment.base_name", "equipment.workshop", "workshop_code"
     )
 
 
 def fanout_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each rule once per service, with the interface that the service publishes through."""
-    tables = TableFolder(spark, data_dir).tables("rules", "services", "interfaces")
-    return ledgers.with_services(ledgers.aliased(tables, "rules"), tables).selectExpr(
+    lookups = Lookups(TableFolder(spark, data_dir).tables("rules", "services", "interfaces"))
+    return lookups.with_services(lookups.table("rules")).selectExpr(
         "rules.site_id", "rules.id AS rule_id", "aggregation_name", "service_code", "interface_code"
     )
 

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import LEDGER_COLUMNS
-from meterbook.plans.ledgers import Tables, calc_ledger
+from meterbook.plans.ledgers import calc_ledger
+from meterbook.plans.lookups import Tables
 from meterbook.schemas import text_schema
 from meterbook.sources import filesystem
 from meterbook.streaming.base import StreamJob

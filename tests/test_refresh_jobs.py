@@ -96,7 +96,7 @@ def test_a_ledger_that_becomes_empty_is_replaced_too(source_named, warehouse, ca
     build_calc_ledger(tables, warehouse, [NORTH, SOUTH])
     tables["rule_points"] = tables["rule_points"].where("site_id = 1")
     assert rows(build_calc_ledger(tables, warehouse, [NORTH, SOUTH]), "site_id") == [(1,)]
-    assert "rows of site 2: {'calc_ledger': 0" in caplog.text
+    assert "rows of calc_ledger: {1: 1, 2: 0}" in caplog.text
 
 
 def test_the_earlier_equipment_master_outlives_an_unreadable_site(spark, warehouse):

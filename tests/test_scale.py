@@ -10,15 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook.errors import SettingsError, TooManyRowsError
+from meterbook.operators import joins
 from meterbook.operators.bounded import broadcast_if_small, collect_short_list, literal_frame
 from meterbook.operators.joins import spread_join
 from meterbook.operators.ranking import number_rows, sort_evenly, stratified_sample, top_rows
+from meterbook.operators.unions import union_all
 from meterbook.plans.ledgers import CALC_LEDGER_INPUTS, calc_ledger
 from meterbook.queries import quality
 from meterbook.sources import filesystem
 from meterbook.sources.folder import TableFolder
 from meterbook.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.comparing import executed_plan, rows
+from tests.made_up import table
 
 # Thresholds so low that a few thousand rows get the plans that billions would.
 AS_IF_HUGE = {
@@ -60,6 +63,26 @@ def test_the_ledger_of_one_huge_rule_is_built_by_many_tasks(spark, skewed, test_
     assert largest_share(calc_ledger(tables).select("aggregation_name", "business_info1")) < 1 / 10
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_crowded_right_side_is_salted_without_changing_the_join(spark, skewed, monkeypatch, nulls_match):
+    monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 1000)
+    left = literal_frame(spark, [(0,), (0,), (1,), (-1,), (None,)], "wanted int")
+    right = skewed.selectExpr("if(id % 3 = 2, NULL, key) AS key", "id")
+    salted = joins.salted_left_join(left, right, {"wanted": "key"}, nulls_match=nulls_match)
+    assert rows(salted) == rows(spread_join(left, right, {"wanted": "key"}, "left", nulls_match=nulls_match))
+    assert largest_share(salted) < 1 / 4
+
+
+def test_a_machine_entered_very_many_times_is_joined_by_many_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 1000)
+    given = {"points": [{"id": 1, "equipment_id": 0}], "equipment": [{"id": 0}], "rule_points": [{"tag_id": 1}, {}]}
+    tables = {n: table(spark, n, [{"site_id": 1, **row} for row in given.get(n, [])]) for n in CALC_LEDGER_INPUTS}
+    tables["equipment"] = union_all([tables["equipment"], skewed.selectExpr("1L AS site_id", "key AS id")])
+    ledger = calc_ledger(tables).select("tag_id", "equipment_name")
+    assert Counter(rows(ledger, "tag_id")) == {("1",): 10_001, (None,): 1}
+    assert largest_share(ledger) < 1 / 2
+
+
 def test_keys_of_unlike_number_types_still_match(spark):
     left = literal_frame(spark, [(1,), (None,)], "`a.b` int")
     right = literal_frame(spark, [(1, "one"), (None, "none")], "`a.b` bigint, name string")
