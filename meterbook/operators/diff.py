@@ -22,7 +22,7 @@ from meterbook.functions.literals import literal_array
 from meterbook.functions.names import column, quoted
 from meterbook.operators.bounded import broadcast_if_small
 from meterbook.operators.casting import blanks_to_null, stringify
-from meterbook.operators.joins import spread_join
+from meterbook.operators.joins import drop_most_unmatched, spread_join
 from meterbook.operators.profile import duplicate_keys
 from meterbook.operators.projection import require_columns, select_once
 from meterbook.operators.unions import union_mixed
@@ -81,8 +81,9 @@ class DiffRules:
 
 
 class KeyCounts(NamedTuple):
-    """How many keys stand on several rows of a side, and how many changed ones on very many."""
+    """How many keys are looked at closely, stand on several rows, and changed on very many rows."""
 
+    touched: int
     repeated: int
     hot: int
 
@@ -145,7 +146,7 @@ class Changes:
 
     def set_aside(self) -> DataFrame:
         """The rows left out under ``RepeatedKeys.SET_ASIDE``, after their ``side``."""
-        rows = self.touched_rows.where(self._is_set_aside())
+        rows = self.touched_rows.where(_is_set_aside(self.rules))
         sided = rows.withColumn("side", F.when(F.col(IS_NEW), "new").otherwise("old"))
         return select_once(sided, ["side", *self.identity, *self.new_columns, *self.old_columns])
 
@@ -177,11 +178,8 @@ class Changes:
     def _field_names(self) -> Column:
         return literal_array([*self.fields, ROW_COUNT_FIELD])
 
-    def _is_set_aside(self) -> str:
-        return _IS_REPEATED if self.rules.repeated_keys is RepeatedKeys.SET_ASIDE else "false"
-
     def _compared_rows(self, condition: str) -> DataFrame:
-        return self.touched_rows.where(f"{condition} AND NOT {self._is_set_aside()}")
+        return self.touched_rows.where(f"{condition} AND NOT {_is_set_aside(self.rules)}")
 
     def _value_rows(self, condition: str) -> DataFrame:
         """The rows of shared keys in the shape that the value set comparisons take."""
@@ -227,7 +225,7 @@ def compare_sides(
     rows = rules.normalize_keys(sides)
 
     keys, counts = _touched_keys(rows.withColumn(_DIGEST, row_digest(fields)), identity, rules)
-    touched = materialize(spread_join(rows, keys, identity, nulls_match=True))
+    touched = _fetch(rows, keys, identity, counts.touched)
     return Changes(rules.normalize_values(touched, identity), rules, identity, fields, columns, columns, counts)
 
 
@@ -250,8 +248,7 @@ def compare_versions(
     roles = broadcast_if_small(pairs.select("*", as_both_sides))
     digests = spread_join(rows.withColumn(_DIGEST, row_digest(fields)), roles, [*scope, _VERSION])
     keys, counts = _touched_keys(digests, identity, rules)
-    wanted = keys.select("*", as_both_sides)
-    touched = materialize(spread_join(rows, wanted, [*scope, _VERSION, *rules.keys], nulls_match=True))
+    touched = _fetch(rows, keys.select("*", as_both_sides), [*scope, _VERSION, *rules.keys], 2 * counts.touched)
     return Changes(rules.normalize_values(touched, identity), rules, identity, fields, columns, columns, counts)
 
 
@@ -263,19 +260,30 @@ def _touched_keys(digests: DataFrame, identity: Sequence[str], rules: DiffRules)
         F.count_if(is_new).alias("_new_rows"),
         sides_agree(F.col(_DIGEST), is_new).alias("_is_same"),
     )
+    is_touched = f"NOT _is_same OR {_is_set_aside(rules)}"
     counted = totals.observe(
         observed,
+        F.expr(f"count_if({is_touched}) AS touched"),
         F.expr(f"count_if({_IS_REPEATED}) AS repeated"),
         F.expr(f"count_if({_IS_HOT} AND {_IS_SHARED} AND NOT _is_same) AS hot"),
     )
-    is_set_aside = _IS_REPEATED if rules.repeated_keys is RepeatedKeys.SET_ASIDE else "false"
-    keys = materialize(counted.where(f"NOT _is_same OR {is_set_aside}").drop("_is_same"))
+    keys = materialize(counted.where(is_touched).drop("_is_same"))
     counts = KeyCounts(**observed.get)
     if counts.repeated and rules.repeated_keys is RepeatedKeys.FAIL:
         raise RepeatedKeyError(f"{counts.repeated} values of ({', '.join(rules.keys)}) stand on several rows")
     return keys, counts
 
 
+def _fetch(rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count: int) -> DataFrame:
+    """Store the whole rows of the given keys, shuffling as few of the others as possible."""
+    likely = drop_most_unmatched(rows, keys, on, key_count)
+    return materialize(spread_join(likely, keys, on, nulls_match=True))
+
+
+def _is_set_aside(rules: DiffRules) -> str:
+    return _IS_REPEATED if rules.repeated_keys is RepeatedKeys.SET_ASIDE else "false"
+
+
 def _shown(values: str) -> Column:
     """A set's only member, or else all of them as a JSON array."""
     return F.when(F.size(values) == 1, F.get(values, 0)).otherwise(F.to_json(values))

@@ -16,6 +16,10 @@ _SAMPLED_ROWS_PER_CROWD = 100
 # Any further key holds under a thousandth of the rows, and is joined without a salt.
 _MAX_SALTED_KEYS = 1000
 
+# Fewer keys than this need no Bloom filter, and a filter has at most this many 64-bit words.
+MIN_FILTERED_KEYS = 50_000
+_MAX_FILTER_WORDS = 2**21
+
 
 def spread_join(
     left: DataFrame,
@@ -56,8 +60,9 @@ def salted_left_join(
 ) -> DataFrame:
     """A left :func:`spread_join` whose right side may be skewed too, which Spark cannot split.
 
-    The right rows of a crowded key stay as spread out as they came, by taking their partition as a
-    salt, and the left rows of that key are offered to every salt.
+    The right rows are dealt out evenly, and those of a crowded key take their partition as a salt;
+    unlike a random number, that is the same when a task is retried. The left rows of such a key are
+    offered to every salt.
     """
     left_key, right_key = (F.expr(f"to_json(struct({key}))") for key in _in_common_types(left, right, on))
     matchable = right if nulls_match else right.where(" AND ".join(f"{key} IS NOT NULL" for key in on.values()))
@@ -70,8 +75,11 @@ def salted_left_join(
         "_offered_salt", F.expr(f"explode(sequence(0, if(_is_crowded, {salts - 1}, 0)))")
     )
     own_salt = F.when(right_key.isin(crowded), F.spark_partition_id() % salts).otherwise(0)
-    salted_on = {**on, "_offered_salt": "_own_salt"}
-    joined = spread_join(offers, right.withColumn("_own_salt", own_salt), salted_on, "left", nulls_match=nulls_match)
+    salted = right.repartition(salts).withColumn("_own_salt", own_salt)
+    # Copies take up so few bytes that Spark may broadcast them; the offers must be spread out then.
+    joined = spread_join(
+        offers.repartition(salts), salted, {**on, "_offered_salt": "_own_salt"}, "left", nulls_match=nulls_match
+    )
     # A crowded key has matches under some salt, so an offer that found none is no dangling row.
     return joined.where("_own_salt IS NOT NULL OR NOT _is_crowded").drop("_is_crowded", "_offered_salt", "_own_salt")
 
@@ -83,6 +91,21 @@ def crowded_keys(frame: DataFrame, key: Column) -> list:
     return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
 
 
+def drop_most_unmatched(rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count: int) -> DataFrame:
+    """Thin out rows before they are shuffled to meet ``keys``. No row with a match is dropped.
+
+    The keys are folded into a Bloom filter of bounded size, which can be broadcast where the keys
+    themselves are a hundred times too many. Both sides must have the same key types.
+    """
+    if not MIN_FILTERED_KEYS <= key_count <= 64 * _MAX_FILTER_WORDS:
+        return rows
+    place = f"xxhash64({', '.join(map(quoted, on))})"
+    word = f"pmod({place} >> 6, {min(key_count // 4 + 1, _MAX_FILTER_WORDS)})"
+    bit = f"(1L << int({place} & 63))"
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+
+
 def name_lookup(rows: DataFrame, dictionary: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """Left-join a dictionary by one or more names, ignoring case and accents.
 

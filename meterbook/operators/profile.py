@@ -5,10 +5,11 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.changes import row_digest
 from meterbook.functions.literals import literal_array, literal_map
 from meterbook.functions.names import column, quoted
 from meterbook.functions.text import names_where
-from meterbook.operators.joins import spread_join
+from meterbook.operators.casting import stringify
 from meterbook.operators.unions import union_tagged
 
 # A report column is this much wider than its longest text, up to a limit.
@@ -61,10 +62,10 @@ def too_long_values(
 
 
 def longest_values(frame: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and text column, the greatest length as (column_name, max_len); nulls count 0."""
-    names = text_columns(frame, exempt=by)
-    longest = [F.expr(f"coalesce(max(length({quoted(n)})), 0)").alias(n) for n in names]
-    return frame.groupBy(*by).agg(*longest).unpivot(list(by), None, "column_name", "max_len")
+    """Per group, each other column's greatest length as text, under the column's name; nulls count 0."""
+    names = [quoted(name) for name in frame.columns if name not in by]
+    longest = [F.expr(f"coalesce(max(length({name})), 0) AS {name}") for name in names]
+    return stringify(frame, keep=by).groupBy(*by).agg(*longest)
 
 
 def display_width(max_len: Column | str, header: Column | str) -> Column:
@@ -105,18 +106,22 @@ def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def key_conflicts(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per repeated non-null key: row_count, distinct_rows and the differing_columns.
 
-    Repeats are found on the keys alone, so whole rows are grouped for the few keys that have any.
+    Values are shuffled as digests, and one more digest of the whole row keeps unlike rows apart.
     """
     others = [name for name in frame.columns if name not in keys]
-    variants = spread_join(frame, duplicate_keys(frame, keys), keys).distinct()
-
-    def differs(value: Column) -> Column:
-        partly_null = F.bool_or(value.isNull()) & F.bool_or(value.isNotNull())
-        return partly_null | (F.min(value) != F.max(value))
-
-    return variants.groupBy(*keys, "row_count").agg(
-        F.count("*").alias("distinct_rows"),
-        names_where({name: differs(column(name)) for name in others}).alias("differing_columns"),
+    digests = [row_digest([name]).alias(name) for name in others]
+    differing = names_where({name: F.min(column(name)) != F.max(column(name)) for name in others})
+    return (
+        frame.dropna(subset=list(keys))
+        .groupBy(*keys, *digests, row_digest(others, seed=1))
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("_copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            differing.alias("differing_columns"),
+        )
+        .where("row_count > 1")
     )
 
 

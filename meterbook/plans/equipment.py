@@ -29,7 +29,7 @@ def identity_groups(equipment: DataFrame) -> DataFrame:
     node = F.struct(*SITE_MACHINE).alias("node")
     code = letters_and_digits("equipment_code")
     name_at_site = F.concat("site_id", F.lit("/"), letters_and_digits("equipment_name"))
-    ties = materialize(records.select(node, F.explode(F.array(code, name_at_site)).alias("tie")))
+    ties = materialize(records.select(node, F.explode(F.array(code, name_at_site)).alias("tie")).distinct())
 
     grouped = materialize(
         ties.select("node")

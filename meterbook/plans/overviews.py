@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from meterbook.functions.literals import literal_array
 from meterbook.functions.text import plain_label
 from meterbook.layout import EQUIPMENT_COLUMNS, POINT_COLUMNS, UNKNOWN
-from meterbook.operators.casting import stringify
 from meterbook.operators.joins import spread_join
 from meterbook.operators.profile import display_width, longest_values
 from meterbook.operators.ranking import stratified_sample
@@ -37,14 +36,16 @@ def point_ledger_widths(sites: DataFrame, tables: Tables) -> DataFrame:
 
     def referred(table: str, foreign_key: str, *columns: str) -> DataFrame:
         used = points.select("site_id", F.col(foreign_key).alias("id")).distinct()
-        return spread_join(tables[table], used, used.columns, "left_semi").selectExpr("site_id", *columns)
+        per_id = longest_values(tables[table].selectExpr(*used.columns, *columns), used.columns)
+        longest = [F.max(name).alias(name) for name in per_id.drop(*used.columns).columns]
+        return per_id.join(used, used.columns).groupBy("site_id").agg(*longest)
 
     parts = [
-        points.selectExpr("site_id", "id AS point_id", *POINT_COLUMNS),
+        longest_values(points.selectExpr("site_id", "id AS point_id", *POINT_COLUMNS), ["site_id"]),
         referred("equipment", "equipment_id", "id AS device_id", *EQUIPMENT_COLUMNS),
         referred("data_sources", "device_id", "id AS source_id", "device_name AS source_device_name"),
     ]
-    longest = union_all(longest_values(stringify(part, keep=["site_id"]), ["site_id"]) for part in parts)
+    longest = union_all(part.unpivot("site_id", None, "column_name", "max_len") for part in parts)
     names = [name for part in parts for name in part.columns[1:]]
     return (
         sites.select("site_id", F.explode(literal_array(names)).alias("column_name"))

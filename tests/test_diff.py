@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from meterbook.errors import RepeatedKeyError, SchemaError
 from meterbook.operators.baselines import baseline_for, with_baselines
 from meterbook.operators.bounded import literal_frame
-from meterbook.operators.diff import MAX_GATHERED_ROWS, DiffRules, RepeatedKeys, compare
+from meterbook.operators.diff import MAX_GATHERED_ROWS, DiffRules, KeyCounts, RepeatedKeys, compare
+from meterbook.operators.joins import MIN_FILTERED_KEYS
 from meterbook.operators.value_sets import compare_gathered, compare_scattered
 from tests.comparing import rows
 
@@ -79,10 +80,16 @@ def test_a_hot_key_lists_only_the_fields_that_differ(spark):
     old = [("hot", str(i), "x") for i in range(size)] + [("calm", "1", "x")]
     new = [("hot", str(i), "x" if i else "y") for i in range(size)] + [("calm", "2", "x")]
     changes = diff(spark, old, new, replace(BY_VALUE_SETS, carry=("w",)), "k string, v string, w string")
-    assert changes.key_counts == (1, 1)
+    assert changes.key_counts == KeyCounts(touched=2, repeated=1, hot=1)
     assert rows(changes.modified()) == [("calm", "v", "1", "2", "x"), ("hot", "w", "x", '["x","y"]', "y")]
 
 
+def test_many_changes_are_all_found_behind_the_bloom_filter(spark):
+    old = spark.range(3 * MIN_FILTERED_KEYS).selectExpr("nullif(id, 0) AS k", "'same' AS v")
+    new = old.selectExpr("k", "if(coalesce(k, 0) % 3 = 0, 'other', v) AS v")
+    assert compare(old, new, BY_KEY).modified().count() == MIN_FILTERED_KEYS
+
+
 @few_examples
 @given(*[st.dictionaries(st.sampled_from("abcdefghij"), st.tuples(TEXTS, TEXTS), min_size=4)] * 2)
 def test_applying_the_changes_to_the_old_table_gives_the_new(spark, old, new):

@@ -67,7 +67,7 @@ def test_the_ledger_of_one_huge_rule_is_built_by_many_tasks(spark, skewed, test_
 def test_a_crowded_right_side_is_salted_without_changing_the_join(spark, skewed, monkeypatch, nulls_match):
     monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 1000)
     left = literal_frame(spark, [(0,), (0,), (1,), (-1,), (None,)], "wanted int")
-    right = skewed.selectExpr("if(id % 3 = 2, NULL, key) AS key", "id")
+    right = skewed.selectExpr("if(id % 3 = 2, NULL, key) AS key", "id").coalesce(1)
     salted = joins.salted_left_join(left, right, {"wanted": "key"}, nulls_match=nulls_match)
     assert rows(salted) == rows(spread_join(left, right, {"wanted": "key"}, "left", nulls_match=nulls_match))
     assert largest_share(salted) < 1 / 4
@@ -83,6 +83,12 @@ def test_a_machine_entered_very_many_times_is_joined_by_many_tasks(spark, skewed
     assert largest_share(ledger) < 1 / 2
 
 
+def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
+    count = joins.MIN_FILTERED_KEYS
+    kept = joins.drop_most_unmatched(spark.range(11 * count), spark.range(count), ["id"], count)
+    assert kept.where(F.col("id") < count).count() == count and kept.count() < 2 * count
+
+
 def test_keys_of_unlike_number_types_still_match(spark):
     left = literal_frame(spark, [(1,), (None,)], "`a.b` int")
     right = literal_frame(spark, [(1, "one"), (None, "none")], "`a.b` bigint, name string")
