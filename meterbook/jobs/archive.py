@@ -101,14 +101,20 @@ def merge_link_master(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
 def store_deltas(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the archive as row deltas with a section per snapshot, and return them.
 
-    The deltas replace the earlier ones only if the latest snapshot can be rebuilt from them.
+    If the stored snapshots are the archive's first ones, only the later ones are worked out and
+    added. Nothing is committed unless the latest snapshot can be rebuilt from the deltas.
     """
-    times = snapshot_times(archive)
-    store = warehouse.table("archive/deltas", "snapshot_ts")
-    written = store.write(row_deltas(archive, times))
-    if latest := max(times, default=None):
-        if not hold_same_rows(rebuild(store.preview(written), latest), rows_at(archive, latest)):
-            raise StoreError(f"the deltas do not rebuild the snapshot of {latest}")
-        logger.info("the deltas rebuild the snapshot of %s", latest)
-    store.commit(written)
+    store, times = warehouse.table("archive/deltas", "snapshot_ts"), snapshot_times(archive)
+    stored = [datetime.fromisoformat(moment) for moment in store.notes().get("times", [])]
+    kept = stored if stored == times[: len(stored)] else []
+    added = times[len(kept) :]
+    if kept and not added:
+        return store.read()
+
+    written = store.write(row_deltas(archive, added, previous=max(kept, default=None)))
+    deltas = store.preview(written).unionByName(store.read()) if kept else store.preview(written)
+    if times and not hold_same_rows(rebuild(deltas, times[-1]), rows_at(archive, times[-1])):
+        raise StoreError(f"the deltas do not rebuild the snapshot of {times[-1]}")
+    store.commit(written, added if kept else None, {"times": [moment.isoformat() for moment in times]})
+    logger.info("stored and verified the deltas of %d more snapshots", len(added))
     return store.read()

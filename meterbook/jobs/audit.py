@@ -130,7 +130,7 @@ def _write_changelog(spark: SparkSession, changes: Changes, folder: str) -> None
     }
 
     def write_section(kind: str) -> None:
-        section = f"{folder}/{SECTION_NAMES[kind]}"
+        section = f"{folder}/{filesystem.spellable(spark, SECTION_NAMES[kind])}"
         if counts[kind]:
             write_delimited(with_headers(sections[kind], DISPLAY_HEADERS), section)
         else:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from meterbook.functions.times import run_stamp
+from meterbook.sources import filesystem
 from meterbook.sources.scratch import scratch_folder
 from meterbook.sources.snapshots import SnapshotStore
 from meterbook.sources.store import StoredTable
@@ -25,7 +26,7 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The location of something in the warehouse."""
-        return f"{self.root}/{name}"
+        return f"{self.root}/{filesystem.spellable(self.spark, name)}"
 
     def report_folder(self, name: str, run_time: datetime) -> str:
         """Where a run's report of that name goes."""

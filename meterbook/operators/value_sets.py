@@ -30,8 +30,9 @@ def compare_gathered(rows: DataFrame) -> DataFrame:
         return F.struct(position.alias("position"), *sets)
 
     positions = F.sequence(F.lit(0), F.size(gathered[0]["values"]) - 1)
+    # Gathering falls back to a sort, and a leading number spares it most comparisons of structs.
     return (
-        rows.groupBy("key")
+        rows.groupBy(F.xxhash64("key"), "key")
         .agg(F.collect_list(F.struct("is_new", "values")).alias("rows"), _new_signature())
         .select("key", "signature", F.inline(F.transform(F.filter(positions, varies), both_sets)))
         .where("old_values != new_values")

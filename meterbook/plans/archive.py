@@ -90,5 +90,5 @@ def states(archive: DataFrame, key: Sequence[str], fields: Sequence[str], *extra
 def ledger_as_of(archive: DataFrame, moment: datetime | None = None) -> DataFrame:
     """Each site's rows from its latest snapshot at or before ``moment``, or its latest of all."""
     known = archive.where(F.col("snapshot_ts") <= time_literal(moment)) if moment else archive
-    latest = known.groupBy("source_site").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return spread_join(known, broadcast_if_small(latest), latest.columns, "left_semi")
+    latest = broadcast_if_small(known.groupBy("source_site").agg(F.max("snapshot_ts").alias("snapshot_ts")))
+    return spread_join(rows_at(archive, *snapshot_times(latest)), latest, latest.columns, "left_semi")

@@ -2,9 +2,11 @@
 
 import json
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,6 +29,16 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def has_unicode_names(spark: SparkSession) -> bool:
+    """Whether the JVM was started in a UTF-8 locale. If not, it garbles the names of local files."""
+    return getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding", "UTF-8") == "UTF-8"
+
+
+def spellable(spark: SparkSession, name: str) -> str:
+    """The name itself, or with its non-ASCII letters percent-encoded if the JVM would garble them."""
+    return name if name.isascii() or has_unicode_names(spark) else quote(name, safe=string.printable)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _resolve(spark, path)

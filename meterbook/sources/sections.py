@@ -1,9 +1,10 @@
 """Output that is split into one folder per value of a column, such as one per site."""
 
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterbook.functions.names import column
@@ -22,7 +23,9 @@ def section_name(value: object) -> str:
 
 def section_column(frame: DataFrame, name: str) -> Column:
     """A text copy of a column to partition by, so that the files keep the column as it is."""
-    return as_text(column(name), frame.schema[name].dataType).alias(partition_name(name))
+    text = as_text(column(name), frame.schema[name].dataType)
+    spellable = text if filesystem.has_unicode_names(frame.sparkSession) else F.url_encode(text)
+    return spellable.alias(partition_name(name))
 
 
 def partition_name(name: str) -> str:
@@ -30,11 +33,16 @@ def partition_name(name: str) -> str:
     return f"by_{name}"
 
 
+def section_decoder(spark: SparkSession) -> Callable[[str], str]:
+    """The function that turns a value of :func:`section_column` back into its section's name."""
+    return str if filesystem.has_unicode_names(spark) else unquote_plus
+
+
 def section_folders(spark: SparkSession, folder: str) -> dict[str, str]:
     """The partition folders that Spark wrote into ``folder``, by section name."""
     entries = (name for name in filesystem.list_names(spark, folder) if "=" in name)
-    values = {unquote(name.partition("=")[2]): name for name in entries}
-    return {"" if value == _BLANK_PARTITION else value: name for value, name in values.items()}
+    values, decode = {unquote(name.partition("=")[2]): name for name in entries}, section_decoder(spark)
+    return {"" if value == _BLANK_PARTITION else decode(value): name for value, name in values.items()}
 
 
 def read_folders(

@@ -28,6 +28,7 @@ from meterbook.sources.sections import (
     partition_name,
     read_folders,
     section_column,
+    section_decoder,
     section_folders,
     section_name,
 )
@@ -164,9 +165,9 @@ class SnapshotStore:
         reader = self.spark.read.schema(f"{_BY_STAMP} string, {quoted(by_section)} string")
         written = reader.parquet(filesystem.literal(f"{self.root}/{folder}"))
         counts: dict[str, dict[str, int]] = defaultdict(dict)
-        per_section = written.groupBy(_BY_STAMP, column(by_section)).count()
+        per_section, decode = written.groupBy(_BY_STAMP, column(by_section)).count(), section_decoder(self.spark)
         for stamp, section, rows in collect_short_list(per_section, "sections"):
-            counts[stamp][section_name(section)] = rows
+            counts[stamp][decode(section_name(section))] = rows
         return counts
 
     def _draft(

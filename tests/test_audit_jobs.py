@@ -127,8 +127,11 @@ def test_a_late_snapshot_is_not_silently_skipped_by_the_link_master(spark, wareh
         archive_jobs.merge_link_master(archive_of(spark, [{}], []), warehouse)
 
 
-def test_any_snapshot_can_be_rebuilt_from_the_deltas(messy_archive, warehouse):
+def test_any_snapshot_can_be_rebuilt_from_deltas_that_were_added_over_time(messy_archive, warehouse):
+    archive_jobs.store_deltas(rows_at(messy_archive, SNAPSHOT_TIMES[1]), warehouse)
+    early = archive_jobs.store_deltas(rows_at(messy_archive, *SNAPSHOT_TIMES[:2]), warehouse)
     deltas = archive_jobs.store_deltas(messy_archive, warehouse)
+    assert set(early.inputFiles()) < set(deltas.inputFiles())
     for moment in SNAPSHOT_TIMES:
         assert rows(rebuild(deltas, moment)) == rows(rows_at(messy_archive, moment).drop("snapshot_ts"))
 
@@ -143,7 +146,7 @@ def test_deltas_over_many_snapshots_and_very_many_copies(spark):
 
 
 def test_deltas_that_do_not_rebuild_the_archive_are_not_committed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(archive_jobs, "row_deltas", lambda archive, times: row_deltas(archive, times[:1]))
+    monkeypatch.setattr(archive_jobs, "row_deltas", lambda archive, times, **_: row_deltas(archive, times[:1]))
     with pytest.raises(StoreError, match="do not rebuild"):
         archive_jobs.store_deltas(archive_of(spark, [{}], [{"creator": "bo"}]), warehouse)
     assert warehouse.table("archive/deltas").version_number() == 0

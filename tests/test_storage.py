@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterbook.errors import NotFoundError, SchemaError, StoreError
 from meterbook.operators.bounded import literal_frame
 from meterbook.plans.catalog import snapshot_catalog
+from meterbook.sources import filesystem
 from meterbook.sources.delimited import read_delimited, write_delimited
 from meterbook.sources.folder import list_files
 from meterbook.sources.sites import SOURCE_ERRORS
@@ -74,11 +75,16 @@ def test_what_was_never_stored_is_not_taken_for_empty(warehouse, table):
         warehouse.table("other").read()
 
 
-def test_any_text_can_name_a_section(spark, warehouse):
-    names = ["", "007", "a/b=c", "100%", "%2F", "东 *", "{x}", "a:b", "_hidden"]
-    stored = warehouse.table("odd [1]", "name")
+@pytest.mark.parametrize("has_unicode_names", [True, False])
+def test_any_text_can_name_a_section_in_any_locale(spark, warehouse, monkeypatch, has_unicode_names):
+    monkeypatch.setattr(filesystem, "has_unicode_names", lambda _: has_unicode_names)
+    names = ["", "007", "a/b=c", "100%", "%2F", "东 *", "{x}", "a:b+c", "_hidden"]
+    stored = warehouse.table("odd [一]", "name")
     stored.replace(literal_frame(spark, list(zip(names)), "name string"))
     assert [rows(stored.read([name])) for name in names] == [[(name,)] for name in names]
+    manifest = warehouse.snapshots("ledger").publish(stored.read(), MONDAY, "name")
+    assert manifest.section_rows == dict.fromkeys(names, 1)
+    assert all(path.name.isascii() for path in Path(warehouse.root).rglob("*")) != has_unicode_names
 
 
 def test_a_snapshot_has_sections_and_a_summary(spark, warehouse):
