@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def _group_by_header(
 ) -> tuple[dict[tuple[str, ...], list[str]], dict[str, str]]:
     """The usable folders by their header, and the reason for rejecting each of the others."""
     by_header, rejected = defaultdict(list), {}
-    for path, header in zip(folders, side_by_side(spark, lambda path: read_header(spark, path), folders)):
+    for path, header in zip(folders, side_by_side(spark, partial(read_header, spark), folders)):
         names = {_COLUMN_NAMES.get(name, name) for name in header}
         if missing := [key for key in AUDIT_KEY if key not in names]:
             rejected[path] = f"its header lacks {', '.join(missing)}"

@@ -13,6 +13,10 @@ from meterbook.operators.joins import spread_join, with_group_totals
 from meterbook.operators.unions import union_all
 from meterbook.sources.scratch import materialize
 
+# Most searches end within this many passes, and shortcuts would only slow them down.
+PASSES_WITHOUT_SHORTCUTS = 8
+_MAX_DOUBLINGS = 20
+
 
 def connected_components(ties: DataFrame) -> DataFrame:
     """Group nodes that are connected through shared ties, over any number of steps.
@@ -69,6 +73,10 @@ def _lowest_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
 def nearest_origins(ties: DataFrame, origins: DataFrame) -> DataFrame:
     """Breadth-first search from many origins at once, over nodes that share ties.
 
+    Each pass offers the nodes that just got closer to their neighbours, until none does. A search
+    that runs deep also takes shortcuts, which double in length with each pass, so a long chain takes
+    few passes. Every shortcut is a real walk, so the distances stay exact.
+
     Args:
         ties: Distinct rows of (node, tie).
         origins: Rows of (tie, origin): where the search starts, and what each start is called.
@@ -77,20 +85,36 @@ def nearest_origins(ties: DataFrame, origins: DataFrame) -> DataFrame:
         (node, hops, origin) for each node that can be reached. A holder of a starting tie is one
         hop away, and of equally near origins the lowest wins.
     """
-
-    def holders(candidates: DataFrame, reached_ties: DataFrame) -> DataFrame:
-        reached = spread_join(candidates, reached_ties, ["tie"])
-        return reached.groupBy("node").agg(F.min("origin").alias("origin"))
-
-    shared = ties.groupBy("tie").count().where("count > 1")
-    bridges = materialize(spread_join(ties, shared, ["tie"], "left_semi"))
-    levels = [materialize(holders(ties, origins))]
-    while not levels[-1].isEmpty():
-        onward = spread_join(bridges, levels[-1], ["node"])
-        neighbours = holders(bridges, onward.groupBy("tie").agg(F.min("origin").alias("origin")))
-        # A neighbour of the last level can only have been seen in that level or the one before.
-        levels.append(materialize(neighbours.join(union_all(levels[-2:]), "node", "left_anti")))
-    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, 1))
+    bridges = materialize(spread_join(ties, ties.groupBy("tie").count().where("count > 1"), ["tie"], "left_semi"))
+    starts = spread_join(ties, origins, ["tie"]).selectExpr("node", "1 AS hops", "origin", "true AS is_fresh")
+    reached, shortcuts = materialize(_nearest(starts, "node")), []
+    for passes in count(1):
+        frontier = reached.where("is_fresh")
+        if frontier.isEmpty():
+            return reached.drop("is_fresh")
+        crossed = _nearest(spread_join(bridges, frontier, ["node"]), "tie")
+        offers = [spread_join(bridges, crossed, ["tie"]).withColumn("length", F.lit(1))]
+        if passes > PASSES_WITHOUT_SHORTCUTS:
+            if len(shortcuts) < _MAX_DOUBLINGS:
+                shortcuts.append(_across(shortcuts[-1] if shortcuts else bridges, length=2 ** len(shortcuts)))
+            taken = spread_join(union_all(shortcuts), frontier, ["node"])
+            offers.append(taken.withColumn("node", F.col("tie")))
+        moved = union_all(offer.drop("tie") for offer in offers).withColumn("hops", F.expr("hops + length"))
+        reached = materialize(_nearest(union_all([reached.withColumn("is_fresh", F.lit(False)), moved]), "node"))
+
+
+def _nearest(offers: DataFrame, key: str) -> DataFrame:
+    """The best offer for each node or tie. One that only equals what is known is not fresh."""
+    return offers.groupBy(key).agg(F.min(F.struct("hops", "origin", "is_fresh")).alias("best")).select(key, "best.*")
+
+
+def _across(ties: DataFrame, length: int) -> DataFrame:
+    """One shortcut across each tie, between two of its nodes, in both directions.
+
+    A shortcut is given as (node, tie) with its far end as the tie, so the same step doubles it.
+    """
+    ends = ties.groupBy("tie").agg(F.min("node").alias("node"), F.max("node").alias("other"))
+    return _undirected_edges(ends).toDF("node", "tie").withColumn("length", F.lit(length))
 
 
 def heights(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.names import quoted
 from meterbook.functions.text import plain
 from meterbook.session import shuffle_partitions
+from meterbook.sources.scratch import materialize
 
 # A key is crowded from about this many rows on, of which a sample is to see a hundred.
 CROWDED_KEY_ROWS = 100_000
@@ -16,6 +17,8 @@ _SAMPLED_ROWS_PER_CROWD = 100
 # Any further key holds under a thousandth of the rows, and is joined without a salt.
 _MAX_SALTED_KEYS = 1000
 
+TILE_ROWS = 512
+
 # Fewer keys than this need no Bloom filter, and a filter has at most this many 64-bit words.
 MIN_FILTERED_KEYS = 50_000
 _MAX_FILTER_WORDS = 2**21
@@ -84,6 +87,30 @@ def salted_left_join(
     return joined.where("_own_salt IS NOT NULL OR NOT _is_crowded").drop("_is_crowded", "_offered_salt", "_own_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join for keys with many distinct rows on both sides, whose output dwarfs its input.
+
+    Spark balances a join by its input, so such a key would fill a single task. Here each key's pairs
+    are cut into tiles of about ``TILE_ROWS`` rows a side, which are dealt out over all tasks.
+    """
+    sides = {"_left": materialize(left), "_right": materialize(right)}
+    left_tiles, right_tiles = (
+        rows.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_tiles")) for side, rows in sides.items()
+    )
+    grid, tile = materialize(left_tiles.join(right_tiles, list(on))), [*on, "_left_tile", "_right_tile"]
+
+    def dealt(own: str, other: str) -> DataFrame:
+        return (
+            spread_join(sides[own], grid, on)
+            .withColumn(f"{own}_tile", F.pmod(F.xxhash64(*sides[own].columns), f"{own}_tiles"))
+            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0, {other}_tiles - 1))"))
+            .drop("_left_tiles", "_right_tiles")
+            .repartition(shuffle_partitions(left.sparkSession), *tile)
+        )
+
+    return dealt("_left", "_right").join(dealt("_right", "_left").hint("merge"), tile).drop(*tile[-2:])
+
+
 def crowded_keys(frame: DataFrame, key: Column) -> list:
     """The values of ``key`` that a sample shows to stand on very many rows, the most crowded first."""
     sample = frame.sample(_SAMPLED_ROWS_PER_CROWD / CROWDED_KEY_ROWS, seed=0)

@@ -4,19 +4,16 @@ A family of sets is given as distinct rows of (scope, set_id, item). Sets of dif
 unrelated.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.joins import spread_join, with_group_totals
+from meterbook.operators.joins import TILE_ROWS, spread_join, tiled_join, with_group_totals
 from meterbook.operators.ranking import ceil_share, number_rows
-from meterbook.session import shuffle_partitions
 from meterbook.sources.scratch import materialize
 
-# Pairs of equal sets are written out in tiles of about this many sets a side.
-_TILE_SIZE = 512
-
 
 def equal_sets(members: DataFrame) -> DataFrame:
     """Describe each set as (scope, set_id, size, first_id, copies).
@@ -47,18 +44,21 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     sets, items = _distinct_sets(members)
     ranked = materialize(number_rows(items, ["holders", "item"], "place", by=["scope", "set_id"]))
+    # Two sets are similar enough exactly if they share this part of the sum of their sizes.
     overlap_share = threshold / (1 + threshold)
+    needed = ceil_share("size_a + size_b", overlap_share)
 
     def front(side: str, least_overlap: Fraction) -> DataFrame:
+        """The items from which enough of their set is left for them to be the first one shared."""
         rest = ranked.withColumn("rest", F.expr("size - place + 1"))
         prefix = rest.where(F.col("rest") >= ceil_share("size", least_overlap))
         return prefix.selectExpr(
             "scope", "item", f"set_id AS set_{side}", f"size AS size_{side}", f"rest AS rest_{side}"
         )
 
-    needed = ceil_share("size_a + size_b", overlap_share)
+    smaller, larger = front("a", 2 * overlap_share), front("b", threshold)
     candidates = (
-        spread_join(front("a", 2 * overlap_share), front("b", threshold), ["scope", "item"])
+        _pairing_join(items, "holders")(smaller, larger, ["scope", "item"])
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(F.least("rest_a", "rest_b") >= needed)
         .select("scope", "set_a", "set_b", "size_a", "size_b")
@@ -86,8 +86,8 @@ def nested_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min_by("item", F.struct("holders", "item")).alias("item")
     )
     holders = items.selectExpr("scope", "item", "set_id AS set_b", "size AS size_b")
-    candidates = spread_join(rarest, holders, ["scope", "item"]).where("size_a < size_b").drop("item")
-    within = _with_shared_count(candidates, items).where("shared = size_a")
+    candidates = _pairing_join(items, "holders")(rarest, holders, ["scope", "item"]).where("size_a < size_b")
+    within = _with_shared_count(candidates.drop("item"), items).where("shared = size_a")
     return sets, materialize(within.select("scope", "set_a", "set_b", "size_b"))
 
 
@@ -109,23 +109,16 @@ def _with_shared_count(candidates: DataFrame, items: DataFrame) -> DataFrame:
     return of_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
 
 
-def _with_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Turn pairs of first ids into the pairs of all sets equal to them, the lower id first.
+def _pairing_join(frame: DataFrame, group_size: str) -> Callable[[DataFrame, DataFrame, list[str]], DataFrame]:
+    """The join to pair rows within the frame's groups: tiled if any of those groups is large."""
+    return spread_join if frame.where(F.col(group_size) > TILE_ROWS).isEmpty() else tiled_join
 
-    That many pairs are the answer, but they must not all come out of one task: each group is cut
-    into tiles, and the pairs of tiles are dealt out before they are filled in.
-    """
-    tiled = sets.withColumn("tiles", ceil_share("copies", Fraction(1, _TILE_SIZE)))
-    firsts = tiled.where("set_id = first_id").select("scope", "first_id", "tiles")
-    copies = tiled.select("scope", "first_id", F.pmod(F.xxhash64("set_id"), "tiles"), "set_id")
-    for side in "ab":
-        sized = spread_join(pairs, firsts.toDF("scope", f"set_{side}", "tiles"), ["scope", f"set_{side}"])
-        pairs = sized.withColumn(f"tile_{side}", F.expr("explode(sequence(0, tiles - 1))")).drop("tiles")
 
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "scope", "set_a", "set_b", "tile_a", "tile_b")
+def _with_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn pairs of first ids into the pairs of all sets equal to them, the lower id first."""
+    join, copies = _pairing_join(sets, "copies"), sets.select("scope", "first_id", "set_id")
     for side in "ab":
-        tile = ["scope", f"set_{side}", f"tile_{side}"]
-        pairs = spread_join(pairs, copies.toDF(*tile, f"id_{side}"), tile)
+        pairs = join(pairs, copies.toDF("scope", f"set_{side}", f"id_{side}"), ["scope", f"set_{side}"])
 
     def of_lower_id(if_a: str, if_b: str) -> Column:
         return F.when(F.col("id_a") < F.col("id_b"), F.col(if_a)).otherwise(F.col(if_b))

@@ -111,9 +111,11 @@ def reverted_changes(archive: DataFrame, fields: Sequence[str] = REVERTIBLE_FIEL
     """
     sighting = F.struct("state", "next_ts")
     one_back, two_back = F.col("one_back"), F.col("two_back")
+    # The sighting two snapshots ago is the last one if the link was absent in between, else the last but one.
     was_absent = one_back["next_ts"] == F.col("previous_ts")
     was_present = two_back["next_ts"] == F.col("previous_ts")
 
+    # Each field gets a (usual, interim) pair that differs only if a change to it was undone.
     undone = {PRESENCE_FIELD: (F.when(was_absent, "present"), F.when(was_absent, "absent"))}
     for name in fields:
         usual, interim = two_back["state"][name], one_back["state"][name]

@@ -56,7 +56,9 @@ def write_lines(spark: SparkSession, folder: str, lines: Sequence[Sequence[str]]
 
 
 def read_header(spark: SparkSession, folder: str) -> list[str]:
-    """The column names in a folder's first file."""
+    """The column names in a folder's first file; none if it has no files."""
+    if not filesystem.list_names(spark, folder):
+        return []
     return spark.read.options(**_READ_OPTIONS).csv(filesystem.literal(folder)).columns
 
 

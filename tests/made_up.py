@@ -162,6 +162,9 @@ def messy_tables(seed: int) -> dict[str, Rows]:
     tables = {name: [source_row(name) for _ in range(_ROW_COUNTS.get(name, 60))] for name in _COLUMNS}
     for rows in tables.values():
         rows += chance.sample(rows, 3)
+    # Chance alone seldom has two rules sum one point into one interface.
+    summing = {"site_id": 1, "interface_id": 1, "is_enable": True, "statistics_type": "day", "statistics_mode": "sum"}
+    tables["services"] += [{**summing, "agg_relation_id": rule} for rule in (None, 1, 2, 2, 3, 4)]
     listing = [{"file_name": name, "modified_at": _IN_A_SKIPPED_HOUR, "size_bytes": 1} for name in _FILE_NAMES]
     return {**tables, "sites": SITES, "snapshot_files": listing, "ledger_snapshots": _messy_archive(chance)}
 

@@ -162,17 +162,19 @@ def test_an_exported_report_imports_without_loss(spark, messy_archive, warehouse
 def test_an_import_rejects_folders_and_quarantines_records(warehouse, tmp_path):
     # These reports are made up for the test, with records that are too short and too long on purpose.
     reports = {
-        "calc_ledger_20250307084000": "﻿tag_id,base_name,aggregation_name\r\n007,NA,x\r\nshort\r\n1,2,3,4\r\n",
+        "calc_ledger_20250307084000": "\ufefftag_id,base_name,aggregation_name\r\n007,NA,x\r\nshort\r\n1,2,3,4\r\n",
         "calc_ledger_20250308084000": "base_name,aggregation_name\na,b\n",
         "calc_ledger_20251399000000": "tag_id,base_name,aggregation_name\n1,2,3\n",
     }
     for name, text in reports.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "report.csv").write_bytes(text.encode())
+    (tmp_path / "calc_ledger_20250309084000").mkdir()
 
     result = import_reports(str(tmp_path), warehouse)
 
-    assert (result.imported, list(result.rejected.values())) == ([OLD], ["its header lacks tag_id"])
+    reasons = ["its header lacks tag_id", "its header lacks base_name, aggregation_name, tag_id"]
+    assert (result.imported, list(result.rejected.values())) == ([OLD], reasons)
     assert rows(read_archive(warehouse), "tag_id", "base_name", "aggregation_name") == [("007", "NA", "x")]
     quarantined = rows(warehouse.table("quarantine/malformed_records").read(), "_malformed_record")
     assert [text.strip() for (text,) in quarantined] == ["1,2,3,4", "short"] and result.malformed_records == 2

@@ -83,6 +83,13 @@ def test_a_machine_entered_very_many_times_is_joined_by_many_tasks(spark, skewed
     assert largest_share(ledger) < 1 / 2
 
 
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    left, right = (spark.range(200).selectExpr("if(id < 190, 0, id) AS key", f"id AS {side}") for side in "ab")
+    tiled = joins.tiled_join(left, right, ["key"])
+    assert rows(tiled) == rows(left.join(right, "key")) and largest_share(tiled) < 1 / 5
+
+
 def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
     count = joins.MIN_FILTERED_KEYS
     kept = joins.drop_most_unmatched(spark.range(11 * count), spark.range(count), ["id"], count)

@@ -7,10 +7,12 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
+from meterbook.operators import graph
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.graph import connected_components, heights, nearest_origins
 from meterbook.operators.sets import nested_sets, similar_sets
 from meterbook.operators.spelling import nearest_names
+from meterbook.sources.scratch import materialize
 from tests.comparing import rows
 
 
@@ -43,6 +45,13 @@ def test_all_pairs_of_a_large_group_of_equal_sets_are_listed_once(spark):
     assert found.selectExpr("count(*)", "count(DISTINCT set_a, set_b)").first() == (703 * 351, 703 * 351)
 
 
+def test_many_unequal_sets_that_all_overlap_are_paired_once(spark):
+    members = members_of(spark, [{-1, -2, own} for own in range(600)] + [{-1}])
+    found = similar_sets(members, Fraction(1, 2))
+    assert found.selectExpr("count(*)", "count(DISTINCT set_a, set_b)").first() == (300 * 599, 300 * 599)
+    assert rows(nested_sets(members)[1], "set_a", "set_b") == [(600, larger) for larger in range(600)]
+
+
 def test_an_item_in_every_set_does_not_pair_them_all(spark):
     """Pairing the holders of the hub would take five billion comparisons."""
     members = spark.range(100_000).selectExpr("0 AS scope", "id AS set_id", "explode(array(id, -1)) AS item")
@@ -78,6 +87,21 @@ def test_the_lowest_of_the_nearest_origins_wins(spark):
     assert rows(nearest_origins(ties, origins), "node", "hops", "origin") == expected
 
 
+def test_a_deep_search_is_exact_and_takes_few_passes(spark, monkeypatch):
+    chain = random.Random(5).sample(range(2000), 2000)
+    listed = [(node, tie) for place, node in enumerate(chain) for tie in (place, place + 1)]
+    written = []
+    monkeypatch.setattr(graph, "PASSES_WITHOUT_SHORTCUTS", 1)
+    monkeypatch.setattr(graph, "materialize", lambda frame: written.append(frame) or materialize(frame))
+
+    origins = literal_frame(spark, [(0, 20), (1501, 10)], "tie int, origin int")
+    found = nearest_origins(literal_frame(spark, listed, "node int, tie int"), origins)
+
+    nearest = [min((place + 1, 20), (max(1501 - place, place - 1500), 10)) for place in range(2000)]
+    assert rows(found) == sorted((node, *best) for node, best in zip(chain, nearest))
+    assert len(written) < 40
+
+
 def test_heights_follow_the_longest_path(spark):
     edges = literal_frame(spark, [(4, 3), (3, 2), (2, 1), (4, 1), (5, 4), (5, 1), (6, 1)], "parent int, child int")
     assert rows(heights(edges)) == [(2, 1), (3, 2), (4, 3), (5, 4), (6, 1)]
