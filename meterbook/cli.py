@@ -80,8 +80,8 @@ def _copy_to_database(arguments: argparse.Namespace) -> None:
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the queries."""
-    for name, function in named_queries().items():
-        print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+    lines = [f"{name:30}{inspect.getdoc(query).splitlines()[0]}\n" for name, query in named_queries().items()]
+    print("".join(lines), end="")
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a longer method, and Spark's code for wide rows can get there.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A refresh generates far more than the 100 classes that Spark keeps, and compiles them faster
+    # without a class loader per session, which the jobs have no use for.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

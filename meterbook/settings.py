@@ -1,6 +1,6 @@
 """A deployment's JSON settings: where its sources are, where output goes, and how ledgers look.
 
-``examples/settings.json`` shows every entry. ``${NAME}`` in a value is replaced by that environment
+``examples/settings.json`` is a full example. ``${NAME}`` in a value is replaced by that environment
 variable, so passwords need not be written down.
 """
 

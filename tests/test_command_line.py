@@ -10,6 +10,7 @@ from meterbook.cli import main
 from meterbook.errors import SettingsError
 from meterbook.jobs.audit import read_changelog
 from meterbook.settings import Settings
+from meterbook.streaming.changelog import ChangelogStream
 from tests.comparing import csv_lines, rows
 from tests.made_up import write_tables
 
@@ -54,6 +55,20 @@ def test_two_days_of_a_deployment_with_its_own_columns(spark, tmp_path):
     assert exported == [["采集点ID", "采集点名称", "设备名称"], ["7", "", ""]]
 
 
+def test_imported_reports_are_audited_by_the_watcher(spark, tmp_path):
+    path = tmp_path / "settings.json"
+    path.write_text(json.dumps({"output_dir": f"{tmp_path}/out"}))
+    for day, updater in ((1, "ann"), (2, "bo")):
+        report = tmp_path / f"old/calc_ledger_2025030{day}084000/report.csv"
+        report.parent.mkdir(parents=True)
+        report.write_text(f"base_name,aggregation_name,tag_id,updater,source_site\nN,Total,1,{updater},N\n")
+
+    assert [main(["import-reports", str(path), f"{tmp_path}/old"]), main(["watch", str(path)])] == [0, 0]
+
+    entries = ChangelogStream(Settings.load(spark, str(path)).warehouse()).read()
+    assert rows(entries, "field", "old_value", "new_value") == [("updater", "ann", "bo")]
+
+
 def test_a_query_is_listed_and_saved(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "in", rule_points=[{"site_id": 1, "tag_id": 7}])
     assert main(["list"]) == 0 and "dangling_references" in capsys.readouterr().out

@@ -1,19 +1,21 @@
 """Database sources and sinks, on the in-memory Derby that runs inside Spark's own process."""
 
+import json
 import uuid
 from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
+from meterbook.cli import main
 from meterbook.errors import NotFoundError, SchemaError, SettingsError
 from meterbook.jobs.dictionaries import Dictionary, sync_dictionaries
-from meterbook.jobs.ledgers import copy_to_database
 from meterbook.jobs.staging import sync_staging
 from meterbook.operators.bounded import literal_frame
 from meterbook.sources.jdbc import Database, SiteDatabases
 from meterbook.sources.sites import Site
 from tests.comparing import rows
+from tests.made_up import write_tables
 
 
 @pytest.fixture
@@ -74,13 +76,16 @@ def test_dictionaries_keep_their_types_and_a_missing_one_is_skipped(spark, new_d
         database.table("absent")
 
 
-def test_each_site_gets_its_own_ledger_tables(spark, new_database, warehouse):
+def test_each_site_gets_its_own_ledger_tables(spark, new_database, warehouse, tmp_path):
     database, ledger = new_database(), spark.sql("SELECT 1L AS site_id, 'x' AS v")
     for name in ("calc_ledger", "point_ledger"):
         warehouse.ledger(name).replace(ledger, sections=[1, 2])
     warehouse.equipment_master().replace(ledger.drop("site_id"))
+    tables_dir = write_tables(tmp_path / "in", sites=[Site(1, "Far North")._asdict(), Site(2, "B")._asdict()])
+    entries = {"output_dir": warehouse.root, "tables_dir": tables_dir, "ledger_database": {"url": database.url}}
+    (tmp_path / "settings.json").write_text(json.dumps(entries))
 
-    copy_to_database(warehouse, [Site(1, "Far North"), Site(2, "B")], database)
+    assert main(["copy-to-database", str(tmp_path / "settings.json")]) == 0
 
     names = ["calc_ledger_1_FarNorth", "point_ledger_1_FarNorth", "equipment_master", "calc_ledger_2_B"]
     assert [rows(database.table(name)) for name in names] == [[("x",)], [("x",)], [("x",)], []]

@@ -3,6 +3,7 @@
 import logging
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from math import log2
 from statistics import mean
 
 import pytest
@@ -12,11 +13,12 @@ from meterbook.learning.edit_risk import rule_edit_risk
 from meterbook.learning.media import classify_media
 from meterbook.learning.profiles import equipment_profile_clusters
 from meterbook.learning.suggestions import rule_point_suggestions
-from meterbook.learning.surprise import rank_unusual_changes
+from meterbook.learning.surprise import HABITS, rank_unusual_changes
 from meterbook.plans.changelog import change_history
+from meterbook.plans.history import EDITABLE_RULE_FIELDS
 from meterbook.sources.folder import TableFolder
 from tests.comparing import rows, run_sql
-from tests.made_up import table
+from tests.made_up import SNAPSHOT_TIMES, messy_tables, table
 
 
 @pytest.fixture
@@ -111,6 +113,21 @@ def test_the_latest_snapshot_gives_only_the_outcome(spark):
     assert risks("0", days=(2, 3)) == []
 
 
+def test_edit_outcomes_on_messy_rows_match_brute_force(spark):
+    archive, values = messy_tables(seed=5)["ledger_snapshots"], defaultdict(list)
+    for row in archive:
+        values[row["source_site"], row["aggregation_code"], row["snapshot_ts"]].append(row)
+    state = {key: [max(r[f] or "" for r in found) for f in EDITABLE_RULE_FIELDS] for key, found in values.items()}
+    earlier, latest = SNAPSHOT_TIMES[-2:]
+    expected = [
+        (site, code, state[site, code, earlier] != state[site, code, latest])
+        for site, code, moment in state
+        if code and moment == latest and (site, code, earlier) in state
+    ]
+    found = rows(rule_edit_risk(table(spark, "ledger_snapshots", archive)))
+    assert [row[:3] for row in found] == sorted(expected) and all(0 < row[3] < 1 for row in found)
+
+
 def test_hidden_links_are_suggested_again(generated):
     tables = generated.tables("rules", "rule_points", "points", "equipment")
     links, is_hidden = tables["rule_points"], F.pmod(F.xxhash64("site_id", "tag_id"), F.lit(20)) == 0
@@ -151,3 +168,25 @@ def test_a_change_that_breaks_the_habits_is_ranked_first(spark):
     ranked = rows(rank_unusual_changes(history, date(2025, 3, 5)), "place", "field", "surprise")
     assert [row[:2] for row in ranked] == [(1, "interface_url"), *[(place, "tag_num") for place in range(2, 6)]]
     assert ranked[0][2] > 5 * ranked[1][2]
+
+
+def test_surprise_on_messy_rows_matches_brute_force(spark):
+    history = change_history(table(spark, "ledger_snapshots", messy_tables(seed=5)["ledger_snapshots"]))
+    day = SNAPSHOT_TIMES[-1].date()
+
+    def traits(row):
+        return {"source_site": row.source_site, "subject": row.field or row.change_type, "updater": row.updater}
+
+    changes = history.collect()
+    earlier = [row for row in changes if row.snapshot_ts.date() < day]
+    edits = {(row.snapshot_ts, row.aggregation_name, *traits(row).values()): traits(row) for row in earlier}.values()
+
+    def bits(change, setting, outcome):
+        alike = [edit[outcome] == change[outcome] for edit in edits if edit[setting] == change[setting]]
+        return -log2((sum(alike) + 0.5) / (len(alike) + 1))
+
+    ranked = sorted(rank_unusual_changes(history, day).collect(), key=lambda row: row.place)
+    scores = [row.surprise for row in ranked]
+    assert [row.place for row in ranked] == list(range(1, len(changes) - len(earlier) + 1))
+    assert scores == sorted(scores, reverse=True)
+    assert scores == pytest.approx([sum(bits(traits(row), *habit) for habit in HABITS.values()) for row in ranked])
