@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.names import quoted
 from meterbook.functions.text import plain
+from meterbook.operators.unions import union_all
 from meterbook.session import shuffle_partitions
 from meterbook.sources.scratch import materialize
 
@@ -19,9 +21,11 @@ _MAX_SALTED_KEYS = 1000
 
 TILE_ROWS = 512
 
-# Fewer keys than this need no Bloom filter, and a filter has at most this many 64-bit words.
+# Fewer keys than this need no Bloom filter. One filter has at most this many 64-bit words, and with
+# this many keys in it, it still stops four in five other rows.
 MIN_FILTERED_KEYS = 50_000
-_MAX_FILTER_WORDS = 2**21
+_MAX_FILTER_WORDS = 2**22
+KEYS_PER_FILTER = 2**26
 
 
 def spread_join(
@@ -122,15 +126,33 @@ def drop_most_unmatched(rows: DataFrame, keys: DataFrame, on: Sequence[str], key
     """Thin out rows before they are shuffled to meet ``keys``. No row with a match is dropped.
 
     The keys are folded into a Bloom filter of bounded size, which can be broadcast where the keys
-    themselves are a hundred times too many. Both sides must have the same key types.
+    themselves are a hundred times too many. More keys than one filter holds are taken in turns, each
+    with a filter and a scan of its own. Both sides must have the same key types.
     """
-    if not MIN_FILTERED_KEYS <= key_count <= 64 * _MAX_FILTER_WORDS:
+    if key_count < MIN_FILTERED_KEYS:
         return rows
+    turns = math.ceil(key_count / KEYS_PER_FILTER)
+    if turns == 1:
+        return split_by_keys(rows, keys, on, key_count)[0]
+    turn_of = F.pmod(F.hash(*map(quoted, on)), turns)
+    return union_all(
+        materialize(split_by_keys(rows.where(turn_of == turn), keys.where(turn_of == turn), on, KEYS_PER_FILTER)[0])
+        for turn in range(turns)
+    )
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys and those that surely have none, without a shuffle of rows.
+
+    A broadcast Bloom filter of bounded size decides. Null equals null, and both sides must have the
+    same key types.
+    """
     place = f"xxhash64({', '.join(map(quoted, on))})"
     word = f"pmod({place} >> 6, {min(key_count // 4 + 1, _MAX_FILTER_WORDS)})"
     bit = f"(1L << int({place} & 63))"
-    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+    bloom = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    is_set = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
 
 
 def name_lookup(rows: DataFrame, dictionary: DataFrame, on: Mapping[str, str]) -> DataFrame:

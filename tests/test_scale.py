@@ -96,6 +96,13 @@ def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
     assert kept.where(F.col("id") < count).count() == count and kept.count() < 2 * count
 
 
+def test_more_keys_than_one_filter_holds_are_filtered_in_turns(spark, monkeypatch):
+    count = joins.MIN_FILTERED_KEYS
+    monkeypatch.setattr(joins, "KEYS_PER_FILTER", count // 3)
+    kept = joins.drop_most_unmatched(spark.range(11 * count), spark.range(count), ["id"], count)
+    assert kept.where(F.col("id") < count).count() == count and kept.count() < 2 * count
+
+
 def test_keys_of_unlike_number_types_still_match(spark):
     left = literal_frame(spark, [(1,), (None,)], "`a.b` int")
     right = literal_frame(spark, [(1, "one"), (None, "none")], "`a.b` bigint, name string")
