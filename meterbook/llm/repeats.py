@@ -11,8 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterbook.llm.batches import text_slices, with_text_columns
@@ -27,9 +28,10 @@ WINDOW_WORDS = 50
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
 # A task weeds out the repeats among this many windows before it sends them off.
-WINDOWS_AT_ONCE = 2**21
+WINDOWS_AT_ONCE = 2**20
 
 _WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), ("doc_id", "<i8"), ("start", "<i4")])
+_BLOCKS = "bucket int, is_repeat boolean, block binary"
 _CHECK_BASE = 0xD6E8FEB86659FD93
 
 
@@ -46,15 +48,16 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), 4 * shuffle_partitions(docs.sparkSession))
-    blocks = texts.mapInArrow(lambda batches: _deal(batches, window, buckets), "bucket long, block binary")
-    found = blocks.groupBy("bucket").applyInArrow(_repeats_in_bucket, "doc_id long, starts array<int>")
+    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
 
-    starts = found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-    firsts = f"filter(starts, (start, i) -> i = 0 OR start > starts[i - 1] + {window})"
-    lasts = f"filter(starts, (start, i) -> i = size(starts) - 1 OR starts[i + 1] > start + {window})"
-    intervals = f"zip_with({firsts}, {lasts}, (first, last) -> struct(first AS start, last + {window} AS end))"
-    return starts.select("doc_id", F.expr(intervals).cast(INTERVALS).alias("removed"))
+    def each_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    by_hash = texts.mapInArrow(lambda batches: _deal_windows(batches, window, buckets), _BLOCKS)
+    by_document = each_bucket(by_hash).applyInArrow(lambda blocks: _deal_repeats(blocks, buckets), _BLOCKS)
+    return each_bucket(by_document).applyInArrow(
+        lambda blocks: _merge_repeats(blocks, window), f"doc_id long, removed {INTERVALS}"
+    )
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -73,18 +76,31 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return with_text_columns(marked, _cut, f"text string, n_words long, n_removed long, removed {INTERVALS}")
 
 
-def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send windows to the bucket of their hash. Those known to be repeats go to negative buckets, by document."""
+def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send windows to the bucket of their hash, except those that the task can already tell are repeats."""
     for windows in _hashed_windows(batches, window):
         is_repeat = _is_repeat(windows)
-        by_hash = (scramble(windows["hash"]) % np.uint64(buckets)).astype(np.int64)
-        by_document = (scramble(windows["doc_id"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        windows["hash"][is_repeat] = windows["check"][is_repeat] = 0
-        targets = pd.Series(np.where(is_repeat, -1 - by_document, by_hash))
-        members = targets.groupby(targets).indices
-        yield pa.record_batch(
-            {"bucket": list(members), "block": [_pack(windows.take(own)) for own in members.values()]}
-        )
+        yield _blocks(windows[is_repeat], buckets, is_repeat=True)
+        yield _blocks(windows[~is_repeat], buckets, is_repeat=False)
+
+
+def _deal_repeats(blocks: pa.Table, buckets: int) -> pa.Table:
+    """Count a bucket's hashes, and send the repeats on to the bucket of their document."""
+    windows = _unpack(blocks.filter(~pc.field("is_repeat")))
+    found = _blocks(windows[_is_repeat(windows)], buckets, is_repeat=True)
+    return pa.concat_tables([blocks.filter(pc.field("is_repeat")), pa.table(found).cast(blocks.schema)])
+
+
+def _merge_repeats(blocks: pa.Table, window: int) -> pa.Table:
+    """Join each document's overlapping and touching windows."""
+    windows = _unpack(blocks)
+    windows = windows.take(np.lexsort((windows["start"], windows["doc_id"])))
+    doc_ids, starts = windows["doc_id"], windows["start"]
+    is_break = (doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > window)
+    is_first, is_last = np.append(True, is_break), np.append(is_break, True)
+    runs = pa.StructArray.from_arrays([starts[is_first], starts[is_last] + window], ["start", "end"])
+    doc_ids, offsets = np.unique(doc_ids[is_first], return_index=True)
+    return pa.table({"doc_id": doc_ids, "removed": pa.ListArray.from_arrays([*offsets, len(runs)], runs)})
 
 
 def _hashed_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
@@ -115,26 +131,28 @@ def _is_repeat(windows: np.ndarray) -> np.ndarray:
     return is_repeat
 
 
+def _blocks(windows: np.ndarray, buckets: int, *, is_repeat: bool) -> pa.RecordBatch:
+    """A block for each bucket. Repeats go by their document, and have no more use for their hashes."""
+    keys = windows["doc_id" if is_repeat else "hash"].astype(np.uint64)
+    if is_repeat:
+        windows["hash"] = windows["check"] = 0
+    targets = pd.Series((scramble(keys) % np.uint64(buckets)).astype(np.int32))
+    members = targets.groupby(targets).indices
+    packed = pa.array((_pack(windows.take(own)) for own in members.values()), pa.binary())
+    columns = [pa.array(list(members), pa.int32()), pa.repeat(is_repeat, len(members)), packed]
+    return pa.record_batch(columns, ["bucket", "is_repeat", "block"])
+
+
 def _pack(windows: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, which lets ids and positions shrink to little."""
     return zstandard.compress(windows.view(np.uint8).reshape(len(windows), -1).T.tobytes(), 1)
 
 
-def _unpack(blocks: pa.ChunkedArray) -> np.ndarray:
-    planes = [np.frombuffer(zstandard.decompress(block.as_buffer()), np.uint8) for block in blocks]
+def _unpack(blocks: pa.Table) -> np.ndarray:
+    planes = (np.frombuffer(zstandard.decompress(block.as_buffer()), np.uint8) for block in blocks["block"])
     return np.frombuffer(b"".join(own.reshape(_WINDOW.itemsize, -1).T.tobytes() for own in planes), _WINDOW)
 
 
-def _repeats_in_bucket(blocks: pa.Table) -> pa.Table:
-    windows = _unpack(blocks["block"])
-    if blocks["bucket"][0].as_py() >= 0:
-        windows = windows[_is_repeat(windows)]
-    order = np.argsort(windows["doc_id"], kind="stable")
-    doc_ids, firsts = np.unique(windows["doc_id"][order], return_index=True)
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), windows["start"][order])
-    return pa.table({"doc_id": doc_ids, "starts": starts})
-
-
 def _cut(texts: list[bytes], batch: pa.RecordBatch) -> tuple:
     words = Words(texts)
     removed = [
