@@ -2,19 +2,20 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.literals import literal_array, literal_map
+from meterbook.functions.literals import literal_array
+from meterbook.operators.bounded import literal_frame
+from meterbook.operators.joins import spread_join
 from meterbook.plans.archive import RULE, snapshot_times, states
 from meterbook.plans.history import EDITABLE_RULE_FIELDS, over_time
 from meterbook.sources.scratch import materialize
 
 # What is known about a rule at one snapshot, and used to predict an edit before the next.
-TRAITS = ("source_site", "application_agency", "aggregation_dimension", "rule_attribute", "earlier_edits")
-
-# Only this many of the commonest trait values get a weight; any others count as average.
-_MAX_WEIGHTS = 1000
+TRAITS = (
+    "source_site", "application_agency", "aggregation_dimension", "rule_attribute", "earlier_edits", "was_ever_edited"
+)
 
 # The precision of a normal prior on each weight; it keeps rarely seen values near the average.
 _PRIOR_PRECISION = 4.0
@@ -37,30 +38,34 @@ def rule_edit_risk(archive: DataFrame) -> DataFrame:
         states(archive, RULE, EDITABLE_RULE_FIELDS)
         .withColumn("run_no", F.array_position(all_times, F.col("snapshot_ts")))
         .withColumn("was_edited", F.when(is_in_next, F.lead(state).over(in_order) != state))
-        .withColumn("earlier_edits", F.least(edits_so_far, F.lit(3)).cast("string"))
+        .withColumns({"earlier_edits": edits_so_far, "was_ever_edited": edits_so_far > 0})
         .where(F.col("was_edited").isNotNull() & F.lit(len(times) >= 3))
         .select("aggregation_code", *TRAITS, "run_no", "was_edited")
     )
     is_latest_pair = F.col("run_no") == len(times) - 1
-    risk = _learn_risk(cases.where(~is_latest_pair))
-    return cases.where(is_latest_pair).select(*RULE, "was_edited", risk.alias("risk"))
+    return _with_risk(cases.where(is_latest_pair), cases.where(~is_latest_pair)).select(*RULE, "was_edited", "risk")
 
 
-def _learn_risk(past: DataFrame) -> Column:
-    """Fit the model, and return it as a plain expression over a rule's traits."""
+def _with_risk(rules: DataFrame, past: DataFrame) -> DataFrame:
+    """Fit a weight for every trait value of the past cases, and add up each rule's by a join."""
     cases, edits = past.agg(F.count("*"), F.count_if("was_edited")).first()
     if edits in (0, cases):
-        return F.lit((edits + 1) / (cases + 2))
+        return rules.withColumn("risk", F.lit((edits + 1) / (cases + 2)))
 
     # Cases with equal traits become one weighted example, so the optimizer's passes stay small.
-    terms = [F.concat_ws("=", F.lit(name), name) for name in TRAITS]
-    label = F.col("was_edited").cast("double").alias("label")
-    examples = materialize(past.groupBy(F.array(*terms).alias("terms"), label).count())
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_WEIGHTS).fit(examples)
+    terms = F.array(*[F.concat_ws("=", F.lit(name), name) for name in TRAITS])
+    examples = materialize(
+        past.groupBy(terms.alias("terms"), F.col("was_edited").cast("double").alias("label")).count()
+    )
+    all_terms = examples.select(F.explode("terms")).distinct().count()
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=all_terms).fit(examples)
     model = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / cases, standardization=False, tol=1e-4
     ).fit(encoder.transform(examples))
 
-    weights = literal_map(dict(zip(encoder.vocabulary, model.coefficients.toArray())), "double")
-    log_odds = sum((F.zeroifnull(F.try_element_at(weights, term)) for term in terms), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    weights = literal_frame(
+        rules.sparkSession, list(zip(encoder.vocabulary, model.coefficients.toArray())), "term string, weight double"
+    )
+    weighted = spread_join(rules.withColumn("term", F.explode(terms)), weights, ["term"], "left")
+    log_odds = F.zeroifnull(F.sum("weight")) + model.intercept
+    return weighted.groupBy(*RULE, "was_edited").agg((1 / (1 + F.exp(-log_odds))).alias("risk"))

@@ -2,14 +2,11 @@
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.literals import literal_array
 from meterbook.functions.text import plain_label
+from meterbook.operators.joins import fan_out_join, spread_join, with_group_totals
 from meterbook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -19,9 +16,8 @@ NAME_COLUMNS = ("tag_name", "ori_tag_name", "tag_desc", "general_attribute")
 # Every fifth id is kept out of training, to measure accuracy on.
 HOLD_OUT_EVERY = 5
 
-# A plant has a few dozen media; labels far down the list are typing slips, not worth suggesting.
-_MAX_MEDIA = 200
-_WORD_SLOTS = 2**14
+# Every medium is credited with this many words, spread as they are over all media.
+_PRIOR_WORDS = 10
 
 
 def classify_media(points: DataFrame) -> DataFrame:
@@ -50,30 +46,57 @@ def classify_media(points: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """The runs of letters in a point's names, each marked with the column that it stands in."""
+    """The distinct runs of letters in a point's names, each marked with the column that it stands in."""
 
     def words_in(name: str) -> Column:
         found = F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"\p{L}+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{name}:"), word))
 
-    return F.concat(*map(words_in, NAME_COLUMNS))
+    return F.array_sort(F.array_distinct(F.concat(*map(words_in, NAME_COLUMNS))))
 
 
 def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
-    """Naive Bayes needs one pass over the training rows, and its size does not grow with them."""
-    commonest = training.groupBy("known_medium").count().orderBy(F.desc("count"), "known_medium")
-    media = [row.known_medium for row in commonest.take(_MAX_MEDIA)]
-    if len(media) < 2:
-        only = F.lit(media[0] if media else None).cast("string")
-        return others.withColumns({"predicted_medium": only, "confidence": F.lit(float(len(media)))})
-
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    label = F.array_position(literal_array(media), F.col("known_medium")) - 1
-    examples = hashing.transform(training.withColumn("label", label).where("label >= 0"))
-    model = NaiveBayes(smoothing=0.01).fit(examples)
-    return model.transform(hashing.transform(others)).withColumns(
-        {
-            "predicted_medium": F.get(literal_array(media), F.col("prediction").cast("int")),
-            "confidence": F.array_max(vector_to_array(F.col("probability"))),
-        }
+    """Naive Bayes whose counts stay a table, so there may be any number of media and words.
+
+    A point gets the likeliest of the media that were seen with one of its words, or else the commonest.
+    """
+    examples = materialize(training.groupBy(F.col("known_medium").alias("medium"), "words").count())
+    media = examples.groupBy("medium").agg(F.sum("count").alias("points"), F.expr("sum(count * size(words)) AS length"))
+    commonest, share, all_words = media.agg(
+        F.min_by("medium", F.struct(-F.col("points"), "medium")), F.max("points") / F.sum("points"), F.sum("length")
+    ).first()
+
+    counts = examples.withColumn("word", F.explode("words")).groupBy("word", "medium").agg(
+        F.sum("count").alias("count")
+    )
+    evidence = F.log1p(F.col("count") / F.col("everywhere") * (all_words or 0) / _PRIOR_WORDS).alias("evidence")
+    model = materialize(
+        with_group_totals(counts, ["word"], F.sum("count").alias("everywhere")).select("word", "medium", evidence)
+    )
+    return spread_join(
+        others, _likeliest(others.select("words").distinct(), model, media), ["words"], "left"
+    ).withColumns({
+        "predicted_medium": F.coalesce("medium", F.lit(commonest).cast("string")),
+        "confidence": F.coalesce("confidence", F.lit(share or 0.0)),
+    })
+
+
+def _likeliest(word_sets: DataFrame, model: DataFrame, media: DataFrame) -> DataFrame:
+    """(words, medium, confidence) for the sets that have a word in the model; other words tell nothing."""
+    numbered = materialize(word_sets.withColumn("set_no", F.monotonically_increasing_id()))
+    known = spread_join(numbered.select("set_no", F.explode("words").alias("word")), model, ["word"], "left_semi")
+    counted = known.withColumn("known_words", F.count("*").over(Window.partitionBy("set_no")))
+    sums = fan_out_join(counted, model, ["word"]).groupBy("set_no", "known_words", "medium").agg(
+        F.sum("evidence").alias("evidence")
+    )
+    score = F.expr(f"ln(points) + evidence - known_words * log1p(length / {_PRIOR_WORDS})")
+    best = (
+        spread_join(sums, media, ["medium"])
+        .withColumn("odds", F.exp(score - F.max(score).over(Window.partitionBy("set_no"))))
+        .groupBy("set_no")
+        .agg(
+            F.min_by("medium", F.struct(-F.round("odds", 9), "medium")).alias("medium"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
     )
+    return numbered.join(best, "set_no").drop("set_no")

@@ -1,19 +1,17 @@
 """Grouping machines by the mix of media that they are metered for."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterbook.functions.literals import literal_array
 from meterbook.functions.text import plain_label
 from meterbook.operators.joins import spread_join, with_group_totals
+from meterbook.operators.ranking import number_rows
 from meterbook.plans.entities import SITE_MACHINE
 from meterbook.sources.scratch import materialize
 
-# For clustering, this many media get a dimension each and all rarer ones share a last one.
-_OWN_DIMENSIONS = 100
-
 
 def equipment_profile_clusters(points: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Cluster machines by each medium's share of their points, with k-means.
@@ -47,25 +45,28 @@ def equipment_profile_clusters(points: DataFrame, clusters: int = 8, seed: int =
 
 
 def _assign_clusters(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
-    commonest = counts.groupBy("medium").count().orderBy(F.desc("count"), "medium")
-    media = literal_array(row.medium for row in commonest.take(_OWN_DIMENSIONS))
-    profile = F.transform(
-        F.sequence(F.lit(0), F.size(media)),
-        lambda dimension: F.zeroifnull(F.try_element_at("rows", dimension)) / F.col("point_rows"),
-    )
+    """Every medium has a dimension of its own; profiles are sparse, so rare media cost next to nothing."""
+    media = number_rows(counts.select("medium").distinct(), ["medium"], "number")
+    entries = F.array_sort(F.collect_list(F.struct(F.expr("int(number - 1) AS dimension"), "count")))
+    shares = F.transform("entries.count", lambda rows: rows / F.col("point_rows"))
     machines = materialize(
-        counts.groupBy(*SITE_MACHINE, F.array_position(media, F.col("medium")).alias("dimension"))
-        .agg(F.sum("count").alias("rows"))
+        spread_join(counts, media, ["medium"])
         .groupBy(*SITE_MACHINE)
-        .agg(
-            F.sum("rows").alias("point_rows"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "rows"))).alias("rows"),
-        )
-        .select(*SITE_MACHINE, "point_rows", profile.alias("profile"))
-    ).withColumn("features", array_to_vector(F.col("profile")))
+        .agg(F.sum("count").alias("point_rows"), entries.alias("entries"))
+        .withColumn("features", _sparse_vector(media.count(), F.col("entries.dimension"), shares))
+        .drop("entries")
+    )
 
     if machines.isEmpty():
         assigned = machines.withColumn("cluster_no", F.lit(0))
     else:
         assigned = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(machines).transform(machines)
     return assigned.select(*SITE_MACHINE, "point_rows", "cluster_no")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    stored = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

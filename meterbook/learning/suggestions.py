@@ -3,18 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.text import blank_to_null, plain_label
-from meterbook.operators.joins import spread_join
+from meterbook.functions.text import blank_to_null, plain, plain_label
+from meterbook.operators.joins import spread_join, tiled_join
 from meterbook.operators.ranking import top_rows
-from meterbook.plans.entities import SITE_MACHINE, SITE_POINT, SITE_RULE, distinct_links, point_rows
+from meterbook.plans.entities import SITE_POINT, SITE_RULE, distinct_links, point_rows
 from meterbook.sources.scratch import materialize
 
 # How many observations a broader group's rate is worth when a narrower group's is estimated.
 _PRIOR_WEIGHT = 2
 
-# Kinds are hashed into this many per type of machine, so that a machine with countless points and
-# rules does not pair them all, however its points are named.
-_KINDS_PER_TYPE = 4096
+_MACHINE = ("site_id", "machine")
 
 
 def rule_point_suggestions(
@@ -27,7 +25,7 @@ def rule_point_suggestions(
 ) -> DataFrame:
     """For each rule, the likeliest of the unlinked points on the machines that it already meters.
 
-    A point's kind is its medium, what it measures and its machine's type. Whenever a rule meters a
+    A point's kind is its medium, what its name says and its machine's type. Whenever a rule meters a
     machine that has a point of some kind, it either takes that kind or passes it over. A score is
     the rate at which similar rules of all sites take it: those for the same business figure, backed
     by all rules for the same medium where these are few.
@@ -52,7 +50,7 @@ def rule_point_suggestions(
     scored = scored.withColumn("score", rate("figure", rate("medium", F.lit(0))))
 
     # Spare points of one kind on one machine tie, so no more of them than this can ever be shown.
-    offer = [*SITE_MACHINE, "kind"]
+    offer = [*_MACHINE, "kind"]
     unlinked = kinds.join(rule_points.select(*SITE_POINT).distinct(), SITE_POINT, "left_anti")
     spare = top_rows(unlinked, offer, ["tag_id"], per_rule, "place").drop("place")
 
@@ -64,23 +62,38 @@ def rule_point_suggestions(
 
 
 def _point_kinds(points: DataFrame, equipment: DataFrame) -> DataFrame:
-    """Each point that is on a machine, with a hash of its kind."""
+    """Each point with its ``machine`` and its ``kind``.
+
+    A point's name starts with that of its machine. So a point without equipment is placed with the points
+    whose names start alike, and the kind has all the name's words but those that only name the machine.
+    """
     traits = ["equipment_id", "tag_name", "business_attribute", "general_attribute"]
-    placed = (
+    named = (
         point_rows(points, *traits)
-        .dropna(subset="equipment_id")
         .groupBy(*SITE_POINT)
         .agg(F.max(F.struct(*traits)).alias("point"))
         .select(*SITE_POINT, "point.*")
+        .withColumn("stem", blank_to_null(F.regexp_extract("tag_name", "(?s)^(.*_)", 1)))
+    )
+    namesakes = named.groupBy("site_id", "stem").agg(F.min("equipment_id").alias("likely_id"))
+    placed = spread_join(
+        named, namesakes, ["site_id", "stem"], "left"
+    ).withColumn("id", F.coalesce("equipment_id", "likely_id"))
+    machines = equipment.groupBy("site_id", "id").agg(
+        *[F.max(name).alias(name) for name in ("equipment_name", "equipment_type")]
     )
-    types = equipment.groupBy("site_id", F.col("id").alias("equipment_id")).agg(
-        F.max("equipment_type").alias("equipment_type")
+
+    machine = F.coalesce(F.col("id").cast("string"), "stem", F.concat(F.lit("point "), "tag_id"))
+    words = F.array_except(_words("tag_name"), _words("equipment_name")).alias("words")
+    kind = F.to_json(
+        F.struct(plain_label("business_attribute").alias("medium"), "general_attribute", words, "equipment_type")
     )
-    measure = F.regexp_replace(F.substring_index("tag_name", "_", -1), r"\P{L}", "")
-    slot = F.pmod(F.xxhash64(plain_label("business_attribute"), "general_attribute", measure), F.lit(_KINDS_PER_TYPE))
-    kind = F.xxhash64(slot, "equipment_type")
-    typed = spread_join(placed, types, SITE_MACHINE, "left")
-    return typed.select(*SITE_POINT, "tag_name", "equipment_id", kind.alias("kind"))
+    typed = spread_join(placed, machines, ["site_id", "id"], "left")
+    return typed.select(*SITE_POINT, "tag_name", "equipment_id", machine.alias("machine"), kind.alias("kind"))
+
+
+def _words(name: str) -> Column:
+    return F.regexp_extract_all(plain(F.coalesce(name, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
 
 def _rule_families(rules: DataFrame) -> DataFrame:
@@ -98,7 +111,7 @@ def _rule_families(rules: DataFrame) -> DataFrame:
 
 def _choices(links: DataFrame, kinds: DataFrame) -> DataFrame:
     """Each kind of point on each machine that a rule meters, and whether the rule ``is_taken`` it."""
-    taken = spread_join(links, kinds, SITE_POINT).select(*SITE_RULE, "equipment_id", "kind").distinct()
+    taken = spread_join(links, kinds, SITE_POINT).select(*SITE_RULE, "machine", "kind").distinct()
     metered = taken.drop("kind").distinct()
-    offered = spread_join(metered, kinds.select(*SITE_MACHINE, "kind").distinct(), SITE_MACHINE)
+    offered = tiled_join(metered, kinds.select(*_MACHINE, "kind").distinct(), _MACHINE)
     return offered.join(taken.withColumn("is_taken", F.lit(True)), taken.columns, "left")

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ _SAMPLED_ROWS_PER_CROWD = 100
 _MAX_SALTED_KEYS = 1000
 
 TILE_ROWS = 512
+MAX_UNTILED_FAN_OUT = 64
 
 # Fewer keys than this need no Bloom filter. One filter has at most this many 64-bit words, and with
 # this many keys in it, it still stops four in five other rows.
@@ -115,6 +116,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return dealt("_left", "_right").join(dealt("_right", "_left").hint("merge"), tile).drop(*tile[-2:])
 
 
+def fan_out_join(rows: DataFrame, multipliers: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that multiplies ``rows``: a :func:`tiled_join` if some key does so very many times."""
+    is_modest = multipliers.groupBy(*on).count().where(F.col("count") > MAX_UNTILED_FAN_OUT).isEmpty()
+    return (spread_join if is_modest else tiled_join)(rows, multipliers, on)
+
+
 def crowded_keys(frame: DataFrame, key: Column) -> list:
     """The values of ``key`` that a sample shows to stand on very many rows, the most crowded first."""
     sample = frame.sample(_SAMPLED_ROWS_PER_CROWD / CROWDED_KEY_ROWS, seed=0)
@@ -155,12 +162,14 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count
     return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
 
 
-def name_lookup(rows: DataFrame, dictionary: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    """Left-join a dictionary by one or more names, ignoring case and accents.
+def name_lookup(
+    rows: DataFrame, dictionary: DataFrame, on: Mapping[str, str], form: Callable[[str], Column] = plain
+) -> DataFrame:
+    """Left-join a dictionary by the ``form`` of one or more names, by default ignoring case and accents.
 
     Spaces count, null never matches, and several matching entries multiply the row.
     """
-    return rows.join(dictionary, [plain(ours) == plain(theirs) for ours, theirs in on.items()], "left")
+    return rows.join(dictionary, [form(ours) == form(theirs) for ours, theirs in on.items()], "left")
 
 
 def with_group_totals(frame: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.joins import spread_join
+from meterbook.operators.joins import fan_out_join, spread_join
 from meterbook.plans.entities import (
     SITE_POINT,
     SITE_RULE,
@@ -13,6 +13,7 @@ from meterbook.plans.entities import (
     point_rows,
     published_rules,
 )
+from meterbook.sources.scratch import materialize
 
 
 def source_outage_impact(
@@ -33,16 +34,12 @@ def source_outage_impact(
         .groupBy(*source, "rule_id")
         .agg(F.count("*").alias("fed_points"))
     )
-    sized_rules = spread_join(fed_rules, links.groupBy(*SITE_RULE).count(), SITE_RULE)
-    is_blind = F.col("fed_points") == F.col("count")
+    sized_rules = materialize(spread_join(fed_rules, links.groupBy(*SITE_RULE).count(), SITE_RULE))
+    interfaces = fan_out_join(sized_rules, published_rules(services), SITE_RULE).groupBy(*source)
     downstream = (
-        spread_join(sized_rules, published_rules(services), SITE_RULE, "left")
-        .groupBy(*source)
-        .agg(
-            F.count_distinct("rule_id").alias("rule_count"),
-            F.count_distinct(F.when(is_blind, F.col("rule_id"))).alias("blind_rules"),
-            F.count_distinct("interface_id").alias("interface_count"),
-        )
+        sized_rules.groupBy(*source)
+        .agg(F.count("*").alias("rule_count"), F.count_if(F.col("fed_points") == F.col("count")).alias("blind_rules"))
+        .join(interfaces.agg(F.count_distinct("interface_id").alias("interface_count")), source, "left")
     )
     sources = distinct_ids(data_sources, "source_id")
     return sources.join(own, source, "left").join(downstream, source, "left").fillna(0)
@@ -54,7 +51,7 @@ def interface_lineage(
     """The rules, points and data sources behind each interface, and how sound those points are."""
     interface = ["site_id", "interface_id"]
     published = published_rules(services)
-    delivered = spread_join(distinct_links(rule_points), published, SITE_RULE).drop("rule_id").distinct()
+    delivered = fan_out_join(distinct_links(rule_points), published, SITE_RULE).drop("rule_id").distinct()
 
     checks = (
         point_rows(points, "verify_status")
@@ -96,7 +93,7 @@ def double_counted_points(services: DataFrame, rule_points: DataFrame) -> DataFr
     summing = enabled_services(services).where("statistics_mode = 'sum'")
     outlets = summing.select(*SITE_RULE, *outlet).dropna().distinct()
     return (
-        spread_join(distinct_links(rule_points), outlets, SITE_RULE)
+        fan_out_join(distinct_links(rule_points), outlets, SITE_RULE)
         .groupBy("site_id", *outlet, "tag_id")
         .agg(
             F.count("*").alias("rule_count"),

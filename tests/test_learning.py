@@ -3,6 +3,7 @@
 import logging
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import product
 from math import log2
 from statistics import mean
 
@@ -48,6 +49,18 @@ def test_too_few_labels_to_learn_from(spark, medium, expected):
     assert set(rows(classify_media(points), "predicted_medium", "confidence")) == {expected}
 
 
+def test_hundreds_of_media_are_all_learned(spark):
+    names = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=2)]
+    points = [
+        {"site_id": 1, "id": 10 * number + copy, "tag_name": f"pump_{name}", "business_attribute": name}
+        for number, name in enumerate(names)
+        for copy in range(10)
+    ]
+    assert rows(
+        classify_media(table(spark, "points", points)), "known_medium", "predicted_medium"
+    ) == sorted(zip(names * 2, names * 2))
+
+
 def squared_distances(profiles):
     media = {medium for profile in profiles.values() for medium in profile}
     centre = {medium: mean(profile.get(medium, 0) for profile in profiles.values()) for medium in media}
@@ -84,6 +97,35 @@ def test_equal_profiles_share_a_cluster(spark):
     assert rows(equipment_profile_clusters(table(spark, "points", []))) == []
 
 
+def test_rare_media_set_clusters_apart_too(spark):
+    machines = [[f"common {n}" for n in range(100)]] * 30 + [[f"rare {n}"] for n in range(6)] * 20
+    points = [{"site_id": 1, "equipment_id": i, "business_attribute": m} for i, ms in enumerate(machines) for m in ms]
+    found = rows(equipment_profile_clusters(table(spark, "points", points)), "cluster_no", "squared_distance")
+    assert len({cluster for cluster, _ in found}) == 7 and sum(distance for _, distance in found) < 1e-9
+
+
+def test_a_rare_trait_moves_the_risk_among_very_many_others(spark):
+    agencies = [*[f"usual {n}" for n in range(1100)] * 2, "restless", "calm"]
+    states = [
+        {
+            "snapshot_ts": datetime(2025, 3, day),
+            "aggregation_code": str(number),
+            "application_agency": agency,
+            "description": str(day * (agency == "restless")),
+        }
+        for number, agency in enumerate(agencies)
+        for day in (1, 2)
+    ]
+    states += [
+        {"snapshot_ts": datetime(2025, 3, day), "aggregation_code": agency, "application_agency": agency}
+        for agency in ("restless", "unheard of")
+        for day in (2, 3)
+    ]
+    archive = table(spark, "ledger_snapshots", [{"source_site": "N", **state} for state in states])
+    risks = dict(rows(rule_edit_risk(archive), "aggregation_code", "risk"))
+    assert risks["restless"] > 1.1 * risks["unheard of"]
+
+
 def test_edited_rules_were_given_the_higher_risks(generated):
     found = rule_edit_risk(generated.archive()).collect()
     edited, others = ([row.risk for row in found if row.was_edited == outcome] for outcome in (True, False))
@@ -141,8 +183,17 @@ def test_hidden_links_are_suggested_again(generated):
     assert max(Counter((row.site_id, row.rule_id) for row in found).values()) == 5
 
 
-def test_a_rule_is_offered_what_its_peers_at_other_sites_include(spark):
-    sites, names = range(1, 7), {1: "Pump_Energy", 2: "Pump_Reactive", 3: "Pump_Alarm"}
+@pytest.mark.parametrize(
+    ("machine", "names"),
+    [
+        (9, {1: "Pump_Energy", 2: "Pump_Reactive", 3: "Pump_Alarm"}),
+        (9, {1: "Pump_Inlet_Flow", 2: "Pump_Outlet_Flow", 3: "Pump_Bypass_Flow"}),
+        (None, {1: "Pump_Energy", 2: "Pump_Reactive", 3: "Pump_Alarm"}),
+    ],
+    ids=["by the name's end", "by the name's middle", "without equipment"],
+)
+def test_a_rule_is_offered_what_its_peers_at_other_sites_include(spark, machine, names):
+    sites = range(1, 7)
     given = {
         "rules": [{"site_id": site, "id": 1, "business_code": "B"} for site in sites],
         "rule_points": [
@@ -150,11 +201,13 @@ def test_a_rule_is_offered_what_its_peers_at_other_sites_include(spark):
             for site in sites
             for point in ([1, 1, None] if site == 6 else [1, 2])
         ],
-        "points": [{"site_id": s, "id": i, "equipment_id": 9, "tag_name": n} for s in sites for i, n in names.items()],
+        "points": [
+            {"site_id": s, "id": i, "equipment_id": machine, "tag_name": n} for s in sites for i, n in names.items()
+        ],
         "equipment": [],
     }
     found = rule_point_suggestions(**{name: table(spark, name, listed) for name, listed in given.items()})
-    assert rows(found, "site_id", "rule_id", "place", "tag_name") == [(6, 1, 1, "Pump_Reactive")]
+    assert rows(found, "site_id", "rule_id", "place", "tag_name") == [(6, 1, 1, names[2])]
 
 
 def test_a_change_that_breaks_the_habits_is_ranked_first(spark):
