@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.joins import spread_join, with_group_totals
+from meterbook.operators.joins import fan_out_join, spread_join, with_group_totals
 from meterbook.operators.unions import union_all
 from meterbook.sources.scratch import materialize
 
@@ -17,6 +17,9 @@ from meterbook.sources.scratch import materialize
 PASSES_WITHOUT_SHORTCUTS = 8
 _MAX_DOUBLINGS = 20
 
+# The frontiers of this many passes are compacted into one table, which keeps the plans short.
+_MAX_FRONTIERS = 16
+
 
 def connected_components(ties: DataFrame) -> DataFrame:
     """Group nodes that are connected through shared ties, over any number of steps.
@@ -75,7 +78,8 @@ def nearest_origins(ties: DataFrame, origins: DataFrame) -> DataFrame:
 
     Each pass offers the nodes that just got closer to their neighbours, until none does. A search
     that runs deep also takes shortcuts, which double in length with each pass, so a long chain takes
-    few passes. Every shortcut is a real walk, so the distances stay exact.
+    few passes. Every shortcut is a real walk, so the distances stay exact. A pass writes only the nodes
+    that got closer.
 
     Args:
         ties: Distinct rows of (node, tie).
@@ -87,11 +91,13 @@ def nearest_origins(ties: DataFrame, origins: DataFrame) -> DataFrame:
     """
     bridges = materialize(spread_join(ties, ties.groupBy("tie").count().where("count > 1"), ["tie"], "left_semi"))
     starts = spread_join(ties, origins, ["tie"]).selectExpr("node", "1 AS hops", "origin", "true AS is_fresh")
-    reached, shortcuts = materialize(_nearest(starts, "node")), []
+    frontier, reached, shortcuts = materialize(_nearest(starts, "node")), [], []
     for passes in count(1):
-        frontier = reached.where("is_fresh")
+        reached.append(frontier.withColumn("is_fresh", F.lit(False)))
         if frontier.isEmpty():
-            return reached.drop("is_fresh")
+            return _nearest(union_all(reached), "node").drop("is_fresh")
+        if len(reached) > _MAX_FRONTIERS:
+            reached = [materialize(_nearest(union_all(reached), "node"))]
         crossed = _nearest(spread_join(bridges, frontier, ["node"]), "tie")
         offers = [spread_join(bridges, crossed, ["tie"]).withColumn("length", F.lit(1))]
         if passes > PASSES_WITHOUT_SHORTCUTS:
@@ -100,7 +106,7 @@ def nearest_origins(ties: DataFrame, origins: DataFrame) -> DataFrame:
             taken = spread_join(union_all(shortcuts), frontier, ["node"])
             offers.append(taken.withColumn("node", F.col("tie")))
         moved = union_all(offer.drop("tie") for offer in offers).withColumn("hops", F.expr("hops + length"))
-        reached = materialize(_nearest(union_all([reached.withColumn("is_fresh", F.lit(False)), moved]), "node"))
+        frontier = materialize(_nearest(union_all([*reached, moved]), "node").where("is_fresh"))
 
 
 def _nearest(offers: DataFrame, key: str) -> DataFrame:
@@ -120,13 +126,27 @@ def _across(ties: DataFrame, length: int) -> DataFrame:
 def heights(edges: DataFrame) -> DataFrame:
     """The length of the longest path down from each parent in an acyclic (parent, child) graph.
 
-    Each pass drops the edges to childless nodes; a node's height is the number of passes that it
-    lasts as a parent. Returns (node, height), leaving out the nodes without children.
+    The lowest levels are peeled off one by one, which is all that most graphs need. What is left is
+    measured with paths that double in length, so the passes grow with the logarithm of the depth.
+    Returns (node, height), leaving out the nodes without children.
     """
-    parents = []
-    while True:
-        parents.append(edges.select(F.col("parent").alias("child")).distinct())
-        edges = materialize(spread_join(edges, parents[-1], ["child"], "left_semi"))
+    levels = []
+    for _ in range(PASSES_WITHOUT_SHORTCUTS):
+        levels.append(edges.select(F.col("parent").alias("child"), F.lit(1).alias("height")).distinct())
+        edges = materialize(spread_join(edges, levels[-1], ["child"], "left_semi"))
         if edges.isEmpty():
-            lasted = union_all(parents).groupBy(F.col("child").alias("node"))
-            return lasted.agg(F.count("*").cast("int").alias("height"))
+            break
+    else:
+        levels.append(_heights_by_doubling(edges))
+    return union_all(levels).groupBy(F.col("child").alias("node")).agg(F.sum("height").cast("int").alias("height"))
+
+
+def _heights_by_doubling(paths: DataFrame) -> DataFrame:
+    """(child, height) for each parent. With the paths of n edges, heights below n give those below 2n."""
+    known, length = paths.select("child", F.lit(0).alias("height")).limit(0), 1
+    while not paths.isEmpty():
+        extended = spread_join(paths, known, ["child"], "left").select("parent", F.zeroifnull("height") + length)
+        known = materialize(known.union(extended).groupBy("child").agg(F.max("height").alias("height")))
+        upper, lower = paths.withColumnRenamed("child", "middle"), paths.withColumnRenamed("parent", "middle")
+        paths, length = materialize(fan_out_join(upper, lower, ["middle"]).drop("middle").distinct()), 2 * length
+    return known

@@ -6,29 +6,45 @@ unrelated.
 
 from collections.abc import Callable
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.joins import TILE_ROWS, spread_join, tiled_join, with_group_totals
+from meterbook.operators.joins import TILE_ROWS, fan_out_join, spread_join, tiled_join, with_group_totals
 from meterbook.operators.ranking import ceil_share, number_rows
+from meterbook.operators.unions import union_all
 from meterbook.sources.scratch import materialize
 
 
 def equal_sets(members: DataFrame) -> DataFrame:
     """Describe each set as (scope, set_id, size, first_id, copies).
 
-    ``first_id`` is the lowest id among the ``copies`` sets with the same items. Sets are matched by
-    their size and a 128-bit digest, which is built item by item in any order.
+    ``first_id`` is the lowest id among the ``copies`` sets with the same items. Size and digest only propose
+    that a set equals an earlier one; counting their shared items proves it. Sets that fail are grouped again.
     """
-    digests = [F.bit_xor(F.xxhash64("item", F.lit(i))).alias(f"digest_{i}") for i in range(2)]
-    sets = members.groupBy("scope", "set_id").agg(F.count("*").alias("size"), *digests)
-    classed = with_group_totals(
-        sets,
-        ["scope", "size", "digest_0", "digest_1"],
-        F.min("set_id").alias("first_id"),
-        F.count("*").alias("copies"),
-    )
+    return _equal_sets(materialize(members))
+
+
+def _item_digest(seed: int) -> Column:
+    return F.bit_xor(F.xxhash64(F.lit(seed), "item"))
+
+
+def _equal_sets(members: DataFrame) -> DataFrame:
+    one_set, settled = ["scope", "set_id"], []
+    for seed in count():
+        sets = members.groupBy(*one_set).agg(F.count("*").alias("size"), _item_digest(seed).alias("digest"))
+        proposed = materialize(with_group_totals(sets, ["scope", "size", "digest"], F.min("set_id").alias("first_id")))
+        claims = spread_join(members, proposed.where("set_id != first_id"), one_set)
+        unshared = spread_join(
+            claims, members.withColumnRenamed("set_id", "first_id"), ["scope", "first_id", "item"], "left_anti"
+        )
+        refuted = materialize(unshared.select(*one_set).distinct())
+        if refuted.isEmpty():
+            break
+        settled.append(spread_join(proposed, refuted, one_set, "left_anti"))
+        members = materialize(spread_join(members, refuted, one_set, "left_semi"))
+    classed = with_group_totals(union_all([proposed, *settled]), ["scope", "first_id"], F.count("*").alias("copies"))
     return classed.select("scope", "set_id", "size", "first_id", "copies")
 
 
@@ -94,7 +110,7 @@ def nested_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All sets, and the items of one set of each kind with its size and the item's holder count."""
     members = materialize(members)
-    sets = materialize(equal_sets(members))
+    sets = materialize(_equal_sets(members))
     firsts = sets.where("set_id = first_id").select("scope", "set_id", "size")
     items = spread_join(members, firsts, ["scope", "set_id"])
     counted = with_group_totals(items, ["scope", "item"], F.count("*").alias("holders"))
@@ -104,7 +120,7 @@ def _distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _with_shared_count(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Count each candidate pair's shared items by looking up the smaller set's in the other."""
     shareable = items.where("holders > 1").select("scope", "set_id", "item")
-    of_a = spread_join(candidates, shareable.toDF("scope", "set_a", "item"), ["scope", "set_a"])
+    of_a = fan_out_join(shareable.toDF("scope", "set_a", "item"), materialize(candidates), ["scope", "set_a"])
     of_both = spread_join(of_a, shareable.toDF("scope", "set_b", "item"), ["scope", "set_b", "item"])
     return of_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
 

@@ -6,11 +6,12 @@ from functools import cache
 from itertools import combinations, pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook.operators import graph
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.graph import connected_components, heights, nearest_origins
-from meterbook.operators.sets import nested_sets, similar_sets
+from meterbook.operators.sets import equal_sets, nested_sets, similar_sets
 from meterbook.operators.spelling import nearest_names
 from meterbook.sources.scratch import materialize
 from tests.comparing import rows
@@ -65,6 +66,17 @@ def test_nested_sets(spark):
     assert rows(within, "set_a", "set_b") == [(i, j) for (i, a), (j, b) in product(firsts, firsts) if a < b]
 
 
+def test_sets_whose_digests_collide_are_not_taken_for_equal(spark, monkeypatch):
+    monkeypatch.setattr("meterbook.operators.sets._item_digest", lambda seed: F.lit(0))
+    members = members_of(spark, [{1, 2}, {3, 4}, {1, 2}, {3, 4}, {1, 5}, {3, 4, 6}])
+    described = [(0, 0, 2), (1, 1, 2), (2, 0, 2), (3, 1, 2), (4, 4, 1), (5, 5, 1)]
+    assert rows(equal_sets(members), "set_id", "first_id", "copies") == described
+    assert rows(
+        similar_sets(members, Fraction(1, 2)), "set_a", "set_b", "shared"
+    ) == [(0, 2, 2), (1, 3, 2), (1, 5, 2), (3, 5, 2)]
+    assert rows(nested_sets(members)[1], "set_a", "set_b") == [(1, 5)]
+
+
 def test_components_of_long_chains_and_hubs(spark):
     shuffled = random.Random(3).sample(range(1000, 1300), 300)
     groups = [range(500), shuffled, range(2000, 5000), [6000, 6001]]
@@ -107,6 +119,13 @@ def test_heights_follow_the_longest_path(spark):
     assert rows(heights(edges)) == [(2, 1), (3, 2), (4, 3), (5, 4), (6, 1)]
 
 
+def test_a_deep_nest_takes_far_fewer_passes_than_levels(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "materialize", lambda frame: written.append(frame) or materialize(frame))
+    edges = literal_frame(spark, [(high, low) for low, high in combinations(range(201), 2)], "parent int, child int")
+    assert rows(heights(edges)) == [(level, level) for level in range(1, 201)] and len(written) < 30
+
+
 @cache
 def edit_distance(a, b):
     if not a or not b:
