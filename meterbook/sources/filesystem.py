@@ -1,10 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+import logging
 import re
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import quote
 
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from meterbook.errors import StoreError
 
+logger = logging.getLogger(__name__)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -45,6 +48,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder or nothing."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from its file system's root, without scheme and host."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().getPath()
+
+
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns that a table keeps in the names of its subfolders, outermost first."""
+    filesystem, pattern = _resolve(spark, f"{literal(folder)}/*=*")
+    found = filesystem.globStatus(pattern)
+    if not found or not found[0].isDirectory():
+        return []
+    name = found[0].getPath().getName()
+    return [name.partition("=")[0], *partition_columns(spark, f"{folder}/{name}")]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = _resolve(spark, folder)
@@ -102,6 +127,15 @@ def published_when_done(spark: SparkSession, target: str) -> Iterator[str]:
     move(spark, draft, target)
 
 
+def publish_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a folder that appears whole or not at all, unless an earlier attempt did."""
+    if exists(spark, target):
+        logger.info("%s is there already", target)
+    else:
+        with published_when_done(spark, target) as draft:
+            write(draft)
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent``; that folder alone is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/meterbook-{unique_name()}"

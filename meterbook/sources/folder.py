@@ -5,12 +5,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from meterbook.errors import NotFoundError
+from meterbook.operators.projection import select_once
 from meterbook.session import side_by_side
 from meterbook.sources import filesystem
 from meterbook.sources.sites import Site, read_sites, site_ids
 
+# Folder names carry no types. Spark would guess a zoned time, a narrow id, and a number for the site "007".
+_PARTITION_TYPES = {
+    "snapshot_ts": TimestampNTZType(),
+    "site_id": LongType(),
+    "site_name": StringType(),
+    "source_site": StringType(),
+}
+_LEADING_COLUMNS = ("snapshot_ts", "site_id", "site_name")
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -24,10 +35,17 @@ class TableFolder:
         return f"{self.path}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """A whole table, with the columns that its files have."""
-        if not filesystem.exists(self.spark, self.location(name)):
+        """A whole table. One that is partitioned by time or site reads just as a flat one does."""
+        location = self.location(name)
+        if not filesystem.exists(self.spark, location):
             raise NotFoundError(f"there is no table {name} in {self.path}")
-        return self.spark.read.parquet(filesystem.literal(self.location(name)))
+        inferred = self.spark.read.parquet(filesystem.literal(location))
+        declared = _PARTITION_TYPES.keys() & filesystem.partition_columns(self.spark, location)
+        if not declared:
+            return inferred
+        fields = [StructField(f.name, _PARTITION_TYPES[f.name]) if f.name in declared else f for f in inferred.schema]
+        typed = self.spark.read.schema(StructType(fields)).parquet(filesystem.literal(location))
+        return select_once(typed, [*(name for name in _LEADING_COLUMNS if name in declared), *typed.columns])
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name; their schemas are fetched side by side."""
@@ -39,9 +57,11 @@ class TableFolder:
 
     def stream(self, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files: those that it has now, and any that are added."""
-        # Spark streams from a folder or a pattern only, and the table may be a single file.
-        pattern = f"{filesystem.literal(self.path)}/{{{name}.parquet}}"
-        return arriving_files(self.spark, pattern, schema, files_per_batch)
+        path = filesystem.literal(self.location(name))
+        if filesystem.is_file(self.spark, self.location(name)):
+            # Spark streams only from a folder or a pattern, and a pattern would hide a folder's partitions.
+            path = f"{filesystem.literal(self.path)}/{{{name}.parquet}}"
+        return arriving_files(self.spark, path, schema, files_per_batch)
 
     def archive(self) -> DataFrame:
         """The summaries of past calculation snapshots: the table ``ledger_snapshots``."""
@@ -60,7 +80,7 @@ def arriving_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file keeps its age when it is moved in, and Spark would skip one that is a week behind.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", "36500d").parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
