@@ -97,9 +97,9 @@ class StoredTable:
         return self._read(written, written.sections)
 
     def commit(
-        self, written: Version, sections: Iterable | None = None, notes: Mapping | None = None
+        self, written: Version, sections: Iterable | None = None, notes: Mapping | None = None, dropped: Iterable = ()
     ) -> None:
-        """Make written rows the whole table, or the new content of ``sections``."""
+        """Make written rows the whole table, or the new content of ``sections``. The ``dropped`` sections go."""
         number = self.version_number()
         schema, folders = written.schema, written.sections
         if sections is not None:
@@ -109,9 +109,16 @@ class StoredTable:
             earlier = self._version(number) if number else written
             schema = _widened(earlier.schema, schema) if earlier.sections.keys() - emptied else schema
             folders = {**earlier.sections, **emptied, **folders}
-        version = Version(schema, folders, dict(notes or {}))
+        gone = set(map(section_name, dropped))
+        version = Version(schema, {name: at for name, at in folders.items() if name not in gone}, dict(notes or {}))
         filesystem.publish_json(self.spark, self._version_file(number + 1), asdict(version))
 
+    def keep_only(self, sections: Iterable) -> None:
+        """Take all other sections out of the table."""
+        current = self._version(self.version_number())
+        if others := current.sections.keys() - set(map(section_name, sections)):
+            self.commit(current, notes=current.notes, dropped=others)
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention job to expire."""
         folders = self._version(self.version_number()).sections.values()

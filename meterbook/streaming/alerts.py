@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.jobs.warehouse import Warehouse
-from meterbook.operators.bounded import distinct_values
+from meterbook.operators.joins import spread_join
 from meterbook.operators.unions import union_all
 from meterbook.plans.archive import POINT, states
 from meterbook.plans.history import over_time
 from meterbook.sources.scratch import materialize
-from meterbook.streaming.base import BatchwiseJob, has_absorbed, merge_into
+from meterbook.streaming.base import BatchwiseJob
 
 VERIFIED = "1"
 
@@ -26,7 +26,7 @@ class VerificationAlertStream(BatchwiseJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.statuses = self._table("last_status", "source_site")
+        self.statuses = self._state("last_status", _latest_status)
         self.alerts = self._table("alerts", "batch_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -34,15 +34,19 @@ class VerificationAlertStream(BatchwiseJob):
 
         After a stop between the two, the same alerts are worked out again and replace themselves.
         """
-        if has_absorbed(self.statuses, batch_id):
+        if self.statuses.has_absorbed(batch_id):
             return
         rule_count = F.count_distinct("aggregation_code").alias("rule_count")
         seen = states(batch, POINT, ["verify_status", "aggregation_code"], rule_count)
         seen = materialize(seen.drop("aggregation_code"))
-        known = self.statuses.read_stored(distinct_values(seen, "source_site"))
-        alerts = _lost_verifications(seen if known is None else union_all([seen, known]))
+        appearances = seen
+        if self.statuses.has_absorbed(0):
+            appearances = union_all(
+                [seen, self.statuses.read(lambda known: spread_join(known, seen, POINT, "left_semi"))]
+            )
+        alerts = _lost_verifications(appearances)
         self.alerts.replace(alerts.withColumn("batch_id", F.lit(batch_id).cast("long")), [batch_id])
-        merge_into(self.statuses, seen.drop("rule_count"), _latest_status, {"batch_id": batch_id})
+        self.statuses.add(seen.drop("rule_count"), batch_id)
 
     def read(self) -> DataFrame:
         """All alerts: the point, when it was last verified, its new status and its rule count."""

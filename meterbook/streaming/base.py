@@ -6,15 +6,15 @@ hold none of it, and it can be read like any other table.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterbook.jobs.warehouse import Warehouse
-from meterbook.operators.bounded import distinct_values
 from meterbook.sources.scratch import scratch_scope
 from meterbook.sources.store import StoredTable
+from meterbook.streaming.state import SEGMENT, SegmentedState
 
 
 class StreamJob(ABC):
@@ -69,33 +69,12 @@ class BatchwiseJob(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. After a stop Spark offers the last one again, to no effect."""
 
+    def _state(self, part: str, combine: Callable[[DataFrame], DataFrame]) -> SegmentedState:
+        return SegmentedState(self._table(part, SEGMENT), combine)
+
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         def absorb_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.warehouse.spark):
                 self.absorb(batch, batch_id)
 
         return arrivals.select(*self.columns).writeStream.foreachBatch(absorb_and_tidy_up)
-
-
-def has_absorbed(table: StoredTable, batch_id: int) -> bool:
-    """Whether a batch is in the table, going by the note ``batch_id`` committed with its rows."""
-    return table.notes().get("batch_id", -1) >= batch_id
-
-
-def merge_into(
-    table: StoredTable,
-    arrivals: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    notes: Mapping | None = None,
-) -> list:
-    """Rewrite the sections that have arrivals as ``combine`` of their stored and arriving rows.
-
-    Returns:
-        The sections that were rewritten.
-    """
-    if not table.version_number():
-        table.replace(combine(arrivals), notes=notes)
-        return table.sections()
-    touched = distinct_values(arrivals, table.section_by)
-    table.replace(combine(arrivals.unionByName(table.read_stored(touched))), touched, notes)
-    return touched

@@ -10,7 +10,7 @@ from meterbook.jobs.warehouse import Warehouse
 from meterbook.operators.casting import blanks_to_null
 from meterbook.operators.sessions import merge_sessions
 from meterbook.plans.archive import RULE, identified_rows
-from meterbook.streaming.base import BatchwiseJob, has_absorbed, merge_into
+from meterbook.streaming.base import BatchwiseJob
 
 _STATE_FIELDS = ("aggregation_name", "description", "updater", "update_time")
 
@@ -29,14 +29,14 @@ class RuleStateStream(BatchwiseJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.rules = self._table("rules", "source_site")
+        self.rules = self._state("rules", self._latest)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Insert the batch's new rules and update the known ones."""
         sightings = identified_rows(batch, RULE, _STATE_FIELDS).selectExpr(
             *RULE, *_STATE_FIELDS, "snapshot_ts AS first_seen", "snapshot_ts AS last_seen"
         )
-        merge_into(self.rules, sightings, self._latest)
+        self.rules.add(sightings, batch_id)
 
     def read(self) -> DataFrame:
         """One row per rule ever seen, with its latest values, ``first_seen`` and ``last_seen``."""
@@ -58,15 +58,16 @@ class EditActivityStream(BatchwiseJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.edits = self._table("edits", "source_site")
-        self.hours = self._table("hours", "source_site")
+        self.edits = self._state("edits", lambda edits: edits.distinct())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch to the set of known edits, and count its sites' hours again from that set."""
-        shown = blanks_to_null(batch.select(*self.columns)).dropna()
-        sites = merge_into(self.edits, shown, lambda edits: edits.distinct())
+        """Add the batch to the set of known edits."""
+        self.edits.add(blanks_to_null(batch.select(*self.columns)).dropna(), batch_id)
+
+    def read(self) -> DataFrame:
+        """Per site and clock hour with any edit: their number, and the first and last of them."""
         per_hour = (
-            self.edits.read_stored(sites)
+            self.edits.read()
             .withColumn("edited_at", parse_time(F.col("update_time")))
             .groupBy("source_site", F.window("edited_at", "1 hour"))
             .agg(
@@ -76,11 +77,7 @@ class EditActivityStream(BatchwiseJob):
             )
         )
         bounds = ["window.start AS window_start", "window.end AS window_end"]
-        self.hours.replace(per_hour.selectExpr("source_site", *bounds, *per_hour.columns[2:]), sites)
-
-    def read(self) -> DataFrame:
-        """Per site and clock hour with any edit: their number, and the first and last of them."""
-        return self.hours.read()
+        return per_hour.selectExpr("source_site", *bounds, *per_hour.columns[2:])
 
 
 class EditorSessionStream(BatchwiseJob):
@@ -92,12 +89,10 @@ class EditorSessionStream(BatchwiseJob):
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(warehouse)
         self.gap = gap
-        self.sessions = self._table("sessions", "site_id")
+        self.sessions = self._state("sessions", self._united)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's updates, each a session of its own, into the stored sessions."""
-        if has_absorbed(self.sessions, batch_id):
-            return
         updates = batch.where("update_time IS NOT NULL AND updater != ''").selectExpr(
             "site_id",
             "updater",
@@ -106,7 +101,7 @@ class EditorSessionStream(BatchwiseJob):
             "1 AS update_count",
             "id AS first_rule_id",
         )
-        merge_into(self.sessions, updates, self._united, {"batch_id": batch_id})
+        self.sessions.add(updates, batch_id)
 
     def read(self) -> DataFrame:
         """One row per session, with its bounds, its number of updates and its lowest rule id."""
