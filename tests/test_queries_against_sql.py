@@ -2,13 +2,15 @@
 
 import importlib
 import importlib.util
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from meterbook.cli import named_queries
+from meterbook.layout import SITE_TABLES
 from tests.comparing import assert_matches_sql
-from tests.made_up import SITES, messy_tables, write_tables
+from tests.made_up import SCHEMAS, SITES, messy_tables, write_tables
 
 QUERIES = named_queries()
 
@@ -24,15 +26,42 @@ STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(na
 TRIED_WITHOUT_ROWS = """
     daily_refresh_and_audit daily_changelog changelog_site_reports changelog_backfill link_master_merge
     snapshot_delta_store snapshot_key_overlap ledger_report_export approx_dominant_values rule_clusters
-    fault_review_order rule_nesting_levels incremental_changelog stream_verification_alerts
+    fault_review_order rule_nesting_levels incremental_changelog stream_verification_alerts snapshot_retention
+    point_ledger_changelog snapshot_baselines
+""".split()
+
+# These read the partition columns as streams, return them, or choose rows by them.
+TRIED_PARTITIONED = """
+    stream_calc_ledger stream_rule_upsert stream_edit_activity stream_editor_sessions stream_verification_alerts
+    ledger_as_of latest_snapshot daily_changelog point_ledger_changelog link_master_merge snapshot_delta_store
+    snapshot_retention changelog_backfill calc_ledger site_staging_sync
 """.split()
 
 CASES = [
     *[(data, name) for data in ("generated", "messy") for name in STATEMENTS],
+    *[("partitioned", name) for name in TRIED_PARTITIONED],
     *[("empty", name) for name in TRIED_WITHOUT_ROWS],
 ]
 
 
+def assert_scalable(frame):
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+    # Only the totals of number_rows, one for each _range, may be ordered in so few tasks.
+    assert not re.search(r"windowspecdefinition\((ledger#\d+, )?(?!_range#)\w+#\w+ (ASC|DESC)", plan)
+
+
+def partitioned(spark, flat, folder):
+    """A copy of a data folder with the site tables partitioned by site, and the archives by time and site."""
+    layouts = dict.fromkeys(SITE_TABLES, ["site_id"])
+    layouts |= {"ledger_snapshots": ["snapshot_ts", "source_site"], "point_ledger_snapshots": ["snapshot_ts"]}
+    for name in SCHEMAS:
+        spark.read.parquet(f"{flat}/{name}.parquet").write.parquet(
+            f"{folder}/{name}.parquet", partitionBy=layouts.get(name)
+        )
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, test_data, tmp_path_factory):
     """Start all selected cases at once; on tables this small, one query leaves most cores idle."""
@@ -41,17 +70,21 @@ def outcomes(request, spark, test_data, tmp_path_factory):
         "messy": write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), sites=SITES),
     }
+    folders["partitioned"] = partitioned(spark, folders["messy"], tmp_path_factory.mktemp("partitioned"))
 
     def check(data, name):
         result = QUERIES[name](spark, folders[data])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
-        assert_matches_sql(result, STATEMENTS[name], folders[data])
+        assert_scalable(result)
+        assert_matches_sql(result, STATEMENTS[name], folders["messy" if data == "partitioned" else data])
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(check, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    frame_type, pool = type(spark.range(0)), ThreadPoolExecutor(6)
+    writer_of = frame_type.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        # Many queries return a table that they stored, so each plan is checked as it is written out.
+        patch.setattr(frame_type, "write", property(lambda frame: assert_scalable(frame) or writer_of(frame)))
+        yield {case: pool.submit(check, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
