@@ -15,7 +15,9 @@ from meterbook.errors import MeterbookError
 from meterbook.jobs.audit import audit_snapshot
 from meterbook.jobs.importing import import_reports
 from meterbook.jobs.ledgers import copy_to_database
+from meterbook.jobs.retention import thin_snapshots
 from meterbook.layout import LEDGER_WIDTH
+from meterbook.plans.catalog import LEDGERS
 from meterbook.session import build_session
 from meterbook.settings import Settings
 from meterbook.sources.delimited import write_delimited
@@ -58,19 +60,27 @@ def _audit(arguments: argparse.Namespace) -> None:
 
 
 def _watch(arguments: argparse.Namespace) -> None:
-    """Write a changelog for every snapshot that lacks one; with an interval, keep doing so."""
+    """Import the reports that have landed and audit every new snapshot; with an interval, keep doing so."""
     settings = _settings(arguments)
-    audit = settings.audit()
-    stream = ChangelogStream(settings.warehouse(), audit.rules, audit.daily_run)
-    stream.start(stream.arrivals(), arguments.interval).awaitTermination()
+    ChangelogStream(settings.warehouse(), settings.audit()).watch(settings.report_folder(), arguments.interval)
 
 
 def _import_reports(arguments: argparse.Namespace) -> None:
     """Import old comma-separated ledger reports as snapshots."""
-    result = import_reports(arguments.folder, _settings(arguments).warehouse())
+    settings = _settings(arguments)
+    result = import_reports(settings.report_folder(arguments.folder), settings.warehouse())
     logger.info("imported %d snapshots and rejected %d", len(result.imported), len(result.rejected))
 
 
+def _thin(arguments: argparse.Namespace) -> None:
+    """Thin the snapshots to one per site and past day, and print the folders that may now be expired."""
+    settings = _settings(arguments)
+    for store in map(settings.warehouse().snapshots, LEDGERS):
+        thin_snapshots(store, settings.audit().daily_run)
+        for folder in store.dropped_folders():
+            print(folder)
+
+
 def _copy_to_database(arguments: argparse.Namespace) -> None:
     """Copy the current ledgers and the equipment master into the ledger database."""
     settings = _settings(arguments)
@@ -114,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         timed.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="by default, now")
     command(_watch, "settings").add_argument("--interval", help='such as "5 minutes"')
     command(_import_reports, "settings", "folder")
+    command(_thin, "settings")
     copying = command(_copy_to_database, "settings")
     copying.add_argument("--width", type=int, default=LEDGER_WIDTH, help="of text columns; 0 for unlimited")
     command(_list)

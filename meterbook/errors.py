@@ -29,6 +29,10 @@ class TooManyRowsError(MeterbookError):
     """A table that is meant to be a short list, such as the site registry, is not."""
 
 
+class UnreadableSiteError(MeterbookError):
+    """A job that needs every site could not read some; the first one's error is chained to it."""
+
+
 class StageError(MeterbookError):
     """A stage of the full refresh failed; the cause is chained to it."""
 

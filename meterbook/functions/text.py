@@ -12,6 +12,9 @@ from meterbook.functions.times import format_time
 # Every precomposed accented letter in everyday use lies below the CJK ideographs.
 _ACCENTED_CODE_POINTS = range(0xC0, 0x3400)
 
+# The ideographic space, and the block of half-width and full-width forms.
+_WIDTH_CODE_POINTS = (0x3000, *range(0xFF00, 0xFFF0))
+
 
 @cache
 def _accent_table() -> tuple[str, str]:
@@ -25,6 +28,15 @@ def _accent_table() -> tuple[str, str]:
     return "".join(bare_letters), "".join(bare_letters.values())
 
 
+@cache
+def _width_table() -> tuple[str, str]:
+    """Each full-width or half-width character and its usual form, by Unicode decomposition."""
+    variants = [
+        c for c in map(chr, _WIDTH_CODE_POINTS) if unicodedata.decomposition(c).startswith(("<wide", "<narrow"))
+    ]
+    return "".join(variants), "".join(chr(int(unicodedata.decomposition(c).split()[1], 16)) for c in variants)
+
+
 def blank_to_null(text: Column | str) -> Column:
     """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))
@@ -41,6 +53,11 @@ def plain(text: Column | str) -> Column:
     return F.when(is_ascii, lowered).otherwise(unaccented)
 
 
+def loose(text: Column | str) -> Column:
+    """The :func:`plain` form, with full-width and half-width characters in their usual width."""
+    return plain(F.translate(text, *_width_table()))
+
+
 def plain_label(text: Column | str) -> Column:
     """The plain form without outer spaces, or null if nothing is left."""
     return blank_to_null(F.trim(plain(text)))

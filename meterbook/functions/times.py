@@ -1,5 +1,6 @@
 """Parsing and printing of local times. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -16,11 +17,22 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_one_of(times: Iterable[datetime], name: str = "snapshot_ts") -> Column:
+    """Whether a column holds one of the local times. One call builds it, however many they are."""
+    listed = ", ".join(f"TIMESTAMP_NTZ '{moment.isoformat()}'" for moment in times)
+    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
+
+
 def run_stamp(moment: datetime, separator: str = "") -> str:
     """The ``yyyyMMddHHmmss`` part of an output's name, with ``separator`` after the date."""
     return f"{moment.year:04}{moment:%m%d}{separator}{moment:%H%M%S}"
 
 
+def exact_stamp(moment: datetime) -> str:
+    """:func:`run_stamp`, followed by the fraction of a second if there is one."""
+    return run_stamp(moment) + (f".{moment:%f}" if moment.microsecond else "")
+
+
 def stamped_time(stamp: str) -> datetime | None:
     """The inverse of :func:`run_stamp`; ``None`` for an impossible time."""
     try:

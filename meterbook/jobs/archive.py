@@ -3,21 +3,24 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.errors import StoreError
 from meterbook.functions.text import blank_to_null
+from meterbook.functions.times import time_literal
 from meterbook.jobs.warehouse import Warehouse
-from meterbook.operators.bounded import collect_short_list, literal_frame
+from meterbook.operators.bounded import distinct_values
 from meterbook.operators.casting import UNFIT_VALUES, parse_columns
-from meterbook.operators.deltas import hold_same_rows, rebuild, row_deltas
+from meterbook.operators.deltas import hold_same_rows, rebuild, row_deltas, snapshot_digests
 from meterbook.operators.joins import spread_join
-from meterbook.plans.archive import LINK, rows_at, snapshot_times
+from meterbook.plans.archive import LINK, rows_at
 from meterbook.plans.changelog import change_history
 from meterbook.plans.history import link_history, merge_links
-from meterbook.sources.scratch import scratch_scope
+from meterbook.sources.scratch import materialize, scratch_scope
+from meterbook.sources.sections import section_name
 
 logger = logging.getLogger(__name__)
 
@@ -75,46 +78,58 @@ def store_link_history(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
 def merge_link_master(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the snapshots that the stored master of links has not seen yet, and return the master.
 
-    Only the sites with new snapshots are rewritten. What has been merged is committed together with
-    the rows, so a stop at any point leaves a consistent master.
+    Only the sites with new snapshots are rewritten. What has been merged is a table too, and the
+    master's commit names the version of it that holds, so a stop at any point leaves both consistent.
 
     Raises:
         StoreError: If an unseen snapshot is older than one already merged for its site.
     """
     master = warehouse.table("archive/link_master", "source_site")
-    merged = {(site, datetime.fromisoformat(at)) for site, at in master.notes().get("merged", [])}
+    journal = warehouse.table("archive/link_master_merged")
     offered = archive.select("source_site", "snapshot_ts").distinct()
-    unseen = sorted({tuple(row) for row in collect_short_list(offered, "site snapshots")} - merged)
-    newest_merged = dict(sorted(merged))
-    if late := [f"{site} at {at}" for site, at in unseen if at < newest_merged.get(site, at)]:
-        raise StoreError(f"snapshots must be merged in time order, but these are late: {late}")
-
-    if unseen or not master.version_number():
-        spark, newest = warehouse.spark, dict(unseen)
-        arrivals = spread_join(archive, literal_frame(spark, unseen, offered.schema), offered.columns)
-        site_times = literal_frame(spark, list(newest.items()), "source_site string, site_ts timestamp_ntz")
-        notes = {"merged": [(site, at.isoformat()) for site, at in sorted([*merged, *unseen])]}
-        master.replace(merge_links(master.read_stored(newest), arrivals, site_times), newest, notes)
+    merged = journal.read(version=master.notes()["merged_version"]) if master.version_number() else offered.limit(0)
+    with scratch_scope(warehouse.spark):
+        unseen = materialize(offered.subtract(merged))
+        if late := spread_join(unseen, _site_times(merged), ["source_site"]).where("snapshot_ts < site_ts").take(10):
+            examples = ", ".join(f"{row.source_site} at {row.snapshot_ts}" for row in late)
+            raise StoreError(f"snapshots must be merged in time order, but some are late: {examples}")
+
+        sites = distinct_values(unseen, "source_site")
+        if sites or not master.version_number():
+            recent = archive.where(F.col("snapshot_ts") >= time_literal(unseen.agg(F.min("snapshot_ts")).first()[0]))
+            arrivals = spread_join(recent, unseen, unseen.columns, "left_semi")
+            written = master.write(merge_links(master.read_stored(sites), arrivals, _site_times(unseen)))
+            journal.replace(merged.union(unseen))
+            master.commit(written, sites, {"merged_version": journal.version_number()})
     return master.read()
 
 
+def _site_times(site_snapshots: DataFrame) -> DataFrame:
+    return site_snapshots.groupBy("source_site").agg(F.max("snapshot_ts").alias("site_ts"))
+
+
 def store_deltas(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the archive as row deltas with a section per snapshot, and return them.
 
-    If the stored snapshots are the archive's first ones, only the later ones are worked out and
-    added. Nothing is committed unless the latest snapshot can be rebuilt from the deltas.
+    A digest of each snapshot is kept, and only the deltas from the first new or changed snapshot on are
+    worked out. Every run rebuilds the latest snapshot from the deltas, and commits nothing unless it matches.
     """
-    store, times = warehouse.table("archive/deltas", "snapshot_ts"), snapshot_times(archive)
-    stored = [datetime.fromisoformat(moment) for moment in store.notes().get("times", [])]
-    kept = stored if stored == times[: len(stored)] else []
-    added = times[len(kept) :]
-    if kept and not added:
-        return store.read()
-
-    written = store.write(row_deltas(archive, added, previous=max(kept, default=None)))
-    deltas = store.preview(written).unionByName(store.read()) if kept else store.preview(written)
-    if times and not hold_same_rows(rebuild(deltas, times[-1]), rows_at(archive, times[-1])):
-        raise StoreError(f"the deltas do not rebuild the snapshot of {times[-1]}")
-    store.commit(written, added if kept else None, {"times": [moment.isoformat() for moment in times]})
-    logger.info("stored and verified the deltas of %d more snapshots", len(added))
+    store, digests = warehouse.table("archive/deltas", "snapshot_ts"), snapshot_digests(archive)
+    times, stored = list(digests), store.notes().get("snapshots", [])
+    described = [[section_name(moment), digest] for moment, digest in digests.items()]
+    unchanged = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(stored, described)))
+    kept, added = times[:unchanged], times[unchanged:]
+
+    def verify(deltas: DataFrame) -> None:
+        if times and not hold_same_rows(rebuild(deltas, times[-1]), rows_at(archive, times[-1])):
+            raise StoreError(f"the deltas do not rebuild the snapshot of {times[-1]}")
+
+    if kept and stored == described:
+        verify(store.read())
+    else:
+        written = store.write(row_deltas(archive, added, previous=max(kept, default=None)))
+        verify(store.preview(written).unionByName(store.read(kept)) if kept else store.preview(written))
+        vanished = dict(stored).keys() - dict(described).keys()
+        store.commit(written, added, {"snapshots": described}, dropped=vanished)
+    logger.info("stored the deltas of %d snapshots and verified the latest", len(added))
     return store.read()

@@ -1,7 +1,7 @@
 """Writing changelogs: one for the whole company, one per site, or a row-to-row comparison."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, time
 
@@ -9,21 +9,30 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.errors import NotFoundError
-from meterbook.functions.names import quoted, short_site_name
+from meterbook.functions.names import short_site_name
 from meterbook.functions.times import run_stamp
+from meterbook.jobs.changelog_reports import finish_report, report_sections, section_folder, under_display_names
 from meterbook.jobs.publishing import calc_summary
 from meterbook.jobs.warehouse import Warehouse
-from meterbook.layout import ADDED, DISPLAY_HEADERS, EMPTY_NOTICES, MODIFIED, REMOVED, SECTION_NAMES
+from meterbook.layout import DISPLAY_HEADERS, SECTION_NAMES
 from meterbook.operators.baselines import DAILY_RUN, baseline_for
-from meterbook.operators.diff import Changes, DiffRules, compare, compare_sides
-from meterbook.operators.ranking import sort_evenly
+from meterbook.operators.casting import stringify
+from meterbook.operators.diff import IS_NEW, Changes, DiffRules, compare, compare_sides
 from meterbook.plans.archive import rows_at, sides_at, snapshot_times
-from meterbook.plans.catalog import newest_pair, snapshot_catalog
-from meterbook.plans.changelog import AUDIT_RULES, SERVICE_RULES, changelog_entries, site_reports
+from meterbook.plans.catalog import ledger_files, newest_pair
+from meterbook.plans.changelog import (
+    AUDIT_RULES,
+    CALC_LEDGER,
+    SERVICE_RULES,
+    AuditedLedger,
+    changelog_entries,
+    site_reports,
+)
 from meterbook.session import side_by_side
 from meterbook.sources import filesystem
-from meterbook.sources.delimited import with_headers, write_delimited, write_lines
+from meterbook.sources.delimited import write_delimited
 from meterbook.sources.scratch import scratch_scope
+from meterbook.sources.snapshots import Manifest
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +43,7 @@ class AuditSettings:
 
     Attributes:
         daily_run: The time of the scheduled run, near which the day before's baseline is sought.
-        skip_unreadable_sites: Leave out the sites that either snapshot recorded as unreadable,
+        skip_unreadable_sites: Leave out the sites that either snapshot lacks as unreadable,
             which would otherwise show as removed or added as a whole.
     """
 
@@ -42,10 +51,20 @@ class AuditSettings:
     daily_run: time = DAILY_RUN
     skip_unreadable_sites: bool = False
 
+    def skipped_sites(self, compared: Iterable[Manifest]) -> frozenset[str]:
+        """The names of the sites to leave out when these snapshots are compared."""
+        return frozenset(name for manifest in compared for name in manifest.missing_sites if self.skip_unreadable_sites)
+
 
 USUAL_AUDIT = AuditSettings()
 
 
+def without_sites(rows: DataFrame, site_names: Collection[str]) -> DataFrame:
+    """The summary rows of all other sites."""
+    short_names = [short_site_name(F.lit(name)) for name in site_names]
+    return rows.where(~F.col("source_site").isin(short_names)) if site_names else rows
+
+
 def audit_snapshot(
     warehouse: Warehouse,
     run_time: datetime,
@@ -58,94 +77,92 @@ def audit_snapshot(
         NotFoundError: If the snapshot or a baseline for it is missing.
     """
     snapshots = warehouse.snapshots("calc_ledger")
-    times = snapshots.times()
+    times = snapshots.whole_times()
     new = snapshot or max(times, default=None)
     old = new and baseline_for(new, times, settings.daily_run)
     if old is None:
         raise NotFoundError("an audit needs a calc_ledger snapshot and an earlier one")
     logger.info("comparing the snapshot of %s with that of %s", new, old)
-    sides = [calc_summary(warehouse, moment) for moment in (old, new)]
-    if settings.skip_unreadable_sites:
-        unreadable = [
-            short_site_name(F.lit(name))
-            for moment in (old, new)
-            for name in snapshots.manifest(moment).notes.get("unreadable_sites", [])
-        ]
-        sides = [side.where(~F.col("source_site").isin(unreadable)) for side in sides]
-    return publish_changelog(lambda: compare(*sides, settings.rules), warehouse, run_time)
+    compared = [snapshots.manifest(moment) for moment in (old, new)]
+    sides = [without_sites(calc_summary(warehouse, moment), settings.skipped_sites(compared)) for moment in (old, new)]
+    return publish_changelog(lambda: compare(*sides, settings.rules), warehouse, run_time, compared=compared)
 
 
 def audit_exports(
-    listing: DataFrame, archive: DataFrame, warehouse: Warehouse, run_time: datetime
+    listing: DataFrame,
+    archive: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    ledger: AuditedLedger = CALC_LEDGER,
 ) -> DataFrame:
-    """Write the changelog of the newest exported file in a listing, whose rows are in the archive.
+    """Write the changelog of a ledger's newest exported file in a listing, whose rows are in the archive.
 
     Raises:
         NotFoundError: If there are not two usable files, or the archive has no rows for one.
     """
-    old, new = newest_pair(snapshot_catalog(listing), "calc_ledger")
+    old, new = newest_pair(ledger_files(listing), ledger.name)
     if absent := {old, new} - set(snapshot_times(rows_at(archive, old, new))):
         raise NotFoundError(f"the archive has no summary of the snapshot of {min(absent)}")
     logger.info("comparing the snapshot of %s with that of %s", new, old)
-    return publish_changelog(lambda: compare_sides(sides_at(archive, old, new), AUDIT_RULES), warehouse, run_time)
+    sides = stringify(sides_at(archive, old, new), keep=[IS_NEW])
+    return publish_changelog(lambda: compare_sides(sides, ledger.rules), warehouse, run_time, ledger)
 
 
-def changelog_folder(warehouse: Warehouse, run_time: datetime) -> str:
+def changelog_folder(warehouse: Warehouse, run_time: datetime, ledger: AuditedLedger = CALC_LEDGER) -> str:
     """Where the changelog of a run lies."""
-    return warehouse.path(f"changelogs/calc_ledger_changes_{run_stamp(run_time, '_')}")
+    return warehouse.path(f"changelogs/{ledger.name}_changes_{run_stamp(run_time, '_')}")
 
 
-def read_changelog(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def read_changelog(warehouse: Warehouse, run_time: datetime, ledger: AuditedLedger = CALC_LEDGER) -> DataFrame:
     """The entries of a run's changelog."""
-    return warehouse.spark.read.parquet(filesystem.literal(f"{changelog_folder(warehouse, run_time)}/entries"))
+    return warehouse.spark.read.parquet(filesystem.literal(f"{changelog_folder(warehouse, run_time, ledger)}/entries"))
 
 
-def publish_changelog(comparison: Callable[[], Changes], warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def publish_changelog(
+    comparison: Callable[[], Changes],
+    warehouse: Warehouse,
+    run_time: datetime,
+    ledger: AuditedLedger = CALC_LEDGER,
+    compared: Sequence[Manifest] = (),
+) -> DataFrame:
     """Make a comparison the changelog of a run, unless the run has one already; return its entries.
 
     The folder appears only when complete. It holds ``entries`` as Parquet and the three sections as
     ordered delimited text, those of added and removed rows with whole rows.
+
+    Args:
+        compared: The snapshots' manifests, whose unreadable sites the changelog then names.
     """
-    folder = changelog_folder(warehouse, run_time)
-    if filesystem.exists(warehouse.spark, folder):
-        logger.info("%s is there already", folder)
-    else:
-        with scratch_scope(warehouse.spark), filesystem.published_when_done(warehouse.spark, folder) as draft:
-            _write_changelog(warehouse.spark, comparison(), draft)
-    return read_changelog(warehouse, run_time)
+    spark, folder = warehouse.spark, changelog_folder(warehouse, run_time, ledger)
+
+    def write(draft: str) -> None:
+        with scratch_scope(spark):
+            finish_report(spark, draft, _write_changes(spark, comparison(), ledger, draft), compared)
 
+    filesystem.publish_once(spark, folder, write)
+    return read_changelog(warehouse, run_time, ledger)
 
-def _write_changelog(spark: SparkSession, changes: Changes, folder: str) -> None:
+
+def _write_changes(spark: SparkSession, changes: Changes, ledger: AuditedLedger, folder: str) -> dict[str, int]:
+    """Write the entries and the sections that have any, and return the number of each kind."""
     if repeated := changes.key_counts.repeated:
         logger.warning("%d keys stand on several rows and are compared by their sets of values", repeated)
     entries, counted = changelog_entries(changes), Observation()
     per_kind = [F.count_if(F.col("change_type") == kind).alias(kind) for kind in SECTION_NAMES]
     entries.observe(counted, *per_kind).write.parquet(f"{folder}/entries")
     stored = spark.read.schema(entries.schema).parquet(filesystem.literal(f"{folder}/entries"))
-    counts, key = counted.get, [quoted(name) for name in changes.identity]
-    sections = {
-        MODIFIED: stored.where(F.col("change_type") == MODIFIED).orderBy(*key, changes.field_position()),
-        ADDED: sort_evenly(changes.added(), key),
-        REMOVED: sort_evenly(changes.removed(), key),
-    }
-
-    def write_section(kind: str) -> None:
-        section = f"{folder}/{filesystem.spellable(spark, SECTION_NAMES[kind])}"
-        if counts[kind]:
-            write_delimited(with_headers(sections[kind], DISPLAY_HEADERS), section)
-        else:
-            write_lines(spark, section, [[DISPLAY_HEADERS["notice"]], [EMPTY_NOTICES[kind]]])
-
-    side_by_side(spark, write_section, sections)
-    logger.info("%d rows added, %d rows removed, %d fields modified", counts[ADDED], counts[REMOVED], counts[MODIFIED])
+    counts, sections = counted.get, report_sections(changes, stored, ledger.headers)
+    filled = [kind for kind in sections if counts[kind]]
+    side_by_side(spark, lambda kind: write_delimited(sections[kind], section_folder(spark, folder, kind)), filled)
+    return counts
 
 
 def write_site_reports(sides: DataFrame, folder: str) -> DataFrame:
-    """Write every site its own three changelog sections into a new folder, and return the lines."""
+    """Write every site its own three changelog sections, unless the folder is there already; return the lines."""
     lines, section = site_reports(sides), ["source_site", "section_name"]
     headers = {name: header for name, header in DISPLAY_HEADERS.items() if name not in section}
-    with filesystem.published_when_done(sides.sparkSession, folder) as draft:
-        write_delimited(with_headers(lines.orderBy(*section, "line_no"), headers), draft, section)
+    report = under_display_names(lines.orderBy(*section, "line_no"), headers, DISPLAY_HEADERS)
+    filesystem.publish_once(sides.sparkSession, folder, lambda draft: write_delimited(report, draft, section))
     return lines
 
 

@@ -7,21 +7,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterbook.errors import SettingsError
 from meterbook.functions.names import short_site_name
 from meterbook.functions.times import run_stamp
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import DISPLAY_HEADERS, SUMMARY_COLUMNS
+from meterbook.operators.bounded import literal_frame
 from meterbook.operators.casting import blanks_to_null
 from meterbook.operators.joins import spread_join
 from meterbook.operators.projection import lenient_projection, require_columns
 from meterbook.operators.ranking import number_rows, sort_evenly
-from meterbook.operators.unions import union_all
 from meterbook.plans.ledgers import at_sites, exported_point_ledger
-from meterbook.plans.lookups import Tables
+from meterbook.plans.lookups import USUAL_MATCHING, Matching, Tables
 from meterbook.sources import filesystem
-from meterbook.sources.delimited import read_delimited, with_headers, write_delimited, write_lines
+from meterbook.sources.delimited import read_labelled, with_headers, write_delimited, write_lines
 from meterbook.sources.sections import section_folders, section_name
 from meterbook.sources.sites import SOURCE_ERRORS, Site, site_ids, without_failing_sites
 
@@ -69,6 +70,7 @@ def export_point_ledgers(
     warehouse: Warehouse,
     run_time: datetime,
     columns: ColumnSettings = ALL_COLUMNS,
+    matching: Matching = USUAL_MATCHING,
 ) -> PointExports:
     """Write each site's point ledger into that site's own folder.
 
@@ -78,7 +80,7 @@ def export_point_ledgers(
     names = _export_names(sites, run_time)
 
     def ledger_of(group: Sequence[Site]) -> DataFrame:
-        return columns.shape(exported_point_ledger(at_sites(tables, site_ids(group))), keep=["site_id"])
+        return columns.shape(exported_point_ledger(at_sites(tables, site_ids(group)), matching), keep=["site_id"])
 
     def write(group: Sequence[Site]) -> tuple[str, DataFrame]:
         folder, ledger = filesystem.temporary_folder(warehouse.spark, warehouse.root), ledger_of(group)
@@ -121,21 +123,17 @@ def _deliver(warehouse: Warehouse, files: str | None, name: str, header: Sequenc
 
 
 def _read_exports(warehouse: Warehouse, names: Mapping[Site, str], layout: DataFrame) -> DataFrame:
-    def tagged(rows: DataFrame, site_id: int, name: str) -> DataFrame:
-        site = F.lit(site_id).cast("bigint").alias("site_id")
-        return rows.select(site, F.lit(name).alias("export_name"), "*")
-
-    exports = [
-        tagged(read_delimited(warehouse.spark, [warehouse.path(name)], layout.columns), site.site_id, name)
-        for site, name in names.items()
-    ]
-    return union_all(exports or [tagged(layout, 0, "")])
+    spark, label_schema = warehouse.spark, "site_id bigint, export_name string"
+    if not names:
+        return literal_frame(spark, [], StructType([*StructType.fromDDL(label_schema), *layout.schema]))
+    labels = {warehouse.path(name): (site.site_id, name) for site, name in names.items()}
+    return read_labelled(spark, labels, label_schema, layout.columns)
 
 
 def export_ledger_report(
     snapshot: DataFrame, sites: DataFrame, folder: str, headers: Mapping[str, str] = REPORT_HEADERS
 ) -> DataFrame:
-    """Write a snapshot's summary into a new folder, in the order of the site list.
+    """Write a snapshot's summary in the order of the site list, unless the folder is there already.
 
     Args:
         headers: The report's columns in order, each with the header to show.
@@ -149,7 +147,7 @@ def export_ledger_report(
     )
     rows = spread_join(blanks_to_null(snapshot), ranks, ["source_site"], "left")
     order = [F.asc_nulls_last("_site_rank"), *REPORT_ORDER]
-    with filesystem.published_when_done(snapshot.sparkSession, folder) as draft:
-        write_delimited(with_headers(sort_evenly(rows, order).select(*headers), headers), draft)
+    report = with_headers(sort_evenly(rows, order).select(*headers), headers)
+    filesystem.publish_once(snapshot.sparkSession, folder, lambda draft: write_delimited(report, draft))
     index = number_rows(rows.select("_site_rank", *REPORT_ORDER), order, "line_no")
     return index.select("line_no", *REPORT_ORDER)

@@ -4,112 +4,147 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from fnmatch import fnmatchcase
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.times import parse_stamp, stamped_time
+from meterbook.functions.times import stamped_time
 from meterbook.jobs.warehouse import Warehouse
-from meterbook.layout import AUDIT_KEY, DISPLAY_HEADERS, SUMMARY_COLUMNS
+from meterbook.layout import AUDIT_KEY, COLUMN_NAMES, SUMMARY_COLUMNS
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.unions import union_all
 from meterbook.plans.archive import rows_at, snapshot_times
 from meterbook.schemas import ARCHIVE_SCHEMA
-from meterbook.session import side_by_side
 from meterbook.sources import filesystem
-from meterbook.sources.delimited import MALFORMED_RECORD, read_delimited, read_header, with_headers
+from meterbook.sources.delimited import MALFORMED_RECORD, read_headers, read_labelled, with_headers
 
 logger = logging.getLogger(__name__)
 
-_REPORT_FOLDER = "calc_ledger_([0-9]{14})"
-_COLUMN_NAMES = {header: name for name, header in DISPLAY_HEADERS.items()}
+# A backlog is imported and published in groups of this many reports, so a stop loses little.
+REPORTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
+class ReportFolder:
+    """Where ledger reports land, each a folder of comma-separated files with a name that ends in its time.
+
+    Attributes:
+        pattern: A glob for the names of the reports; all else in the folder is ignored.
+        done_marker: A file that a report gets last, such as ``_SUCCESS``. Reports without it are left for later.
+    """
+
+    path: str
+    pattern: str = "calc_ledger_*"
+    done_marker: str | None = None
+
+    def reports(self, spark: SparkSession) -> dict[datetime, str]:
+        """The matching reports whose names end in a real ``yyyyMMddHHmmss``; of several with one time, the first."""
+        found: dict[datetime, str] = {}
+        for name in filesystem.list_names(spark, self.path):
+            if fnmatchcase(name, filesystem.spellable(spark, self.pattern)):
+                if moment := (stamp := re.search(r"[0-9]{14}$", name)) and stamped_time(stamp[0]):
+                    found.setdefault(moment, f"{self.path}/{name}")
+                else:
+                    logger.warning("%s is skipped: its name ends in no valid time", name)
+        return dict(sorted(found.items()))
+
+    def is_complete(self, spark: SparkSession, report: str) -> bool:
+        """Whether a report has its marker, if one is asked for, and no Spark job is writing it."""
+        is_marked = not self.done_marker or filesystem.exists(spark, f"{report}/{self.done_marker}")
+        return is_marked and not filesystem.exists(spark, f"{report}/_temporary")
+
+
+@dataclass
 class ImportResult:
     """The snapshots that an import added, why it rejected folders, and its malformed records."""
 
-    imported: list[datetime]
-    rejected: dict[str, str]
+    imported: list[datetime] = field(default_factory=list)
+    rejected: dict[str, str] = field(default_factory=dict)
     malformed_records: int = 0
 
 
-def import_reports(folder: str, warehouse: Warehouse) -> ImportResult:
-    """Import the report folders ``calc_ledger_<yyyyMMddHHmmss>`` that are not in the store yet.
+def import_reports(folder: ReportFolder | str, warehouse: Warehouse) -> ImportResult:
+    """Import a folder's complete reports that are not in the store yet, oldest first.
 
-    Headers may be column names or display headers, in any order; a folder whose header lacks part
-    of the audit key is rejected. Every value stays text. Records with the wrong number of fields go
-    to the table ``quarantine/malformed_records``. Each ``source_site`` becomes a section.
+    Headers may be column names or display headers, in any order. A report is rejected, and no other with
+    it, if one of its files lacks part of the audit key or they differ in their headers. Every value stays
+    text. Records with the wrong number of fields go to the table ``quarantine/malformed_records``. Each
+    ``source_site`` becomes a section.
     """
-    spark, store = warehouse.spark, warehouse.snapshots("calc_ledger")
-    times = {}
-    for name in filesystem.list_names(spark, folder):
-        match = re.fullmatch(_REPORT_FOLDER, name)
-        if (moment := match and stamped_time(match[1])) and not store.is_published(moment):
-            times[f"{folder}/{name}"] = moment
-
-    by_header, rejected = _group_by_header(spark, list(times))
-    accepted = [moment for path, moment in times.items() if path not in rejected]
-    if not accepted:
-        return ImportResult([], rejected)
-
-    records, seen = _read_reports(spark, by_header), Observation()
+    inbox = ReportFolder(folder) if isinstance(folder, str) else folder
+    spark, published, result = warehouse.spark, set(warehouse.snapshots("calc_ledger").times()), ImportResult()
+    new = {
+        path: at for at, path in inbox.reports(spark).items() if at not in published and inbox.is_complete(spark, path)
+    }
+    for paths in batched(new, REPORTS_AT_ONCE):
+        by_header = defaultdict(dict)
+        for path, headers in read_headers(spark, paths).items():
+            if reason := _objection(headers):
+                logger.error("%s is rejected: %s", path, reason)
+                result.rejected[path] = reason
+            else:
+                by_header[headers.pop()][path] = new[path]
+        if accepted := [new[path] for path in paths if path not in result.rejected]:
+            records = union_all(_read_reports(spark, header, times) for header, times in by_header.items())
+            result.malformed_records += _publish_records(records, accepted, warehouse)
+            result.imported += accepted
+    return result
+
+
+def _objection(headers: set[tuple[str, ...]]) -> str | None:
+    """Why a report whose files have these headers cannot be imported."""
+    columns = [{COLUMN_NAMES.get(name, name) for name in header} for header in headers] or [set()]
+    if missing := [key for key in AUDIT_KEY if key not in set.intersection(*columns)]:
+        return f"its header lacks {', '.join(missing)}"
+    return "its files differ in their headers" if len(headers) > 1 else None
+
+
+def _read_reports(spark: SparkSession, header: Sequence[str], times: Mapping[str, datetime]) -> DataFrame:
+    """The records of reports with one header, in the summary's layout."""
+    labels = {path: [moment] for path, moment in times.items()}
+    named = with_headers(
+        read_labelled(spark, labels, "_report_ts timestamp_ntz", header, keep_malformed=True), COLUMN_NAMES
+    )
+    absent = dict.fromkeys(set(SUMMARY_COLUMNS) - set(named.columns), F.lit(None).cast("string"))
+    return named.withColumns(absent).select(
+        F.col("_report_ts").alias("snapshot_ts"), *SUMMARY_COLUMNS, MALFORMED_RECORD
+    )
+
+
+def _publish_records(records: DataFrame, times: Sequence[datetime], warehouse: Warehouse) -> int:
+    """Publish the sound records and quarantine the others, whose number is returned."""
+    store, seen = warehouse.snapshots("calc_ledger"), Observation()
     is_malformed = F.col(MALFORMED_RECORD).isNotNull()
     sound = records.observe(seen, F.count_if(is_malformed).alias("malformed")).where(~is_malformed)
-    drafts = store.write(sound.drop(MALFORMED_RECORD), accepted, "source_site")
+    drafts = store.write(sound.drop(MALFORMED_RECORD), times, "source_site")
     if malformed := seen.get["malformed"]:
         logger.warning("%d malformed records are quarantined", malformed)
-        quarantine = warehouse.table("quarantine/malformed_records", "snapshot_ts")
-        quarantine.replace(records.where(is_malformed), accepted)
+        warehouse.table("quarantine/malformed_records", "snapshot_ts").replace(records.where(is_malformed), times)
     for draft in drafts:
         store.commit(draft)
-    return ImportResult(accepted, rejected, malformed)
-
-
-def _group_by_header(
-    spark: SparkSession, folders: Sequence[str]
-) -> tuple[dict[tuple[str, ...], list[str]], dict[str, str]]:
-    """The usable folders by their header, and the reason for rejecting each of the others."""
-    by_header, rejected = defaultdict(list), {}
-    for path, header in zip(folders, side_by_side(spark, partial(read_header, spark), folders)):
-        names = {_COLUMN_NAMES.get(name, name) for name in header}
-        if missing := [key for key in AUDIT_KEY if key not in names]:
-            rejected[path] = f"its header lacks {', '.join(missing)}"
-            logger.error("%s is rejected: %s", path, rejected[path])
-        else:
-            by_header[tuple(header)].append(path)
-    return by_header, rejected
-
-
-def _read_reports(spark: SparkSession, by_header: Mapping[tuple[str, ...], Sequence[str]]) -> DataFrame:
-    """All records in the summary's layout; folders with the same header share one scan."""
-    stamp = F.regexp_extract("_metadata.file_path", f"/{_REPORT_FOLDER}/[^/]*$", 1)
-
-    def read(header: Sequence[str], folders: Sequence[str]) -> DataFrame:
-        raw = read_delimited(spark, folders, header, keep_malformed=True)
-        named = with_headers(raw.withColumn("snapshot_ts", parse_stamp(stamp)), _COLUMN_NAMES)
-        absent = dict.fromkeys(set(SUMMARY_COLUMNS) - set(named.columns), F.lit(None).cast("string"))
-        return named.withColumns(absent).select("snapshot_ts", *SUMMARY_COLUMNS, MALFORMED_RECORD)
-
-    return union_all(read(header, folders) for header, folders in by_header.items())
+    return malformed
 
 
 def import_archive(archive: DataFrame, warehouse: Warehouse) -> list[datetime]:
     """Publish the snapshots of an archive table that are not in the store yet, oldest first."""
     store = warehouse.snapshots("calc_ledger")
-    times = [moment for moment in snapshot_times(archive) if not store.is_published(moment)]
+    times = sorted({*snapshot_times(archive)} - {*store.times()})
     if times:
         for draft in store.write(rows_at(archive, *times), times, "source_site"):
             store.commit(draft)
     return times
 
 
-def read_archive(warehouse: Warehouse) -> DataFrame:
-    """All published calculation snapshots as one table, as the archive reports take it."""
+def read_archive(warehouse: Warehouse, *, with_thinned: bool = False) -> DataFrame:
+    """The published calculation snapshots as one table, as the archive reports take it.
+
+    Those reports would take a dropped section for a failed copy, so thinned snapshots must be asked for.
+    """
     store = warehouse.snapshots("calc_ledger")
-    if times := store.times():
+    if times := store.times() if with_thinned else store.whole_times():
         return store.read_history(times).drop("site_id")
     return literal_frame(warehouse.spark, [], ARCHIVE_SCHEMA)

@@ -15,7 +15,7 @@ from meterbook.operators.profile import row_counts
 from meterbook.operators.projection import ProjectionSpec
 from meterbook.plans.equipment import merge_deliveries
 from meterbook.plans.ledgers import CALC_LEDGER_SPEC, calc_ledger, point_ledger
-from meterbook.plans.lookups import Tables
+from meterbook.plans.lookups import USUAL_MATCHING, Matching, Tables
 from meterbook.session import side_by_side
 from meterbook.sources.jdbc import Database
 from meterbook.sources.sites import Site, site_ids
@@ -28,6 +28,7 @@ def build_calc_ledger(
     warehouse: Warehouse,
     sites: Sequence[Site] | None = None,
     spec: ProjectionSpec = CALC_LEDGER_SPEC,
+    matching: Matching = USUAL_MATCHING,
 ) -> DataFrame:
     """Replace the stored calculation ledger, log each site's row counts, and return it.
 
@@ -35,7 +36,7 @@ def build_calc_ledger(
         sites: The sites that ``tables`` hold, whose ledgers alone are replaced. By default the
             whole ledger is. Either way, a site without links is left with no rows.
     """
-    ledger = calc_ledger(tables, spec)
+    ledger = calc_ledger(tables, spec, matching)
     if len({name.lower() for name in ledger.columns}) != 1 + len(spec.columns):
         raise SchemaError(f"expected site_id and {len(spec.columns)} other columns: {ledger.columns}")
     store = warehouse.ledger("calc_ledger")
@@ -57,11 +58,11 @@ def _log_row_counts(tables: Tables, sites: Sequence[Site] | None) -> None:
 
 
 def build_point_ledger(
-    tables: Tables, warehouse: Warehouse, sites: Sequence[Site] | None = None
+    tables: Tables, warehouse: Warehouse, sites: Sequence[Site] | None = None, matching: Matching = USUAL_MATCHING
 ) -> DataFrame:
     """Replace the stored point ledger, of all sites or the given ones, and return it."""
     store = warehouse.ledger("point_ledger")
-    store.replace(point_ledger(tables), None if sites is None else site_ids(sites))
+    store.replace(point_ledger(tables, matching), None if sites is None else site_ids(sites))
     return store.read()
 
 

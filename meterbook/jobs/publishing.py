@@ -1,7 +1,7 @@
 """Publishing the ledgers of all sites as timestamped snapshots."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,11 @@ logger = logging.getLogger(__name__)
 
 
 def publish_calc_snapshot(
-    ledger_of: Callable[[Sequence[Site]], DataFrame], sites: Sequence[Site], warehouse: Warehouse, run_time: datetime
+    ledger_of: Callable[[Sequence[Site]], DataFrame],
+    sites: Sequence[Site],
+    warehouse: Warehouse,
+    run_time: datetime,
+    stale: Collection[Site] = (),
 ) -> Manifest:
     """Publish the sites' calculation ledgers, with a section per site id.
 
@@ -27,11 +31,15 @@ def publish_calc_snapshot(
 
     Args:
         ledger_of: Gives the ledger rows of any group of the sites, stored or freshly joined.
+        stale: Sites that could not be read for this run, so that their rows come from an earlier copy.
+            They are recorded as unreadable too, and in the note ``stale_sites``.
     """
 
     def publish(group: Sequence[Site]) -> Manifest:
         rows = with_source_site(ledger_of(group), site_frame(warehouse.spark, group))
-        notes = {"unreadable_sites": [site.site_name for site in sites if site not in group]}
+        notes = {"unreadable_sites": [site.site_name for site in sites if site not in group or site in stale]}
+        if stale:
+            notes["stale_sites"] = [site.site_name for site in group if site in stale]
         return warehouse.snapshots("calc_ledger").publish(rows, run_time, "site_id", site_ids(group), notes)
 
     manifest, _ = without_failing_sites(sites, publish, lambda site: [ledger_of([site])])

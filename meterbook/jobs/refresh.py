@@ -25,10 +25,10 @@ from meterbook.operators.profile import row_counts
 from meterbook.operators.projection import ProjectionSpec
 from meterbook.plans.archive import rows_at, snapshot_times
 from meterbook.plans.ledgers import CALC_LEDGER_SPEC, POINT_LEDGER_INPUTS
-from meterbook.plans.lookups import Tables
+from meterbook.plans.lookups import USUAL_MATCHING, Matching, Tables
 from meterbook.sources import filesystem
 from meterbook.sources.sections import section_name
-from meterbook.sources.sites import Site, SiteSource, TableSource, site_ids
+from meterbook.sources.sites import Site, SiteSource, TableSource, require_every_site, site_ids
 
 logger = logging.getLogger(__name__)
 
@@ -58,6 +58,9 @@ class Refresh:
     A finished stage leaves a receipt under ``runs/<stamp>``. Running again with the same run time
     skips those stages, and the receipts pin the staged versions, so all ledgers of a run come from
     one copy of the sources even across a restart.
+
+    A site that cannot be read is built from its earlier copy, and is named in the snapshot's manifest and
+    in the changelog. If it has no earlier copy, the first stage fails, and a restart tries it again.
     """
 
     sources: Sources
@@ -65,6 +68,7 @@ class Refresh:
     run_time: datetime
     spec: ProjectionSpec = CALC_LEDGER_SPEC
     export_columns: ColumnSettings = ALL_COLUMNS
+    matching: Matching = USUAL_MATCHING
 
     def run(self) -> DataFrame:
         """Run the stages that are not done yet, stopping with ``StageError`` at a failed one.
@@ -101,7 +105,8 @@ class Refresh:
         """
         warehouse, today = self.warehouse, self.run_time
         self.run()
-        if not warehouse.snapshots("calc_ledger").manifest(today).row_count:
+        manifest = warehouse.snapshots("calc_ledger").manifest(today)
+        if not manifest.row_count:
             raise NotFoundError(f"the snapshot of {today} has no rows")
         if archive is None:
             return audit_snapshot(warehouse, today, audit, snapshot=today)
@@ -109,7 +114,7 @@ class Refresh:
         if baseline is None:
             raise NotFoundError(f"the archive has no snapshot before {today}")
         old, new = rows_at(archive, baseline).drop("snapshot_ts"), calc_summary(warehouse, today)
-        return publish_changelog(lambda: compare(old, new, audit.rules), warehouse, today)
+        return publish_changelog(lambda: compare(old, new, audit.rules), warehouse, today, compared=[manifest])
 
     def _run_stage(self, number: int, name: str, stage: Callable[[], _Outcome]) -> None:
         logger.info("stage %d (%s) starts", number, name)
@@ -130,25 +135,28 @@ class Refresh:
     def _receipt(self, number: int) -> dict:
         return filesystem.read_json(self.warehouse.spark, self._receipt_file(number))
 
-    def _staged_sites(self) -> list[Site]:
-        """The sites that have a staged copy, from this run or, if they failed, an earlier one."""
-        staged = set(self._receipt(1)["staged_sites"])
-        return [site for site in self.sources.sites if section_name(site.site_id) in staged]
+    def _stale_sites(self) -> list[Site]:
+        """The sites that failed in this run, and whose staged copy is an earlier one."""
+        failed = self._receipt(1)["failed_sites"]
+        return [site for site in self.sources.sites if site.site_id in failed]
 
-    def _staged(self, names: Sequence[str], sites: Sequence[Site]) -> dict[str, DataFrame]:
+    def _staged(self, names: Sequence[str]) -> dict[str, DataFrame]:
         versions = self._receipt(1)["versions"]
-        return {name: self.warehouse.staged(name).read(site_ids(sites), versions[name]) for name in names}
+        return {name: self.warehouse.staged(name).read(site_ids(self.sources.sites), versions[name]) for name in names}
 
     def _stage_sites(self) -> _Outcome:
         sites = self.sources.sites
         failures = sync_staging(self.sources.site_tables, sites, self.warehouse)
         tables = {name: self.warehouse.staged(name) for name in SITE_TABLES}
+        staged = set.intersection(*[set(table.sections()) for table in tables.values()])
+        require_every_site(
+            {site: error for site, error in failures.items() if section_name(site.site_id) not in staged}
+        )
         facts = {
             "versions": {name: table.version_number() for name, table in tables.items()},
-            "staged_sites": sorted(set.intersection(*[set(table.sections()) for table in tables.values()])),
             "failed_sites": site_ids(list(failures)),
         }
-        return _Outcome({name: table.read_stored(site_ids(sites)) for name, table in tables.items()}, facts)
+        return _Outcome({name: table.read() for name, table in tables.items()}, facts)
 
     def _copy_dictionaries(self) -> _Outcome:
         sync_dictionaries(self.sources.shared_tables, self.warehouse, self.sources.dictionaries)
@@ -160,21 +168,23 @@ class Refresh:
         return _Outcome({name: tables[name].read().drop("site_id") for name in versions}, {"versions": versions})
 
     def _build_calc_ledger(self) -> _Outcome:
-        sites, versions = self._staged_sites(), self._receipt(2)["versions"]
-        tables = self._staged(SITE_TABLES, sites)
+        sites, versions = self.sources.sites, self._receipt(2)["versions"]
+        tables = self._staged(SITE_TABLES)
         for entry in self.sources.dictionaries:
             if entry.name in LOOKUP_DICTIONARIES:
                 stored = self.warehouse.dictionary(entry.name).read(version=versions[entry.name])
                 tables[entry.name] = entry.with_source_names(stored)
-        build_calc_ledger(tables, self.warehouse, sites, self.spec)
+        build_calc_ledger(tables, self.warehouse, sites, self.spec, self.matching)
         ledger = self.warehouse.ledger("calc_ledger")
+        ledger.keep_only(site_ids(sites))
         return _Outcome({"calc_ledger": ledger.read(site_ids(sites))}, {"version": ledger.version_number()})
 
     def _build_and_export_point_ledger(self) -> _Outcome:
-        sites = self._staged_sites()
-        tables = self._staged(POINT_LEDGER_INPUTS, sites)
-        build_point_ledger(tables, self.warehouse, sites)
-        exports = export_point_ledgers(tables, sites, self.warehouse, self.run_time, self.export_columns)
+        sites = self.sources.sites
+        tables = self._staged(POINT_LEDGER_INPUTS)
+        build_point_ledger(tables, self.warehouse, sites, self.matching)
+        self.warehouse.ledger("point_ledger").keep_only(site_ids(sites))
+        exports = export_point_ledgers(tables, sites, self.warehouse, self.run_time, self.export_columns, self.matching)
         summary = publish_point_snapshot(exports, self.warehouse, self.run_time)
         outputs = {
             "point_ledger": self.warehouse.ledger("point_ledger").read(site_ids(sites)),
@@ -188,10 +198,10 @@ class Refresh:
         def stored_ledger(sites: Sequence[Site]) -> DataFrame:
             return self.warehouse.ledger("calc_ledger").read(site_ids(sites), self._receipt(3)["version"])
 
-        publish_calc_snapshot(stored_ledger, self.sources.sites, self.warehouse, self.run_time)
+        publish_calc_snapshot(stored_ledger, self.sources.sites, self.warehouse, self.run_time, self._stale_sites())
         summary = self.warehouse.snapshots("calc_ledger").read(self.run_time)
         return _Outcome({"calc_snapshot_publish": summary})
 
     def _build_equipment_master(self) -> _Outcome:
-        staged = self._staged(["equipment"], self.sources.sites)
+        staged = self._staged(["equipment"])
         return _Outcome({"equipment_master": build_equipment_master(staged.values(), self.warehouse)})

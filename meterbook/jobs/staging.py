@@ -28,9 +28,10 @@ def staged_form(rows: DataFrame) -> DataFrame:
 def sync_staging(
     source: SiteSource, sites: Sequence[Site], warehouse: Warehouse, tables: Sequence[str] = SITE_TABLES
 ) -> dict[Site, Exception]:
-    """Replace the staged copy of the given sites, with one write per table.
+    """Bring the staged tables into line with the registered ``sites``, with one write per table.
 
     A site that cannot be read keeps its earlier copy of every table, never a mix of old and new.
+    A site that is no longer registered loses its copy.
 
     Returns:
         The sites that failed, each with its error.
@@ -53,6 +54,7 @@ def sync_staging(
     copied = site_ids([site for site in sites if site not in failures])
     for table, written in zip(tables, versions):
         warehouse.staged(table).commit(written, copied)
+        warehouse.staged(table).keep_only(site_ids(sites))
     return failures
 
 

@@ -108,6 +108,10 @@ REMOVED = "删除"
 SECTION_NAMES = {MODIFIED: "修改明细", ADDED: "新增记录", REMOVED: "删除记录"}
 EMPTY_NOTICES = {MODIFIED: "本次无修改记录", ADDED: "本次无新增记录", REMOVED: "本次无删除记录"}
 
+# What a changelog says of a site that could not be read: its earlier rows were used, or it has none.
+STALE_SITE_NOTICE = "读取失败，沿用此前的数据"
+MISSING_SITE_NOTICE = "读取失败，没有数据"
+
 # The headers that reports show in place of column names.
 DISPLAY_HEADERS = {
     **{name: header for name, _, header in CALC_LEDGER_LAYOUT},
@@ -118,3 +122,16 @@ DISPLAY_HEADERS = {
     "new_value": "新值",
     "notice": "提示",
 }
+COLUMN_NAMES = {header: name for name, header in DISPLAY_HEADERS.items()}
+
+# The same for the point ledger, which has some columns of its own.
+POINT_HEADERS = {
+    **DISPLAY_HEADERS,
+    "site_name": "数据来源",
+    "point_id": "采集点ID",
+    "tag_desc": "采集点描述",
+    "ori_tag_name": "原始点位名称",
+    "business_attribute": "业务属性",
+    "device_id": "数据源ID",
+    "source_device_name": "数据源名称",
+}

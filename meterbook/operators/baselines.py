@@ -7,51 +7,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.times import seconds_apart
+from meterbook.operators.joins import spread_join
+from meterbook.operators.ranking import number_rows
 
 # The time of day at which the daily run is scheduled.
 DAILY_RUN = time(8, 40)
 
 
-def baseline_among(
-    moment: datetime, candidates: Iterable[datetime], daily_run: time = DAILY_RUN
-) -> datetime | None:
-    """The candidate nearest the scheduled run on the day before ``moment``, if there is any.
+def baseline_for(moment: datetime, known: Iterable[datetime], daily_run: time = DAILY_RUN) -> datetime | None:
+    """Of the known times before ``moment``, the one nearest the scheduled run on the day before, if any.
 
     It may lie on either side of that run and however far from it; a tie goes to the later time.
     """
     target = datetime.combine(moment.date() - timedelta(days=1), daily_run)
-    return min(sorted(candidates, reverse=True), key=lambda other: abs(other - target), default=None)
+    earlier = sorted((other for other in known if other < moment), reverse=True)
+    return min(earlier, key=lambda other: abs(other - target), default=None)
 
 
-def baseline_for(moment: datetime, known: Iterable[datetime], daily_run: time = DAILY_RUN) -> datetime | None:
-    """:func:`baseline_among` the known times that are before ``moment``."""
-    return baseline_among(moment, [other for other in known if other < moment], daily_run)
+def scheduled_run(day: Column, daily_run: time = DAILY_RUN) -> Column:
+    """The time of a date's scheduled run."""
+    return day.cast("timestamp_ntz") + F.lit(datetime.combine(datetime.min, daily_run) - datetime.min)
 
 
 def baseline_target(moment: Column, daily_run: time = DAILY_RUN) -> Column:
     """The scheduled run on the calendar day before ``moment``."""
-    since_midnight = datetime.combine(datetime.min, daily_run) - datetime.min
-    return F.date_sub(moment.cast("date"), 1).cast("timestamp_ntz") + F.lit(since_midnight)
+    return scheduled_run(F.date_sub(moment.cast("date"), 1), daily_run)
+
+
+def _neighbours_of_runs(catalog: DataFrame, daily_run: time) -> DataFrame:
+    """For each ledger and scheduled run ``_at``, the file just ``_before`` it and the one at or ``_after`` it."""
+    firsts = catalog.groupBy("ledger", "snapshot_ts").agg(F.min(F.struct("snapshot_ts", "file_name")).alias("_after"))
+    numbered = number_rows(firsts, ["snapshot_ts"], "_number", by=["ledger"]).drop("snapshot_ts")
+    earlier = numbered.selectExpr("ledger", "_number + 1 AS _number", "_after AS _before")
+    first_day = F.expr("nvl(date(_before.snapshot_ts), date_sub(date(_after.snapshot_ts), 1))")
+    return (
+        numbered.join(earlier, ["ledger", "_number"], "left")
+        .withColumn(
+            "_days", F.explode(F.sequence(F.lit(0), F.date_diff(F.expr("date(_after.snapshot_ts)"), first_day)))
+        )
+        .withColumn("_at", scheduled_run(F.date_add(first_day, "_days"), daily_run))
+        .where("_at <= _after.snapshot_ts AND (_before IS NULL OR _at > _before.snapshot_ts)")
+        .select("ledger", "_at", "_before", "_after")
+    )
 
 
 def with_baselines(catalog: DataFrame, daily_run: time = DAILY_RUN) -> DataFrame:
     """Choose the baseline of every file in a catalog of (file_name, ledger, snapshot_ts).
 
-    This is :func:`baseline_for` as an as-of join. Targets are sorted in among the files, so each
-    only looks at its two neighbours. Of files with one time, those with a greater name count as
-    older. Adds ``target_ts``, ``baseline_file``, ``baseline_ts`` and ``distance_seconds``.
+    This is :func:`baseline_for` as an as-of join. Each gap between two files lists the scheduled runs in
+    it, so a target finds its two neighbours by an equi-join. Of files with one time, those with a greater
+    name count as older. Adds ``target_ts``, ``baseline_file``, ``baseline_ts`` and ``distance_seconds``.
     """
-    file = F.struct("snapshot_ts", "file_name")
-    same_time = Window.partitionBy("ledger", "snapshot_ts").orderBy("file_name")
-    targets = catalog.withColumns(
-        {"_at": baseline_target(F.col("snapshot_ts"), daily_run), "_twin": F.lead(file).over(same_time)}
+    twin = F.lead(F.struct("snapshot_ts", "file_name")).over(
+        Window.partitionBy("ledger", "snapshot_ts").orderBy("file_name")
     )
-    offers = catalog.groupBy("ledger", F.col("snapshot_ts").alias("_at")).agg(
-        F.min(file).alias("_offer")
-    )
-
-    def nearest(direction: Column) -> Column:
-        return F.last("_offer", ignorenulls=True).over(Window.partitionBy("ledger").orderBy(direction))
+    targets = catalog.withColumns({"_at": baseline_target(F.col("snapshot_ts"), daily_run), "_twin": twin})
 
     def distance(candidate: str) -> Column:
         return seconds_apart(F.col(f"{candidate}.snapshot_ts"), F.col("_at"))
@@ -59,9 +69,7 @@ def with_baselines(catalog: DataFrame, daily_run: time = DAILY_RUN) -> DataFrame
     is_older = F.col("_after.snapshot_ts") < F.col("snapshot_ts")
     before_wins = F.col("_after").isNull() | (distance("_before") < distance("_after"))
     return (
-        targets.unionByName(offers, allowMissingColumns=True)
-        .withColumns({"_before": nearest(F.asc("_at")), "_after": nearest(F.desc("_at"))})
-        .where(F.col("_offer").isNull())
+        spread_join(targets, _neighbours_of_runs(catalog, daily_run), ["ledger", "_at"], "left")
         .withColumn("_after", F.when(is_older, F.col("_after")).otherwise(F.col("_twin")))
         .withColumn("_baseline", F.when(before_wins, F.col("_before")).otherwise(F.col("_after")))
         .select(

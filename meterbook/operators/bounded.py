@@ -13,8 +13,9 @@ MAX_LIST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 
-def collect_short_list(frame: DataFrame, what: str, limit: int = MAX_LIST_ROWS) -> list[Row]:
+def collect_short_list(frame: DataFrame, what: str, limit: int | None = None) -> list[Row]:
     """All rows of a list such as the sites or the snapshot times; an error if it is not short."""
+    limit = limit or MAX_LIST_ROWS
     rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise TooManyRowsError(f"expected at most {limit} {what}")

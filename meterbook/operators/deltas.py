@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.changes import row_digest, sides_agree
 from meterbook.functions.names import quoted
 from meterbook.functions.times import time_literal
+from meterbook.operators.bounded import collect_short_list
 from meterbook.operators.unions import union_all
 from meterbook.session import shuffle_partitions
 
@@ -81,6 +82,13 @@ def rebuild(deltas: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def snapshot_digests(history: DataFrame) -> dict[datetime, str]:
+    """Each snapshot's row count and the sum of its rows' digests, oldest first: a way to notice that it changed."""
+    digest = row_digest(history.drop("snapshot_ts").columns).cast("decimal(28, 0)")
+    described = history.groupBy("snapshot_ts").agg(F.concat_ws(":", F.count("*"), F.sum(digest)))
+    return dict(sorted(collect_short_list(described, "snapshots")))
+
+
 def hold_same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables have the same rows equally often, going by their digests. Nothing is shuffled."""
     digest = row_digest(left.columns).alias("digest")

@@ -97,10 +97,13 @@ def fill_null_keys(frame: DataFrame, keys: Sequence[str], filler: str) -> DataFr
 def rows_without_match(rows: DataFrame, other: DataFrame, rules: DiffRules) -> DataFrame:
     """The rows whose key ``other`` lacks, keys first and repeats kept.
 
-    These are the added rows of (new, old) and the removed rows of (old, new).
+    These are the added rows of (new, old) and the removed rows of (old, new). The one-sided keys are
+    found first, so of the wide rows little more than theirs is shuffled.
     """
-    other_keys = select_once(rules.normalize_keys(other), rules.keys).distinct()
-    unmatched = spread_join(rules.normalize_keys(rows), other_keys, rules.keys, "left_anti", nulls_match=True)
+    ours, theirs = (select_once(rules.normalize_keys(side), rules.keys).distinct() for side in (rows, other))
+    keys = materialize(spread_join(ours, theirs, rules.keys, "left_anti", nulls_match=True))
+    likely = drop_most_unmatched(rules.normalize_keys(rows), keys, rules.keys, keys.count())
+    unmatched = spread_join(likely, keys, rules.keys, "left_semi", nulls_match=True)
     return rules.normalize_values(select_once(unmatched, [*rules.keys, *rows.columns]))
 
 

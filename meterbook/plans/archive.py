@@ -10,7 +10,7 @@ from datetime import datetime, time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.times import time_literal
+from meterbook.functions.times import is_one_of, time_literal
 from meterbook.operators.baselines import DAILY_RUN, baseline_for
 from meterbook.operators.bounded import broadcast_if_small, distinct_values
 from meterbook.operators.casting import blanks_to_null
@@ -30,7 +30,7 @@ def snapshot_times(archive: DataFrame) -> list[datetime]:
 
 def rows_at(archive: DataFrame, *times: datetime) -> DataFrame:
     """The rows of the given snapshots."""
-    return archive.where(F.col("snapshot_ts").isin([time_literal(moment) for moment in times]))
+    return archive.where(is_one_of(times))
 
 
 def latest_snapshot(archive: DataFrame) -> DataFrame:

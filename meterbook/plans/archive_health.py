@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.literals import literal_array
 from meterbook.functions.names import quoted
 from meterbook.layout import AUDIT_KEY
+from meterbook.operators.bounded import literal_frame
 from meterbook.operators.casting import blanks_to_null
 from meterbook.operators.profile import frequent_values
 from meterbook.operators.ranking import top_rows
@@ -80,7 +81,7 @@ def key_overlap(archive: DataFrame) -> DataFrame:
     sign = "if(array_contains(seen, old) = array_contains(seen, new), 1, -1)"
     products = patterns.withColumn("old", steps).withColumn("new", steps).selectExpr("old", "new", f"{sign} * count")
     every_number = F.explode(literal_array(range(1, len(times) + 1), "bigint"))
-    grid = archive.sparkSession.range(1).select(every_number.alias("old")).withColumn("new", every_number)
+    grid = archive.sparkSession.range(1, len(times) + 1).toDF("old").withColumn("new", every_number)
 
     def time_of(number: str) -> Column:
         return F.try_element_at(timeline, F.col(number).cast("int")).alias(f"{number}_ts")
@@ -136,7 +137,7 @@ def approx_asset_counts(archive: DataFrame) -> DataFrame:
         is_whole = F.expr(" AND ".join(f"{name} != ''" for name in key))
         return F.hll_sketch_agg(F.when(is_whole, F.xxhash64(*key)), _SKETCH_BITS)
 
-    return (
+    counts = (
         archive.groupBy("snapshot_ts", "source_site")
         .agg(F.count("*").alias("rows"), *[sketch(key).alias(name) for name, key in assets.items()])
         .cube("snapshot_ts", "source_site")
@@ -145,6 +146,10 @@ def approx_asset_counts(archive: DataFrame) -> DataFrame:
             *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in assets],
         )
     )
+    if archive.isEmpty():
+        # A cube over no rows has no total.
+        return literal_frame(archive.sparkSession, [(None, None, 0, 0, 0, 0)], counts.schema)
+    return counts
 
 
 def approx_rule_size_quantiles(archive: DataFrame, percents: Sequence[int] = (25, 50, 90, 99)) -> DataFrame:

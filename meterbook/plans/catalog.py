@@ -3,37 +3,39 @@
 from collections.abc import Sequence
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.errors import NotFoundError
-from meterbook.functions.times import time_in_name
-from meterbook.operators.baselines import DAILY_RUN, baseline_among, with_baselines
-from meterbook.operators.bounded import collect_short_list
+from meterbook.functions.times import seconds_apart, time_in_name, time_literal
+from meterbook.operators.baselines import DAILY_RUN, baseline_target, with_baselines
+from meterbook.operators.ranking import number_rows
 
 LEDGERS = ("calc_ledger", "point_ledger")
 
 
-def snapshot_catalog(
-    listing: DataFrame, ledgers: Sequence[str] = LEDGERS, extension: str = ".xlsx"
-) -> DataFrame:
-    """The ledger files of a listing as (file_name, ledger, snapshot_ts, usable, recency).
+def ledger_files(listing: DataFrame, ledgers: Sequence[str] = LEDGERS, extension: str = ".xlsx") -> DataFrame:
+    """The ledger files of a listing as (file_name, ledger, snapshot_ts, usable).
 
-    A file is usable if its name ends in a real time. ``recency`` numbers each ledger's usable files
-    from the newest. A listing has one row per export, so it stays short however large ledgers get.
+    A file is usable if its name ends in a real time.
     """
     name = F.col("file_name")
     ledger = F.coalesce(*[F.when(name.startswith(f"{ledger}_"), ledger) for ledger in ledgers])
-    newest_first = Window.partitionBy("ledger").orderBy(F.desc_nulls_last("snapshot_ts"), name)
     return (
         listing.where(name.endswith(extension))
         .select(name, ledger.alias("ledger"), time_in_name(name, extension).alias("snapshot_ts"))
         .dropna(subset="ledger")
         .withColumn("usable", F.col("snapshot_ts").isNotNull())
-        .withColumn("recency", F.when(F.col("usable"), F.row_number().over(newest_first)))
     )
 
 
+def snapshot_catalog(listing: DataFrame, ledgers: Sequence[str] = LEDGERS, extension: str = ".xlsx") -> DataFrame:
+    """The :func:`ledger_files` with ``recency``, which numbers each ledger's usable files from the newest."""
+    newest_first = [F.desc_nulls_last("snapshot_ts"), "file_name"]
+    numbered = number_rows(ledger_files(listing, ledgers, extension), newest_first, "recency", by=["ledger"])
+    return numbered.withColumn("recency", F.when(F.col("usable"), F.col("recency").cast("int")))
+
+
 def snapshot_baselines(catalog: DataFrame, daily_run: time = DAILY_RUN) -> DataFrame:
     """Each usable file of a catalog with the file that it is audited against."""
     usable = catalog.where("usable").select(
@@ -42,10 +44,12 @@ def snapshot_baselines(catalog: DataFrame, daily_run: time = DAILY_RUN) -> DataF
     return with_baselines(usable, daily_run)
 
 
-def newest_pair(catalog: DataFrame, ledger: str, daily_run: time = DAILY_RUN) -> tuple[datetime, datetime]:
+def newest_pair(files: DataFrame, ledger: str, daily_run: time = DAILY_RUN) -> tuple[datetime, datetime]:
     """The times of a ledger's newest file and of its baseline, as (old, new)."""
-    files = catalog.where(F.col("usable") & (F.col("ledger") == ledger)).select("snapshot_ts")
-    times = sorted(row.snapshot_ts for row in collect_short_list(files, f"{ledger} files"))
-    if len(times) < 2:
+    moment = F.col("snapshot_ts")
+    times = files.where(F.col("usable") & (F.col("ledger") == ledger)).select(moment)
+    newest = [row.snapshot_ts for row in times.orderBy(moment.desc()).take(2)]
+    if len(newest) < 2:
         raise NotFoundError(f"there are fewer than two usable {ledger} files")
-    return baseline_among(times[-1], times[:-1], daily_run), times[-1]
+    distance = seconds_apart(moment, baseline_target(time_literal(newest[0]), daily_run))
+    return times.where(moment <= time_literal(newest[1])).orderBy(distance, moment.desc()).first()[0], newest[0]

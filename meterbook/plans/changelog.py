@@ -1,14 +1,18 @@
 """The audit of the calculation ledger: what was added, removed and modified, by whom and when."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.literals import literal_map
-from meterbook.layout import ADDED, AUDIT_KEY, EMPTY_NOTICES, MODIFIED, REMOVED, SECTION_NAMES, UNKNOWN
-from meterbook.operators.bounded import literal_frame
+from meterbook.layout import (
+    ADDED, AUDIT_KEY, DISPLAY_HEADERS, EMPTY_NOTICES, MODIFIED, POINT_HEADERS, REMOVED, SECTION_NAMES, UNKNOWN
+)
+from meterbook.operators.bounded import distinct_values, literal_frame
 from meterbook.operators.diff import IS_NEW, Changes, DiffRules, RepeatedKeys, compare_sides, compare_versions
 from meterbook.operators.projection import select_once
 from meterbook.operators.ranking import number_rows
@@ -34,30 +38,51 @@ SERVICE_RULES = DiffRules(
     repeated_keys=RepeatedKeys.SET_ASIDE,
 )
 
-ENTRY_COLUMNS = ("change_type", "field", "old_value", "new_value", "updater", "update_time")
+# Point ledger rows tell neither who changed them nor when.
+POINT_RULES = replace(AUDIT_RULES, keys=("site_name", "point_id"), carry=())
+
+
+class AuditedLedger(NamedTuple):
+    """What a ledger's files are called, how its rows are compared and how its columns are shown."""
+
+    name: str
+    rules: DiffRules
+    headers: Mapping[str, str]
+
+
+CALC_LEDGER = AuditedLedger("calc_ledger", AUDIT_RULES, DISPLAY_HEADERS)
+POINT_LEDGER = AuditedLedger("point_ledger", POINT_RULES, POINT_HEADERS)
+
+
+def entry_columns(rules: DiffRules) -> list[str]:
+    """What follows the key in a changelog entry."""
+    attribution = [name for name in ("updater", "update_time") if name in rules.carry]
+    return ["change_type", "field", "old_value", "new_value", *attribution]
 
 
 def changelog_entries(changes: Changes) -> DataFrame:
     """A comparison as one list: a row per added row, removed row and modified field."""
-    wanted = [*changes.identity, *ENTRY_COLUMNS]
+    wanted = [*changes.identity, *entry_columns(changes.rules)]
     parts = {MODIFIED: changes.modified(), ADDED: changes.added(), REMOVED: changes.removed()}
     narrowed = {kind: select_once(part, sorted({*wanted} & {*part.columns})) for kind, part in parts.items()}
     return select_once(union_tagged(narrowed, "change_type"), wanted)
 
 
-def no_entries(spark: SparkSession) -> DataFrame:
+def no_entries(spark: SparkSession, rules: DiffRules = AUDIT_RULES) -> DataFrame:
     """An empty changelog, for when there is nothing to compare."""
-    return literal_frame(spark, [], text_schema([*AUDIT_KEY, *ENTRY_COLUMNS]))
+    return literal_frame(spark, [], text_schema([*rules.keys, *entry_columns(rules)]))
 
 
 def change_history(archive: DataFrame, snapshots: Sequence[datetime] | None = None) -> DataFrame:
     """The changelog entries of every site between each of its snapshots and its previous one.
 
     A snapshot that lacks a site is bridged, not read as a mass deletion. Given ``snapshots``, only
-    those are audited.
+    those are audited, and whole rows are read only from them and their predecessors.
     """
     pairs = site_calendar(archive).drop("next_ts").dropna(subset="previous_ts")
-    pairs = pairs if snapshots is None else rows_at(pairs, *snapshots)
+    if snapshots is not None:
+        pairs = materialize(rows_at(pairs, *snapshots))
+        archive = rows_at(archive, *snapshots, *distinct_values(pairs, "previous_ts"))
     return changelog_entries(compare_versions(archive, pairs, AUDIT_RULES, "snapshot_ts", "previous_ts"))
 
 

@@ -19,7 +19,7 @@ from meterbook.layout import (
 from meterbook.operators.casting import stringify
 from meterbook.operators.joins import spread_join
 from meterbook.operators.projection import ProjectionSpec, require_columns
-from meterbook.plans.lookups import Lookups, Tables
+from meterbook.plans.lookups import USUAL_MATCHING, Lookups, Matching, Tables
 
 CALC_LEDGER_INPUTS = (*SITE_TABLES, *LOOKUP_DICTIONARIES)
 POINT_LEDGER_INPUTS = ("points", "equipment", "data_sources")
@@ -40,13 +40,15 @@ def at_sites(tables: Tables, site_ids: Sequence[int]) -> Tables:
     return {name: rows.where(is_wanted) if name in SITE_TABLES else rows for name, rows in tables.items()}
 
 
-def calc_ledger(tables: Tables, spec: ProjectionSpec = CALC_LEDGER_SPEC) -> DataFrame:
+def calc_ledger(
+    tables: Tables, spec: ProjectionSpec = CALC_LEDGER_SPEC, matching: Matching = USUAL_MATCHING
+) -> DataFrame:
     """One row per rule-point link and service: ``site_id`` and the spec's columns as text.
 
     Both sides are completed first, so the links take part in only two joins, and the rule side,
     which multiplies them, comes last. The links may be a stream.
     """
-    lookups = Lookups(tables)
+    lookups = Lookups(tables, matching)
     with_points = lookups.by_id(lookups.table("rule_points"), lookups.point_side(), "rule_points.tag_id", "points.id")
     joined = lookups.by_id(with_points, lookups.rule_side(), "rule_points.aggregation_relation_id", "rules.id")
     return stringify(spec.project(joined, leading=["rule_points.site_id"]), keep=["site_id"])
@@ -58,24 +60,24 @@ def with_source_site(ledger: DataFrame, sites: DataFrame) -> DataFrame:
     return spread_join(ledger, names, ["site_id"])
 
 
-def point_ledger(tables: Tables) -> DataFrame:
+def point_ledger(tables: Tables, matching: Matching = USUAL_MATCHING) -> DataFrame:
     """The stored point ledger, where ``device_id`` is the id of the equipment that was found."""
     return _point_columns(
         tables,
-        Lookups(tables).located_points(),
+        Lookups(tables, matching).located_points(),
         device_id="equipment.id",
         source_columns=["data_sources.id AS source_id"],
     )
 
 
-def exported_point_ledger(tables: Tables) -> DataFrame:
+def exported_point_ledger(tables: Tables, matching: Matching = USUAL_MATCHING) -> DataFrame:
     """The point ledger as sites receive it.
 
     Here ``device_id`` is the point's own key of its data source, and a null key finds a null id.
     """
     return _point_columns(
         tables,
-        Lookups(tables).located_points(nulls_match=True),
+        Lookups(tables, matching).located_points(nulls_match=True),
         device_id="points.device_id",
         source_columns=[],
     )

@@ -1,12 +1,15 @@
 """How the site tables and the dictionaries join up."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.errors import SettingsError
+from meterbook.functions.text import loose, plain
+from meterbook.layout import LOOKUP_DICTIONARIES
 from meterbook.operators.joins import crowded_keys, name_lookup, salted_left_join, spread_join
 from meterbook.operators.projection import require_columns
 from meterbook.operators.unions import union_all
@@ -27,6 +30,36 @@ _JOIN_COLUMNS = {
 }
 
 _FOUND_BY_ID = ("points", "rules", "interfaces", "equipment", "data_sources")
+LOOKUPS = (*_FOUND_BY_ID, "services", *LOOKUP_DICTIONARIES)
+
+_FORMS = {"exact": F.col, "plain": plain, "loose": loose}
+
+_spread_left_join = partial(spread_join, how="left")
+
+
+@dataclass(frozen=True)
+class Matching:
+    """How strictly each lookup compares its keys. Spaces and leading zeros always count.
+
+    Attributes:
+        modes: By the name of the table that is looked up: ``exact``, ``plain`` to ignore case and accents,
+            or ``loose`` to ignore character width as well. Unless told, ids are exact and names plain.
+    """
+
+    modes: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if wrong := [
+            f"{name}: {mode}" for name, mode in self.modes.items() if name not in LOOKUPS or mode not in _FORMS
+        ]:
+            raise SettingsError(f"unknown lookups or ways of matching: {', '.join(wrong)}")
+
+    def form(self, table: str) -> Callable[[str], Column]:
+        """What turns a key column into the form under which that table is looked up."""
+        return _FORMS[self.modes.get(table, "plain" if table in LOOKUP_DICTIONARIES else "exact")]
+
+
+USUAL_MATCHING = Matching()
 
 
 @dataclass(frozen=True)
@@ -37,6 +70,7 @@ class Lookups:
     """
 
     tables: Tables
+    matching: Matching = USUAL_MATCHING
 
     def table(self, name: str) -> DataFrame:
         """A table under its name, once it is known to have its join columns."""
@@ -51,20 +85,24 @@ class Lookups:
         one id are not, so those are only searched for and salted if some table is known to have any.
         """
         referring, referred = (name.partition(".")[0] for name in (foreign_key, key))
-        on = {f"{referring}.site_id": f"{referred}.site_id", foreign_key: key}
-        if self._has_crowded_ids:
-            return salted_left_join(rows, targets, on, nulls_match=nulls_match)
-        return spread_join(rows, targets, on, "left", nulls_match=nulls_match)
+        form, join = self.matching.form(referred), salted_left_join if self._has_crowded_ids else _spread_left_join
+        rows, targets = rows.withColumn("_sought", form(foreign_key)), targets.withColumn("_found", form(key))
+        on = {f"{referring}.site_id": f"{referred}.site_id", "_sought": "_found"}
+        return join(rows, targets, on, nulls_match=nulls_match).drop("_sought", "_found")
 
     def equipment_with_workshop_code(self) -> DataFrame:
         """Each machine with the dictionary entries of its workshop."""
         on = {f"equipment.{name}": f"workshop_codes.{name}" for name in ("base_name", "workshop")}
-        return name_lookup(self.table("equipment"), self.table("workshop_codes"), on)
+        return name_lookup(
+            self.table("equipment"), self.table("workshop_codes"), on, self.matching.form("workshop_codes")
+        )
 
     def rules_with_medium(self) -> DataFrame:
         """Each rule with the dictionary entries of its medium."""
         on = {"rules.business_attribute": "business_attributes.name"}
-        return name_lookup(self.table("rules"), self.table("business_attributes"), on)
+        return name_lookup(
+            self.table("rules"), self.table("business_attributes"), on, self.matching.form("business_attributes")
+        )
 
     def with_services(self, rules: DataFrame) -> DataFrame:
         """One row per rule and service, with the service's interface; a rule without any stays."""
@@ -88,12 +126,10 @@ class Lookups:
 
     @cached_property
     def _has_crowded_ids(self) -> bool:
-        keys = [
-            self.table(name).selectExpr(f"xxhash64('{name}', site_id, id) AS key")
-            for name in _FOUND_BY_ID
-            if name in self.tables
-        ]
+        def keys_of(name: str, rows: DataFrame, key: str) -> DataFrame:
+            return rows.select(F.xxhash64(F.lit(name), "site_id", self.matching.form(name)(key)).alias("key"))
+
+        keys = [keys_of(name, self.table(name), "id") for name in _FOUND_BY_ID if name in self.tables]
         if "services" in self.tables:
-            serving = self.table("services").where("agg_relation_id IS NOT NULL")
-            keys.append(serving.selectExpr("xxhash64(site_id, agg_relation_id) AS key"))
+            keys.append(keys_of("services", self.table("services").dropna(subset="agg_relation_id"), "agg_relation_id"))
         return bool(crowded_keys(union_all(keys), F.col("key")))

@@ -12,7 +12,9 @@ from meterbook.jobs.warehouse import Warehouse
 from meterbook.operators.diff import rows_without_match
 from meterbook.plans import change_reports
 from meterbook.plans.archive import audited_sides, split_sides
-from meterbook.plans.changelog import AUDIT_RULES, SERVICE_RULES, no_entries, site_summary
+from meterbook.plans.changelog import (
+    AUDIT_RULES, CALC_LEDGER, POINT_LEDGER, SERVICE_RULES, AuditedLedger, no_entries, site_summary
+)
 from meterbook.queries import DEFAULT_RUN_TIME
 from meterbook.sources.folder import TableFolder
 
@@ -28,12 +30,27 @@ def daily_changelog(
 ) -> DataFrame:
     """Write the changelog of the newest exported ledger against yesterday morning's."""
     source = TableFolder(spark, data_dir)
-    listing, archive = source.table("snapshot_files"), source.archive()
+    return _audited_exports(source, source.archive(), CALC_LEDGER, Warehouse.at(spark, output_dir), run_time)
+
+
+def point_ledger_changelog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Write the changelog of the newest point ledger, which also shows edits of points that no rule uses."""
+    source = TableFolder(spark, data_dir)
+    archive = source.table("point_ledger_snapshots")
+    return _audited_exports(source, archive, POINT_LEDGER, Warehouse.at(spark, output_dir), run_time)
+
+
+def _audited_exports(
+    source: TableFolder, archive: DataFrame, ledger: AuditedLedger, warehouse: Warehouse, run_time: datetime
+) -> DataFrame:
+    listing = source.table("snapshot_files")
     try:
-        return audit_exports(listing, archive, Warehouse.at(spark, output_dir), run_time)
+        return audit_exports(listing, archive, warehouse, run_time, ledger)
     except NotFoundError as reason:
         logger.error("no changelog is written: %s", reason)
-        return no_entries(spark)
+        return no_entries(source.spark, ledger.rules)
 
 
 def changelog_added_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The changes between the newest snapshot and its baseline, stated in DuckDB SQL."""
 
-from meterbook.layout import SUMMARY_COLUMNS
+from meterbook.layout import EQUIPMENT_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
 from meterbook.queries.shared_sql import (
     ARCHIVE,
     KEY,
@@ -24,6 +24,24 @@ SELECT * FROM {comparison("(FROM earlier)", "(FROM later)")}
 WHERE EXISTS (FROM earlier) AND EXISTS (FROM later)
 """
 
+_POINT_KEY = ("site_name", "point_id")
+_POINT_FIELDS = (*POINT_COLUMNS, "device_id", *EQUIPMENT_COLUMNS, "source_device_name")
+
+POINT_LEDGER_CHANGELOG = f"""
+WITH keyed AS (
+    SELECT snapshot_ts, NULL AS updater, NULL AS update_time,
+           {", ".join(f"coalesce(nullif({name}::VARCHAR, ''), '未知') AS {name}" for name in _POINT_KEY)},
+           {", ".join(f"nullif({name}::VARCHAR, '') AS {name}" for name in _POINT_FIELDS)}
+    FROM point_ledger_snapshots
+),
+newest AS (SELECT * FROM ({SNAPSHOT_BASELINES}) WHERE is_newest AND ledger = 'point_ledger'),
+earlier AS (SELECT * FROM keyed WHERE snapshot_ts = (SELECT baseline_ts FROM newest)),
+later AS (SELECT * FROM keyed WHERE snapshot_ts = (SELECT snapshot_ts FROM newest))
+SELECT * EXCLUDE (updater, update_time)
+FROM {comparison("(FROM earlier)", "(FROM later)", fields=_POINT_FIELDS, keys=_POINT_KEY)}
+WHERE EXISTS (FROM earlier) AND EXISTS (FROM later)
+"""
+
 CHANGELOG_ADDED_ROWS = f"""
 WITH {ARCHIVE} SELECT {KEY}, {", ".join(OTHER_COLUMNS)} FROM {_NEW} ANTI JOIN {_OLD} USING ({KEY})
 """

@@ -21,7 +21,7 @@ from meterbook.plans.changelog import no_entries
 from meterbook.plans.ledgers import CALC_LEDGER_INPUTS, POINT_LEDGER_INPUTS
 from meterbook.queries import DEFAULT_RUN_TIME
 from meterbook.sources.folder import TableFolder
-from meterbook.sources.sites import Site, site_ids
+from meterbook.sources.sites import Site, require_every_site, site_ids
 
 logger = logging.getLogger(__name__)
 
@@ -108,10 +108,10 @@ def calc_snapshot_publish(
 
 
 def equipment_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage every site's equipment and merge it into one master table."""
+    """Stage every site's equipment and merge it into one master table, which stays as it is if a site fails."""
     source, warehouse = TableFolder(spark, data_dir), Warehouse.at(spark, output_dir)
     sites = source.sites()
-    sync_staging(source, sites, warehouse, ["equipment"])
+    require_every_site(sync_staging(source, sites, warehouse, ["equipment"]))
     return build_equipment_master([read_staged(warehouse, "equipment", site_ids(sites))], warehouse)
 
 

@@ -83,9 +83,15 @@ def field_pairs(fields: Sequence[str], old: str = "o", new: str = "n") -> str:
     return f"unnest([{names}]) AS field, unnest([{olds}]) AS old_value, unnest([{news}]) AS new_value"
 
 
-def comparison(old: str, new: str, scope: Sequence[str] = (), fields: Sequence[str] = OTHER_COLUMNS) -> str:
+def comparison(
+    old: str,
+    new: str,
+    scope: Sequence[str] = (),
+    fields: Sequence[str] = OTHER_COLUMNS,
+    keys: Sequence[str] = AUDIT_KEY,
+) -> str:
     """The changelog entries of two tables with filled keys, per value of the ``scope`` columns."""
-    key = ", ".join([*scope, *AUDIT_KEY])
+    key = ", ".join([*scope, *keys])
     names = ", ".join(f"'{name}'" for name in fields)
 
     def value_sets(rows: str) -> str:

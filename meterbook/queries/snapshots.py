@@ -4,9 +4,12 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook.jobs.archive import LEDGER_TYPES, load_typed_ledger, store_deltas
 from meterbook.jobs.exports import export_ledger_report
+from meterbook.jobs.importing import import_archive, read_archive
+from meterbook.jobs.retention import thin_snapshots
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import LEDGER_COLUMNS
 from meterbook.operators.profile import completeness
@@ -59,6 +62,17 @@ def snapshot_delta_store(spark: SparkSession, data_dir: str, output_dir: str | N
     return store_deltas(TableFolder(spark, data_dir).archive(), Warehouse.at(spark, output_dir))
 
 
+def snapshot_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the archive, thin it to a morning snapshot per site and past day, and show what became of each section."""
+    warehouse, section = Warehouse.at(spark, output_dir), ["snapshot_ts", "source_site"]
+    import_archive(TableFolder(spark, data_dir).archive(), warehouse)
+    outcomes = thin_snapshots(warehouse.snapshots("calc_ledger")).withColumnRenamed("section", "source_site")
+    stored = read_archive(warehouse, with_thinned=True).groupBy(*section).count()
+    return outcomes.join(stored, section, "left").select(
+        *section, "outcome", "row_count", F.zeroifnull("count").alias("stored_rows")
+    )
+
+
 def duplicate_diff_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the audit keys that stand on several rows of a snapshot, and show why."""
     return archive_health.duplicate_audit_keys(TableFolder(spark, data_dir).archive())

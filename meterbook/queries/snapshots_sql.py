@@ -160,3 +160,16 @@ APPROX_DOMINANT_VALUES = " UNION ALL ".join(
     """
     for name in ("aggregation_code", "interface_code", "device_name", "updater")
 )
+
+SNAPSHOT_RETENTION = """
+SELECT snapshot_ts, source_site,
+       CASE WHEN snapshot_ts::DATE = max(snapshot_ts::DATE) OVER () THEN 'recent'
+            WHEN row_number() OVER (
+                PARTITION BY source_site, snapshot_ts::DATE
+                ORDER BY abs(epoch_us(snapshot_ts) - epoch_us(snapshot_ts::DATE + TIME '08:40')), snapshot_ts DESC
+            ) = 1 THEN 'morning'
+            WHEN snapshot_ts = max(snapshot_ts) OVER (PARTITION BY source_site) THEN 'last_known'
+            ELSE 'dropped' END AS outcome,
+       row_count, if(outcome = 'dropped', 0, row_count) AS stored_rows
+FROM (SELECT snapshot_ts, source_site, count(*) AS row_count FROM ledger_snapshots GROUP BY ALL)
+"""

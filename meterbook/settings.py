@@ -18,10 +18,12 @@ from meterbook.errors import SettingsError
 from meterbook.jobs.audit import AuditSettings
 from meterbook.jobs.dictionaries import DICTIONARIES, Dictionary
 from meterbook.jobs.exports import ColumnSettings
+from meterbook.jobs.importing import ReportFolder
 from meterbook.jobs.refresh import Refresh, Sources
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.operators.projection import ProjectionSpec
 from meterbook.plans.ledgers import CALC_LEDGER_SPEC
+from meterbook.plans.lookups import Matching
 from meterbook.sources.folder import TableFolder
 from meterbook.sources.jdbc import Database, SiteDatabases
 from meterbook.sources.sites import Site
@@ -66,11 +68,20 @@ class Settings:
         entries = self.entries.get("calc_ledger")
         return CALC_LEDGER_SPEC if entries is None else ProjectionSpec.from_settings(entries)
 
+    def matching(self) -> Matching:
+        """How strictly the lookups compare keys: the entries under ``matching``."""
+        return Matching(self.entries.get("matching", {}))
+
+    def report_folder(self, path: str | None = None) -> ReportFolder | None:
+        """Where reports land: the ``path``, ``pattern`` and ``done_marker`` under ``reports``, or another path."""
+        entries = {**self.entries.get("reports", {}), **({"path": path} if path else {})}
+        return ReportFolder(**entries) if "path" in entries else None
+
     def refresh(self, run_time: datetime) -> Refresh:
         """The refresh at ``run_time``, whose exports have the columns under ``point_export``."""
         export = self.entries.get("point_export", {})
         columns = ColumnSettings(export.get("column_mapping", {}), export.get("column_order"))
-        return Refresh(self.sources(), self.warehouse(), run_time, self.spec(), columns)
+        return Refresh(self.sources(), self.warehouse(), run_time, self.spec(), columns, self.matching())
 
     def audit(self) -> AuditSettings:
         """The entries under ``audit``: its ``key``, ``daily_run`` and ``skip_unreadable_sites``."""

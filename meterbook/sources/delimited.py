@@ -8,9 +8,11 @@ import csv
 import io
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from meterbook.operators.bounded import literal_frame
 from meterbook.sources import filesystem
 from meterbook.sources.sections import partition_name, section_column
 
@@ -55,11 +57,45 @@ def write_lines(spark: SparkSession, folder: str, lines: Sequence[Sequence[str]]
         filesystem.write_text(spark, f"{draft}/part-00000.csv", text.getvalue())
 
 
-def read_header(spark: SparkSession, folder: str) -> list[str]:
-    """The column names in a folder's first file; none if it has no files."""
-    if not filesystem.list_names(spark, folder):
-        return []
-    return spark.read.options(**_READ_OPTIONS).csv(filesystem.literal(folder)).columns
+def read_headers(spark: SparkSession, folders: Sequence[str]) -> dict[str, set[tuple[str, ...]]]:
+    """The distinct headers of each folder's files. The executors read them, and look at every file."""
+    headers: dict[str, set[tuple[str, ...]]] = {folder: set() for folder in folders}
+    if not folders:
+        return headers
+    lines = spark.read.text([filesystem.literal(folder) for folder in folders])
+    first_lines = (
+        lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("line"))
+    )
+    given = {filesystem.absolute(spark, folder): folder for folder in folders}
+    for folder, line in first_lines.select(_folder_of("file_path"), "line").distinct().toLocalIterator():
+        headers[given[folder]].add(tuple(next(csv.reader([line.removeprefix("\ufeff")]))))
+    return headers
+
+
+def read_labelled(
+    spark: SparkSession,
+    labels: Mapping[str, Sequence],
+    label_schema: str,
+    header: Sequence[str],
+    *,
+    keep_malformed: bool = False,
+) -> DataFrame:
+    """:func:`read_delimited` of many folders in one scan, with each folder's labels before its records."""
+    records = read_delimited(spark, list(labels), header, keep_malformed=keep_malformed)
+    listed = [(filesystem.absolute(spark, folder), *own) for folder, own in labels.items()]
+    folders = literal_frame(spark, listed, f"_folder string, {label_schema}")
+    return folders.join(
+        records.withColumn("_folder", _folder_of("_metadata.file_path")), "_folder", "right"
+    ).drop("_folder")
+
+
+def _folder_of(file_uri: str) -> Column:
+    """What :func:`filesystem.absolute` gives for the folder of a file."""
+    folder = F.regexp_extract(file_uri, r"^[^/]*(?://[^/]*)?(.*)/", 1)
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
 
 
 def read_delimited(

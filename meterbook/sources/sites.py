@@ -1,14 +1,14 @@
 """The site registry, and reading many sites at once without letting one of them stop the rest."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, Protocol, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from meterbook.errors import MeterbookError
+from meterbook.errors import MeterbookError, UnreadableSiteError
 from meterbook.operators.bounded import collect_short_list, literal_frame
 from meterbook.operators.projection import require_columns
 
@@ -86,6 +86,13 @@ def without_failing_sites(
     return attempt([site for site in sites if site not in failures]), failures
 
 
+def require_every_site(failures: Mapping[Site, Exception]) -> None:
+    """Raise ``UnreadableSiteError`` if there are any failures."""
+    if failures:
+        names = ", ".join(f"{site.site_id} ({site.site_name})" for site in failures)
+        raise UnreadableSiteError(f"these sites could not be read: {names}") from next(iter(failures.values()))
+
+
 def _read_error(site: Site, inputs_of: Callable[[Site], Sequence[DataFrame]]) -> Exception | None:
     try:
         for frame in inputs_of(site):

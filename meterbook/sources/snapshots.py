@@ -1,26 +1,30 @@
-"""Timestamped snapshots that never change once published.
+"""Timestamped snapshots whose rows never change once published.
 
 A snapshot is a Parquet folder with one section per site; all sections together are its summary. It
 exists for readers only once its manifest does, which is written after the rows were read back::
 
     <root>/<ledger>/<write>/by_stamp=20250309084000/by_site_id=3/part-*.parquet
     <root>/manifests/<ledger>_20250309084000.json
+
+Sections can later be dropped, which is recorded beside the manifest::
+
+    <root>/thinned/<ledger>/20250309084000/<write>.json
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from meterbook.errors import NotFoundError, StoreError
 from meterbook.functions.names import column, quoted
-from meterbook.functions.times import format_time, run_stamp, stamped_time, time_literal
-from meterbook.operators.bounded import collect_short_list
+from meterbook.functions.times import exact_stamp, format_time, stamped_time, time_literal
 from meterbook.operators.projection import tag_provenance
 from meterbook.operators.unions import union_mixed
 from meterbook.sources import filesystem
@@ -48,9 +52,10 @@ class Manifest:
     section_rows: dict[str, int]
     notes: dict = field(default_factory=dict)
 
-
-def _stamp(moment: datetime) -> str:
-    return run_stamp(moment) + (f".{moment:%f}" if moment.microsecond else "")
+    @property
+    def missing_sites(self) -> set[str]:
+        """The sites that could not be read and have no earlier copy in their place."""
+        return {*self.notes.get("unreadable_sites", [])} - {*self.notes.get("stale_sites", [])}
 
 
 @dataclass(frozen=True)
@@ -73,15 +78,53 @@ class SnapshotStore:
         stamps = (match[1] for name in names if (match := pattern.fullmatch(name)))
         return sorted(filter(None, map(stamped_time, stamps)))
 
+    def whole_times(self) -> list[datetime]:
+        """The :meth:`times` of the snapshots that had no section dropped. Only those can be compared."""
+        thinned = set(filesystem.list_names(self.spark, f"{self.root}/thinned/{self.ledger}"))
+        return [moment for moment in self.times() if exact_stamp(moment) not in thinned]
+
     def is_published(self, moment: datetime) -> bool:
         """Whether the snapshot of that time is complete."""
         return filesystem.exists(self.spark, self._manifest_file(moment))
 
     def manifest(self, moment: datetime) -> Manifest:
-        """The manifest of a published snapshot."""
+        """What a published snapshot holds now. Its note ``dropped_sections`` has the folders of any that went."""
         if not self.is_published(moment):
             raise NotFoundError(f"there is no {self.ledger} snapshot of {moment}")
-        return Manifest(**filesystem.read_json(self.spark, self._manifest_file(moment)))
+        published = Manifest(**filesystem.read_json(self.spark, self._manifest_file(moment)))
+        dropped, records = {}, self._thinning_folder(moment)
+        for name in filesystem.list_names(self.spark, records):
+            dropped |= filesystem.read_json(self.spark, f"{records}/{name}")
+        if not dropped:
+            return published
+        rows = {name: count for name, count in published.section_rows.items() if name not in dropped}
+        return replace(
+            published,
+            row_count=sum(rows.values()),
+            section_folders={name: published.section_folders[name] for name in rows},
+            section_rows=rows,
+            notes={**published.notes, "dropped_sections": dropped},
+        )
+
+    def published_sections(self) -> DataFrame:
+        """(snapshot_ts, section, row_count) for every section of every snapshot, dropped ones included."""
+        return self._manifests(self.spark.read).select(
+            "snapshot_ts", F.explode("section_rows").alias("section", "row_count")
+        )
+
+    def drop_sections(self, moment: datetime, sections: Iterable) -> int:
+        """Take sections out of a snapshot in one step, and return how many of them it still had."""
+        folders = self.manifest(moment).section_folders
+        if going := {name: folders[name] for name in map(section_name, sections) if name in folders}:
+            filesystem.publish_json(
+                self.spark, f"{self._thinning_folder(moment)}/{filesystem.unique_name()}.json", going
+            )
+        return len(going)
+
+    def dropped_folders(self) -> Iterator[str]:
+        """The folders of dropped sections. Nothing reads them any more, so they may be expired."""
+        for manifest in map(self.manifest, sorted({*self.times()} - {*self.whole_times()})):
+            yield from (f"{self.root}/{at}" for at in manifest.notes.get("dropped_sections", {}).values() if at)
 
     def read(self, moment: datetime, section: object = None) -> DataFrame:
         """A snapshot's summary, or one of its sections alone."""
@@ -94,22 +137,20 @@ class SnapshotStore:
 
     def read_history(self, times: Iterable[datetime]) -> DataFrame:
         """The summaries of one or more snapshots after their ``snapshot_ts``, in one scan per layout."""
+        return self.read_written(map(self.manifest, times))
+
+    def read_written(self, manifests: Iterable[Manifest]) -> DataFrame:
+        """:meth:`read_history` for snapshots that need not be published yet."""
         folders_by_layout = defaultdict(list)
-        for manifest in map(self.manifest, times):
+        for manifest in manifests:
             folders_by_layout[StructType.fromJson(manifest.schema)] += manifest.section_folders.values()
         return union_mixed([read_folders(self.spark, s, self.root, f) for s, f in folders_by_layout.items()])
 
     def watch(self, snapshots_per_batch: int) -> DataFrame:
         """A stream with the ``snapshot_ts`` of every snapshot as it is published."""
-        filesystem.make_folder(self.spark, self.manifest_folder)
-        manifests = (
-            self.spark.readStream.schema("ledger string, snapshot_ts string")
-            .option("pathGlobFilter", f"{self.ledger}_*.json")
-            .option("maxFilesPerTrigger", snapshots_per_batch)
-            .json(filesystem.literal(self.manifest_folder))
-        )
-        own = manifests.where(F.col("ledger") == self.ledger)
-        return own.select(F.col("snapshot_ts").cast("timestamp_ntz"))
+        return self._manifests(
+            self.spark.readStream.option("maxFilesPerTrigger", snapshots_per_batch)
+        ).select("snapshot_ts")
 
     def publish(
         self,
@@ -131,8 +172,11 @@ class SnapshotStore:
 
     def write(
         self, history: DataFrame, times: Sequence[datetime], section_by: str, sections: Iterable = ()
-    ) -> list[Manifest]:
-        """Write and verify the snapshots of ``times`` in one pass, without publishing them yet."""
+    ) -> Iterator[Manifest]:
+        """Write and verify the snapshots of ``times`` in one pass, without publishing them yet.
+
+        Their manifests are made one at a time, oldest first, so there may be any number of them.
+        """
         folder = f"{self.ledger}/{filesystem.unique_name()}"
         stamp = F.translate(format_time(F.col("snapshot_ts")), "-: ", "").alias(_BY_STAMP)
         sent = Observation()
@@ -141,14 +185,12 @@ class SnapshotStore:
             .observe(sent, F.count("*").alias("rows"))
             .write.parquet(f"{self.root}/{folder}", partitionBy=[_BY_STAMP, partition_name(section_by)])
         )
-        found = self._count_written(folder, partition_name(section_by))
-        empty = dict.fromkeys(map(section_name, sections), 0)
-        schema = history.schema.toNullable()
-        drafts = [self._draft(at, schema, folder, {**empty, **found[_stamp(at)]}) for at in times]
-        readable = sum(draft.row_count for draft in drafts)
+        counts = self._count_written(folder, partition_name(section_by))
+        is_listed = F.col(_BY_STAMP).isin([exact_stamp(moment) for moment in times])
+        readable = counts.where(is_listed).agg(F.sum("count")).first()[0] or 0
         if readable != sent.get["rows"]:
             raise StoreError(f"wrote {sent.get['rows']} rows to {folder} but read back {readable}")
-        return drafts
+        return self._drafts(times, history.schema.toNullable(), folder, counts, list(map(section_name, sections)))
 
     def commit(self, draft: Manifest, notes: Mapping | None = None) -> Manifest:
         """Make a written snapshot visible."""
@@ -158,22 +200,44 @@ class SnapshotStore:
         return manifest
 
     def _manifest_file(self, moment: datetime) -> str:
-        return f"{self.manifest_folder}/{self.ledger}_{_stamp(moment)}.json"
+        return f"{self.manifest_folder}/{self.ledger}_{exact_stamp(moment)}.json"
+
+    def _thinning_folder(self, moment: datetime) -> str:
+        return f"{self.root}/thinned/{self.ledger}/{exact_stamp(moment)}"
+
+    def _manifests(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        filesystem.make_folder(self.spark, self.manifest_folder)
+        manifests = (
+            reader.schema("ledger string, snapshot_ts string, section_rows map<string, bigint>")
+            .option("pathGlobFilter", f"{self.ledger}_*.json")
+            .json(filesystem.literal(self.manifest_folder))
+        )
+        own = manifests.where(F.col("ledger") == self.ledger)
+        return own.withColumn("snapshot_ts", F.col("snapshot_ts").cast("timestamp_ntz"))
 
-    def _count_written(self, folder: str, by_section: str) -> dict[str, dict[str, int]]:
+    def _count_written(self, folder: str, by_section: str) -> DataFrame:
         """Rows per stamp and section, taken from the Parquet footers."""
         reader = self.spark.read.schema(f"{_BY_STAMP} string, {quoted(by_section)} string")
         written = reader.parquet(filesystem.literal(f"{self.root}/{folder}"))
-        counts: dict[str, dict[str, int]] = defaultdict(dict)
-        per_section, decode = written.groupBy(_BY_STAMP, column(by_section)).count(), section_decoder(self.spark)
-        for stamp, section, rows in collect_short_list(per_section, "sections"):
-            counts[stamp][decode(section_name(section))] = rows
-        return counts
+        return written.groupBy(_BY_STAMP, column(by_section).alias("section")).count()
+
+    def _drafts(
+        self, times: Sequence[datetime], schema: StructType, folder: str, counts: DataFrame, sections: Sequence[str]
+    ) -> Iterator[Manifest]:
+        per_snapshot = counts.groupBy(_BY_STAMP).agg(F.collect_list(F.struct("section", "count")))
+        counted, decode = per_snapshot.orderBy(_BY_STAMP).toLocalIterator(), section_decoder(self.spark)
+        stamp, found = next(counted, (None, []))
+        for moment in sorted(times):
+            rows = dict.fromkeys(sections, 0)
+            if stamp == exact_stamp(moment):
+                rows |= {decode(section_name(section)): count for section, count in found}
+                stamp, found = next(counted, (None, []))
+            yield self._draft(moment, schema, folder, rows)
 
     def _draft(
         self, moment: datetime, schema: StructType, folder: str, rows: dict[str, int]
     ) -> Manifest:
-        home = f"{folder}/{_BY_STAMP}={_stamp(moment)}"
+        home = f"{folder}/{_BY_STAMP}={exact_stamp(moment)}"
         written = section_folders(self.spark, f"{self.root}/{home}")
         folders = {name: f"{home}/{written[name]}" if count else None for name, count in rows.items()}
         total = sum(rows.values())

@@ -1,18 +1,30 @@
 """Writing a changelog each time a calculation snapshot is published."""
 
-from datetime import time
+from collections import defaultdict
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from meterbook.functions.times import exact_stamp
+from meterbook.jobs.audit import USUAL_AUDIT, AuditSettings, without_sites
+from meterbook.jobs.changelog_reports import finish_report, read_reports, report_sections, section_folder
+from meterbook.jobs.importing import ReportFolder, import_reports
 from meterbook.jobs.warehouse import Warehouse
 from meterbook.layout import SECTION_NAMES
-from meterbook.operators.baselines import DAILY_RUN, baseline_for
+from meterbook.operators.baselines import baseline_for
 from meterbook.operators.bounded import distinct_values, literal_frame
-from meterbook.operators.diff import DiffRules, compare_versions
-from meterbook.plans.changelog import AUDIT_RULES, ENTRY_COLUMNS, changelog_entries
+from meterbook.operators.diff import compare_versions
+from meterbook.plans.changelog import changelog_entries, entry_columns
 from meterbook.schemas import text_schema
+from meterbook.session import side_by_side
+from meterbook.sources import filesystem
+from meterbook.sources.delimited import write_delimited
+from meterbook.sources.sections import section_folders, section_name
 from meterbook.streaming.base import BatchwiseJob
 
+POLL_SECONDS = 60
+
 _PAIR_SCHEMA = "snapshot_ts timestamp_ntz, baseline_ts timestamp_ntz"
 
 
@@ -20,17 +32,16 @@ class ChangelogStream(BatchwiseJob):
     """Audits every new snapshot against its baseline among the earlier snapshots.
 
     The stream watches manifests, so it never sees an unfinished snapshot. A changelog is published
-    under its snapshot's time, with a section per kind of change, and is never revised, not even
+    under its snapshot's time, as a table and as a report for people, and is never revised, not even
     when a better baseline turns up late.
     """
 
     name = "calc_changelog"
     columns = ("snapshot_ts",)
 
-    def __init__(self, warehouse: Warehouse, rules: DiffRules = AUDIT_RULES, daily_run: time = DAILY_RUN) -> None:
+    def __init__(self, warehouse: Warehouse, settings: AuditSettings = USUAL_AUDIT) -> None:
         super().__init__(warehouse)
-        self.rules = rules
-        self.daily_run = daily_run
+        self.settings = settings
         self.snapshots = warehouse.snapshots("calc_ledger")
         self.changelogs = warehouse.snapshots(self.name)
 
@@ -38,25 +49,61 @@ class ChangelogStream(BatchwiseJob):
         """The stream of published snapshots."""
         return self.snapshots.watch(snapshots_per_batch)
 
+    def watch(self, inbox: ReportFolder | None = None, interval: str | None = None) -> None:
+        """Audit what has been published and what has landed in ``inbox``; with an interval, keep doing so."""
+        if inbox:
+            import_reports(inbox, self.warehouse)
+        running = self.start(self.arrivals(), interval)
+        while not running.awaitTermination(POLL_SECONDS):
+            if inbox and interval:
+                import_reports(inbox, self.warehouse)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Compare all of the batch's snapshots with their baselines in one job."""
-        known, done = self.snapshots.times(), set(self.changelogs.times())
-        baselines = {
-            moment: baseline
-            for moment in distinct_values(batch, "snapshot_ts")
-            if moment not in done and (baseline := baseline_for(moment, known, self.daily_run))
-        }
-        if not baselines:
-            return
-        history = self.snapshots.read_history(sorted({*baselines, *baselines.values()})).drop("site_id")
-        pairs = literal_frame(self.warehouse.spark, list(baselines.items()), _PAIR_SCHEMA)
-        entries = changelog_entries(compare_versions(history, pairs, self.rules, *pairs.columns))
-        for draft in self.changelogs.write(entries, list(baselines), "change_type", SECTION_NAMES):
-            self.changelogs.commit(draft)
+        """Compare the batch's snapshots with their baselines, in one job for all that leave out the same sites."""
+        known, done, comparisons = self.snapshots.whole_times(), set(self.changelogs.times()), defaultdict(dict)
+        for moment in sorted({*distinct_values(batch, "snapshot_ts")} & {*known} - done):
+            if baseline := baseline_for(moment, known, self.settings.daily_run):
+                skipped = self.settings.skipped_sites(map(self.snapshots.manifest, (baseline, moment)))
+                comparisons[skipped][moment] = baseline
+        for skipped, baselines in comparisons.items():
+            history = self.snapshots.read_history(sorted({*baselines, *baselines.values()})).drop("site_id")
+            self._publish(without_sites(history, skipped), baselines)
 
     def read(self) -> DataFrame:
         """The entries of all changelogs, each after its ``snapshot_ts`` and ``baseline_ts``."""
         if times := self.changelogs.times():
             return self.changelogs.read_history(times)
-        schema = f"{_PAIR_SCHEMA}, {text_schema([*self.rules.keys, *ENTRY_COLUMNS])}"
+        schema = f"{_PAIR_SCHEMA}, {text_schema([*self.settings.rules.keys, *entry_columns(self.settings.rules)])}"
         return literal_frame(self.warehouse.spark, [], schema)
+
+    def report_folder(self, moment: datetime) -> str:
+        """Where the report on a snapshot lies."""
+        return self.warehouse.path(f"reports/{self.name}_{exact_stamp(moment)}")
+
+    def read_reports(self) -> DataFrame:
+        """The lines of all reports as they read back, each after its ``snapshot_ts`` and ``section_name``."""
+        return read_reports(self.warehouse.spark, {at: self.report_folder(at) for at in self.changelogs.times()})
+
+    def _publish(self, history: DataFrame, baselines: Mapping[datetime, datetime]) -> None:
+        """Each kind of section is written for all the snapshots at once, and then moved into their reports."""
+        spark = self.warehouse.spark
+        pairs = literal_frame(spark, list(baselines.items()), _PAIR_SCHEMA)
+        changes = compare_versions(history, pairs, self.settings.rules, *pairs.columns)
+        drafts = list(self.changelogs.write(changelog_entries(changes), list(baselines), "change_type", SECTION_NAMES))
+        sections = report_sections(changes, self.changelogs.read_written(drafts))
+        unsorted = filesystem.temporary_folder(spark, self.warehouse.root)
+
+        def write(kind: str) -> dict[str, str]:
+            folder = section_folder(spark, unsorted, kind)
+            write_delimited(sections[kind].drop("baseline_ts"), folder, ["snapshot_ts"])
+            return {moment: f"{folder}/{name}" for moment, name in section_folders(spark, folder).items()}
+
+        written = dict(zip(sections, side_by_side(spark, write, sections)))
+        for (moment, baseline), draft in zip(sorted(baselines.items()), drafts):
+            if not filesystem.exists(spark, self.report_folder(moment)):
+                with filesystem.published_when_done(spark, self.report_folder(moment)) as report:
+                    for kind in filter(draft.section_rows.get, sections):
+                        filesystem.move(spark, written[kind][section_name(moment)], section_folder(spark, report, kind))
+                    finish_report(spark, report, draft.section_rows, map(self.snapshots.manifest, (baseline, moment)))
+            self.changelogs.commit(draft)
+        filesystem.remove_temporary_folder(spark, unsorted)

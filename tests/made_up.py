@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterbook.layout import EQUIPMENT_COLUMNS, SUMMARY_COLUMNS
+from meterbook.layout import EQUIPMENT_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -56,6 +56,10 @@ SCHEMAS = {table: pa.schema((c, _type_of(c)) for c in names.split()) for table,
 SCHEMAS["ledger_snapshots"] = pa.schema(
     [("snapshot_ts", pa.timestamp("us")), *[(name, pa.string()) for name in SUMMARY_COLUMNS]]
 )
+_POINT_SUMMARY = ("site_name", "point_id", *POINT_COLUMNS, "device_id", *EQUIPMENT_COLUMNS, "source_device_name")
+SCHEMAS["point_ledger_snapshots"] = pa.schema(
+    [("snapshot_ts", pa.timestamp("us")), *[(name, _type_of(name)) for name in _POINT_SUMMARY]]
+)
 
 AWKWARD_TEXTS = [
     *[None, "", " ", "a", "A", " a", "é", "007", "3.0", "NA", "null", "未知", "#x", "\\", 'say "hi"', '""'],
@@ -166,7 +170,12 @@ def messy_tables(seed: int) -> dict[str, Rows]:
     summing = {"site_id": 1, "interface_id": 1, "is_enable": True, "statistics_type": "day", "statistics_mode": "sum"}
     tables["services"] += [{**summing, "agg_relation_id": rule} for rule in (None, 1, 2, 2, 3, 4)]
     listing = [{"file_name": name, "modified_at": _IN_A_SKIPPED_HOUR, "size_bytes": 1} for name in _FILE_NAMES]
-    return {**tables, "sites": SITES, "snapshot_files": listing, "ledger_snapshots": _messy_archive(chance)}
+    tables["ledger_snapshots"] = _messy_archive(chance)
+    tables["point_ledger_snapshots"] = [
+        {**source_row("point_ledger_snapshots"), "snapshot_ts": moment, "site_name": chance.choice(["", "未知", "Nörth"])}
+        for moment in [_IN_A_SKIPPED_HOUR, datetime(2025, 3, 10, 12)] * 40
+    ]
+    return {**tables, "sites": SITES, "snapshot_files": listing}
 
 
 def _messy_archive(chance: random.Random) -> list[dict]:

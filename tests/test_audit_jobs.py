@@ -3,18 +3,24 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterbook.errors import NotFoundError, SchemaError, StoreError
 from meterbook.jobs import archive as archive_jobs
+from meterbook.jobs import importing
 from meterbook.jobs.audit import AuditSettings, audit_exports, audit_snapshot, compare_row_to_row, write_site_reports
 from meterbook.jobs.exports import export_ledger_report
-from meterbook.jobs.importing import import_reports, read_archive
+from meterbook.jobs.importing import import_archive, import_reports, read_archive
+from meterbook.jobs.retention import thin_snapshots
 from meterbook.jobs.warehouse import Warehouse
+from meterbook.operators import bounded
 from meterbook.operators.casting import blanks_to_null
 from meterbook.operators.deltas import rebuild, row_deltas
 from meterbook.plans.archive import audited_sides, rows_at
+from meterbook.queries.changes import daily_changelog
+from meterbook.sources.folder import TableFolder
 from meterbook.sources.sites import SOURCE_ERRORS
 from tests.comparing import csv_lines, rows
 from tests.made_up import SNAPSHOT_TIMES, messy_tables, table
@@ -49,8 +55,8 @@ def test_a_changelog_has_three_sections_under_the_run_time(spark, warehouse, cap
     folder = Path(warehouse.path("changelogs/calc_ledger_changes_20250308_090005"))
     assert csv_lines(folder / "修改明细") == [
         ["基地", "聚合名称", "采集点ID", "变更类型", "变更字段", "旧值", "新值", "更新人", "更新时间"],
-        ["未知", "未知", "1", "修改", "description", "", "d", "ann", ""],
-        ["未知", "未知", "1", "修改", "updater", "", "ann", "ann", ""],
+        ["未知", "未知", "1", "修改", "描述", "", "d", "ann", ""],
+        ["未知", "未知", "1", "修改", "更新人", "", "ann", "ann", ""],
     ]
     assert [(len(line), line[2]) for line in csv_lines(folder / "新增记录")] == [(49, "采集点ID"), (49, "2"), (49, "2")]
     assert csv_lines(folder / "删除记录") == [["提示"], ["本次无删除记录"]]
@@ -77,9 +83,10 @@ def test_an_audit_stops_if_a_file_its_rows_or_a_key_column_is_missing(spark, war
         audit([OLD, NEW], archive_of(spark, [{}], [{}]).drop("tag_id"))
 
 
-def test_site_reports_are_written_in_line_order(spark, tmp_path):
+def test_site_reports_are_written_once_and_in_line_order(spark, tmp_path):
     archive = archive_of(spark, [{}], [{"tag_id": str(n)} for n in (9, 10, 1, 2)])
-    write_site_reports(audited_sides(archive), f"{tmp_path}/reports")
+    for _ in range(2):
+        write_site_reports(audited_sides(archive), f"{tmp_path}/reports")
     sections = tmp_path / "reports/by_source_site=North"
     added, removed = (csv_lines(sections / f"by_section_name={name}")[1:] for name in ("新增记录", "删除记录"))
     assert [(line[0], line[3]) for line in added] == [("1", "10"), ("2", "2"), ("3", "9")]
@@ -127,6 +134,81 @@ def test_a_late_snapshot_is_not_silently_skipped_by_the_link_master(spark, wareh
         archive_jobs.merge_link_master(archive_of(spark, [{}], []), warehouse)
 
 
+def test_a_year_of_hourly_snapshots_of_twelve_sites_is_merged(spark, warehouse):
+    archive = spark.range(12 * 8760).selectExpr(
+        "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, int(id div 12)) AS snapshot_ts",
+        "string(id % 12) AS source_site",
+        "string(id div 1200) AS verify_status",
+        *[f"'x' AS {name}" for name in ("aggregation_code", "tag_id", "aggregation_name", "business_info1")],
+    )
+    for _ in range(2):
+        master = archive_jobs.merge_link_master(archive, warehouse)
+        assert rows(master, "last_seen", "update_count") == [(datetime(2025, 12, 31, 23), 87)] * 12
+
+
+def test_an_archive_with_more_sections_than_a_short_list_is_imported(messy_archive, warehouse, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_LIST_ROWS", len(SNAPSHOT_TIMES))
+    assert import_archive(messy_archive, warehouse) == SNAPSHOT_TIMES
+    assert rows(read_archive(warehouse)) == rows(messy_archive)
+
+
+def test_thinning_keeps_mornings_and_last_states_and_survives_a_stop(spark, warehouse):
+    expected = {
+        (1, 8, 30): {"N": "dropped", "S": "morning"},
+        (1, 8, 50): {"N": "morning"},
+        (1, 12, 0): {"N": "dropped", "S": "dropped"},
+        (1, 23, 0): {"N": "dropped", "S": "last_known"},
+        (3, 1, 0): {"N": "recent"},
+    }
+    sections = [
+        (datetime(2025, 3, *at), site, 1, fate) for at, sites in expected.items() for site, fate in sites.items()
+    ]
+    listed = [
+        {"snapshot_ts": at, "source_site": site, "tag_id": site, "creator": str(at)} for at, site, _, _ in sections
+    ]
+    import_archive(table(spark, "ledger_snapshots", listed), warehouse)
+    store, kept = warehouse.snapshots("calc_ledger"), [section[:2] for section in sections if section[3] != "dropped"]
+
+    # An earlier attempt got this far.
+    store.drop_sections(datetime(2025, 3, 1, 12), ["S"])
+    for _ in range(2):
+        assert rows(thin_snapshots(store)) == sections
+        assert rows(read_archive(warehouse, with_thinned=True), "snapshot_ts", "source_site") == kept
+    assert len(list(store.dropped_folders())) == 4
+    assert rows(audit_snapshot(warehouse, RUN_TIME), "field", "old_value") == [("creator", "2025-03-01 08:50:00")]
+
+
+def test_a_snapshot_that_changed_or_vanished_gets_fresh_deltas(spark, warehouse):
+    def deltas(*new):
+        stored = archive_jobs.store_deltas(archive_of(spark, [{}], new), warehouse)
+        return rows(stored, "snapshot_ts", "source_site", "copies_change")
+
+    assert deltas({}) == [(OLD, "North", 1)]
+    assert deltas({}, {"source_site": "Late"}) == [(OLD, "North", 1), (NEW, "Late", 1)]
+    assert deltas() == [(OLD, "North", 1)]
+
+
+def test_whole_rows_are_read_only_from_the_compared_snapshots(spark, messy_archive, warehouse, tmp_path):
+    folder = tmp_path / "ledger_snapshots.parquet"
+    messy_archive.write.parquet(str(folder), partitionBy="snapshot_ts")
+    table(
+        spark, "snapshot_files", messy_tables(seed=2)["snapshot_files"]
+    ).write.parquet(f"{tmp_path}/snapshot_files.parquet")
+    # One column of all other snapshots is destroyed on purpose; reading their rows would fail.
+    for snapshot in sorted(folder.glob("snapshot_ts=*"))[:-2]:
+        for file in snapshot.glob("*.parquet"):
+            chunk = pq.read_metadata(file).row_group(0).column(5)
+            start, content = chunk.dictionary_page_offset or chunk.data_page_offset, bytearray(file.read_bytes())
+            content[start : start + chunk.total_compressed_size] = bytes(chunk.total_compressed_size)
+            file.with_name(f"broken-{file.name}").write_bytes(content)
+
+    archive = TableFolder(spark, str(tmp_path)).archive()
+    with pytest.raises(SOURCE_ERRORS):
+        archive.collect()
+    assert not daily_changelog(spark, str(tmp_path)).isEmpty()
+    assert not archive_jobs.backfill_changes(archive, warehouse, SNAPSHOT_TIMES[-1:]).isEmpty()
+
+
 def test_any_snapshot_can_be_rebuilt_from_deltas_that_were_added_over_time(messy_archive, warehouse):
     archive_jobs.store_deltas(rows_at(messy_archive, SNAPSHOT_TIMES[1]), warehouse)
     early = archive_jobs.store_deltas(rows_at(messy_archive, *SNAPSHOT_TIMES[:2]), warehouse)
@@ -178,3 +260,17 @@ def test_an_import_rejects_folders_and_quarantines_records(warehouse, tmp_path):
     assert rows(read_archive(warehouse), "tag_id", "base_name", "aggregation_name") == [("007", "NA", "x")]
     quarantined = rows(warehouse.table("quarantine/malformed_records").read(), "_malformed_record")
     assert [text.strip() for (text,) in quarantined] == ["1,2,3,4", "short"] and result.malformed_records == 2
+
+
+def test_a_folder_with_one_bad_header_is_rejected_alone(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(importing, "REPORTS_AT_ONCE", 3)
+    sound, reordered = "tag_id,base_name,aggregation_name\n1,2,3\n", "base_name,tag_id,aggregation_name\n1,2,3\n"
+    for day, second_file in enumerate([sound, "base_name,aggregation_name\n1,2\n", reordered, ""], start=1):
+        report = tmp_path / f"a b+c/calc_ledger_2025030{day}084000"
+        report.mkdir(parents=True)
+        (report / "a.csv").write_text(sound + "4,5,6\n")
+        (report / "b.csv").write_text(second_file)
+
+    result = import_reports(f"{tmp_path}/a b+c", warehouse)
+    assert list(result.rejected.values()) == ["its header lacks tag_id", "its files differ in their headers"]
+    assert [moment.day for moment in result.imported] == [1, 4] and read_archive(warehouse).count() == 5

@@ -69,6 +69,33 @@ def test_imported_reports_are_audited_by_the_watcher(spark, tmp_path):
     assert rows(entries, "field", "old_value", "new_value") == [("updater", "ann", "bo")]
 
 
+def test_the_watcher_reports_on_the_complete_reports_of_its_own_pattern(spark, tmp_path):
+    path, inbox = tmp_path / "settings.json", tmp_path / "inbox"
+    reports = {"path": str(inbox), "pattern": "【合并】*", "done_marker": "_SUCCESS"}
+    path.write_text(json.dumps({"output_dir": f"{tmp_path}/out", "reports": reports}))
+    landed = {
+        "【合并】_20250301084000": "N,Total,1,old",
+        "【合并】_20250302084000": "N,Total,1,new\nN,Total,2,added",
+        "【合并】_20251399000000": "N,Total,3,x",
+        "calc_ledger_20250303084000": "N,Total,4,x",
+    }
+    for name, lines in landed.items():
+        (inbox / name).mkdir(parents=True)
+        (inbox / name / "report.csv").write_text(f"基地,聚合名称,采集点ID,描述\n{lines}\n", encoding="utf-8")
+        if "0302" not in name:
+            (inbox / name / "_SUCCESS").touch()
+
+    assert main(["watch", str(path)]) == 0 and not (tmp_path / "out/reports").exists()
+    (inbox / "【合并】_20250302084000/_SUCCESS").touch()
+    assert [main([command, str(path)]) for command in ("watch", "watch", "thin")] == [0, 0, 0]
+
+    (report,) = (tmp_path / "out/reports").iterdir()
+    assert csv_lines(report / "修改明细")[1:] == [["N", "Total", "1", "修改", "描述", "old", "new", "", ""]]
+    header, added = csv_lines(report / "新增记录")
+    assert len(header) == 49 and dict(zip(header, added))["描述"] == "added"
+    assert csv_lines(report / "删除记录") == [["提示"], ["本次无删除记录"]]
+
+
 def test_a_query_is_listed_and_saved(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "in", rule_points=[{"site_id": 1, "tag_id": 7}])
     assert main(["list"]) == 0 and "dangling_references" in capsys.readouterr().out

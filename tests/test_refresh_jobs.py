@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from meterbook.errors import NotFoundError, StageError
+from meterbook.errors import NotFoundError, StageError, UnreadableSiteError
 from meterbook.jobs import refresh
 from meterbook.jobs.dictionaries import Dictionary, sync_dictionaries
 from meterbook.jobs.exports import ColumnSettings, export_ledger_report, export_point_ledgers
@@ -16,6 +16,7 @@ from meterbook.jobs.ledgers import build_calc_ledger, build_equipment_master
 from meterbook.jobs.publishing import calc_section, calc_summary, publish_calc_snapshot, publish_point_snapshot
 from meterbook.jobs.staging import read_staged, reload_site, sync_staging
 from meterbook.plans.ledgers import CALC_LEDGER_INPUTS, POINT_LEDGER_INPUTS
+from meterbook.queries.ledgers import equipment_master
 from meterbook.sources.folder import TableFolder
 from meterbook.sources.sites import SOURCE_ERRORS, Site, site_ids
 from tests.comparing import csv_lines, rows
@@ -148,7 +149,8 @@ def test_the_report_follows_the_site_list_across_its_files(spark, tmp_path, spar
     snapshot = table(spark, "ledger_snapshots", [{"source_site": s, "tag_id": n} for s, n in reversed(lines)])
     sites = table(spark, "sites", [{"site_id": 1, "site_name": "Old_South"}, {"site_id": 2, "site_name": "North"}])
 
-    index = export_ledger_report(snapshot, sites, f"{tmp_path}/report", {"source_site": "来源", "tag_id": "ID"})
+    for _ in range(2):
+        index = export_ledger_report(snapshot, sites, f"{tmp_path}/report", {"source_site": "来源", "tag_id": "ID"})
 
     assert len(list(tmp_path.glob("report/*.csv"))) > 1
     assert csv_lines(tmp_path / "report") == [["来源", "ID"], *lines]
@@ -178,3 +180,41 @@ def test_a_restart_finishes_the_run_from_the_copy_that_it_began_with(spark, sour
     for ledger in ("calc_ledger", "point_ledger"):
         assert rows(warehouse.snapshots(ledger).read(RUN_TIME), "tag_name") == [("first",)] * 2
     assert set(rows(restarted.run().where("stage BETWEEN 3 AND 5"), "row_count")) == {(1,)}
+
+
+def test_a_site_that_fails_recovers_goes_stale_and_leaves(source_named, warehouse):
+    source = source_named("a")
+    sound = refresh.Sources([NORTH, SOUTH], source, source)
+    failing = replace(sound, site_tables=BreaksAtSouth(source))
+    days = [datetime(2025, 3, day, 8, 40) for day in (1, 2, 3)]
+
+    with pytest.raises(StageError, match=r"stage 1 \(staging\)"):
+        refresh.Refresh(failing, warehouse, days[0]).run()
+    assert rows(warehouse.staged("points").read(), "site_id") == [(1,)]
+    counts = refresh.Refresh(sound, warehouse, days[0]).run()
+    assert rows(counts.where("stage >= 5"), "site_id", "row_count") == [(None, 2), (1, 1), (2, 1)]
+
+    refresh.Refresh(failing, warehouse, days[1]).run_and_audit()
+    notes = warehouse.snapshots("calc_ledger").manifest(days[1]).notes
+    assert notes == {"unreadable_sites": ["Old_South"], "stale_sites": ["Old_South"]}
+    named = csv_lines(warehouse.path("changelogs/calc_ledger_changes_20250302_084000/unreadable_sites"))
+    assert named[1:] == [["2025-03-02T08:40:00", "Old_South", "读取失败，沿用此前的数据"]]
+
+    refresh.Refresh(replace(sound, sites=[NORTH]), warehouse, days[2]).run()
+    for stored in (warehouse.staged("points"), warehouse.ledger("calc_ledger"), warehouse.ledger("point_ledger")):
+        assert rows(stored.read(), "site_id") == [(1,)]
+
+
+def test_the_equipment_master_is_not_rebuilt_while_a_site_fails(spark, warehouse, tmp_path):
+    def deliver(machine):
+        machines = table(spark, "equipment", [{"site_id": site, "id": machine} for site in (1, 2)])
+        machines.write.parquet(f"{tmp_path}/equipment.parquet", mode="append", partitionBy="site_id")
+
+    table(spark, "sites", [site._asdict() for site in (NORTH, SOUTH)]).write.parquet(f"{tmp_path}/sites.parquet")
+    deliver(1)
+    equipment_master(spark, str(tmp_path), warehouse.root)
+    deliver(2)
+    (tmp_path / "equipment.parquet/site_id=2/cut.parquet").write_text("a file that is broken on purpose")
+    with pytest.raises(UnreadableSiteError, match="Old_South"):
+        equipment_master(spark, str(tmp_path), warehouse.root)
+    assert rows(warehouse.equipment_master().read(), "id") == [("1",), ("1",)]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterbook.jobs.audit import AuditSettings
 from meterbook.jobs.importing import import_archive
 from meterbook.plans.archive import rows_at
 from meterbook.plans.ledgers import CALC_LEDGER_INPUTS
@@ -18,7 +19,8 @@ from meterbook.streaming import alerts
 from meterbook.streaming.changelog import ChangelogStream
 from meterbook.streaming.ledger import LedgerStream
 from meterbook.streaming.rules import EditActivityStream, EditorSessionStream, RuleStateStream
-from tests.comparing import assert_matches_sql, rows
+from meterbook.streaming.state import SegmentedState
+from tests.comparing import assert_matches_sql, csv_lines, rows
 from tests.made_up import SNAPSHOT_TIMES, arrow_table, messy_tables, table, write_tables
 
 TABLES = messy_tables(seed=3)
@@ -87,6 +89,24 @@ def test_a_late_update_unites_two_sessions(warehouse, land):
     assert rows(sessions.catch_up(updates(30)), "update_count") == [(3,)]
 
 
+def test_a_small_batch_writes_little_of_a_large_state_and_segments_stay_few(spark, warehouse):
+    job = RuleStateStream(warehouse)
+
+    def absorb(first, end, batch_id):
+        texts = [f"string(id) AS {name}" for name in job.columns[2:]]
+        job.absorb(
+            spark.range(first, end).selectExpr(
+                "TIMESTAMP_NTZ '2025-01-01' AS snapshot_ts", "'N' AS source_site", *texts
+            ),
+            batch_id,
+        )
+        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet"))
+
+    assert [absorb(0, 50_000, 0), absorb(7, 8, 1)] == [50_000, 50_001]
+    assert [absorb(-number, 1 - number, number) for number in range(2, 9)][-1] < 50_030
+    assert len(job.rules.table.sections()) <= 4 and job.read().count() == 50_007
+
+
 def test_links_become_ledger_rows_once_across_restarts(spark, warehouse, land, data_dir):
     standing = TableFolder(spark, data_dir).tables(*CALC_LEDGER_INPUTS)
     for links in shuffled_thirds("rule_points"):
@@ -106,7 +126,7 @@ def test_alerts_remember_statuses_and_never_repeat(warehouse, land, data_dir, mo
     job = alerts.VerificationAlertStream(warehouse)
     stop_before_the_checkpoint(job, snapshots(0, 1), monkeypatch)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped between"):
-        patch.setattr(alerts, "merge_into", stop)
+        patch.setattr(SegmentedState, "add", stop)
         job.catch_up(snapshots(2))
     job.catch_up(snapshots(3, 4))
     after_redelivery = job.catch_up(snapshots(1, 2))
@@ -126,7 +146,7 @@ def test_a_snapshot_counts_once_complete_and_a_late_one_revises_nothing(spark, w
     first, late, last = (datetime(2025, 3, day, 8, 40) for day in (1, 2, 3))
     states = [{"snapshot_ts": moment, "source_site": "N", "creator": str(moment.day)} for moment in (first, late, last)]
     job = ChangelogStream(warehouse)
-    drafts = job.snapshots.write(table(spark, "ledger_snapshots", states), [first, late, last], "source_site")
+    drafts = list(job.snapshots.write(table(spark, "ledger_snapshots", states), [first, late, last], "source_site"))
 
     def audited():
         return rows(job.catch_up(job.arrivals()), "snapshot_ts", "baseline_ts", "old_value", "new_value")
@@ -136,3 +156,13 @@ def test_a_snapshot_counts_once_complete_and_a_late_one_revises_nothing(spark, w
     assert audited() == [(last, first, "1", "3")]
     job.snapshots.commit(drafts[1])
     assert audited() == [(late, first, "1", "2"), (last, first, "1", "3")]
+
+
+def test_the_watcher_leaves_out_and_names_an_unreadable_site(spark, warehouse):
+    job = ChangelogStream(warehouse, AuditSettings(skip_unreadable_sites=True))
+    for day, sites, notes in ((1, "NS", {}), (2, "N", {"unreadable_sites": ["Old_S"]})):
+        summary = table(spark, "ledger_snapshots", [{"source_site": site, "tag_id": site} for site in sites])
+        job.snapshots.publish(summary.drop("snapshot_ts"), datetime(2025, 3, day), "source_site", notes=notes)
+    assert rows(job.catch_up(job.arrivals())) == []
+    named = csv_lines(f"{job.report_folder(datetime(2025, 3, 2))}/unreadable_sites")
+    assert named[1:] == [["2025-03-02T00:00:00", "Old_S", "读取失败，没有数据"]]
