@@ -7,6 +7,7 @@ chance of even one false match is about 1 in 1,000.
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,9 @@ TEXT_BYTES_PER_BUCKET = 8 * 2**20
 # A task weeds out the repeats among this many windows before it sends them off.
 WINDOWS_AT_ONCE = 2**20
 
+# Up to this many buckets get a task each, and are reached in one shuffle.
+DIRECT_BUCKETS = 2**15
+
 _WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), ("doc_id", "<i8"), ("start", "<i4")])
 _BLOCKS = "bucket int, is_repeat boolean, block binary"
 _CHECK_BASE = 0xD6E8FEB86659FD93
@@ -48,14 +52,14 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
-
-    def each_bucket(blocks: DataFrame) -> GroupedData:
-        return blocks.repartitionById(buckets, "bucket").groupBy("bucket")
+    route = _Route.among(max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession)))
 
-    by_hash = texts.mapInArrow(lambda batches: _deal_windows(batches, window, buckets), _BLOCKS)
-    by_document = each_bucket(by_hash).applyInArrow(lambda blocks: _deal_repeats(blocks, buckets), _BLOCKS)
-    return each_bucket(by_document).applyInArrow(
+    # In a fixed order, a retried task weeds out and sends just what the lost one did.
+    by_hash = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
+        lambda rows: _deal_windows(rows, window, route), _BLOCKS
+    )
+    by_document = route.gathered(by_hash).applyInArrow(lambda blocks: _deal_repeats(blocks, route), _BLOCKS)
+    return route.gathered(by_document).applyInArrow(
         lambda blocks: _merge_repeats(blocks, window), f"doc_id long, removed {INTERVALS}"
     )
 
@@ -76,19 +80,56 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return with_text_columns(marked, _cut, f"text string, n_words long, n_removed long, removed {INTERVALS}")
 
 
-def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+class _Route(NamedTuple):
+    """How windows reach their buckets.
+
+    With very many buckets, a task would have only a window or two for each. It then packs one block for
+    each ``span`` of buckets and sends it to any of them, which sorts it out together with many others.
+    """
+
+    buckets: int
+    span: int = 1
+
+    @classmethod
+    def among(cls, buckets: int) -> "_Route":
+        """A route to at least so many buckets."""
+        span = math.isqrt(buckets) if buckets > DIRECT_BUCKETS else 1
+        return cls(math.ceil(buckets / span) * span, span)
+
+    def blocks(self, undecided: np.ndarray, repeats: np.ndarray) -> pa.Table:
+        """Undecided windows go by their hash. Repeats go by their document, and have no more use for hashes."""
+        repeats = repeats.copy()
+        repeats["hash"] = repeats["check"] = 0
+        return pa.concat_tables([self._blocks(undecided, "hash"), self._blocks(repeats, "doc_id")])
+
+    def _blocks(self, windows: np.ndarray, key: str) -> pa.Table:
+        keys = scramble(windows[key].astype(np.uint64))
+        buckets = pd.Series((keys % np.uint64(self.buckets)).astype(np.int32))
+        members = buckets.groupby(buckets // self.span * self.span + int(keys.sum()) % self.span).indices
+        packed = pa.array((_pack(windows.take(own)) for own in members.values()), pa.binary())
+        columns = [pa.array(list(members), pa.int32()), pa.repeat(key == "doc_id", len(members)), packed]
+        return pa.table(columns, ["bucket", "is_repeat", "block"])
+
+    def gathered(self, blocks: DataFrame) -> GroupedData:
+        """The blocks, grouped by the bucket that their windows belong to."""
+        grouped = blocks.repartitionById(min(self.buckets, DIRECT_BUCKETS), "bucket").groupBy("bucket")
+        if self.span == 1:
+            return grouped
+        direct = _Route(self.buckets)
+        return direct.gathered(grouped.applyInArrow(lambda mixed: direct.blocks(*_unpack_both(mixed)), _BLOCKS))
+
+
+def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, route: _Route) -> Iterator[pa.RecordBatch]:
     """Send windows to the bucket of their hash, except those that the task can already tell are repeats."""
     for windows in _hashed_windows(batches, window):
         is_repeat = _is_repeat(windows)
-        yield _blocks(windows[is_repeat], buckets, is_repeat=True)
-        yield _blocks(windows[~is_repeat], buckets, is_repeat=False)
+        yield from route.blocks(windows[~is_repeat], windows[is_repeat]).to_batches()
 
 
-def _deal_repeats(blocks: pa.Table, buckets: int) -> pa.Table:
+def _deal_repeats(blocks: pa.Table, route: _Route) -> pa.Table:
     """Count a bucket's hashes, and send the repeats on to the bucket of their document."""
-    windows = _unpack(blocks.filter(~pc.field("is_repeat")))
-    found = _blocks(windows[_is_repeat(windows)], buckets, is_repeat=True)
-    return pa.concat_tables([blocks.filter(pc.field("is_repeat")), pa.table(found).cast(blocks.schema)])
+    windows, known_repeats = _unpack_both(blocks)
+    return route.blocks(windows[:0], np.concatenate([known_repeats, windows[_is_repeat(windows)]]))
 
 
 def _merge_repeats(blocks: pa.Table, window: int) -> pa.Table:
@@ -153,6 +194,11 @@ def _unpack(blocks: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(own.reshape(_WINDOW.itemsize, -1).T.tobytes() for own in planes), _WINDOW)
 
 
+def _unpack_both(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The undecided windows, and the repeats."""
+    return _unpack(blocks.filter(pc.invert(blocks["is_repeat"]))), _unpack(blocks.filter(blocks["is_repeat"]))
+
+
 def _cut(texts: list[bytes], batch: pa.RecordBatch) -> tuple:
     words = Words(texts)
     removed = [

@@ -52,7 +52,9 @@ def test_repeated_windows_merge_into_maximal_intervals(spark):
     ]
 
 
-def test_a_passage_in_many_documents_and_tasks_stays_only_in_the_first(spark, monkeypatch):
+@pytest.mark.parametrize("direct_buckets", [3, 100])
+def test_a_passage_in_many_documents_and_tasks_stays_only_in_the_first(spark, monkeypatch, direct_buckets):
+    monkeypatch.setattr(repeats, "DIRECT_BUCKETS", direct_buckets)
     monkeypatch.setattr(repeats, "WINDOWS_AT_ONCE", 1)
     passage = prose(0, 60)
     texts = [(-i, f"{prose(i, 200_000 if i == 7 else 20)} <{i} {passage} {i}>") for i in range(1, 400)]
