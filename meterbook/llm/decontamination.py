@@ -5,12 +5,12 @@ case, punctuation and line breaks hide nothing.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from meterbook.sources.scratch import materialize
 WINDOW_WORDS = 10
 
 # About this much benchmark text is broadcast at a time; a larger benchmark takes a scan for each part.
-BENCHMARK_BYTES_PER_SCAN = 16 * 2**20
+BENCHMARK_BYTES_PER_SCAN = 8 * 2**20
 
 _BY_PUNCTUATION = normalisation((byte for byte in range(128) if not chr(byte).isalnum()), fold_case=True)
 _FINDINGS = f"n_words long, n_hit long, hits {INTERVALS}, item_ids array<string>, clean_text string"
@@ -46,8 +46,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     found = docs.withColumns({"hits": F.array().cast(INTERVALS), "item_ids": F.array().cast("array<string>")})
     for number, part in enumerate(_bounded_parts(benchmark)):
-        items = docs.sparkSession.sparkContext.broadcast(part.toArrow())
-        found = with_text_columns(materialize(found) if number else found, _Scan(items, window), _FINDINGS)
+        window_sets = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_window_sets(part.toArrow(), window)))
+        found = with_text_columns(materialize(found) if number else found, _Scan(window_sets), _FINDINGS)
     return found
 
 
@@ -93,9 +93,17 @@ class _WindowSet:
         order = np.argsort(hashes)
         self.width = width
         self._words, self._item_ids, self._hashes, self._starts = words, item_ids, hashes[order], starts[order]
-        self._is_taken = np.zeros(2**_SLOT_BITS, bool)
-        self._is_taken[hashes >> 64 - _SLOT_BITS] = True
-        self._items_with = lru_cache(2**16)(self._compare)
+
+    @cached_property
+    def _is_taken(self) -> np.ndarray:
+        """Which leading bits any hash has, so that one lookup rules out most windows."""
+        is_taken = np.zeros(2**_SLOT_BITS, bool)
+        is_taken[self._hashes >> 64 - _SLOT_BITS] = True
+        return is_taken
+
+    @cached_property
+    def _items_with(self) -> Callable[[bytes, int, int], frozenset]:
+        return lru_cache(2**16)(self._compare)
 
     def occurrences(self, words: Words, symbols: np.ndarray) -> Iterator[tuple[int, frozenset]]:
         """Where in the texts a window starts, and the items that have it."""
@@ -112,21 +120,23 @@ class _WindowSet:
         return frozenset(self._item_ids[self._words.owners[start]] for start in equal)
 
 
+def _window_sets(items: pa.Table, window: int) -> list[_WindowSet]:
+    words = Words(items["text"].cast(pa.large_binary()).to_pylist(), _BY_PUNCTUATION)
+    starts = {width: words.firsts[:-1][words.counts == width] for width in range(1, window)}
+    starts[window] = words.window_starts(window)
+    item_ids = items["item_id"].to_pylist()
+    return [_WindowSet(words, item_ids, own, width) for width, own in starts.items() if len(own)]
+
+
 class _Scan:
     """Adds the hits of one part of the benchmark to those of the parts before."""
 
-    def __init__(self, items: Broadcast, window: int) -> None:
-        self._items, self._window = items, window
+    def __init__(self, pickled_sets: Broadcast) -> None:
+        self._pickled_sets = pickled_sets
 
     @cached_property
     def _window_sets(self) -> list[_WindowSet]:
-        """Built where it is used, since the set is several times as large as the items that define it."""
-        table = self._items.value
-        words = Words(table["text"].cast(pa.large_binary()).to_pylist(), _BY_PUNCTUATION)
-        starts = {width: words.firsts[:-1][words.counts == width] for width in range(1, self._window)}
-        starts[self._window] = words.window_starts(self._window)
-        item_ids = table["item_id"].to_pylist()
-        return [_WindowSet(words, item_ids, own, width) for width, own in starts.items() if len(own)]
+        return cloudpickle.loads(self._pickled_sets.value)
 
     def __call__(self, texts: list[bytes], batch: pa.RecordBatch) -> tuple:
         words = Words(texts, _BY_PUNCTUATION)
