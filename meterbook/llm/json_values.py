@@ -8,6 +8,8 @@ from collections.abc import Iterator, Mapping
 
 Schema = Mapping | bool
 
+MAX_DEPTH = 256
+
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -43,12 +45,20 @@ def parse(text: str) -> object:
     """
     try:
         value = json.loads(text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
-        canonical(value).encode()
+        if text.count("[") + text.count("{") > MAX_DEPTH and _depth(value) > MAX_DEPTH:
+            raise RecursionError
     except RecursionError as error:
         raise ValueError("the value is nested too deeply") from error
+    canonical(value).encode()
     return value
 
 
+def _depth(value: object) -> int:
+    if not isinstance(value, (list, dict)):
+        return 0
+    return 1 + max(map(_depth, value.values() if isinstance(value, dict) else value), default=0)
+
+
 def _object(members: list[tuple[str, object]]) -> dict:
     if len(value := dict(members)) < len(members):
         raise ValueError("a key is repeated")

@@ -135,11 +135,13 @@ def learn_languages(labelled: DataFrame, design: FilterDesign = FilterDesign())
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
     partial = examples.mapInArrow(lambda rows: _count(rows, design), "lang string, order long, gram long, count long")
     counts = materialize(partial.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count")))
+    # A lower bound of the share, so that a few chance sightings in a small sample claim no n-gram for it.
+    sure_share = F.pow(F.sqrt("count") - 1, 2) / F.col("total")
     typical = (
         with_group_totals(counts, ["lang", "order"], F.sum("count").alias("total"))
         .withColumn("share", F.col("count") / F.col("total"))
         .where(F.col("share") >= design.min_share)
-        .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
+        .withColumn("top_share", F.max(sure_share).over(Window.partitionBy("gram")))
         .where(F.col("share") >= F.col("top_share") * design.min_relative_share)
     )
 

@@ -140,7 +140,9 @@ def plan_join(queries: DataFrame, data: DataFrame, k: int) -> JoinPlan:
     sizes = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, data)]
     (query_count, _), (data_count, _) = sizes
     dimensions = max(longest or 1 for _, longest in sizes)
-    sample = data.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()["embedding"]
+    rows_that_fit = TILE_BYTES // (8 * dimensions)
+    sample_rows = min(max(rows_that_fit, _MIN_TILE_ROWS), PIVOT_SAMPLE)
+    sample = data.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["embedding"]
     pivots = voronoi.choose_pivots(_matrix(sample, dimensions), min(math.isqrt(data_count) + 1, MAX_PIVOTS))
 
     summary = _located(queries, pivots).groupBy("cell").agg(F.count("*"), F.max("angle"), F.max("length"))
@@ -151,7 +153,7 @@ def plan_join(queries: DataFrame, data: DataFrame, k: int) -> JoinPlan:
     cells = voronoi.QueryCells(pivots[occupied], counts, radii, floors)
 
     even_share = math.isqrt(query_count * data_count // shuffle_partitions(data.sparkSession))
-    tile_rows = max(min(even_share, TILE_BYTES // (8 * dimensions)), _MIN_TILE_ROWS)
+    tile_rows = max(min(even_share, rows_that_fit), _MIN_TILE_ROWS)
     group_of = cells.groups(tile_rows)
     rows_of_groups = (np.bincount(group_of, counts), _needed_rows(data, cells, group_of, dimensions))
     slices = (np.ceil(rows / tile_rows).astype(int).clip(1) for rows in rows_of_groups)

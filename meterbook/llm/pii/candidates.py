@@ -73,7 +73,7 @@ _DOT = r"(?:\.| ?[\[(](?:dot|\.)[\])] ?| dot )"
 
 # Made for recall: they overlap each other and match much that is harmless. A group marks the span, if any.
 _GENERATORS = [
-    (kind, re.compile(pattern))
+    (kind, re.compile(pattern, re.UNICODE if kind == "email" else re.ASCII))
     for kind, pattern in (
         ("email", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,6}}"),
         ("ip", rf"(?<![\w.])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?!\w)"),
@@ -84,7 +84,7 @@ _GENERATORS = [
         ("phone", r"(?<![\w+])(?:\+[0-9]{1,3} ?)?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}(?!\w)"),
         ("account", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
         ("account", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
-        ("secret", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
+        ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
         ("secret", r"""\w["']? ?[:=] ?["']?([^\s"',;]{6,128}+)(?![^\s"',;])"""),
     )
 ]

@@ -22,6 +22,7 @@ MAX_TRAINING_CANDIDATES = 100_000
 # The candidates of one text in so many are kept from the trees, to calibrate on.
 _FOLDS = 4
 _SCORE_STEPS = 100
+_EVEN_ODDS = 0.5
 _MIN_CUE_COUNT = 8
 _MIN_CUE_WEIGHT = 1.2
 
@@ -119,9 +120,12 @@ def _calibrate(model: SpanModel, held_out: DataFrame, precision: float) -> dict[
             scores = model.scores(batch.column("format").to_pylist(), batch.column("context").to_pylist())
             yield batch.select(["kind", "label"]).append_column("score", pa.array(scores))
 
-    scored = held_out.mapInArrow(score, "kind string, label boolean, score double").where("score >= 0.5")
-    step = (F.floor(F.col("score") * _SCORE_STEPS) / _SCORE_STEPS).alias("threshold")
+    scored = held_out.mapInArrow(score, "kind string, label boolean, score double").where(F.col("score") >= _EVEN_ODDS)
+    step = (F.floor(F.col("score") * _SCORE_STEPS) / _SCORE_STEPS).alias("step")
     steps = scored.groupBy("kind", step).agg(F.count_if("label").alias("right"), F.count("*").alias("taken"))
-    from_top = Window.partitionBy("kind").orderBy(F.desc("threshold"))
-    reached = steps.withColumn("precision", F.sum("right").over(from_top) / F.sum("taken").over(from_top))
+    from_top = Window.partitionBy("kind").orderBy(F.desc("step"))
+    reached = steps.withColumns({
+        "precision": F.sum("right").over(from_top) / F.sum("taken").over(from_top),
+        "threshold": F.coalesce(F.lead("step").over(from_top) + 1 / _SCORE_STEPS, F.lit(_EVEN_ODDS)),
+    })
     return dict(reached.where(F.col("precision") >= precision).groupBy("kind").min("threshold").collect())

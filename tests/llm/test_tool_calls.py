@@ -34,7 +34,9 @@ def test_equal_values_have_one_canonical_text():
 
 
 @pytest.mark.parametrize(
-    "text", ["", "{", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 10**5, "9" * 5000], ids=len
+    "text", [
+        "", "{", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 10**5, "[" * 300 + "]" * 300, "9" * 5000
+    ], ids=len
 )
 def test_json_without_a_portable_value_is_malformed(text):
     with pytest.raises(ValueError):
