@@ -6,12 +6,10 @@ just one can follow the last token of the prefix before it, and the count there
 """
 
 import json
-import math
 import re
 from array import array
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import accumulate
+from itertools import compress
 from operator import sub
 
 import ahocorasick
@@ -21,7 +19,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from meterbook.llm.batches import CodePointTable, code_points
 
-_REMEMBERED = 2**19
+_REMEMBERED_PIECES = 2**19
+_LONGEST_REMEMBERED = 32
+_STARTS_A_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(256))
 
 _LETTER, _DIGIT, _BLANK, _OTHER = range(4)
 
@@ -66,28 +66,93 @@ def _character_kind(character: str) -> int:
     return next((kind for kind, sample in samples.items() if len(split(sample + character)) == 1), _OTHER)
 
 
-class PrefixCounter:
-    """One task's view of a tokenizer. Tokens are numbered by age: the 256 bytes, then one for each merge."""
+def _common_length(first: bytes, second: bytes) -> int:
+    size = min(len(first), len(second))
+    return size - ((int.from_bytes(first[:size]) ^ int.from_bytes(second[:size])).bit_length() + 7) // 8
 
-    def __init__(self, definition: str) -> None:
-        spec = json.loads(definition)
+
+class _PieceSolver:
+    """The dynamic programme on pieces. Tokens are numbered by age: the 256 bytes, then one for each merge."""
+
+    def __init__(self, model: dict) -> None:
         numbers = {chr(byte): byte for byte in range(256)}
-        self._halves: dict[int, tuple[int, int]] = {}
-        for number, (left, right) in enumerate(_merges(spec["model"]), start=256):
-            numbers[left + right] = number
-            self._halves[number] = (numbers[left], numbers[right])
-        self._products = {pair: number for number, pair in self._halves.items()}
+        self._halves: list[tuple[int, int] | None] = [None] * 256
+        for left, right in _merges(model):
+            numbers[left + right] = len(self._halves)
+            self._halves.append((numbers[left], numbers[right]))
+        self._products = {pair: number for number, pair in enumerate(self._halves)}
 
+        # With each token goes a memo of the tokens that it may follow; at the start of a piece, any may stand.
         self._matcher = ahocorasick.Automaton()
         for token, number in numbers.items():
-            self._matcher.add_word(token, (number, len(token)))
+            self._matcher.add_word(token, (number, -len(token), {None: True}))
         self._matcher.make_automaton()
+        self._known: dict[bytes, bytes] = {}
+
+    def steps(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """By how much each character changes the token count of some distinct UTF-32 pieces, as 32-bit integers."""
+        if len(self._known) > _REMEMBERED_PIECES:
+            self._forget()
+        found = list(map(self._known.get, pieces))
+        # In sorted order, a piece starts like the one before, and takes over that part of its table.
+        new = sorted((piece.decode("utf-32-le"), index) for index, piece in enumerate(pieces) if not found[index])
+        earlier, last_tokens, counts = b"", [None], [0]
+        for piece, index in new:
+            data = piece.encode()
+            solved = _common_length(earlier, data)
+            del last_tokens[solved + 1 :], counts[solved + 1 :]
+            self._extend(data, last_tokens, counts)
+            earlier, own = data, counts
+            if len(data) > len(piece):
+                own = list(compress(counts, data.translate(_STARTS_A_CHARACTER) + b"\1"))
+            found[index] = array("i", list(map(sub, own[1:], own))).tobytes()
+            if len(piece) <= _LONGEST_REMEMBERED:
+                self._known[pieces[index]] = found[index]
+        return found
+
+    def _forget(self) -> None:
+        self._known.clear()
+        for _, _, may_follow in self._matcher.values():
+            may_follow.clear()
+            may_follow[None] = True
+
+    def _extend(self, data: bytes, last_tokens: list[int | None], counts: list[int]) -> None:
+        """Append the last token and the token count of each prefix that the tables lack."""
+        solved = len(counts) - 1
+        for position, candidate in self._matcher.iter(data.decode("latin-1")):
+            if position == solved:
+                token, back, may_follow = candidate
+                fits = may_follow.get(last_tokens[back])
+                if fits is None:
+                    fits = may_follow[last_tokens[back]] = self._stay_apart(last_tokens[back], token)
+                if fits:
+                    counts.append(counts[back] + 1)
+                    last_tokens.append(token)
+                    solved += 1
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge crosses the border of two tokens; found by undoing their merges, newest first."""
+        undone = len(self._halves)
+        while self._products.get((left, right), undone) >= undone:
+            if left < 256 and right < 256:
+                return True
+            if left > right:
+                undone, left = left, self._halves[left][1]
+            else:
+                # Equal merges are made from the left, so one across the border would have come first.
+                undone, right = right + 1, self._halves[right][0]
+        return False
+
 
+class PrefixCounter:
+    """Counts for one task, and remembers a bounded number of the pieces that it has met."""
+
+    def __init__(self, definition: str) -> None:
+        spec = json.loads(definition)
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._kinds = CodePointTable(_character_kind)
-        self._stay_apart = lru_cache(_REMEMBERED)(self._never_merged)
-        self._steps = lru_cache(_REMEMBERED)(self._steps_of_piece)
+        self._solver = _PieceSolver(spec["model"])
 
     def prefix_counts(self, texts: Sequence[str]) -> list[np.ndarray]:
         """For each text, the tokens in its first 1, 2, ... characters if those were encoded alone.
@@ -115,7 +180,7 @@ class PrefixCounter:
         starts, lent_blanks, contractions = self._piece_starts(points, bounds)
         buffers = [None, pa.py_buffer(starts * points.itemsize), pa.py_buffer(points)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
-        steps = pa.array(map(self._steps, pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        steps = pa.array(self._solver.steps(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
         flat_steps = np.frombuffer(steps.buffers()[2], np.int32, len(points))
         totals = np.cumulative_sum(flat_steps, dtype=np.int32, include_initial=True)
 
@@ -123,7 +188,8 @@ class PrefixCounter:
         counts = totals[1:].copy()
         run_starts = starts[np.searchsorted(starts, lent_blanks) - 1]
         for start, last in zip(run_starts.tolist(), lent_blanks.tolist()):
-            counts[last] = totals[start] + sum(array("i", self._steps(points[start : last + 1].tobytes())))
+            (run_steps,) = self._solver.steps([points[start : last + 1].tobytes()])
+            counts[last] = totals[start] + sum(array("i", run_steps))
         counts[contractions + 1] = totals[contractions] + 2
         return [counts[start:end] - totals[start] for start, end in zip(bounds, bounds[1:])]
 
@@ -153,29 +219,3 @@ class PrefixCounter:
             if len(ending) > 1:
                 long_contractions.append(found)
         return np.flatnonzero(is_start), lent_blanks, np.concatenate(long_contractions)
-
-    def _steps_of_piece(self, utf32: bytes) -> bytes:
-        """By how much each character of a piece changes its token count, as 32-bit integers."""
-        piece = utf32.decode("utf-32-le")
-        last_tokens, counts, solved = [None], [0], 0
-        for position, (token, size) in self._matcher.iter(piece.encode().decode("latin-1")):
-            if position == solved and (size > solved or self._stay_apart(last_tokens[-size], token)):
-                counts.append(counts[-size] + 1)
-                last_tokens.append(token)
-                solved += 1
-        if solved > len(piece):
-            counts = [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
-        return array("i", map(sub, counts[1:], counts)).tobytes()
-
-    def _never_merged(self, left: int, right: int) -> bool:
-        """Whether no merge crosses the border of two tokens; found by undoing their merges, newest first."""
-        undone = math.inf
-        while self._products.get((left, right), math.inf) >= undone:
-            if max(left, right) not in self._halves:
-                return True
-            if left > right:
-                undone, left = left, self._halves[left][1]
-            else:
-                # Equal merges are made from the left, so one across the border would have come first.
-                undone, right = right + 1, self._halves[right][0]
-        return False
