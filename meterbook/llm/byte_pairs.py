@@ -8,8 +8,8 @@ just one can follow the last token of the prefix before it, and the count there
 import json
 import re
 from array import array
-from collections.abc import Sequence
-from itertools import compress
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, compress, groupby
 from operator import sub
 
 import ahocorasick
@@ -19,6 +19,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from meterbook.llm.batches import CodePointTable, code_points
 
+# Long texts are worked through in parts of about this size, cut where a piece surely ends.
+_CHARACTERS_AT_ONCE = 2**21
+_END_OF_A_WORD = re.compile(r"\S(?=[ \n])")
+
 _REMEMBERED_PIECES = 2**19
 _LONGEST_REMEMBERED = 32
 _STARTS_A_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(256))
@@ -159,19 +163,28 @@ class PrefixCounter:
 
         A special string is one token once it is complete, and ordinary text until then.
         """
-        splits = [[*self._specials.split(text), ""] for text in texts]
-        stretches = [list(zip(parts[::2], parts[1::2])) for parts in splits]
-        counted = iter(self._ordinary_counts([run + special[:-1] for text in stretches for run, special in text]))
-        results = []
-        for text in stretches:
-            parts, before = [], 0
-            for (run, special), counts in zip(text, counted):
-                parts.append(counts + before)
+        stretches = [(number, *stretch) for number, text in enumerate(texts) for stretch in self._stretches(text)]
+        ends = accumulate(len(run) + 1 for _, run, _ in stretches)
+        parts, before = [[] for _ in texts], [0] * len(texts)
+        for _, group in groupby(zip(ends, stretches), key=lambda entry: entry[0] // _CHARACTERS_AT_ONCE):
+            some = [stretch for _, stretch in group]
+            counted = self._ordinary_counts([run + special[:-1] for _, run, special in some])
+            for (number, run, special), counts in zip(some, counted):
+                parts[number].append(counts + before[number])
+                before[number] += (int(counts[len(run) - 1]) if run else 0) + bool(special)
                 if special:
-                    before += (int(counts[len(run) - 1]) if run else 0) + 1
-                    parts.append(np.array([before], np.int32))
-            results.append(np.concatenate(parts))
-        return results
+                    parts[number].append(np.array([before[number]], np.int32))
+        return list(map(np.concatenate, parts))
+
+    def _stretches(self, text: str) -> Iterator[tuple[str, str]]:
+        """Runs of ordinary text that no token crosses, each with the special string after it, if any."""
+        parts = [*self._specials.split(text), ""]
+        for run, special in zip(parts[::2], parts[1::2]):
+            start = 0
+            while cut := _END_OF_A_WORD.search(run, start + _CHARACTERS_AT_ONCE):
+                yield run[start : cut.end()], ""
+                start = cut.end()
+            yield run[start:], special
 
     def _ordinary_counts(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Splits the texts into the pieces that no token crosses, and solves each distinct piece once."""

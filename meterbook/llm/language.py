@@ -27,7 +27,8 @@ MIN_SCORE = 0.5
 MAX_LANGUAGES = 1024
 
 _GAP = ord(" ")
-_PENDING_COUNTS = 2**21
+_GRAMS_AT_ONCE = 2**19
+_PENDING_COUNTS = 2**19
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def _folded(character: str) -> int:
 def _ngrams(
     texts: Sequence[str], orders: Sequence[int], folding: CodePointTable
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each order, the hashes of the texts' n-grams and the text that each comes from.
+    """The hashes of the texts' n-grams in bounded lots, each with their order and the texts that they come from.
 
     Words are set off by single gaps. A gap alone says nothing about a language, and is no n-gram.
     """
@@ -70,15 +71,19 @@ def _ngrams(
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + 2 for text in texts])
     is_needed = np.ones(len(symbols), bool)
     is_needed[1:] = (symbols[1:] != _GAP) | (symbols[:-1] != _GAP) | (owners[1:] != owners[:-1])
-    symbols, owners = symbols[is_needed].astype(np.uint64), owners[is_needed]
+    all_symbols, all_owners = symbols[is_needed], owners[is_needed]
 
-    grams = np.zeros(len(symbols) + 1, np.uint64)
-    for order in range(1, max(orders) + 1):
-        grams = grams[:-1] * np.uint64(0x9E3779B97F4A7C15) + symbols[order - 1 :]
-        if order in orders:
-            last_owners = owners[order - 1 :]
-            is_gram = symbols != _GAP if order == 1 else last_owners == owners[: len(grams)]
-            yield order, scramble(grams[is_gram]).view(np.int64), last_owners[is_gram]
+    for first in range(0, len(all_symbols), _GRAMS_AT_ONCE):
+        lot = slice(first, first + _GRAMS_AT_ONCE + max(orders) - 1)
+        symbols, owners = all_symbols[lot].astype(np.uint64), all_owners[lot]
+        grams = np.zeros(len(symbols) + 1, np.uint64)
+        for order in range(1, max(orders) + 1):
+            grams = grams[:-1] * np.uint64(0x9E3779B97F4A7C15) + symbols[order - 1 :]
+            if order in orders:
+                last_owners = owners[order - 1 :]
+                is_gram = symbols != _GAP if order == 1 else last_owners == owners[: len(grams)]
+                is_gram[_GRAMS_AT_ONCE:] = False
+                yield order, scramble(grams[is_gram]).view(np.int64), last_owners[is_gram]
 
 
 @dataclass(frozen=True)
@@ -163,12 +168,11 @@ def learn_languages(labelled: DataFrame, design: FilterDesign = FilterDesign())
 
 def _count(batches: Iterator[pa.RecordBatch], design: FilterDesign) -> Iterator[pa.RecordBatch]:
     """A task's n-gram counts, summed up in bounded memory before they are shuffled."""
-    folding, pending = CodePointTable(_folded), []
+    folding, pending, rows = CodePointTable(_folded), [], 0
 
-    def summed() -> list[pa.RecordBatch]:
+    def summed() -> pa.Table:
         sums = pa.concat_tables(pending).group_by(["lang", "order", "gram"], use_threads=False)
-        pending.clear()
-        return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
+        return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
     for texts, batch in text_slices(batches):
         by_language: dict[str, list[str]] = {}
@@ -179,10 +183,14 @@ def _count(batches: Iterator[pa.RecordBatch], design: FilterDesign) -> Iterator[
                 grams, counts = np.unique(grams, return_counts=True)
                 labels = {"lang": pa.repeat(language, len(grams)), "order": pa.repeat(order, len(grams))}
                 pending.append(pa.table({**labels, "gram": grams, "count": counts}))
-        if sum(map(len, pending)) > _PENDING_COUNTS:
-            yield from summed()
+                rows += len(grams)
+                if rows > _PENDING_COUNTS:
+                    pending = [summed()]
+                    if len(pending[0]) > _PENDING_COUNTS // 2:
+                        yield from pending.pop().to_batches()
+                    rows = sum(map(len, pending))
     if pending:
-        yield from summed()
+        yield from summed().to_batches()
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

@@ -40,6 +40,16 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_largest_langu
     assert list(filters.predict(["", " 12 ½ ́ -", "中文"])) == [("und", 0), ("und", 0), ("en", 0)]
 
 
+def test_working_in_small_lots_changes_neither_filters_nor_shares(spark, monkeypatch):
+    texts = [prose(1, 200), "", prose(2, 90, "de")]
+    whole = language.learn_languages(documents(spark, TRAINING))
+    shares = whole.shares(texts)
+    monkeypatch.setattr(language, "_GRAMS_AT_ONCE", 101)
+    monkeypatch.setattr(language, "_PENDING_COUNTS", 900)
+    in_lots = language.learn_languages(documents(spark, TRAINING))
+    assert (in_lots.table == whole.table).all() and (in_lots.shares(texts) == shares).all()
+
+
 def test_shares_are_corrected_for_false_positives(spark):
     crowded = language.learn_languages(documents(spark, TRAINING), language.FilterDesign(orders=(4,), slot_bits=10))
     foreign = "".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x9000, 50_000)))

@@ -1,5 +1,7 @@
 """Prefix counts must equal what the tokenizer's own library gives for each prefix."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +41,13 @@ def test_long_runs_of_one_unit(unit):
     assert [counts[end - 1] for end in ends] == [count((unit * 20_000)[:end]) for end in ends]
 
 
+def test_cutting_a_long_text_into_parts_changes_no_count(monkeypatch):
+    text = "".join(random.Random(1).choices(FRAGMENTS, k=3000))
+    (whole,) = COUNTER.prefix_counts([text])
+    monkeypatch.setattr("meterbook.llm.byte_pairs._CHARACTERS_AT_ONCE", 5)
+    assert [counts.tolist() for counts in COUNTER.prefix_counts([text, "", text])] == [[*whole], [], [*whole]]
+
+
 def test_budget_questions_are_answered_from_the_stored_counts(spark):
     texts = [*ODD_TEXTS, "The internationalization isn't  done", prose(1, 40), prose(1, 40)]
     counted = token_counts.with_prefix_counts(with_clashing_columns(documents(spark, enumerate(texts))), PATH)
