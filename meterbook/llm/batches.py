@@ -1,4 +1,4 @@
-"""Running Python over texts in slices of bounded size, and keeping whole documents out of a job's way."""
+"""Running Python over texts in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -6,8 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,17 +52,6 @@ def with_text_columns(rows: DataFrame, kernel: TextKernel, columns: str, text: s
     return rows.mapInArrow(append, schema)
 
 
-def wrapped(docs: DataFrame, **keys: Column) -> DataFrame:
-    """The keys beside each whole row as the struct ``row``, where no column name can clash with a job's own."""
-    return docs.select(*[key.alias(name) for name, key in keys.items()], F.struct("*").alias("row"))
-
-
-def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """Of :func:`wrapped` documents with equal keys, the one whose other columns sort first as JSON."""
-    keys = [name for name in rows.columns if name != "row"]
-    return rows.groupBy(*keys).agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-
-
 class CodePointTable:
     """Applies a function of one character to whole texts, and asks it only once about each character."""
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.batches import one_row_per_key, wrapped
-from meterbook.llm.words import WORD_PATTERN
+from meterbook.llm.rows import one_row_per_key, wrapped
 from meterbook.operators.joins import spread_join
 from meterbook.operators.ranking import sort_evenly
 from meterbook.sources.scratch import materialize
@@ -15,6 +14,8 @@ WEIGHT_CYCLE = (5.0, 2.0, 1.0)
 MIX_SIZE = 1.5
 MAX_COPIES = 2
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 # Decimal sums are exact, so they do not depend on how the rows are spread over tasks.
 _EXACT = "decimal(18, 12)"
 _OFFSETS = 10**9
@@ -47,7 +48,7 @@ def plan_mix(
     Returns:
         (doc_id, source, text_hash, size, source_size, target, copies) for each row, with sizes in words.
     """
-    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)), F.lit(0)).cast("long")
     sized = materialize(docs.select(*[key.alias(name) for name, key in _identity().items()], size.alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     summed_weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))

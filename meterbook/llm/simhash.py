@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meterbook.llm.batches import one_row_per_key, with_text_columns, wrapped
+from meterbook.llm.batches import with_text_columns
 from meterbook.llm.hamming import BITS, close_pairs
+from meterbook.llm.rows import one_row_per_key, wrapped
 from meterbook.operators.graph import connected_components
 from meterbook.operators.joins import split_by_keys, spread_join, with_group_totals
 from meterbook.sources.scratch import materialize

@@ -7,7 +7,6 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Runs of words, counted from 0 and without their end.
 INTERVALS = "array<struct<start: int, end: int>>"
