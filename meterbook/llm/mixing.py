@@ -74,9 +74,10 @@ def mix_sources(
     """
     identity = _identity()
     plan = plan_mix(docs, weights, mix_size, max_copies, seed).where("copies > 0")
-    taken = plan.groupBy(*identity).agg(F.sum("copies").alias("copies"))
-    rows = one_row_per_key(wrapped(docs, key=F.struct(*[key.alias(name) for name, key in identity.items()])))
-    copies = rows.join(taken.select(F.struct(*identity).alias("key"), "copies"), "key")
+    taken = plan.groupBy(F.to_json(F.struct(*identity)).alias("key")).agg(F.sum("copies").alias("copies"))
+    # With one text as the key, the join keeps the grouping's layout, and the documents are shuffled once.
+    key = F.to_json(F.struct(*[part.alias(name) for name, part in identity.items()]))
+    copies = one_row_per_key(wrapped(docs, key=key)).join(taken, "key")
     numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return numbered.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
