@@ -11,10 +11,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * SLICE_BYTES
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TextKernel = Callable[[list[bytes], pa.RecordBatch], Sequence]
 
 
+def map_texts(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts.
+
+    The JVM and Python each keep several copies of a batch, and Spark's usual batch holds 10,000 texts.
+    So unless the session has a limit of its own on the bytes of a batch, it is given a small one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], text: str = "text"
 ) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
@@ -49,7 +64,7 @@ def with_text_columns(rows: DataFrame, kernel: TextKernel, columns: str, text: s
             arrays = [*batch.columns, *map(pa.array, kernel(texts, batch), types)]
             yield pa.record_batch([arrays[place] for place in layout], schema.names)
 
-    return rows.mapInArrow(append, schema)
+    return map_texts(rows, append, schema)
 
 
 class CodePointTable:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.batches import CodePointTable, code_points, text_slices, with_text_columns
+from meterbook.llm.batches import CodePointTable, code_points, map_texts, text_slices, with_text_columns
 from meterbook.llm.words import scramble
 from meterbook.operators.bounded import collect_short_list
 from meterbook.operators.joins import with_group_totals
@@ -138,7 +138,7 @@ def learn_languages(labelled: DataFrame, design: FilterDesign = FilterDesign())
         TooManyRowsError: If there are more than ``MAX_LANGUAGES`` labels.
     """
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    partial = examples.mapInArrow(lambda rows: _count(rows, design), "lang string, order long, gram long, count long")
+    partial = map_texts(examples, lambda rows: _count(rows, design), "lang string, order long, gram long, count long")
     counts = materialize(partial.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count")))
     # A lower bound of the share, so that a few chance sightings in a small sample claim no n-gram for it.
     sure_share = F.pow(F.sqrt("count") - 1, 2) / F.col("total")
@@ -224,4 +224,4 @@ def keep_known_languages(
             verdicts = filters.predict([text.decode(errors="replace") for text in texts])
             yield batch.filter([language in accepted and bool(score >= min_score) for language, score in verdicts])
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from meterbook.llm.batches import text_slices, with_text_columns
+from meterbook.llm.batches import map_texts, text_slices, with_text_columns
 from meterbook.llm.words import INTERVALS, Words, rolling_hashes, scramble
 from meterbook.operators.joins import split_by_keys, spread_join
 from meterbook.session import shuffle_partitions
@@ -55,9 +55,8 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     route = _Route.among(max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession)))
 
     # In a fixed order, a retried task weeds out and sends just what the lost one did.
-    by_hash = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        lambda rows: _deal_windows(rows, window, route), _BLOCKS
-    )
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    by_hash = map_texts(in_order, lambda rows: _deal_windows(rows, window, route), _BLOCKS)
     by_document = route.gathered(by_hash).applyInArrow(lambda blocks: _deal_repeats(blocks, route), _BLOCKS)
     return route.gathered(by_document).applyInArrow(
         lambda blocks: _merge_repeats(blocks, window), f"doc_id long, removed {INTERVALS}"
