@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.llm.pii.candidates import Span, digits_of, iban_remainder, luhn_remainder
+from meterbook.sources.scratch import materialize
 
 EXAMPLE_TEXTS = 4000
 
@@ -142,4 +143,6 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLE_TEXTS, first_seed
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, span_list)})
 
     seeds = spark.range(first_seed, first_seed + count)
-    return seeds.mapInArrow(generate, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    texts = seeds.mapInArrow(generate, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    # Stored, because two Python steps in one task start a second worker per core, which then never ends.
+    return materialize(texts)
