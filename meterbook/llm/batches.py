@@ -20,14 +20,17 @@ TextKernel = Callable[[list[bytes], pa.RecordBatch], Sequence]
 
 
 def map_texts(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for rows that hold texts.
+    """``mapInArrow`` for rows that hold texts, beside columns of any names.
 
     The JVM and Python each keep several copies of a batch, and Spark's usual batch holds 10,000 texts.
     So unless the session has a limit of its own on the bytes of a batch, it is given a small one.
     """
     if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    # Spark would take a dot or a backtick in a name for syntax, so the columns travel under numbers.
+    names = rows.columns
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(names))))
+    return numbered.mapInArrow(lambda batches: function(batch.rename_columns(names) for batch in batches), schema)
 
 
 def text_slices(

@@ -2,6 +2,7 @@
 
 import random
 
+from meterbook.functions.names import quoted
 from meterbook.operators.bounded import literal_frame
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -12,6 +13,9 @@ CLASHING_NAMES = """
     spans size weight target copies copy before range offset rule verdict host position kind _word _bits
 """.split()
 
+# Names that Spark takes for syntax unless they are quoted.
+AWKWARD_NAMES = ["row.text", "meta.score", "back`tick", "two words"]
+
 SYLLABLES = {
     "en": "th e an ing er sh wh ou ly ed".split(),
     "de": "sch ung keit ü ä ei ch pf tz ver".split(),
@@ -35,4 +39,4 @@ def documents(spark, rows):
 
 def with_clashing_columns(frame):
     """The frame with a constant column for each of the names."""
-    return frame.selectExpr("*", *[f"'extra' AS `{name}`" for name in CLASHING_NAMES])
+    return frame.selectExpr("*", *[f"'extra' AS {quoted(name)}" for name in CLASHING_NAMES + AWKWARD_NAMES])
