@@ -60,12 +60,9 @@ def nearest_neighbours(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS)
     tasks = shuffle_partitions(data.sparkSession)
     query_tiles = queries.mapInArrow(plan.deal_queries, dealt).repartition(tasks, *_TILE).groupBy(*_TILE)
     data_tiles = data.mapInArrow(plan.deal_data, dealt).repartition(tasks, *_TILE).groupBy(*_TILE)
-    dimensions = plan.dimensions
-    best = query_tiles.cogroup(data_tiles).applyInArrow(
-        lambda asking, offered: _solve_tile(
-            asking, offered, dimensions, k
-        ), f"query_id long, vec_id long, score {number}"
-    )
+    dimensions, scored = plan.dimensions, f"query_id long, vec_id long, score {number}"
+    tiles = query_tiles.cogroup(data_tiles)
+    best = tiles.applyInArrow(lambda asking, offered: _solve_tile(asking, offered, dimensions, k), scored)
     ranked = top_rows(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -84,9 +84,8 @@ def learn_span_model(
         return SpanModel()
 
     model = SpanModel(cues=_cue_weights(sample["context"], sample["is_personal"]))
-    model = replace(
-        model, trees=fit_trees(model.inputs(sample["format"], sample["context"]), np.array(sample["label"]))
-    )
+    inputs = model.inputs(sample["format"], sample["context"])
+    model = replace(model, trees=fit_trees(inputs, np.array(sample["label"])))
     return replace(model, thresholds=_calibrate(model, candidates.where("fold = 0"), precision))
 
 

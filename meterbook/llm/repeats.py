@@ -171,18 +171,6 @@ def _is_repeat(windows: np.ndarray) -> np.ndarray:
     return is_repeat
 
 
-def _blocks(windows: np.ndarray, buckets: int, *, is_repeat: bool) -> pa.RecordBatch:
-    """A block for each bucket. Repeats go by their document, and have no more use for their hashes."""
-    keys = windows["doc_id" if is_repeat else "hash"].astype(np.uint64)
-    if is_repeat:
-        windows["hash"] = windows["check"] = 0
-    targets = pd.Series((scramble(keys) % np.uint64(buckets)).astype(np.int32))
-    members = targets.groupby(targets).indices
-    packed = pa.array((_pack(windows.take(own)) for own in members.values()), pa.binary())
-    columns = [pa.array(list(members), pa.int32()), pa.repeat(is_repeat, len(members)), packed]
-    return pa.record_batch(columns, ["bucket", "is_repeat", "block"])
-
-
 def _pack(windows: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, which lets ids and positions shrink to little."""
     return zstandard.compress(windows.view(np.uint8).reshape(len(windows), -1).T.tobytes(), 1)

@@ -72,13 +72,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, json_values.Schema]
         return list(zip(*(_serialised(event, tools) for event in batch.to_pylist())))
 
     shown = ["conv_id", "position", "turn", "kind", "call_id", "tool", "problems"]
-    linked = events.join(
-        positions.drop("conv_id", "kind"), "event"
-    ).withColumn("tool", F.coalesce("tool", "called_tool"))
-    serialised = with_text_columns(
-        linked.select(*shown, "role", "text"), serialise, "problems array<string>, json string"
-    )
-    return serialised.select(*shown, "json")
+    linked = events.join(positions.drop("conv_id", "kind"), "event")
+    named = linked.withColumn("tool", F.coalesce("tool", "called_tool")).select(*shown, "role", "text")
+    return with_text_columns(named, serialise, "problems array<string>, json string").select(*shown, "json")
 
 
 def transcripts(events: DataFrame, events_per_part: int = EVENTS_PER_TRANSCRIPT) -> DataFrame:
@@ -88,9 +84,8 @@ def transcripts(events: DataFrame, events_per_part: int = EVENTS_PER_TRANSCRIPT)
     """
     in_order = F.array_sort(F.collect_list(F.struct("position", "json")))["json"]
     return events.groupBy("conv_id", F.expr(f"(position - 1) div {events_per_part}").alias("part")).agg(
-        F.sum(F.size("problems")).alias("n_problems"), F.format_string(
-            "[%s]", F.array_join(in_order, ",")
-        ).alias("json")
+        F.sum(F.size("problems")).alias("n_problems"),
+        F.format_string("[%s]", F.array_join(in_order, ",")).alias("json"),
     )
 
 
@@ -137,11 +132,8 @@ def _links(placed: DataFrame) -> DataFrame:
     moves = settle_calls(paired.where("kind = 'call'")).withColumnRenamed("place", "call_place")
     following = paired.withColumn("call_place", F.expr("if(place = first_result, nvl(first_call, place), place)"))
     problems = F.array(*[F.when(F.expr(condition), name) for name, condition in _LINK_PROBLEMS.items()])
-    return spread_join(following, moves, ["call_place"], "left").select(
-        "conv_id", "event", "kind", "call_place", "anchor", "lag", "called_tool", F.array_compact(problems).alias(
-            "problems"
-        )
-    )
+    judged = spread_join(following, moves, ["call_place"], "left").withColumn("problems", F.array_compact(problems))
+    return judged.select("conv_id", "event", "kind", "call_place", "anchor", "lag", "called_tool", "problems")
 
 
 def _serialised(event: dict, tools: Mapping[str, json_values.Schema]) -> tuple[list[str], str]:

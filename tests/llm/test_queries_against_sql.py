@@ -17,14 +17,11 @@ def folders(spark, test_data, tmp_path_factory):
     passages = [prose(i, draw.choice([3, 9, 10, 25, 49, 50, 51, 120])) for i in range(30)]
     texts = [draw.choice([" ", "\n", " \t", ", "]).join(draw.sample(passages, 3)) for _ in range(60)]
     vectors = [[draw.choice([-0.5, 0.0, 0.01, 0.3]) for _ in range(3)] for _ in range(90)]
+    unusable = [None, [1.0, None, 1.0], [math.nan] * 3, [math.inf] * 3]
     tables = {
         "documents": documents(spark, enumerate([*ODD_TEXTS, *texts, texts[0].upper(), *texts[:3]], start=-5)),
         "benchmark": literal_frame(spark, list(enumerate([*passages[:12], *ODD_TEXTS])), "item_id long, text string"),
-        "embeddings": literal_frame(
-            spark, list(
-                enumerate([None, [1.0, None, 1.0], [math.nan] * 3, [math.inf] * 3, *vectors])
-            ), "vec_id long, embedding array<float>"
-        ),
+        "embeddings": literal_frame(spark, list(enumerate(unusable + vectors)), "vec_id long, embedding array<float>"),
     }
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     for name, table in tables.items():
