@@ -5,12 +5,13 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.changes import row_digest
 from meterbook.functions.literals import literal_array, literal_map
 from meterbook.functions.names import column, quoted
 from meterbook.functions.text import names_where
 from meterbook.operators.casting import stringify
+from meterbook.operators.joins import split_by_keys
 from meterbook.operators.unions import union_tagged
+from meterbook.sources.scratch import materialize
 
 # A report column is this much wider than its longest text, up to a limit.
 WIDTH_PADDING = 2
@@ -106,14 +107,19 @@ def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def key_conflicts(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per repeated non-null key: row_count, distinct_rows and the differing_columns.
 
-    Values are shuffled as digests, and one more digest of the whole row keeps unlike rows apart.
+    The values themselves are compared, with null equal to null. The repeated keys are found first, so
+    that few rows of other keys are shuffled whole.
     """
-    others = [name for name in frame.columns if name not in keys]
-    digests = [row_digest([name]).alias(name) for name in others]
-    differing = names_where({name: F.min(column(name)) != F.max(column(name)) for name in others})
+
+    def varies(value: Column) -> Column:
+        return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
+
+    keyed = frame.dropna(subset=list(keys))
+    repeated = materialize(duplicate_keys(keyed, keys))
+    suspects, _ = split_by_keys(keyed, repeated, keys, repeated.count())
+    differing = names_where({name: varies(column(name)) for name in frame.columns if name not in keys})
     return (
-        frame.dropna(subset=list(keys))
-        .groupBy(*keys, *digests, row_digest(others, seed=1))
+        suspects.groupBy(*map(quoted, frame.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
         .agg(

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.literals import literal_array
-from meterbook.functions.names import quoted
 from meterbook.layout import AUDIT_KEY
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.casting import blanks_to_null
+from meterbook.operators.joins import split_by_keys, spread_join
 from meterbook.operators.profile import frequent_values
 from meterbook.operators.ranking import top_rows
 from meterbook.plans.archive import LINK, POINT, RULE, identified_rows, snapshot_times
@@ -39,21 +39,23 @@ def preview(snapshot: DataFrame, rows_per_site: int = 3) -> DataFrame:
 
 
 def duplicate_audit_keys(archive: DataFrame) -> DataFrame:
-    """Audit keys on several rows of a snapshot, with the sites, rules and services behind them."""
+    """Audit keys on several rows of a snapshot, with the sites, rules and services behind them.
+
+    Rows of different sites, rules or services differ anyway, so only the others are compared in full.
+    """
     key = ["snapshot_ts", *AUDIT_KEY]
-    others = archive.drop(*key, *_CAUSES_OF_REPEATS).columns
-    # A 128-bit digest stands in for the other columns, which then need not be shuffled.
-    content = F.expr(f"array_join(array({', '.join(map(quoted, others))}), string(X'FF'), '')")
-    digests = [F.xxhash64(F.lit(seed), "content").alias(f"digest_{seed}") for seed in range(2)]
-    rows = AUDIT_RULES.normalize_keys(archive).select(*key, *_CAUSES_OF_REPEATS, content.alias("content"))
+    origin = [*key, *_CAUSES_OF_REPEATS]
+    rows = blanks_to_null(AUDIT_RULES.normalize_keys(archive))
+    origins = materialize(rows.groupBy(*origin).count())
+    repeated = origins.where("count > 1")
+    suspects, _ = split_by_keys(rows, repeated, origin, repeated.count())
+    variants = suspects.distinct().groupBy(*origin).agg(F.count("*").alias("variants")).where("variants > 1")
     return (
-        blanks_to_null(rows.select(*key, *_CAUSES_OF_REPEATS, *digests))
-        .groupBy(*key, *_CAUSES_OF_REPEATS, "digest_0", "digest_1")
-        .count()
+        spread_join(origins, variants, origin, "left", nulls_match=True)
         .groupBy(*key)
         .agg(
             F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
+            F.sum(F.coalesce("variants", F.lit(1))).alias("distinct_rows"),
             *[F.count_distinct(cause).alias(name) for cause, name in _CAUSES_OF_REPEATS.items()],
         )
         .where("row_count > 1")
