@@ -1,6 +1,6 @@
 """Small cases whose expected rows were worked out by hand, so that they rest on no statement or other code."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -129,18 +129,215 @@ EXPECTED = {
     "fault_review_order": (
         "site_id rule_id hops nearest_failed_point", [(1, 1, 1, 2), (1, 2, 1, 2), (1, 3, 2, 2), (2, 1, None, None)]
     ),
+    "changes_by_updater": (
+        "source_site change_date added_rows removed_rows modified_fields rule_names",
+        [
+            ("North", TUE.date(), 1, 2, 0, 2),
+            ("North", WED.date(), 2, 1, 0, 2),
+            ("North", THU.date(), 0, 0, 1, 1),
+            ("South", THU.date(), 1, 0, 0, 1),
+        ],
+    ),
+    "change_root_causes": (
+        "source_site entity_kind entity_key field old_value new_value ledger_rows",
+        [("North", "point", "1", "verify_status", "1", "2", 1)],
+    ),
+    "field_diff_by_service": ("tag_id field old_value new_value", [("1", "verify_status", "1", "2")]),
+    "stream_rule_upsert": ("aggregation_name first_seen last_seen", [("Gas", MON, THU), ("Total", MON, THU)]),
+    "field_churn": (
+        "source_site field change_count filled_count cleared_count cosmetic_count churn_rank",
+        [("North", "verify_status", 1, 0, 0, 0, 1)],
+    ),
+    "most_changed_rules": (
+        "source_site place aggregation_name change_count changed_runs changed_points",
+        [("North", 1, "Total", 5, 3, 2), ("North", 2, "Sum", 2, 2, 1), ("South", 1, "Gas", 1, 1, 1)],
+    ),
+    "rule_membership_changes": (
+        "aggregation_code status gained_points lost_points kept_points", [("S", "changed", 1, 0, 1)]
+    ),
+    "snapshot_key_overlap": (
+        "old_ts new_ts shared_keys old_only_keys new_only_keys",
+        [
+            *[(MON, TUE, 0, 3, 1), (MON, WED, 3, 0, 0), (MON, THU, 3, 0, 1)],
+            *[(TUE, WED, 0, 1, 3), (TUE, THU, 0, 1, 4), (WED, THU, 3, 0, 1)],
+        ],
+    ),
+    "snapshot_volume_alerts": (
+        "snapshot_ts source_site row_count previous_rows status",
+        [
+            *[(MON, "North", 2, None, "first"), (MON, "South", 1, None, "first")],
+            *[(TUE, "North", 1, 2, "shrunk"), (TUE, "South", 0, 1, "missing")],
+            *[(WED, "North", 2, 1, "grown"), (WED, "South", 1, 1, "ok")],
+            *[(THU, "North", 2, 2, "ok"), (THU, "South", 2, 1, "grown")],
+        ],
+    ),
+}
+
+# Media are misspelled, the dictionary lists gas twice, and North's points 2 and 3 each stand on two rows.
+# In the archive, point 1 has an exact copy, a row with a value in another column, and that row with a blank.
+UNTIDY_TABLES = {
+    "sites": TABLES["sites"],
+    "business_attributes": records("id name", (1, "Steam"), (2, "Gas"), (3, "GAS")),
+    "workshop_codes": records("base_name workshop workshop_code", ("North", "Press", "P")),
+    "equipment": records("site_id id base_name workshop", (1, 5, "north", "PRESS"), (1, 6, "North", None)),
+    "rules": records(
+        "site_id id business_attribute tag_num equipment_num datasource_num",
+        *[(1, 1, "stéam", 2, 1, 1), (1, 2, "Stem", 2, None, 1), (1, 3, "gas", None, 0, 0)],
+    ),
+    "points": records(
+        "site_id id business_attribute equipment_id device_id tag_name",
+        (1, 1, " STEAM", 5, 10, "a"),
+        *[(1, 2, "Gas", 5, 10, name) for name in (None, "")],
+        *[(1, 3, None, None, None, "c")] * 2,
+        (2, 1, "Gaz", None, None, "d"),
+    ),
+    "rule_points": records(
+        "site_id aggregation_relation_id tag_id", (1, 1, 1), (1, 1, 2), (1, 2, 1), (1, 2, 2), (1, 2, 3)
+    ),
+    "services": records("site_id agg_relation_id is_enable", (1, 1, True), (1, 1, False), (1, 2, False)),
+    "ledger_snapshots": records(
+        "snapshot_ts source_site aggregation_code tag_id service_code description tag_name",
+        *[(MON, "North", "R", "1", "s", *texts) for texts in [("x", None), ("x", None), (None, "x"), ("", "x")]],
+        (MON, "South", "S", "1", None, None, None),
+        (MON, "North", "R", "2", "s", None, None),
+    ),
+}
+
+EXPECTED_OF_UNTIDY = {
+    "attribute_mismatches": ("rule_id tag_id point_attribute", [(1, 2, "Gas"), (2, 1, " STEAM"), (2, 2, "Gas")]),
+    "attribute_name_repairs": (
+        "table_name business_attribute suggested_name edit_distance",
+        [("points", " STEAM", "Steam", 1), ("points", "Gaz", "GAS", 1), ("rules", "Stem", "Steam", 1)],
+    ),
+    "dictionary_gaps": (
+        "base_name spelling match_count row_count", [(None, "Stem", 0, 1), (None, "gas", 2, 1), ("North", None, 0, 1)]
+    ),
+    "duplicate_diff_keys": (
+        "tag_id row_count distinct_rows site_count rule_count service_count", [("1", 5, 3, 2, 2, 1)]
+    ),
+    "repeated_source_ids": (
+        "table_name site_id id row_count distinct_rows differing_columns",
+        [("points", 1, 2, 2, 2, "tag_name"), ("points", 1, 3, 2, 1, None)],
+    ),
+    "rule_count_reconciliation": (
+        "rule_id actual_tags actual_equipment actual_sources status",
+        [(1, 2, 1, 1, "ok"), (2, 3, 1, 1, "mismatch"), (3, 0, 0, 0, "undeclared")],
+    ),
+    "unused_configuration": (
+        "site_id finding entity_id",
+        [
+            *[(1, "equipment_without_points", 6), (1, "rule_without_points", 3)],
+            *[(1, "rule_without_service", 2), (1, "rule_without_service", 3), (2, "point_without_rule", 1)],
+        ],
+    ),
+    "overlapping_rules": ("rule_a rule_b shared_points similarity overlap_kind", [(1, 2, 2, 2 / 3, "a_in_b")]),
+    "ledger_fanout": ("rule_id link_rows ledger_rows site_share", [(1, 2, 6, 6 / 11), (2, 3, 5, 5 / 11)]),
+    "medium_coverage": (
+        "site_id medium point_count linked_points served_points",
+        [
+            (None, None, 4, 3, 2),
+            *[(None, "gas", 1, 1, 1), (None, "gaz", 1, 0, 0), (None, "steam", 1, 1, 1), (None, "未知", 1, 1, 0)],
+            *[(1, None, 3, 3, 2), (1, "gas", 1, 1, 1), (1, "steam", 1, 1, 1), (1, "未知", 1, 1, 0)],
+            *[(2, None, 1, 0, 0), (2, "gaz", 1, 0, 0)],
+        ],
+    ),
 }
 
+HALF_AN_HOUR_ON, OVER_AN_HOUR_ON = MON + timedelta(minutes=30), MON + timedelta(minutes=61)
+
+# Four of five sites have the figure B, and one leaves its medium blank. Three of four ovens are metered
+# for gas, and those three are one machine, entered under two spellings of its name and of its code.
+COMPANY_TABLES = {
+    "sites": records("site_id site_name", *enumerate("ABCDE", start=1)),
+    "rules": records(
+        "site_id id business_code aggregation_name business_attribute updater update_time",
+        (1, 1, "B", "Power", "power", "jo", MON),
+        (1, 2, None, None, None, "jo", HALF_AN_HOUR_ON),
+        (1, 3, None, None, None, "jo", OVER_AN_HOUR_ON),
+        (2, 1, "B", "Energy", "power", None, None),
+        (3, 1, "B", None, "power", None, None),
+        (4, 1, "B", "Power", "", None, None),
+    ),
+    "equipment": records(
+        "site_id id equipment_type equipment_code equipment_name workshop",
+        *[(1, 1, "Oven", "OV-1", "Étuve 1", "Hall"), (1, 2, "Oven", None, "étuve1", "Annex")],
+        *[(2, 1, "Oven", "ov1", None, None), (2, 2, "Oven", "", "Étuve 1", None)],
+    ),
+    "points": records(
+        "site_id id equipment_id business_attribute verify_status tag_name",
+        *[(1, 1, 1, "Gas", 1, "Température"), (1, 2, 2, " gäs", 0, "x" * 201), (2, 1, 1, "GAS", 1, "y" * 200)],
+    ),
+    "rule_points": records(
+        "site_id aggregation_relation_id tag_id",
+        *[(1, 1, 1), (1, 1, 2), (1, 2, 2), (1, 2, 1), (1, 2, 1), (2, 1, 1), (2, 1, 2)],
+    ),
+    "services": records(
+        "site_id agg_relation_id is_enable statistics_type",
+        *[(1, 1, True, "day"), (1, 1, True, "day"), (1, 1, True, None), (1, 1, False, "hour")],
+    ),
+    "ledger_snapshots": [
+        *records(
+            "snapshot_ts source_site tag_id tag_name equipment_id verify_status point_attribute",
+            (TUE, "A", "1", "Température", "1", "0", "Gas"),
+        ),
+        *records(
+            "snapshot_ts source_site aggregation_code update_time",
+            *[(day, "A", "R", "2025-03-01 10:59:59") for day in (MON, TUE)],
+            *[(TUE, "A", "S", "2025-03-01 11:00:00"), (TUE, "A", "T", "2025-02-30 11:00:00")],
+        ),
+    ],
+}
+
+EXPECTED_OF_COMPANY = {
+    "rule_drift_between_sites": (
+        "site_id field site_value usual_value usual_sites", [(4, "business_attribute", None, "power", 3)]
+    ),
+    "rules_missing_at_sites": ("site_id business_code site_count example_name", [(5, "B", 4, "Energy")]),
+    "missing_standard_meters": ("site_id equipment_id medium type_machines metered_machines", [(2, 2, "gas", 4, 3)]),
+    "equipment_identity_groups": (
+        "site_id equipment_id master_site_id master_equipment_id group_size site_count",
+        [(1, 1, 1, 1, 3, 2), (1, 2, 1, 1, 3, 2), (2, 1, 1, 1, 3, 2), (2, 2, 2, 2, 1, 1)],
+    ),
+    "identical_rules": ("site_id rule_id first_rule_id group_size point_count", [(1, 1, 1, 2, 2), (1, 2, 1, 2, 2)]),
+    "width_violations": ("site_id row_ref column_name char_count over_ledger_limit", [(1, 2, "tag_name", 201, False)]),
+    "ledger_search": ("search_text point_id hit_fields", [("ETUVE temperature", "1", "tag_name,equipment_name")]),
+    "rule_overview": (
+        "site_id rule_id point_count workshops hour_services day_services other_services",
+        [
+            *[(1, 1, 2, "Annex|Hall", 0, 2, 1), (1, 2, 2, "Annex|Hall", 0, 0, 0), (1, 3, 0, None, 0, 0, 0)],
+            *[(2, 1, 2, None, 0, 0, 0), (3, 1, 0, None, 0, 0, 0), (4, 1, 0, None, 0, 0, 0)],
+        ],
+    ),
+    "plant_hierarchy_rollup": (
+        "tree_level site_id workshop point_count verified_points equipment_count",
+        [
+            *[(0, None, None, 3, 2, 3), (1, 1, None, 2, 1, 2), (1, 2, None, 1, 1, 1)],
+            *[
+                (level, site_id, workshop, 1, verified, 1)
+                for level in (2, 3, 4)
+                for site_id, workshop, verified in [(1, "Annex", 0), (1, "Hall", 1), (2, None, 1)]
+            ],
+        ],
+    ),
+    "point_changes_since_snapshot": ("tag_id field archived_value live_value", [("1", "verify_status", "0", "1")]),
+    "stream_edit_activity": ("window_start edit_count", [(datetime(2025, 3, 1, hour), 1) for hour in (10, 11)]),
+    "stream_editor_sessions": (
+        "session_start session_end update_count first_rule_id",
+        [(MON, HALF_AN_HOUR_ON, 2, 1), (OVER_AN_HOUR_ON, OVER_AN_HOUR_ON, 1, 3)],
+    ),
+}
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("worked"), **TABLES)
+SCENARIOS = [(TABLES, EXPECTED), (UNTIDY_TABLES, EXPECTED_OF_UNTIDY), (COMPANY_TABLES, EXPECTED_OF_COMPANY)]
+CASES = [
+    pytest.param(name, tables, columns, expected, id=name)
+    for tables, cases in SCENARIOS
+    for name, (columns, expected) in cases.items()
+]
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_query_returns_the_rows_worked_out_by_hand(spark, data_dir, name):
-    columns, expected = EXPECTED[name]
-    assert rows(named_queries()[name](spark, data_dir), *columns.split()) == expected
+@pytest.mark.parametrize(("name", "tables", "columns", "expected"), CASES)
+def test_query_returns_the_rows_worked_out_by_hand(spark, tmp_path, name, tables, columns, expected):
+    assert rows(named_queries()[name](spark, write_tables(tmp_path, **tables)), *columns.split()) == expected
 
 
 def test_an_empty_archive_has_a_total_of_no_assets(spark, tmp_path):
