@@ -9,8 +9,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, compress, groupby
-from operator import sub
+from itertools import accumulate, groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -25,7 +24,7 @@ _END_OF_A_WORD = re.compile(r"\S(?=[ \n])")
 
 _REMEMBERED_PIECES = 2**19
 _LONGEST_REMEMBERED = 32
-_STARTS_A_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(256))
+_CHARACTER_BYTES = 4
 
 _LETTER, _DIGIT, _BLANK, _OTHER = range(4)
 
@@ -70,9 +69,13 @@ def _character_kind(character: str) -> int:
     return next((kind for kind, sample in samples.items() if len(split(sample + character)) == 1), _OTHER)
 
 
-def _common_length(first: bytes, second: bytes) -> int:
-    size = min(len(first), len(second))
-    return size - ((int.from_bytes(first[:size]) ^ int.from_bytes(second[:size])).bit_length() + 7) // 8
+def _common_lengths(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many leading bytes each of the non-empty parts of ``data`` shares with the part before it."""
+    starts, sizes, positions = bounds[:-1], np.diff(bounds), np.arange(len(data))
+    sizes_before = np.append(0, sizes[:-1])
+    differs = data != data[positions - np.repeat(sizes_before, sizes)]
+    first_differences = np.minimum.reduceat(np.where(differs, positions, len(data)), starts)
+    return np.minimum(first_differences - starts, np.minimum(sizes, sizes_before))
 
 
 class _PieceSolver:
@@ -98,32 +101,44 @@ class _PieceSolver:
         if len(self._known) > _REMEMBERED_PIECES:
             self._forget()
         found = list(map(self._known.get, pieces))
-        # In sorted order, a piece starts like the one before, and takes over that part of its table.
-        new = sorted((piece.decode("utf-32-le"), index) for index, piece in enumerate(pieces) if not found[index])
-        earlier, last_tokens, counts = b"", [None], [0]
-        for piece, index in new:
-            data = piece.encode()
-            solved = _common_length(earlier, data)
-            del last_tokens[solved + 1 :], counts[solved + 1 :]
-            self._extend(data, last_tokens, counts)
-            earlier, own = data, counts
-            if len(data) > len(piece):
-                own = list(compress(counts, data.translate(_STARTS_A_CHARACTER) + b"\1"))
-            found[index] = array("i", list(map(sub, own[1:], own))).tobytes()
-            if len(piece) <= _LONGEST_REMEMBERED:
-                self._known[pieces[index]] = found[index]
+        missing = sorted((index for index, steps in enumerate(found) if steps is None), key=pieces.__getitem__)
+        new = [pieces[index] for index in missing]
+        for index, piece, steps in zip(missing, new, self._solve(new) if new else ()):
+            found[index] = steps
+            if len(piece) <= _LONGEST_REMEMBERED * _CHARACTER_BYTES:
+                self._known[piece] = steps
         return found
 
+    def _solve(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """The :meth:`steps` of sorted pieces. Each starts like the one before, and keeps that part of its table."""
+        encoded = b"".join(pieces).decode("utf-32-le").encode()
+        data, spelled = np.frombuffer(encoded, np.uint8), encoded.decode("latin-1")
+        character_bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        first_characters = np.cumsum([0, *map(len, pieces)]) // _CHARACTER_BYTES
+        bounds = character_bounds[first_characters]
+
+        last_tokens, counts, all_counts = [None], [0], []
+        for (start, end), solved in zip(pairwise(bounds.tolist()), _common_lengths(data, bounds).tolist()):
+            del last_tokens[solved + 1 :], counts[solved + 1 :]
+            self._extend(spelled[start:end], last_tokens, counts)
+            all_counts += counts[1:]
+
+        after = np.array(all_counts, np.int32)[character_bounds[1:] - 1]
+        before = np.roll(after, 1)
+        before[first_characters[:-1]] = 0
+        steps = (after - before).tobytes()
+        return [steps[start:end] for start, end in pairwise((first_characters * after.itemsize).tolist())]
+
     def _forget(self) -> None:
         self._known.clear()
         for _, _, may_follow in self._matcher.values():
             may_follow.clear()
             may_follow[None] = True
 
-    def _extend(self, data: bytes, last_tokens: list[int | None], counts: list[int]) -> None:
+    def _extend(self, piece: str, last_tokens: list[int | None], counts: list[int]) -> None:
         """Append the last token and the token count of each prefix that the tables lack."""
         solved = len(counts) - 1
-        for position, candidate in self._matcher.iter(data.decode("latin-1")):
+        for position, candidate in self._matcher.iter(piece):
             if position == solved:
                 token, back, may_follow = candidate
                 fits = may_follow.get(last_tokens[back])
@@ -193,7 +208,8 @@ class PrefixCounter:
         starts, lent_blanks, contractions = self._piece_starts(points, bounds)
         buffers = [None, pa.py_buffer(starts * points.itemsize), pa.py_buffer(points)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
-        steps = pa.array(self._solver.steps(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        steps = pa.array(self._solver.steps(distinct), pa.large_binary()).take(pieces.indices)
         flat_steps = np.frombuffer(steps.buffers()[2], np.int32, len(points))
         totals = np.cumulative_sum(flat_steps, dtype=np.int32, include_initial=True)
 
