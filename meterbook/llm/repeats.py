@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already has, found by Rabin-Karp hashes of word windows.
 
 There are about as many windows as words, so they cross the shuffle packed into compressed blocks and not
-as rows. Windows are equal if 96 bits of their hashes are. Among the 10**13 windows of 100 TB of text, the
-chance of even one false match is about 1 in 1,000.
+as rows. Windows are equal if 96 bits of two hashes are, which share neither their base nor the hashes of the
+words. Among the 10**13 windows of 100 TB of text, the chance of even one false match is about 1 in 1,000.
 """
 
 import math
@@ -37,6 +37,7 @@ DIRECT_BUCKETS = 2**15
 _WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), ("doc_id", "<i8"), ("start", "<i4")])
 _BLOCKS = "bucket int, is_repeat boolean, block binary"
 _CHECK_BASE = 0xD6E8FEB86659FD93
+_CHECK_SEED = 0xA0761D6478BD642F
 
 
 def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -147,11 +148,11 @@ def _hashed_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
     pending = []
     for texts, batch in text_slices(batches):
         words = Words(texts)
-        symbols, starts = words.hashes(), words.window_starts(window)
+        starts = words.window_starts(window)
         owners = words.owners[starts]
         windows = np.empty(len(starts), _WINDOW)
-        windows["hash"] = rolling_hashes(symbols, window)[starts]
-        windows["check"] = rolling_hashes(scramble(symbols), window, _CHECK_BASE)[starts] >> 32
+        windows["hash"] = rolling_hashes(words.hashes(), window)[starts]
+        windows["check"] = rolling_hashes(words.hashes(_CHECK_SEED), window, _CHECK_BASE)[starts] >> 32
         windows["doc_id"] = batch.column("doc_id").to_numpy()[owners]
         windows["start"] = starts - words.firsts[owners]
         pending.append(windows)

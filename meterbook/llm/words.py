@@ -65,11 +65,11 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each normalised word, taken eight bytes at a time."""
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each normalised word, taken eight bytes at a time. Each seed has its own collisions."""
         lanes = np.ndarray(len(self._data) - _LANE + 1, "<u8", self._data, strides=(1,))
         lengths = self._ends - self._starts
-        hashes = scramble(lengths.astype(np.uint64))
+        hashes = scramble(lengths.astype(np.uint64) ^ np.uint64(seed))
         unfinished = np.arange(len(lengths))
         for done in range(0, _LANE * _LANES_PER_WORD, _LANE):
             left = lengths[unfinished] - done
@@ -77,7 +77,7 @@ class Words:
             hashes[unfinished] = scramble(hashes[unfinished] ^ lane)
             unfinished = unfinished[left > _LANE]
         for word in unfinished:
-            hashes[word] = xxh64_intdigest(self._data[self._starts[word] : self._ends[word]])
+            hashes[word] = xxh64_intdigest(self._data[self._starts[word] : self._ends[word]], seed)
         return hashes
 
     def window_starts(self, width: int) -> np.ndarray:

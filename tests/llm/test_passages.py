@@ -52,6 +52,14 @@ def test_repeated_windows_merge_into_maximal_intervals(spark):
     ]
 
 
+def test_passages_that_differ_only_in_words_with_equal_hashes_both_stay(spark):
+    # The second word is made up for the test, by solving for the hash of the first.
+    twins = ["characterisation", "sqpqzniobHbtCspa"]
+    assert len(set(Words([" ".join(twins).encode()]).hashes())) == 1
+    docs = documents(spark, [(i, f"{prose(0, 25)} {word} {prose(1, 24)}") for i, word in enumerate(twins * 2)])
+    assert rows(repeats.remove_repeats(docs), "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 50), (3, 50)]
+
+
 @pytest.mark.parametrize("direct_buckets", [3, 100])
 def test_a_passage_in_many_documents_and_tasks_stays_only_in_the_first(spark, monkeypatch, direct_buckets):
     monkeypatch.setattr(repeats, "DIRECT_BUCKETS", direct_buckets)
