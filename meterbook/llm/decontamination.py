@@ -11,10 +11,11 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.batches import with_text_columns
+from meterbook.llm.rows import beside_text, unwrapped
 from meterbook.llm.words import INTERVALS, Words, merged, normalisation, rolling_hashes
 from meterbook.sources.scratch import materialize
 
@@ -53,22 +54,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The unchanged rows in which :func:`find_contamination` hits no word."""
-    found = find_contamination(_beside_text(docs), benchmark, window)
-    return _rows_with(found.where("n_hit = 0"), F.col("text"))
+    found = find_contamination(beside_text(docs), benchmark, window)
+    return unwrapped(found.where("n_hit = 0"), text=F.col("text"))
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """All rows, with the words that :func:`find_contamination` hits cut out of ``text``."""
-    return _rows_with(find_contamination(_beside_text(docs), benchmark, window), F.coalesce("clean_text", "text"))
-
-
-def _beside_text(docs: DataFrame) -> DataFrame:
-    """The text, and the other columns in a struct where the findings cannot replace them."""
-    return docs.select(F.col("text").cast("string"), F.struct("*").withField("text", F.lit("")).alias("row"))
-
-
-def _rows_with(found: DataFrame, text: Column) -> DataFrame:
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    found = find_contamination(beside_text(docs), benchmark, window)
+    return unwrapped(found, text=F.coalesce("clean_text", "text"))
 
 
 def _bounded_parts(benchmark: DataFrame) -> list[DataFrame]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.rows import one_row_per_key, wrapped
+from meterbook.llm.rows import one_row_per_key, unwrapped, wrapped
 from meterbook.operators.joins import spread_join
 from meterbook.operators.ranking import sort_evenly
 from meterbook.sources.scratch import materialize
@@ -79,7 +79,7 @@ def mix_sources(
     key = F.to_json(F.struct(*[part.alias(name) for name, part in identity.items()]))
     copies = one_row_per_key(wrapped(docs, key=key)).join(taken, "key")
     numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return numbered.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return unwrapped(numbered, copy=F.col("copy"))
 
 
 def _identity() -> dict[str, Column]:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterbook.llm.batches import map_texts, text_slices, with_text_columns
+from meterbook.llm.rows import beside_text, unwrapped
 from meterbook.llm.words import INTERVALS, Words, rolling_hashes, scramble
 from meterbook.operators.joins import split_by_keys, spread_join
 from meterbook.session import shuffle_partitions
@@ -71,13 +72,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Rows that share an id lose the same word positions, as far as they have them.
 
     Returns:
-        (doc_id, text, n_words, n_removed, removed) for each row, where ``text`` is what is left.
+        The rows with what is left as ``text``, and with ``n_words``, ``n_removed`` and the runs ``removed``.
     """
     intervals = materialize(repeated_intervals(docs, window))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = beside_text(docs, doc_id=F.col("doc_id").cast("long"))
     suspects, untouched = split_by_keys(texts, intervals, ["doc_id"], intervals.count())
     marked = spread_join(suspects, intervals, ["doc_id"], "left").unionByName(untouched, allowMissingColumns=True)
-    return with_text_columns(marked, _cut, f"text string, n_words long, n_removed long, removed {INTERVALS}")
+    cut = with_text_columns(marked, _cut, f"text string, n_words long, n_removed long, removed {INTERVALS}")
+    return unwrapped(cut, **{name: F.col(name) for name in ("text", "n_words", "n_removed", "removed")})
 
 
 class _Route(NamedTuple):

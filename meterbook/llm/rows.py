@@ -9,6 +9,20 @@ def wrapped(docs: DataFrame, **keys: Column) -> DataFrame:
     return docs.select(*[key.alias(name) for name, key in keys.items()], F.struct("*").alias("row"))
 
 
+def beside_text(docs: DataFrame, **keys: Column) -> DataFrame:
+    """:func:`wrapped` documents whose ``text`` is moved out of the struct, for a job that rewrites it."""
+    rows = wrapped(docs, **keys, text=F.col("text").cast("string"))
+    return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The :func:`wrapped` documents again, with ``columns`` added or in place of those of the same names."""
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def one_row_per_key(rows: DataFrame) -> DataFrame:
     """Of :func:`wrapped` documents with equal keys, the one whose other columns sort first as JSON."""
     keys = [name for name in rows.columns if name != "row"]

@@ -52,6 +52,16 @@ def test_repeated_windows_merge_into_maximal_intervals(spark):
     ]
 
 
+def test_shortened_documents_keep_their_other_columns(spark):
+    docs = with_clashing_columns(documents(spark, [(1, "a b c", "en", "web"), (2, "a b c d", None, "books")]))
+    left = repeats.remove_repeats(docs, window=3)
+    assert left.columns == [*docs.columns, "n_removed"]
+    assert rows(left, "doc_id", "text", "lang", "source", "row", "`row.text`", "n_words") == [
+        (1, "a b c", "en", "web", "extra", "extra", 3),
+        (2, " d", None, "books", "extra", "extra", 4),
+    ]
+
+
 def test_passages_that_differ_only_in_words_with_equal_hashes_both_stay(spark):
     # The second word is made up for the test, by solving for the hash of the first.
     twins = ["characterisation", "sqpqzniobHbtCspa"]
