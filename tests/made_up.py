@@ -142,6 +142,11 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
     return pa.Table.from_pylist(list(rows), SCHEMAS[name])
 
 
+def records(columns: str, *values: Sequence[object]) -> Rows:
+    """Rows that fill only the ``columns``, whose names are separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def table(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
     """:func:`arrow_table` as a DataFrame."""
     schema = from_arrow_schema(SCHEMAS[name], prefer_timestamp_ntz=True)

@@ -9,15 +9,10 @@ from meterbook.errors import SettingsError
 from meterbook.operators.bounded import literal_frame
 from meterbook.plans.lookups import Lookups, Matching
 from tests.comparing import rows
-from tests.made_up import table, write_tables
+from tests.made_up import records, table, write_tables
 
 MON, TUE, WED, THU = (datetime(2025, 3, day, 8, 40) for day in (3, 4, 5, 6))
 
-
-def records(columns, *values):
-    return [dict(zip(columns.split(), row, strict=True)) for row in values]
-
-
 # On Tuesday, North's rule was renamed without a new update time and lost point 2; both were undone on
 # Wednesday. South's copy failed on Tuesday. On Thursday, North's point 1 failed its check and South got a point.
 ARCHIVE = records(
@@ -162,6 +157,22 @@ EXPECTED = {
             *[(TUE, WED, 0, 1, 3), (TUE, THU, 0, 1, 4), (WED, THU, 3, 0, 1)],
         ],
     ),
+    "snapshot_delta_store": (
+        "snapshot_ts aggregation_name tag_id copies_change",
+        [
+            *[(MON, "Gas", "7", 1), (MON, "Total", "1", 1), (MON, "Total", "2", 1)],
+            *[(TUE, "Gas", "7", -1), (TUE, "Sum", "1", 1), (TUE, "Total", "1", -1), (TUE, "Total", "2", -1)],
+            *[(WED, "Gas", "7", 1), (WED, "Sum", "1", -1), (WED, "Total", "1", 1), (WED, "Total", "2", 1)],
+            *[(THU, "Gas", "8", 1), (THU, "Total", "1", -1), (THU, "Total", "1", 1)],
+        ],
+    ),
+    "approx_dominant_values": ("column_value approx_rows total_rows", [("R", 7, 11), ("S", 4, 11)]),
+    "approx_similar_rules": ("site_id rule_a rule_b similarity", [(1, 2, 3, 1.0)]),
+    "latest_snapshot": ("tag_id verify_status", [("1", "2"), ("2", "1"), ("7", ""), ("8", "0")]),
+    "key_except": ("aggregation_name tag_id only_in", [("Gas", "8", "new")]),
+    "key_intersect": ("aggregation_name tag_id", [("Gas", "7"), ("Total", "1"), ("Total", "2")]),
+    "matched_rows": ("tag_id old_aggregation_name", [("1", "Total"), ("2", "Total"), ("7", "Gas")]),
+    "change_summary": ("added_rows removed_rows modified_fields", [(1, 0, 1)]),
     "snapshot_volume_alerts": (
         "snapshot_ts source_site row_count previous_rows status",
         [
