@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from meterbook.functions.names import quoted
 from meterbook.functions.text import plain
@@ -58,6 +59,10 @@ def spread_join(
         return spread_join(left, right, keys, how, nulls_match=nulls_match).drop(*renamed.values())
 
     left_key, right_key = _in_common_types(left, right, on)
+    if len(on) == 1 and not nulls_match and isinstance(left.selectExpr(left_key).schema[0].dataType, IntegralType):
+        # Flipped bits give a layout of its own too, and keep the key one number. Spark broadcasts such a
+        # table at its true size, where any other holds a whole memory page on every executor.
+        return left.join(right, F.expr(f"~{left_key} = ~{right_key}"), how)
     equals = "<=>" if nulls_match else "="
     same_keys = " AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in on.items())
     return left.join(right, F.expr(f"xxhash64({left_key}) = xxhash64({right_key}) AND {same_keys}"), how)
