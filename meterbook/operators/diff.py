@@ -5,7 +5,8 @@ Most keys of a ledger do not change from one day to the next, so a comparison ha
 1. Rows are reduced to counts and a digest per key. This shuffles only the keys, and combines the
    rows of a hot key inside each task. Keys whose sides agree are dropped; a change escapes only if
    its 64-bit digest happens to be the same.
-2. The rows of the remaining keys are fetched and compared value by value.
+2. The rows of the remaining keys are fetched and compared value by value. Few keys are fetched by a
+   join. Of many, most are fetched by Bloom filters alone, so that their rows are shuffled only once.
 """
 
 from collections.abc import Sequence
@@ -22,12 +23,13 @@ from meterbook.functions.literals import literal_array
 from meterbook.functions.names import column, quoted
 from meterbook.operators.bounded import broadcast_if_small
 from meterbook.operators.casting import blanks_to_null, stringify
-from meterbook.operators.joins import drop_most_unmatched, spread_join
+from meterbook.operators.joins import MIN_FILTERED_KEYS, drop_most_unmatched, split_by_keys, spread_join
+from meterbook.operators.packing import packed, unpacked
 from meterbook.operators.profile import duplicate_keys
 from meterbook.operators.projection import require_columns, select_once
 from meterbook.operators.unions import union_mixed
 from meterbook.operators.value_sets import compare_gathered, compare_scattered
-from meterbook.sources.scratch import materialize
+from meterbook.sources.scratch import materialize, materialize_in_small_tasks
 
 IS_NEW = "_is_new"
 ROW_COUNT_FIELD = "_row_count"
@@ -124,14 +126,18 @@ def matched_rows(old: DataFrame, new: DataFrame, rules: DiffRules) -> DataFrame:
 
 @dataclass(frozen=True)
 class Changes:
-    """The outcome of a comparison. Its tables derive from one stored copy of the changed keys' rows.
+    """The outcome of a comparison. Its tables derive from stored copies of the changed keys' rows.
 
     Attributes:
+        touched_rows: Rows of changed keys, each with its key's number of rows on both sides.
+        ordinary_rows: If very many keys changed, the rows of most of those that are shared and neither hot nor
+            set aside. They are not among ``touched_rows``, and a few rows of unchanged keys come with them.
         identity: The columns that say which comparison and key a row belongs to.
         fields: The compared columns, in the new side's order.
     """
 
     touched_rows: DataFrame
+    ordinary_rows: DataFrame | None
     rules: DiffRules
     identity: list[str]
     fields: list[str]
@@ -159,20 +165,27 @@ class Changes:
         A repeated key shows several distinct values as a JSON array, and a change in its number of
         rows as the field ``_row_count``. A carried column that the new side lacks is empty.
         """
-        differences = compare_gathered(self._value_rows(f"NOT {_IS_HOT}"))
+        few = self._compared_rows(f"{_IS_SHARED} AND NOT {_IS_HOT}").drop("_old_rows", "_new_rows")
+        if is_large := self.ordinary_rows is not None:
+            few = few.unionByName(self.ordinary_rows)
+        differences = compare_gathered(self._value_rows(few, self.fields, by_range=is_large), count_rows=True)
         if self.key_counts.hot:
-            differences = differences.unionByName(compare_scattered(self._value_rows(_IS_HOT)))
+            own_rows = F.expr(f"if({IS_NEW}, _new_rows, _old_rows)")
+            many = self._compared_rows(f"{_IS_SHARED} AND {_IS_HOT}").withColumn(ROW_COUNT_FIELD, own_rows)
+            scattered = compare_scattered(self._value_rows(many, [*self.fields, ROW_COUNT_FIELD]))
+            differences = differences.unionByName(scattered)
         carried = [
             (F.col("signature")[name] if name in self.new_columns else F.lit("")).alias(name)
             for name in self.rules.carry
         ]
-        return differences.select(
+        shown = differences.select(
             "key.*",
             F.get(self._field_names(), "position").alias("field"),
             _shown("old_values").alias("old_value"),
             _shown("new_values").alias("new_value"),
             *carried,
         )
+        return materialize_in_small_tasks(shown) if is_large else shown
 
     def field_position(self) -> Column:
         """Sort key that puts the changes of one key in column order, the row count last."""
@@ -184,22 +197,25 @@ class Changes:
     def _compared_rows(self, condition: str) -> DataFrame:
         return self.touched_rows.where(f"{condition} AND NOT {_is_set_aside(self.rules)}")
 
-    def _value_rows(self, condition: str) -> DataFrame:
-        """The rows of shared keys in the shape that the value set comparisons take."""
+    def _value_rows(self, shared: DataFrame, fields: Sequence[str], *, by_range: bool = False) -> DataFrame:
+        """The rows of shared keys in the shape that the value set comparisons take.
+
+        With ``by_range`` each key's rows are brought together already, packed and beside similar ones. That
+        costs a sampling pass, but far fewer bytes than the shuffle that it makes needless.
+        """
         carried = [name for name in self.rules.carry if name in self.new_columns]
-        rows = self._compared_rows(f"{_IS_SHARED} AND {condition}").selectExpr(
+        rows = shared.selectExpr(
             f"struct({_listed(self.identity)}) AS _key",
             f"struct({_listed(carried)}) AS _signature",
-            f"if({IS_NEW}, _new_rows, _old_rows) AS {ROW_COUNT_FIELD}",
             IS_NEW,
-            *map(quoted, self.fields),
-        )
-        return stringify(rows, keep=["_key", "_signature", IS_NEW]).selectExpr(
-            "_key AS key",
-            f"{IS_NEW} AS is_new",
-            f"array({_listed([*self.fields, ROW_COUNT_FIELD])}) AS values",
-            "_signature AS signature",
+            *map(quoted, fields),
         )
+        texts = stringify(rows, keep=["_key", "_signature", IS_NEW])
+        values = F.expr(f"CAST(array({_listed(fields)}) AS array<string>)")
+        if by_range:
+            texts = texts.select("_key", "_signature", IS_NEW, *packed(fields)).repartitionByRange("_key")
+            values = unpacked(len(fields))
+        return texts.select("_key", IS_NEW, values, "_signature").toDF("key", "is_new", "values", "signature")
 
 
 def compare(old: DataFrame, new: DataFrame, rules: DiffRules, scope: Sequence[str] = ()) -> Changes:
@@ -228,8 +244,7 @@ def compare_sides(
     rows = rules.normalize_keys(sides)
 
     keys, counts = _touched_keys(rows.withColumn(_DIGEST, row_digest(fields)), identity, rules)
-    touched = _fetch(rows, keys, identity, counts.touched)
-    return Changes(rules.normalize_values(touched, identity), rules, identity, fields, columns, columns, counts)
+    return Changes(*_fetch(rows, keys, identity, rules, counts), rules, identity, fields, columns, columns, counts)
 
 
 def compare_versions(
@@ -248,15 +263,21 @@ def compare_versions(
     rows = rules.normalize_keys(history).withColumnRenamed(version, _VERSION)
     as_both_sides = F.stack(F.lit(2), version, F.lit(True), baseline, F.lit(False)).alias(_VERSION, IS_NEW)
 
-    roles = broadcast_if_small(pairs.select("*", as_both_sides))
-    digests = spread_join(rows.withColumn(_DIGEST, row_digest(fields)), roles, [*scope, _VERSION])
+    listed_roles = pairs.select("*", as_both_sides)
+    roles, by_version = broadcast_if_small(listed_roles), [*scope, _VERSION]
+    digests = spread_join(rows.withColumn(_DIGEST, row_digest(fields)), roles, by_version)
     keys, counts = _touched_keys(digests, identity, rules)
-    touched = _fetch(rows, keys.select("*", as_both_sides), [*scope, _VERSION, *rules.keys], 2 * counts.touched)
-    return Changes(rules.normalize_values(touched, identity), rules, identity, fields, columns, columns, counts)
+    if roles is listed_roles or counts.touched < MIN_FILTERED_KEYS:
+        # No other filter would come before a join that may have to shuffle the rows.
+        on = [*by_version, *rules.keys]
+        sought = keys.select("*", as_both_sides).withColumns({c: column(c).cast(rows.schema[c].dataType) for c in on})
+        rows, _ = split_by_keys(rows, sought, on, 2 * counts.touched)
+    fetched = _fetch(spread_join(rows, roles, by_version), keys, identity, rules, counts)
+    return Changes(*fetched, rules, identity, fields, columns, columns, counts)
 
 
 def _touched_keys(digests: DataFrame, identity: Sequence[str], rules: DiffRules) -> tuple[DataFrame, KeyCounts]:
-    """The keys that need a closer look, each with its number of rows on both sides."""
+    """The keys that need a closer look (``_is_touched``) or are hot, each with its number of rows on both sides."""
     is_new, observed = F.col(IS_NEW), Observation()
     totals = digests.groupBy(*map(quoted, identity)).agg(
         F.count_if(~is_new).alias("_old_rows"),
@@ -270,17 +291,26 @@ def _touched_keys(digests: DataFrame, identity: Sequence[str], rules: DiffRules)
         F.expr(f"count_if({_IS_REPEATED}) AS repeated"),
         F.expr(f"count_if({_IS_HOT} AND {_IS_SHARED} AND NOT _is_same) AS hot"),
     )
-    keys = materialize(counted.where(is_touched).drop("_is_same"))
+    flagged = counted.withColumn("_is_touched", F.expr(is_touched)).drop("_is_same")
+    keys = materialize_in_small_tasks(flagged.where(f"_is_touched OR {_IS_HOT}"))
     counts = KeyCounts(**observed.get)
     if counts.repeated and rules.repeated_keys is RepeatedKeys.FAIL:
         raise RepeatedKeyError(f"{counts.repeated} values of ({', '.join(rules.keys)}) stand on several rows")
     return keys, counts
 
 
-def _fetch(rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count: int) -> DataFrame:
-    """Store the whole rows of the given keys, shuffling as few of the others as possible."""
-    likely = drop_most_unmatched(rows, keys, on, key_count)
-    return materialize(spread_join(likely, keys, on, nulls_match=True))
+def _fetch(
+    sides: DataFrame, keys: DataFrame, identity: Sequence[str], rules: DiffRules, counts: KeyCounts
+) -> tuple[DataFrame, DataFrame | None]:
+    """Store the ``touched_rows`` and ``ordinary_rows`` of :class:`Changes`. The latter are not shuffled."""
+    touched_keys, ordinary = keys.where("_is_touched").drop("_is_touched"), None
+    if counts.touched >= MIN_FILTERED_KEYS:
+        likely = materialize_in_small_tasks(drop_most_unmatched(sides, touched_keys, identity, counts.touched))
+        special_keys = keys.where(f"NOT {_IS_SHARED} OR {_IS_HOT} OR {_is_set_aside(rules)}")
+        sides, others = split_by_keys(likely, special_keys, identity, special_keys.count())
+        ordinary = rules.normalize_values(others, identity)
+    touched = materialize_in_small_tasks(spread_join(sides, touched_keys, identity, nulls_match=True))
+    return rules.normalize_values(touched, identity), ordinary
 
 
 def _is_set_aside(rules: DiffRules) -> str:

@@ -29,6 +29,9 @@ MIN_FILTERED_KEYS = 50_000
 _MAX_FILTER_WORDS = 2**22
 KEYS_PER_FILTER = 2**26
 
+# A key sets this many bits of one word, each chosen by six bits of its hash.
+_BITS_PER_KEY = 3
+
 
 def spread_join(
     left: DataFrame,
@@ -160,10 +163,10 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count
     same key types.
     """
     place = f"xxhash64({', '.join(map(quoted, on))})"
-    word = f"pmod({place} >> 6, {min(key_count // 4 + 1, _MAX_FILTER_WORDS)})"
-    bit = f"(1L << int({place} & 63))"
-    bloom = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
-    is_set = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    word = f"pmod({place} >> {6 * _BITS_PER_KEY}, {min(key_count // 4 + 1, _MAX_FILTER_WORDS)})"
+    bits = " | ".join(f"(1L << int(({place} >> {6 * i}) & 63))" for i in range(_BITS_PER_KEY))
+    bloom = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    is_set = F.expr(f"{word} = _word AND (~_bits & ({bits})) = 0")
     return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
 
 

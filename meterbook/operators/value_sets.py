@@ -13,8 +13,12 @@ from meterbook.operators.joins import spread_join
 from meterbook.sources.scratch import materialize
 
 
-def compare_gathered(rows: DataFrame) -> DataFrame:
-    """For keys known to have few rows: gather each key's rows, in one shuffle."""
+def compare_gathered(rows: DataFrame, *, count_rows: bool = False) -> DataFrame:
+    """For keys known to have few rows: gather each key's rows, in one shuffle.
+
+    A key with rows on one side only gives nothing. With ``count_rows``, each side's number of rows is
+    compared too, as one more field after the others.
+    """
     gathered = F.col("rows")
 
     def varies(position: Column) -> Column:
@@ -29,12 +33,18 @@ def compare_gathered(rows: DataFrame) -> DataFrame:
         sets = on_side(False).alias("old_values"), on_side(True).alias("new_values")
         return F.struct(position.alias("position"), *sets)
 
-    positions = F.sequence(F.lit(0), F.size(gathered[0]["values"]) - 1)
+    width = F.size(gathered[0]["values"])
+    fields = F.transform(F.filter(F.transform(gathered[0]["values"], lambda _, position: position), varies), both_sets)
+    if count_rows:
+        counts = [F.expr(f"array(string({side}_rows)) AS {side}_values") for side in ("old", "new")]
+        fields = F.concat(fields, F.array(F.struct(width.alias("position"), *counts)))
+    sizes = F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
     # Gathering falls back to a sort, and a leading number spares it most comparisons of structs.
     return (
         rows.groupBy(F.xxhash64("key"), "key")
-        .agg(F.collect_list(F.struct("is_new", "values")).alias("rows"), _new_signature())
-        .select("key", "signature", F.inline(F.transform(F.filter(positions, varies), both_sets)))
+        .agg(F.collect_list(F.struct("is_new", "values")).alias("rows"), _new_signature(), *sizes)
+        .where("least(old_rows, new_rows) > 0")
+        .select("key", "signature", F.inline(fields))
         .where("old_values != new_values")
     )
 

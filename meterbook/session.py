@@ -1,7 +1,10 @@
-"""Starting a Spark session, and running independent Spark jobs side by side in it."""
+"""Starting a Spark session, sizing its tasks, and running independent Spark jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +15,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Spark sizes tasks by compressed bytes, and a ledger row is some thirty times larger in memory than in a file.
+SMALL_TASK_BYTES = 16 * 2**20
+
+# A task writes this many sections at once. Only if it meets more does it sort the rest of its rows.
+MAX_OPEN_SECTIONS = 32
+
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Per session, how many blocks have asked for small tasks, and the settings to go back to.
+_small_task_blocks: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+_settings_lock = Lock()
+
 SESSION_SETTINGS = {
     # Hot join keys are split at run time; see operators.joins.spread_join.
     "spark.sql.adaptive.enabled": "true",
@@ -43,6 +59,48 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Run the block's jobs in tasks whose wide rows fit in memory, and write sections without a sort.
+
+    Sizes that are smaller already stay. Blocks may overlap, in any threads; the session gets its own
+    settings back when the last one ends.
+    """
+    with _settings_lock:
+        blocks, earlier = _small_task_blocks.get(spark) or (0, _swap_settings(spark, _small_task_settings(spark)))
+        _small_task_blocks[spark] = blocks + 1, earlier
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            blocks, earlier = _small_task_blocks.pop(spark)
+            if blocks > 1:
+                _small_task_blocks[spark] = blocks - 1, earlier
+            else:
+                _swap_settings(spark, earlier)
+
+
+def _small_task_settings(spark: SparkSession) -> dict[str, str]:
+    sizes = {key: str(SMALL_TASK_BYTES) for key in _TASK_SIZES if _in_bytes(spark.conf.get(key)) > SMALL_TASK_BYTES}
+    return {**sizes, _OPEN_FILES: spark.conf.get(_OPEN_FILES, str(MAX_OPEN_SECTIONS))}
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"([0-9]+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def _swap_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> dict[str, str | None]:
+    """Apply settings, where ``None`` stands for Spark's default, and return those that they replace."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+    return earlier
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,7 +1,7 @@
 """Comma-separated reports that spreadsheets open and that read back without loss.
 
 Spaces, quotes, backslashes and line breaks survive, and no text is taken for a number or for null.
-The format cannot tell null from the empty string; both read back as null.
+The format cannot tell null from the empty string; both read back as null. Files may be gzipped.
 """
 
 import csv
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from meterbook.operators.bounded import literal_frame
+from meterbook.session import small_tasks
 from meterbook.sources import filesystem
 from meterbook.sources.sections import partition_name, section_column
 
@@ -38,15 +39,17 @@ def with_headers(frame: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return frame.toDF(*[headers.get(name, name) for name in frame.columns])
 
 
-def write_delimited(frame: DataFrame, folder: str, section_by: Sequence[str] = ()) -> None:
+def write_delimited(frame: DataFrame, folder: str, section_by: Sequence[str] = (), *, gzipped: bool = False) -> None:
     """Write a new folder of files, each with a header.
 
     The ``section_by`` columns name subfolders and are left out of the files. A frame that is
-    sorted, by those columns first, keeps its order from one file name to the next.
+    sorted, by those columns first, keeps its order from one file name to the next. Files that only
+    a program will read can be ``gzipped``.
     """
     sectioned = frame.select("*", *[section_column(frame, name) for name in section_by])
     writer = sectioned.drop(*section_by).write.options(**_WRITE_OPTIONS)
-    writer.partitionBy(*map(partition_name, section_by)).csv(folder)
+    with small_tasks(frame.sparkSession):
+        writer.partitionBy(*map(partition_name, section_by)).csv(folder, compression="gzip" if gzipped else None)
 
 
 def write_lines(spark: SparkSession, folder: str, lines: Sequence[Sequence[str]]) -> None:
@@ -62,16 +65,24 @@ def read_headers(spark: SparkSession, folders: Sequence[str]) -> dict[str, set[t
     headers: dict[str, set[tuple[str, ...]]] = {folder: set() for folder in folders}
     if not folders:
         return headers
-    lines = spark.read.text([filesystem.literal(folder) for folder in folders])
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    lines = spark.read.text([filesystem.literal(folder) for folder in folders]).where("_metadata.file_block_start = 0")
+    file, digest = F.col("_metadata.file_path"), F.xxhash64("value")
+    # To pick a text from a group Spark sorts all its rows, but not to pick a number.
+    found = list(
+        lines.where("trim(value) != ''")
+        .select(file, digest.alias("digest"), F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("line"))
+        .agg(F.min_by("digest", "place").alias("digest"))
+        .groupBy(_folder_of("file_path").alias("folder"), "digest")
+        .agg(F.min("file_path").alias("example"))
+        .toLocalIterator()
     )
+    examples = {header.digest: header.example for header in found}
+    first_lines = lines.where(file.isin(list(examples.values())) & digest.isin(list(examples)))
+    texts = dict(first_lines.select(digest, "value").distinct().toLocalIterator())
     given = {filesystem.absolute(spark, folder): folder for folder in folders}
-    for folder, line in first_lines.select(_folder_of("file_path"), "line").distinct().toLocalIterator():
-        headers[given[folder]].add(tuple(next(csv.reader([line.removeprefix("\ufeff")]))))
+    for header in found:
+        headers[given[header.folder]].add(tuple(next(csv.reader([texts[header.digest].removeprefix("\ufeff")]))))
     return headers
 
 

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.errors import SettingsError
+from meterbook.session import small_tasks
 from meterbook.sources import filesystem
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -42,6 +43,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(filesystem.literal(path))
 
 
+def materialize_in_small_tasks(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for a frame that groups or sorts rows which are far larger than their files."""
+    with small_tasks(frame.sparkSession):
+        return materialize(frame)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized in the block when it ends, so its results must be stored by then."""

@@ -27,6 +27,7 @@ from meterbook.functions.names import column, quoted
 from meterbook.functions.times import exact_stamp, format_time, stamped_time, time_literal
 from meterbook.operators.projection import tag_provenance
 from meterbook.operators.unions import union_mixed
+from meterbook.session import small_tasks
 from meterbook.sources import filesystem
 from meterbook.sources.sections import (
     partition_name,
@@ -180,11 +181,9 @@ class SnapshotStore:
         folder = f"{self.ledger}/{filesystem.unique_name()}"
         stamp = F.translate(format_time(F.col("snapshot_ts")), "-: ", "").alias(_BY_STAMP)
         sent = Observation()
-        (
-            history.select("*", stamp, section_column(history, section_by))
-            .observe(sent, F.count("*").alias("rows"))
-            .write.parquet(f"{self.root}/{folder}", partitionBy=[_BY_STAMP, partition_name(section_by)])
-        )
+        rows = history.select("*", stamp, section_column(history, section_by)).observe(sent, F.count("*").alias("rows"))
+        with small_tasks(history.sparkSession):
+            rows.write.parquet(f"{self.root}/{folder}", partitionBy=[_BY_STAMP, partition_name(section_by)])
         counts = self._count_written(folder, partition_name(section_by))
         is_listed = F.col(_BY_STAMP).isin([exact_stamp(moment) for moment in times])
         readable = counts.where(is_listed).agg(F.sum("count")).first()[0] or 0

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterbook.errors import NotFoundError, SchemaError, StoreError
+from meterbook.session import small_tasks
 from meterbook.sources import filesystem
 from meterbook.sources.sections import (
     partition_name,
@@ -88,7 +89,8 @@ class StoredTable:
             frame.write.parquet(target)
             return Version(frame.schema.jsonValue(), {"": folder})
         sectioned = frame.select("*", section_column(frame, self.section_by))
-        sectioned.write.parquet(target, partitionBy=partition_name(self.section_by))
+        with small_tasks(frame.sparkSession):
+            sectioned.write.parquet(target, partitionBy=partition_name(self.section_by))
         written = section_folders(self.spark, target)
         return Version(frame.schema.jsonValue(), {s: f"{folder}/{at}" for s, at in written.items()})
 
