@@ -1,5 +1,6 @@
 """How much the jobs over wide rows sort, shuffle and hold in one task. All rows here are made up."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -8,10 +9,11 @@ import pytest
 from meterbook import session
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
+from meterbook.queries import streams
 from meterbook.sources.delimited import write_delimited
 from tests.comparing import rows
-from tests.made_up import AWKWARD_TEXTS
-from tests.measuring import memory_of_writers, recorded_tasks
+from tests.made_up import AWKWARD_TEXTS, write_tables
+from tests.measuring import large_shuffles, memory_of_writers, recorded_tasks
 
 OLD, NEW = datetime(2025, 3, 7, 8, 40), datetime(2025, 3, 8, 8, 40)
 
@@ -63,3 +65,22 @@ def test_a_large_comparison_gives_what_a_small_one_does(spark, monkeypatch, repe
     # So small a filter lets most unchanged keys through as well.
     monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", 1)
     assert outcome() == expected
+
+
+@pytest.fixture
+def edited_archive(tmp_path):
+    """Two snapshots of 1,000 links with a megabyte of made-up text each. Every link changes its updater."""
+    texts = [random.Random(i).randbytes(500).hex() for i in range(1000)]
+    link = {"source_site": "North", "aggregation_name": "Total"}
+    archive = [
+        {**link, "snapshot_ts": moment, "tag_id": str(i), "description": text, "updater": updater}
+        for moment, updater in ((OLD, "ann"), (NEW, "bo"))
+        for i, text in enumerate(texts)
+    ]
+    return write_tables(tmp_path, ledger_snapshots=archive)
+
+
+def test_the_changelog_stream_shuffles_changed_rows_once(spark, tmp_path, edited_archive, as_if_huge):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(streams.incremental_changelog(spark, edited_archive), "field", "old_value", "new_value")
+    assert found == [("updater", "ann", "bo")] * 1000 and large_shuffles(tasks, 500_000) == 1
