@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 
 from meterbook import session
+from meterbook.jobs.importing import import_reports, read_archive
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
 from meterbook.queries import streams
-from meterbook.sources.delimited import write_delimited
+from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
 from tests.made_up import AWKWARD_TEXTS, write_tables
 from tests.measuring import large_shuffles, memory_of_writers, recorded_tasks
@@ -84,3 +85,15 @@ def test_the_changelog_stream_shuffles_changed_rows_once(spark, tmp_path, edited
     with recorded_tasks(spark, tmp_path) as tasks:
         found = rows(streams.incremental_changelog(spark, edited_archive), "field", "old_value", "new_value")
     assert found == [("updater", "ann", "bo")] * 1000 and large_shuffles(tasks, 500_000) == 1
+
+
+def test_gzipped_reports_are_imported_whole_and_without_a_sort(spark, tmp_path, warehouse):
+    header, report = ("base_name", "aggregation_name", "tag_id"), f"{tmp_path}/报表 1/calc_ledger_20250307084000"
+    lines = literal_frame(spark, [("N", text, "007") for text in AWKWARD_TEXTS], " string, ".join(header) + " string")
+    write_delimited(lines, report, gzipped=True)
+    assert list(tmp_path.rglob("*.csv.gz")) and read_headers(spark, [report]) == {report: {header}}
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert import_reports(f"{tmp_path}/报表 1", warehouse).imported == [OLD]
+    assert rows(read_archive(warehouse), *header) == rows(lines.replace("", None))
+    # The list of report folders is broadcast and takes one page. A sort would take another.
+    assert memory_of_writers(tasks) < 2 * spark._jsc.sc().env().memoryManager().pageSizeBytes()
