@@ -10,8 +10,9 @@ from meterbook.functions.changes import row_digest, sides_agree
 from meterbook.functions.names import quoted
 from meterbook.functions.times import time_literal
 from meterbook.operators.bounded import collect_short_list
+from meterbook.operators.packing import totals_by_content
 from meterbook.operators.unions import union_all
-from meterbook.session import shuffle_partitions
+from meterbook.session import shuffle_partitions, small_tasks
 
 _SNAPSHOTS_PER_PASS = 32
 _COPIES_PER_CHUNK = 100_000
@@ -23,7 +24,7 @@ def row_deltas(
     """How each row's number of copies changed from one snapshot to the next.
 
     Rows are grouped once by their content, with one counter per snapshot, so that the wide rows are
-    shuffled once and copies are combined before that.
+    shuffled once, and packed.
 
     Args:
         history: The rows of all snapshots, told apart by ``snapshot_ts``.
@@ -41,7 +42,8 @@ def row_deltas(
 
 
 def _deltas(history: DataFrame, series: Sequence[datetime | None]) -> DataFrame:
-    content = [quoted(name) for name in history.columns if name != "snapshot_ts"]
+    names = history.drop("snapshot_ts").columns
+    content = [quoted(name) for name in names]
     moments = [time_literal(moment) for moment in series]
     copies = [F.count_if(F.col("snapshot_ts") == moment) for moment in moments]
     steps = [
@@ -49,9 +51,7 @@ def _deltas(history: DataFrame, series: Sequence[datetime | None]) -> DataFrame:
         for moment, before, after in zip(moments[1:], copies, copies[1:])
     ]
     return (
-        history.where(F.col("snapshot_ts").isin(moments))
-        .groupBy(*content)
-        .agg(F.array(*steps).alias("_steps"))
+        totals_by_content(history.where(F.col("snapshot_ts").isin(moments)), names, F.array(*steps).alias("_steps"))
         .select(*content, F.inline("_steps"))
         .where("copies_change != 0")
         .select("snapshot_ts", *content, "copies_change")
@@ -60,12 +60,10 @@ def _deltas(history: DataFrame, series: Sequence[datetime | None]) -> DataFrame:
 
 def rebuild(deltas: DataFrame, moment: datetime) -> DataFrame:
     """The rows of the snapshot at ``moment``, repeats included, without ``snapshot_ts``."""
-    content = [quoted(name) for name in deltas.drop("snapshot_ts", "copies_change").columns]
-    totals = (
-        deltas.where(F.col("snapshot_ts") <= time_literal(moment))
-        .groupBy(*content)
-        .agg(F.sum("copies_change").alias("_copies"))
-    )
+    names = deltas.drop("snapshot_ts", "copies_change").columns
+    content = [quoted(name) for name in names]
+    so_far = deltas.where(F.col("snapshot_ts") <= time_literal(moment))
+    totals = totals_by_content(so_far, names, F.sum("copies_change").alias("_copies"))
     # A row with very many copies is dealt out in chunks, so that many tasks write them.
     chunks = (
         totals.where(F.col("_copies") > _COPIES_PER_CHUNK)
@@ -93,4 +91,5 @@ def hold_same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables have the same rows equally often, going by their digests. Nothing is shuffled."""
     digest = row_digest(left.columns).alias("digest")
     both = left.select(digest, F.lit(True).alias("is_left")).union(right.select(digest, F.lit(False)))
-    return both.agg((F.count("*") == 0) | sides_agree(F.col("digest"), F.col("is_left"))).first()[0]
+    with small_tasks(left.sparkSession):
+        return both.agg((F.count("*") == 0) | sides_agree(F.col("digest"), F.col("is_left"))).first()[0]

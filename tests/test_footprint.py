@@ -5,11 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook import session
 from meterbook.jobs.importing import import_reports, read_archive
+from meterbook.layout import LEDGER_COLUMNS
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
+from meterbook.operators.deltas import rebuild, row_deltas
 from meterbook.queries import streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
@@ -97,3 +100,25 @@ def test_gzipped_reports_are_imported_whole_and_without_a_sort(spark, tmp_path,
     assert rows(read_archive(warehouse), *header) == rows(lines.replace("", None))
     # The list of report folders is broadcast and takes one page. A sort would take another.
     assert memory_of_writers(tasks) < 2 * spark._jsc.sc().env().memoryManager().pageSizeBytes()
+
+
+def test_deltas_shuffle_less_than_the_text_of_their_rows(spark, tmp_path):
+    values = [f"left(sha(concat(id div 20, '{name}')), id div 20 * {i} % 17)" for i, name in enumerate(LEDGER_COLUMNS)]
+    archive = spark.range(20_000).selectExpr(f"TIMESTAMP_NTZ '{OLD}'", "string(id)", *values[1:])
+    archive = archive.toDF("snapshot_ts", *LEDGER_COLUMNS)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert row_deltas(archive, [OLD]).count() == 20_000
+    text_bytes = archive.agg(F.sum(F.length(F.concat(*LEDGER_COLUMNS)))).first()[0]
+    assert sum(task.bytes_shuffled for task in tasks) < text_bytes / 3
+
+
+def test_deltas_tell_apart_rows_that_would_be_packed_alike(spark, monkeypatch):
+    monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 100)
+    # Made-up values: the packing's own marks, and UTF-8 that is broken on purpose.
+    values = [None, b"", b"a", b"\x1e", b"\x1f", b"a\x1f", b"\xff", b"\xfe"]
+    pairs = [(a, b, 1) for a in values for b in values] + [(b"many", None, None)] * 500
+    given = literal_frame(spark, pairs, "a binary, b binary, n int")
+    archive = given.selectExpr(f"TIMESTAMP_NTZ '{OLD}' AS snapshot_ts", "string(a) AS `a.1`", "n", "string(b) AS b")
+    deltas = row_deltas(archive, [OLD])
+    assert rows(deltas, "copies_change") == [(1,)] * len(values) ** 2 + [(500,)]
+    assert rows(rebuild(deltas, OLD).selectExpr("binary(`a.1`)", "binary(b)", "n")) == rows(given)
