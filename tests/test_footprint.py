@@ -13,7 +13,7 @@ from meterbook.layout import LEDGER_COLUMNS
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.deltas import rebuild, row_deltas
-from meterbook.queries import streams
+from meterbook.queries import snapshots, streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
 from tests.made_up import AWKWARD_TEXTS, write_tables
@@ -122,3 +122,9 @@ def test_deltas_tell_apart_rows_that_would_be_packed_alike(spark, monkeypatch):
     deltas = row_deltas(archive, [OLD])
     assert rows(deltas, "copies_change") == [(1,)] * len(values) ** 2 + [(500,)]
     assert rows(rebuild(deltas, OLD).selectExpr("binary(`a.1`)", "binary(b)", "n")) == rows(given)
+
+
+def test_an_archive_is_stored_for_thinning_without_a_sort(spark, tmp_path, edited_archive):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        outcomes = rows(snapshots.snapshot_retention(spark, edited_archive), "outcome", "stored_rows")
+    assert outcomes == [("morning", 1000), ("recent", 1000)] and memory_of_writers(tasks, min_rows=100) == 0
