@@ -13,10 +13,10 @@ from meterbook.layout import LEDGER_COLUMNS
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.deltas import rebuild, row_deltas
-from meterbook.queries import snapshots, streams
+from meterbook.queries import snapshots, steps, streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
-from tests.made_up import AWKWARD_TEXTS, write_tables
+from tests.made_up import AWKWARD_TEXTS, table, write_tables
 from tests.measuring import large_shuffles, memory_of_writers, recorded_tasks
 
 OLD, NEW = datetime(2025, 3, 7, 8, 40), datetime(2025, 3, 8, 8, 40)
@@ -128,3 +128,16 @@ def test_an_archive_is_stored_for_thinning_without_a_sort(spark, tmp_path, edite
     with recorded_tasks(spark, tmp_path) as tasks:
         outcomes = rows(snapshots.snapshot_retention(spark, edited_archive), "outcome", "stored_rows")
     assert outcomes == [("morning", 1000), ("recent", 1000)] and memory_of_writers(tasks, min_rows=100) == 0
+
+
+def test_an_archive_is_moved_into_the_store_without_a_sort(spark, tmp_path, edited_archive):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert steps.snapshot_scan(spark, edited_archive).count() == 2000
+    assert memory_of_writers(tasks) == 0
+
+
+def test_a_task_that_meets_more_sections_than_it_keeps_open_stores_them_all(spark, tmp_path):
+    sites = session.MAX_OPEN_SECTIONS + 8
+    archive = [{"snapshot_ts": OLD, "source_site": str(i % sites), "tag_id": str(i)} for i in range(200)]
+    stored = steps.snapshot_scan(spark, write_tables(tmp_path, ledger_snapshots=archive))
+    assert rows(stored) == rows(table(spark, "ledger_snapshots", archive))
