@@ -1,6 +1,6 @@
 """Checks and estimates over the archive, to run before its changes are believed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,12 +9,14 @@ from meterbook.functions.literals import literal_array
 from meterbook.layout import AUDIT_KEY
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.casting import blanks_to_null
-from meterbook.operators.joins import split_by_keys, spread_join
-from meterbook.operators.profile import frequent_values
+from meterbook.operators.diff import MAX_GATHERED_ROWS
+from meterbook.operators.joins import split_by_keys
+from meterbook.operators.packing import packed
+from meterbook.operators.profile import duplicate_keys, frequent_values, text_columns
 from meterbook.operators.ranking import top_rows
 from meterbook.plans.archive import LINK, POINT, RULE, identified_rows, snapshot_times
 from meterbook.plans.changelog import AUDIT_RULES
-from meterbook.sources.scratch import materialize
+from meterbook.sources.scratch import materialize, materialize_in_small_tasks
 
 PREVIEW_COLUMNS = ("aggregation_name", "tag_id", "tag_name", "service_code")
 DOMINANT_VALUE_COLUMNS = ("aggregation_code", "interface_code", "device_name", "updater")
@@ -41,25 +43,42 @@ def preview(snapshot: DataFrame, rows_per_site: int = 3) -> DataFrame:
 def duplicate_audit_keys(archive: DataFrame) -> DataFrame:
     """Audit keys on several rows of a snapshot, with the sites, rules and services behind them.
 
-    Rows of different sites, rules or services differ anyway, so only the others are compared in full.
+    A count of the keys' hashes first rules out most keys that stand alone. Rows of different sites, rules
+    or services differ anyway, so only the others are compared in full.
     """
     key = ["snapshot_ts", *AUDIT_KEY]
-    origin = [*key, *_CAUSES_OF_REPEATS]
+    origin, key_hash = [*key, *_CAUSES_OF_REPEATS], F.xxhash64(*key)
     rows = blanks_to_null(AUDIT_RULES.normalize_keys(archive))
-    origins = materialize(rows.groupBy(*origin).count())
-    repeated = origins.where("count > 1")
-    suspects, _ = split_by_keys(rows, repeated, origin, repeated.count())
-    variants = suspects.distinct().groupBy(*origin).agg(F.count("*").alias("variants")).where("variants > 1")
-    return (
-        spread_join(origins, variants, origin, "left", nulls_match=True)
-        .groupBy(*key)
-        .agg(
+
+    def split(frame: DataFrame, hashes: DataFrame) -> list[DataFrame]:
+        parts = split_by_keys(frame.withColumn("_hash", key_hash), hashes, ["_hash"], hashes.count())
+        return [part.drop("_hash") for part in parts]
+
+    def totals(part: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+        return part.groupBy(*key).agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.coalesce("variants", F.lit(1))).alias("distinct_rows"),
-            *[F.count_distinct(cause).alias(name) for cause, name in _CAUSES_OF_REPEATS.items()],
+            F.sum("variants").alias("distinct_rows"),
+            *[count_distinct(cause).cast("long").alias(name) for cause, name in _CAUSES_OF_REPEATS.items()],
         )
-        .where("row_count > 1")
-    )
+
+    repeated_hashes = materialize_in_small_tasks(duplicate_keys(rows.withColumn("_hash", key_hash), ["_hash"]))
+    likely, _ = split(rows.select(*origin), repeated_hashes)
+    origins = materialize_in_small_tasks(likely.groupBy(*origin).count())
+    further = _further_variants(rows, origins.where("count > 1"), origin).withColumn("count", F.lit(0))
+    counted = origins.withColumn("variants", F.lit(1)).unionByName(further)
+    # Three distinct counts shuffle every row four times over, twice. Only a hot key needs to be spread like that.
+    hot, others = split(counted, repeated_hashes.where(F.col("row_count") > MAX_GATHERED_ROWS))
+    gathered = totals(others, lambda cause: F.size(F.collect_set(cause)))
+    return gathered.union(totals(hot, F.count_distinct)).where("row_count > 1")
+
+
+def _further_variants(rows: DataFrame, repeated: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For the ``repeated`` groups whose rows differ, the number of different ones beyond the first."""
+    suspects, _ = split_by_keys(rows, repeated, by, repeated.count())
+    texts = text_columns(rows, exempt=by)
+    different = suspects.select("*", *packed(texts)).drop(*texts).distinct()
+    further = different.groupBy(*by).agg((F.count("*") - 1).alias("variants"))
+    return materialize_in_small_tasks(further.where("variants > 0"))
 
 
 def key_overlap(archive: DataFrame) -> DataFrame:

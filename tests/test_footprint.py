@@ -141,3 +141,15 @@ def test_a_task_that_meets_more_sections_than_it_keeps_open_stores_them_all(spar
     archive = [{"snapshot_ts": OLD, "source_site": str(i % sites), "tag_id": str(i)} for i in range(200)]
     stored = steps.snapshot_scan(spark, write_tables(tmp_path, ledger_snapshots=archive))
     assert rows(stored) == rows(table(spark, "ledger_snapshots", archive))
+
+
+def test_keys_that_stand_alone_are_shuffled_once(spark, tmp_path):
+    alone = [{"tag_id": str(i)} for i in range(20_000)]
+    twice = [{"tag_id": "twice", "description": text, "service_code": "S"} for text in ("a", "b", "b")]
+    hot = [{"tag_id": "hot", "service_code": str(i % 3), "description": str(i % 2)} for i in range(1200)]
+    links = [{"snapshot_ts": OLD, "source_site": "North", **link} for link in alone + twice + hot]
+    data_dir = write_tables(tmp_path, ledger_snapshots=links)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = [row[3:] for row in rows(snapshots.duplicate_diff_keys(spark, data_dir))]
+    assert found == [("hot", 1200, 6, 1, 0, 3), ("twice", 3, 2, 1, 0, 1)]
+    assert sum(task.rows_shuffled for task in tasks) < 1.1 * len(links)
