@@ -13,7 +13,7 @@ from meterbook.layout import LEDGER_COLUMNS
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.deltas import rebuild, row_deltas
-from meterbook.queries import snapshots, steps, streams
+from meterbook.queries import learned, snapshots, steps, streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
 from tests.made_up import AWKWARD_TEXTS, table, write_tables
@@ -153,3 +153,9 @@ def test_keys_that_stand_alone_are_shuffled_once(spark, tmp_path):
         found = [row[3:] for row in rows(snapshots.duplicate_diff_keys(spark, data_dir))]
     assert found == [("hot", 1200, 6, 1, 0, 3), ("twice", 3, 2, 1, 0, 1)]
     assert sum(task.rows_shuffled for task in tasks) < 1.1 * len(links)
+
+
+def test_ranking_unusual_changes_shuffles_changed_rows_once(spark, tmp_path, edited_archive, as_if_huge):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(learned.unusual_change_ranking(spark, edited_archive), "place")
+    assert found == [(place,) for place in range(1, 1001)] and large_shuffles(tasks, 500_000) == 1
