@@ -13,7 +13,7 @@ from meterbook.layout import LEDGER_COLUMNS
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.deltas import rebuild, row_deltas
-from meterbook.queries import learned, snapshots, steps, streams
+from meterbook.queries import history, learned, snapshots, steps, streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
 from tests.made_up import AWKWARD_TEXTS, table, write_tables
@@ -159,3 +159,14 @@ def test_ranking_unusual_changes_shuffles_changed_rows_once(spark, tmp_path, edi
     with recorded_tasks(spark, tmp_path) as tasks:
         found = rows(learned.unusual_change_ranking(spark, edited_archive), "place")
     assert found == [(place,) for place in range(1, 1001)] and large_shuffles(tasks, 500_000) == 1
+
+
+def test_a_backfill_shuffles_changed_rows_once(spark, tmp_path, edited_archive, as_if_huge):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(history.changelog_backfill(spark, edited_archive), "previous_ts", "field", "new_value")
+    assert found == [(OLD, "updater", "bo")] * 1000 and large_shuffles(tasks, 500_000) == 1
+
+
+def test_a_backfill_of_more_pairs_than_can_be_broadcast(spark, edited_archive, as_if_huge, monkeypatch):
+    monkeypatch.setattr(diff, "broadcast_if_small", lambda frame: frame)
+    assert rows(history.changelog_backfill(spark, edited_archive), "field", "new_value") == [("updater", "bo")] * 1000
