@@ -170,3 +170,9 @@ def test_a_backfill_shuffles_changed_rows_once(spark, tmp_path, edited_archive,
 def test_a_backfill_of_more_pairs_than_can_be_broadcast(spark, edited_archive, as_if_huge, monkeypatch):
     monkeypatch.setattr(diff, "broadcast_if_small", lambda frame: frame)
     assert rows(history.changelog_backfill(spark, edited_archive), "field", "new_value") == [("updater", "bo")] * 1000
+
+
+def test_finding_the_most_changed_rules_shuffles_changed_rows_once(spark, tmp_path, edited_archive, as_if_huge):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(history.most_changed_rules(spark, edited_archive), "aggregation_name", "change_count")
+    assert found == [("Total", 1000)] and large_shuffles(tasks, 500_000) == 1
