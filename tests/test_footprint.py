@@ -176,3 +176,9 @@ def test_finding_the_most_changed_rules_shuffles_changed_rows_once(spark, tmp_pa
     with recorded_tasks(spark, tmp_path) as tasks:
         found = rows(history.most_changed_rules(spark, edited_archive), "aggregation_name", "change_count")
     assert found == [("Total", 1000)] and large_shuffles(tasks, 500_000) == 1
+
+
+def test_summing_up_by_updater_shuffles_changed_rows_once(spark, tmp_path, edited_archive, as_if_huge):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(history.changes_by_updater(spark, edited_archive), "updater", "modified_fields")
+    assert found == [("bo", 1000)] and large_shuffles(tasks, 500_000) == 1
