@@ -182,3 +182,10 @@ def test_summing_up_by_updater_shuffles_changed_rows_once(spark, tmp_path, edite
     with recorded_tasks(spark, tmp_path) as tasks:
         found = rows(history.changes_by_updater(spark, edited_archive), "updater", "modified_fields")
     assert found == [("bo", 1000)] and large_shuffles(tasks, 500_000) == 1
+
+
+def test_the_daily_snapshot_is_published_without_a_sort(spark, tmp_path, warehouse):
+    ledger = spark.range(1200).selectExpr("id % 12 AS site_id", "string(id) AS tag_id")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        manifest = warehouse.snapshots("calc_ledger").publish(ledger, NEW, "site_id")
+    assert manifest.section_rows == {str(site): 100 for site in range(12)} and memory_of_writers(tasks) == 0
