@@ -189,3 +189,10 @@ def test_the_daily_snapshot_is_published_without_a_sort(spark, tmp_path, warehou
     with recorded_tasks(spark, tmp_path) as tasks:
         manifest = warehouse.snapshots("calc_ledger").publish(ledger, NEW, "site_id")
     assert manifest.section_rows == {str(site): 100 for site in range(12)} and memory_of_writers(tasks) == 0
+
+
+def test_a_ledger_is_stored_by_site_without_a_sort(spark, tmp_path, warehouse):
+    ledger = spark.range(1200).selectExpr("id % 12 AS site_id", "string(id) AS tag_id")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        warehouse.ledger("calc_ledger").replace(ledger)
+    assert rows(warehouse.ledger("calc_ledger").read()) == rows(ledger) and memory_of_writers(tasks) == 0
