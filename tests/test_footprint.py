@@ -196,3 +196,9 @@ def test_a_ledger_is_stored_by_site_without_a_sort(spark, tmp_path, warehouse):
     with recorded_tasks(spark, tmp_path) as tasks:
         warehouse.ledger("calc_ledger").replace(ledger)
     assert rows(warehouse.ledger("calc_ledger").read()) == rows(ledger) and memory_of_writers(tasks) == 0
+
+
+def test_ranking_fields_by_churn_shuffles_changed_rows_once(spark, tmp_path, edited_archive, as_if_huge):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(history.field_churn(spark, edited_archive), "field", "change_count")
+    assert found == [("updater", 1000)] and large_shuffles(tasks, 500_000) == 1
