@@ -11,7 +11,7 @@ from meterbook.functions.text import names_where
 from meterbook.operators.casting import stringify
 from meterbook.operators.joins import split_by_keys
 from meterbook.operators.unions import union_tagged
-from meterbook.sources.scratch import materialize
+from meterbook.sources.scratch import materialize, materialize_in_small_tasks
 
 # A report column is this much wider than its longest text, up to a limit.
 WIDTH_PADDING = 2
@@ -76,7 +76,10 @@ def display_width(max_len: Column | str, header: Column | str) -> Column:
 
 
 def completeness(frame: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Per group and text column: rows, nulls, blanks, exact distinct values and the fill rate."""
+    """Per group and text column: rows, nulls, blanks, exact distinct values and the fill rate.
+
+    A task holds the distinct values of all columns of its rows, so the result is computed at once, in small tasks.
+    """
     cells = frame.select(*by, F.posexplode(F.array(*map(quoted, names))).alias("position", "value"))
     value = F.col("value")
     is_blank = F.trim(value) == ""
@@ -84,7 +87,7 @@ def completeness(frame: DataFrame, by: Sequence[str], names: Sequence[str]) -> D
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    return (
+    return materialize_in_small_tasks(
         cells.groupBy(*by, "position", "value")
         .count()
         .groupBy(*by, F.get(literal_array(names), "position").alias("column_name"))

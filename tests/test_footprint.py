@@ -13,6 +13,7 @@ from meterbook.layout import LEDGER_COLUMNS
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.deltas import rebuild, row_deltas
+from meterbook.operators.profile import completeness
 from meterbook.queries import history, learned, snapshots, steps, streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
@@ -202,3 +203,12 @@ def test_ranking_fields_by_churn_shuffles_changed_rows_once(spark, tmp_path, edi
     with recorded_tasks(spark, tmp_path) as tasks:
         found = rows(history.field_churn(spark, edited_archive), "field", "change_count")
     assert found == [("updater", 1000)] and large_shuffles(tasks, 500_000) == 1
+
+
+def test_no_task_gathers_the_distinct_values_of_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 2**17)
+    values = spark.range(20_000, numPartitions=1).selectExpr("1 AS day", "sha2(string(id), 256) AS text")
+    values.write.option("parquet.block.size", 2**16).parquet(f"{tmp_path}/values")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(completeness(spark.read.parquet(f"{tmp_path}/values"), ["day"], ["text"]))
+    assert found == [(1, "text", 20_000, 0, 0, 20_000, 1.0)] and max(task.rows_read for task in tasks) < 5000
