@@ -23,6 +23,7 @@ from meterbook.layout import (
 )
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.diff import Changes
+from meterbook.operators.packing import while_packed
 from meterbook.operators.ranking import sort_evenly
 from meterbook.operators.unions import union_all
 from meterbook.schemas import text_schema
@@ -49,10 +50,14 @@ def report_sections(
     """
     key = [quoted(name) for name in changes.identity]
     modified = entries.where(F.col("change_type") == MODIFIED).orderBy(*key, changes.field_position())
+
+    def in_order(whole_rows: DataFrame) -> DataFrame:
+        return while_packed(whole_rows, changes.identity, lambda rows: sort_evenly(rows, key))
+
     return {
         MODIFIED: under_display_names(modified, headers, fields=headers),
-        ADDED: with_headers(sort_evenly(changes.added(), key), headers),
-        REMOVED: with_headers(sort_evenly(changes.removed(), key), headers),
+        ADDED: with_headers(in_order(changes.added()), headers),
+        REMOVED: with_headers(in_order(changes.removed()), headers),
     }
 
 

@@ -6,7 +6,8 @@ Most keys of a ledger do not change from one day to the next, so a comparison ha
    rows of a hot key inside each task. Keys whose sides agree are dropped; a change escapes only if
    its 64-bit digest happens to be the same.
 2. The rows of the remaining keys are fetched and compared value by value. Few keys are fetched by a
-   join. Of many, most are fetched by Bloom filters alone, so that their rows are shuffled only once.
+   join. Of many, most are fetched by Bloom filters alone, so that modified rows are shuffled only
+   once, and added and removed ones not at all.
 """
 
 from collections.abc import Sequence
@@ -129,7 +130,8 @@ class Changes:
     """The outcome of a comparison. Its tables derive from stored copies of the changed keys' rows.
 
     Attributes:
-        touched_rows: Rows of changed keys, each with its key's number of rows on both sides.
+        touched_rows: Rows of changed keys, each with its key's number of rows on both sides. An added or
+            removed row may have null for its own side.
         ordinary_rows: If very many keys changed, the rows of most of those that are shared and neither hot nor
             set aside. They are not among ``touched_rows``, and a few rows of unchanged keys come with them.
         identity: The columns that say which comparison and key a row belongs to.
@@ -302,15 +304,33 @@ def _touched_keys(digests: DataFrame, identity: Sequence[str], rules: DiffRules)
 def _fetch(
     sides: DataFrame, keys: DataFrame, identity: Sequence[str], rules: DiffRules, counts: KeyCounts
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Store the ``touched_rows`` and ``ordinary_rows`` of :class:`Changes`. The latter are not shuffled."""
-    touched_keys, ordinary = keys.where("_is_touched").drop("_is_touched"), None
-    if counts.touched >= MIN_FILTERED_KEYS:
+    """Store the ``touched_rows`` and ``ordinary_rows`` of :class:`Changes`. Of many rows, few are shuffled."""
+    touched_keys = keys.where("_is_touched").drop("_is_touched")
+    if counts.touched < MIN_FILTERED_KEYS:
+        touched, ordinary = spread_join(sides, touched_keys, identity, nulls_match=True), None
+    else:
         likely = materialize_in_small_tasks(drop_most_unmatched(sides, touched_keys, identity, counts.touched))
         special_keys = keys.where(f"NOT {_IS_SHARED} OR {_IS_HOT} OR {_is_set_aside(rules)}")
-        sides, others = split_by_keys(likely, special_keys, identity, special_keys.count())
+        special, others = split_by_keys(likely, special_keys, identity, special_keys.count())
+        touched = _with_row_counts(special, touched_keys, identity, rules)
         ordinary = rules.normalize_values(others, identity)
-    touched = materialize_in_small_tasks(spread_join(sides, touched_keys, identity, nulls_match=True))
-    return rules.normalize_values(touched, identity), ordinary
+    return rules.normalize_values(materialize_in_small_tasks(touched), identity), ordinary
+
+
+def _with_row_counts(rows: DataFrame, keys: DataFrame, identity: Sequence[str], rules: DiffRules) -> DataFrame:
+    """Join rows to ``keys``, but leave most of the added and removed ones where they are.
+
+    The rows' keys alone are shuffled to find all that are anything else. A row that a Bloom filter of
+    those stops is surely added or removed, and its side says which.
+    """
+    one_sided_keys = keys.where(f"NOT {_IS_SHARED} AND NOT {_is_set_aside(rules)}")
+    others = spread_join(select_once(rows, identity), one_sided_keys, identity, "left_anti", nulls_match=True)
+    other_keys = materialize_in_small_tasks(others.distinct())
+    count = other_keys.count()
+    unsure, one_sided = split_by_keys(rows, other_keys, identity, count)
+    unsure_keys, _ = split_by_keys(keys, other_keys, identity, count)
+    empty_side = {"_old_rows": F.when(F.col(IS_NEW), 0), "_new_rows": F.when(~F.col(IS_NEW), 0)}
+    return spread_join(unsure, unsure_keys, identity, nulls_match=True).unionByName(one_sided.withColumns(empty_side))
 
 
 def _is_set_aside(rules: DiffRules) -> str:

@@ -4,7 +4,7 @@ Spark spends some twelve bytes on the place and padding of every text in a row,
 badly. So the texts of a row travel as one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,13 @@ def unpacked(count: int) -> Column:
     return F.coalesce("_verbatim", F.transform(parts, lambda text: F.when(text != _NULL_MARK, text)))
 
 
+def while_packed(rows: DataFrame, keep: Sequence[str], shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Put rows through a ``shuffle``, such as a sort, that needs no texts but those in ``keep``."""
+    texts = [name for name, kind in rows.dtypes if name not in keep and kind == "string"]
+    narrow = rows.select(*[quoted(name) for name in rows.columns if name not in texts], *packed(texts))
+    return _restored(shuffle(narrow), texts, rows.columns)
+
+
 def totals_by_content(rows: DataFrame, content: Sequence[str], total: Column) -> DataFrame:
     """The distinct values of the ``content`` columns, each with an aggregate over the other columns.
 
@@ -51,7 +58,12 @@ def totals_by_content(rows: DataFrame, content: Sequence[str], total: Column) ->
     totals = rows.where(~is_crowded).select(*narrow).repartitionByRange(*key).groupBy(*key).agg(total)
     if crowded:
         totals = totals.union(rows.where(is_crowded).select(*narrow).groupBy(*key).agg(total))
+    return _restored(totals, texts, [*content, totals.columns[-1]])
+
+
+def _restored(rows: DataFrame, texts: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The given columns of rows whose ``texts`` are packed."""
     restored = {name: f"_values[{position}] AS {quoted(name)}" for position, name in enumerate(texts)}
-    return totals.withColumn("_values", unpacked(len(texts))).selectExpr(
-        *[restored.get(name, quoted(name)) for name in [*content, totals.columns[-1]]]
+    return rows.withColumn("_values", unpacked(len(texts))).selectExpr(
+        *[restored.get(name, quoted(name)) for name in columns]
     )

@@ -1,6 +1,7 @@
 """How much the jobs over wide rows sort, shuffle and hold in one task. All rows here are made up."""
 
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook import session
+from meterbook.jobs.changelog_reports import report_sections
 from meterbook.jobs.importing import import_reports, read_archive
-from meterbook.layout import LEDGER_COLUMNS
+from meterbook.layout import ADDED, LEDGER_COLUMNS, REMOVED
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.deltas import rebuild, row_deltas
 from meterbook.operators.profile import completeness
+from meterbook.plans.changelog import changelog_entries
 from meterbook.queries import history, learned, snapshots, steps, streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
@@ -212,3 +215,53 @@ def test_no_task_gathers_the_distinct_values_of_a_large_file(spark, tmp_path, mo
     with recorded_tasks(spark, tmp_path) as tasks:
         found = rows(completeness(spark.read.parquet(f"{tmp_path}/values"), ["day"], ["text"]))
     assert found == [(1, "text", 20_000, 0, 0, 20_000, 1.0)] and max(task.rows_read for task in tasks) < 5000
+
+
+@pytest.fixture
+def renamed_archive(tmp_path):
+    """Two snapshots of 1,000 links with a megabyte of made-up text each. Their rule gets another name."""
+    texts = [random.Random(i).randbytes(500).hex() for i in range(1000)]
+    archive = [
+        {"source_site": "North", "snapshot_ts": moment, "aggregation_name": name, "tag_id": str(i), "description": text}
+        for moment, name in ((OLD, "Total"), (NEW, "Sum"))
+        for i, text in enumerate(texts)
+    ]
+    return write_tables(tmp_path, ledger_snapshots=archive)
+
+
+def test_the_changelog_stream_shuffles_one_sided_rows_only_to_sort_them(spark, tmp_path, renamed_archive, as_if_huge):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(streams.incremental_changelog(spark, renamed_archive), "aggregation_name", "change_type")
+    assert found == [("Sum", ADDED)] * 1000 + [("Total", REMOVED)] * 1000
+    assert sum(task.bytes_shuffled for task in tasks) < 3_000_000
+
+
+@pytest.mark.parametrize("repeated_keys", [diff.RepeatedKeys.VALUE_SETS, diff.RepeatedKeys.SET_ASIDE])
+def test_rows_that_slip_through_the_filters_are_not_taken_for_added_or_removed(spark, monkeypatch, repeated_keys):
+    for module in (joins, diff):
+        monkeypatch.setattr(module, "MIN_FILTERED_KEYS", 0)
+    # Filters of this size stop some of the other keys and let some through.
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", 16)
+    same = [(f"same {i}", "x") for i in range(500)]
+    gone, come = [(f"gone {i}", "x") for i in range(200)], [(None, "x"), *[(f"come {i}", "x") for i in range(200)]]
+    twice = [("twice", "x")] * 2
+    sides = [*same, *gone, ("edited", "a")], [*same, *come, *twice, ("edited", "b")]
+    frames = (literal_frame(spark, side, "k string, v string") for side in sides)
+    changes = diff.compare(*frames, diff.DiffRules(("k",), repeated_keys=repeated_keys))
+    added = come if repeated_keys is diff.RepeatedKeys.SET_ASIDE else come + twice
+    assert Counter(rows(changes.added())) == Counter(added) and Counter(rows(changes.removed())) == Counter(gone)
+    assert rows(changes.modified()) == [("edited", "v", "a", "b")]
+
+
+def test_a_report_sorts_added_rows_in_less_than_their_text(spark, tmp_path):
+    values = [f"left(sha(concat(id div 20, '{name}')), id div 20 * {i} % 17)" for i, name in enumerate(LEDGER_COLUMNS)]
+    new = spark.range(10_000).selectExpr("string(99999 - id)", *values[1:]).toDF(*LEDGER_COLUMNS)
+    awkward = [(f"0{i}", *[text] * len(values[1:])) for i, text in enumerate([*AWKWARD_TEXTS, "\x1f", "\x1e"])]
+    new = new.union(literal_frame(spark, awkward, new.schema.toNullable()))
+    changes = diff.compare(new.limit(0), new, diff.DiffRules((LEDGER_COLUMNS[0],)))
+    section = report_sections(changes, changelog_entries(changes))[ADDED]
+    with recorded_tasks(spark, tmp_path) as tasks:
+        lines = section.collect()
+    assert lines == sorted(new.collect())
+    text_bytes = sum(len(value or "") for line in lines for value in line)
+    assert sum(task.bytes_shuffled for task in tasks) < text_bytes / 6
