@@ -40,6 +40,9 @@ from meterbook.sources.sections import (
 
 _BY_STAMP = "by_stamp"
 
+# Snapshots are written once and kept for long, so small files count for more than a quick write.
+_COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -182,8 +185,9 @@ class SnapshotStore:
         stamp = F.translate(format_time(F.col("snapshot_ts")), "-: ", "").alias(_BY_STAMP)
         sent = Observation()
         rows = history.select("*", stamp, section_column(history, section_by)).observe(sent, F.count("*").alias("rows"))
+        writer = rows.write.partitionBy(_BY_STAMP, partition_name(section_by))
         with small_tasks(history.sparkSession):
-            rows.write.parquet(f"{self.root}/{folder}", partitionBy=[_BY_STAMP, partition_name(section_by)])
+            writer.parquet(f"{self.root}/{folder}", compression=_COMPRESSION)
         counts = self._count_written(folder, partition_name(section_by))
         is_listed = F.col(_BY_STAMP).isin([exact_stamp(moment) for moment in times])
         readable = counts.where(is_listed).agg(F.sum("count")).first()[0] or 0

@@ -62,3 +62,8 @@ def large_shuffles(tasks: list[Task], min_bytes: int) -> int:
     """How many stages shuffled at least so many bytes."""
     sizes = sum((Counter({task.stage: task.bytes_shuffled}) for task in tasks), Counter())
     return sum(size >= min_bytes for size in sizes.values())
+
+
+def parquet_bytes(folder: Path) -> int:
+    """The size of all Parquet files under a folder."""
+    return sum(file.stat().st_size for file in folder.rglob("part-*.parquet"))

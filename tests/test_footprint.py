@@ -21,7 +21,7 @@ from meterbook.queries import history, learned, snapshots, steps, streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
 from tests.made_up import AWKWARD_TEXTS, table, write_tables
-from tests.measuring import large_shuffles, memory_of_writers, recorded_tasks
+from tests.measuring import large_shuffles, memory_of_writers, parquet_bytes, recorded_tasks
 
 OLD, NEW = datetime(2025, 3, 7, 8, 40), datetime(2025, 3, 8, 8, 40)
 
@@ -265,3 +265,14 @@ def test_a_report_sorts_added_rows_in_less_than_their_text(spark, tmp_path):
     assert lines == sorted(new.collect())
     text_bytes = sum(len(value or "") for line in lines for value in line)
     assert sum(task.bytes_shuffled for task in tasks) < text_bytes / 6
+
+
+def test_an_imported_report_is_stored_in_fewer_bytes_than_plain_parquet(spark, tmp_path, warehouse):
+    lines = spark.range(5000, numPartitions=1).selectExpr(
+        "'N' AS base_name", "sha(string(id)) AS aggregation_name", "string(id) AS tag_id"
+    )
+    lines.write.parquet(f"{tmp_path}/plain")
+    write_delimited(lines, f"{tmp_path}/reports/calc_ledger_20250307084000")
+    import_reports(f"{tmp_path}/reports", warehouse)
+    assert rows(read_archive(warehouse), *lines.columns) == rows(lines)
+    assert parquet_bytes(tmp_path / "warehouse") < 0.75 * parquet_bytes(tmp_path / "plain")
