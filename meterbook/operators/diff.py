@@ -24,11 +24,11 @@ from meterbook.functions.literals import literal_array
 from meterbook.functions.names import column, quoted
 from meterbook.operators.bounded import broadcast_if_small
 from meterbook.operators.casting import blanks_to_null, stringify
-from meterbook.operators.joins import MIN_FILTERED_KEYS, drop_most_unmatched, split_by_keys, spread_join
+from meterbook.operators.joins import MIN_FILTERED_KEYS, crowded_keys, drop_most_unmatched, split_by_keys, spread_join
 from meterbook.operators.packing import packed, unpacked
 from meterbook.operators.profile import duplicate_keys
 from meterbook.operators.projection import require_columns, select_once
-from meterbook.operators.unions import union_mixed
+from meterbook.operators.unions import union_all, union_mixed
 from meterbook.operators.value_sets import compare_gathered, compare_scattered
 from meterbook.sources.scratch import materialize, materialize_in_small_tasks
 
@@ -245,7 +245,7 @@ def compare_sides(
     fields = [name for name in columns if name not in {*identity, *ignore}]
     rows = rules.normalize_keys(sides)
 
-    keys, counts = _touched_keys(rows.withColumn(_DIGEST, row_digest(fields)), identity, rules)
+    keys, counts = _touched_keys([rows.withColumn(_DIGEST, row_digest(fields))], identity, rules)
     return Changes(*_fetch(rows, keys, identity, rules, counts), rules, identity, fields, columns, columns, counts)
 
 
@@ -267,8 +267,12 @@ def compare_versions(
 
     listed_roles = pairs.select("*", as_both_sides)
     roles, by_version = broadcast_if_small(listed_roles), [*scope, _VERSION]
-    digests = spread_join(rows.withColumn(_DIGEST, row_digest(fields)), roles, by_version)
-    keys, counts = _touched_keys(digests, identity, rules)
+    digests = select_once(rows.withColumn(_DIGEST, row_digest(fields)), [*by_version, *rules.keys, _DIGEST])
+    parts = [digests]
+    if roles is not listed_roles:
+        # A row takes part in several comparisons, so it is shuffled before it is copied for each of them.
+        parts = _dealt_by_key(spread_join(digests, roles, by_version, "left_semi"), [*scope, *rules.keys])
+    keys, counts = _touched_keys([spread_join(part, roles, by_version) for part in parts], identity, rules)
     if roles is listed_roles or counts.touched < MIN_FILTERED_KEYS:
         # No other filter would come before a join that may have to shuffle the rows.
         on = [*by_version, *rules.keys]
@@ -278,14 +282,27 @@ def compare_versions(
     return Changes(*fetched, rules, identity, fields, columns, columns, counts)
 
 
-def _touched_keys(digests: DataFrame, identity: Sequence[str], rules: DiffRules) -> tuple[DataFrame, KeyCounts]:
-    """The keys that need a closer look (``_is_touched``) or are hot, each with its number of rows on both sides."""
+def _dealt_by_key(rows: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """The rows shuffled by their key. Those of crowded keys would fill a task, and are left as a second part."""
+    columns = [column(name) for name in key]
+    if crowded := crowded_keys(rows, F.xxhash64(*columns)):
+        is_crowded = F.xxhash64(*columns).isin(crowded)
+        return [rows.where(~is_crowded).repartition(*columns), rows.where(is_crowded)]
+    return [rows.repartition(*columns)]
+
+
+def _touched_keys(parts: Sequence[DataFrame], identity: Sequence[str], rules: DiffRules) -> tuple[DataFrame, KeyCounts]:
+    """The keys that need a closer look (``_is_touched``) or are hot, each with its number of rows on both sides.
+
+    The ``parts`` hold the rows' digests, and no two of them share a key.
+    """
     is_new, observed = F.col(IS_NEW), Observation()
-    totals = digests.groupBy(*map(quoted, identity)).agg(
+    per_key = (
         F.count_if(~is_new).alias("_old_rows"),
         F.count_if(is_new).alias("_new_rows"),
         sides_agree(F.col(_DIGEST), is_new).alias("_is_same"),
     )
+    totals = union_all(part.groupBy(*map(quoted, identity)).agg(*per_key) for part in parts)
     is_touched = f"NOT _is_same OR {_is_set_aside(rules)}"
     counted = totals.observe(
         observed,

@@ -276,3 +276,29 @@ def test_an_imported_report_is_stored_in_fewer_bytes_than_plain_parquet(spark, t
     import_reports(f"{tmp_path}/reports", warehouse)
     assert rows(read_archive(warehouse), *lines.columns) == rows(lines)
     assert parquet_bytes(tmp_path / "warehouse") < 0.75 * parquet_bytes(tmp_path / "plain")
+
+
+def test_a_row_in_two_comparisons_is_shuffled_once(spark, tmp_path):
+    links = spark.range(5000).selectExpr("'N' AS source_site", "'N' AS base_name", "'Total' AS aggregation_name", "id")
+    archive = links.crossJoin(spark.range(1, 7).toDF("day")).selectExpr(
+        "* EXCEPT (id, day)",
+        "make_timestamp_ntz(2025, 3, int(day), 8, 40, 0) AS snapshot_ts",
+        "string(id) AS tag_id",
+        "if(id = 7 AND day = 6, 'bo', 'ann') AS updater",
+    )
+    archive.write.partitionBy("snapshot_ts").parquet(f"{tmp_path}/ledger_snapshots.parquet")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = rows(learned.unusual_change_ranking(spark, str(tmp_path)), "place", "tag_id", "new_value")
+    assert found == [(1, "7", "bo")] and sum(task.rows_shuffled for task in tasks) < 1.1 * 6 * 5000
+
+
+def test_the_rows_of_a_crowded_key_are_combined_before_versions_are_compared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 1000)
+    crowd = spark.range(30_000).selectExpr("id % 3 AS day", "string(NULL) AS k", "'x' AS v")
+    versions = crowd.union(spark.range(3).selectExpr("id", "'rare'", "string(id div 2)"))
+    pairs = literal_frame(spark, [(1, 0), (2, 1)], "day bigint, eve bigint")
+    rules = diff.DiffRules(("k",), repeated_keys=diff.RepeatedKeys.VALUE_SETS)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        changes = diff.compare_versions(versions, pairs, rules, "day", "eve")
+    assert changes.key_counts == (1, 2, 0) and rows(changes.modified()) == [(2, 1, "rare", "v", "0", "1")]
+    assert sum(task.rows_shuffled for task in tasks) < 1000
