@@ -21,7 +21,15 @@ SMALL_TASK_BYTES = 16 * 2**20
 # A task writes this many sections at once. Only if it meets more does it sort the rest of its rows.
 MAX_OPEN_SECTIONS = 32
 
-_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+# A join's task is split from this many times the median one. Spark would wait for five times, and for 256 MB.
+MAX_JOIN_SKEW = 2
+
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+_JOIN_SKEW = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Per session, how many blocks have asked for small tasks, and the settings to go back to.
@@ -63,8 +71,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Run the block's jobs in tasks whose wide rows fit in memory, and write sections without a sort.
 
-    Sizes that are smaller already stay. Blocks may overlap, in any threads; the session gets its own
-    settings back when the last one ends.
+    A join's hot key is split as soon as it outgrows such a task. Sizes that are smaller already stay.
+    Blocks may overlap, in any threads; the session gets its own settings back when the last one ends.
     """
     with _settings_lock:
         blocks, earlier = _small_task_blocks.get(spark) or (0, _swap_settings(spark, _small_task_settings(spark)))
@@ -82,7 +90,8 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
 
 def _small_task_settings(spark: SparkSession) -> dict[str, str]:
     sizes = {key: str(SMALL_TASK_BYTES) for key in _TASK_SIZES if _in_bytes(spark.conf.get(key)) > SMALL_TASK_BYTES}
-    return {**sizes, _OPEN_FILES: spark.conf.get(_OPEN_FILES, str(MAX_OPEN_SECTIONS))}
+    skew = min(float(spark.conf.get(_JOIN_SKEW)), MAX_JOIN_SKEW)
+    return {**sizes, _JOIN_SKEW: str(skew), _OPEN_FILES: spark.conf.get(_OPEN_FILES, str(MAX_OPEN_SECTIONS))}
 
 
 def _in_bytes(size: str) -> int:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from meterbook import session
 from meterbook.jobs.changelog_reports import report_sections
 from meterbook.jobs.importing import import_reports, read_archive
+from meterbook.jobs.ledgers import build_calc_ledger
 from meterbook.layout import ADDED, LEDGER_COLUMNS, REMOVED
 from meterbook.operators import diff, joins
 from meterbook.operators.bounded import literal_frame
 from meterbook.operators.deltas import rebuild, row_deltas
 from meterbook.operators.profile import completeness
 from meterbook.plans.changelog import changelog_entries
+from meterbook.plans.ledgers import CALC_LEDGER_INPUTS
 from meterbook.queries import history, learned, snapshots, steps, streams
 from meterbook.sources.delimited import read_headers, write_delimited
 from tests.comparing import rows
@@ -302,3 +304,18 @@ def test_the_rows_of_a_crowded_key_are_combined_before_versions_are_compared(spa
         changes = diff.compare_versions(versions, pairs, rules, "day", "eve")
     assert changes.key_counts == (1, 2, 0) and rows(changes.modified()) == [(2, 1, "rare", "v", "0", "1")]
     assert sum(task.rows_shuffled for task in tasks) < 1000
+
+
+def test_no_task_stores_all_links_of_one_huge_rule(spark, tmp_path, warehouse, as_if_huge, spark_settings, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 2**14)
+    spark_settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    tables = {name: table(spark, name, []) for name in CALC_LEDGER_INPUTS}
+    tables["rules"] = table(spark, "rules", [{"site_id": 1, "id": 0, "aggregation_name": "Total"}])
+    notes = [f"string(id) AS business_info{n}" for n in (1, 2, 3)]
+    tables["rule_points"] = spark.range(30_000, numPartitions=8).selectExpr(
+        "1L AS site_id", "if(id % 3 = 0, 0, id) AS aggregation_relation_id", "id AS tag_id", *notes
+    )
+    with recorded_tasks(spark, tmp_path) as tasks:
+        ledger = build_calc_ledger(tables, warehouse)
+    assert Counter(rows(ledger, "aggregation_name")) == {("Total",): 10_000, (None,): 20_000}
+    assert max(task.rows_written for task in tasks) < 5000
